@@ -58,8 +58,8 @@ def is_invalid(table: str, fields: Iterable[str], required: Iterable[str] = ())
 
 def has_bad_items(items: Column) -> Column:
     """Whether a parsed item list is missing, empty, or has an item without dish or positive quantity."""
-    complete = F.forall(items, lambda item: item["menu_id"].isNotNull() & (item["cantidad"] > 0))
-    return fails((F.size(items) > 0) & complete)
+    complete = F.transform(items, lambda item: item["menu_id"].isNotNull() & (item["cantidad"] > 0).eqNullSafe(True))
+    return fails(F.array_min(complete))
 
 
 def lacks_address() -> Column:
@@ -77,7 +77,7 @@ def any_of(*conditions: Column) -> Column:
     return reduce(or_, conditions).eqNullSafe(True)
 
 
-def first_that_applies(cases: Mapping[str, Column], otherwise: str | None) -> Column:
+def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first true condition, else ``otherwise``."""
     return F.coalesce(*(F.when(applies, name) for name, applies in cases.items()), F.lit(otherwise))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions import as_column, flag
 
+MONTH = ("year", "month")
+
 _STRICT_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _LOOSE_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
@@ -34,6 +36,11 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def stamped(moment: Column | str) -> dict[str, Column]:
+    """The audit times of a row that is created at the given moment."""
+    return dict.fromkeys(("fecha_creacion", "fecha_actualizacion"), as_column(moment).cast("timestamp"))
+
+
 def year_month(moment: Column | str = "fecha_creacion") -> tuple[Column, Column]:
     """The columns ``year`` and ``month`` of a moment."""
     return F.year(moment).alias("year"), F.month(moment).alias("month")

@@ -26,7 +26,7 @@ class Source(ABC):
     def found_schema(self, table: str) -> StructType:
         """The schema that the table really has."""
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """The table as a stream of arriving rows."""
         raise TypeError(f"{type(self).__name__} cannot be read as a stream")
 
@@ -35,12 +35,16 @@ class FileSource(Source):
     """A folder with ``<table>.<format>`` (a file or a folder of files) or ``<table>`` per table.
 
     The second form is what the jobs write, so the output of one can be the source of the next.
+    ``files_per_batch`` limits how much of a backlog a stream takes on at once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str = "parquet", files_per_batch: int | None = None
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.file_format = file_format
+        self.files_per_batch = files_per_batch
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.load(self._location(table).path, self.file_format, TABLES[table])
@@ -48,10 +52,10 @@ class FileSource(Source):
     def found_schema(self, table: str) -> StructType:
         return self.spark.read.load(self._location(table).path, self.file_format).schema
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses a lone file unless the path is a pattern; braces make it one.
         parent, name = self._location(table).path.rsplit("/", 1)
         return reader.load(f"{parent}/{{{name}}}", self.file_format, TABLES[table])

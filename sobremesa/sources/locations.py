@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from functools import cached_property
 from uuid import uuid4
 
@@ -69,8 +70,11 @@ class Journal:
         self.folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest record, 0 for an empty journal."""
-        return max((int(name) for name in self.folder.names() if name.isdigit()), default=0)
+        """The number of the newest record, 0 for an empty journal. A long journal is never listed."""
+        bound = 1
+        while self._file(bound).exists():
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda number: not self._file(number).exists())
 
     def record(self, number: int) -> dict:
         return json.loads(self._file(number).read_text())

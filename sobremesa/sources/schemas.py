@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 
 OPERATIONAL_TABLES = ("users", "restaurants", "menus", "reservations", "food_orders")
 
+# The password hash of users whose password lives with the identity provider.
+NO_PASSWORD = "external"
+
+# What orders the changes of one order, oldest first. The order of arrival means nothing.
+CHANGE_ORDER = ("fecha_actualizacion", "change_id")
+
 ITEMS = "array<struct<menu_id: bigint, cantidad: int>>"
 
 _AUDIT_TIMES = "fecha_creacion timestamp, fecha_actualizacion timestamp"

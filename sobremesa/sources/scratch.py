@@ -47,15 +47,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a working table, and return that table."""
-    spark, scope = rows.sparkSession, _scope.get()
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, as a working table, and return that table, in the session ``reader`` if given."""
+    spark, scope = reader or rows.sparkSession, _scope.get()
     folder = scope / uuid4().hex if scope else scratch_folder(spark)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and take the given aggregates in the same pass."""
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from sobremesa.session import concurrently
 from sobremesa.sources.locations import Journal, Location
-from sobremesa.sources.schemas import parse_schema
+from sobremesa.sources.schemas import parse_schema, small_table
 from sobremesa.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,14 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.location(name).path)
 
+    def read_or_empty(self, name: str, ddl: str) -> DataFrame:
+        """Read whatever has been written of a table, which may be nothing."""
+        return self.read(name, ddl) if self.location(name).exists() else small_table(self.spark, [], ddl)
+
+    def count(self, name: str) -> int:
+        """The table's number of rows, from the footers of its files. No column is read."""
+        return self.read(name, "no_column int").count()
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace a table, schema and rows, and return the number of rows."""
         self._written_schemas[name] = rows.schema
@@ -58,8 +66,9 @@ class Store:
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
         """Replace the partitions that ``rows`` falls into and leave the others untouched."""
         self._written_schemas[name] = rows.schema
-        written = _save(rows, self.root / name, "overwrite", partition_by, partitionOverwriteMode="dynamic")
-        (self.root / name / "_SUCCESS").write_text()
+        folder = self.location(name)
+        written = _save(rows, folder, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+        (folder / "_SUCCESS").write_text()
         return written
 
     def append(self, name: str, rows: DataFrame) -> int:
@@ -71,19 +80,19 @@ class Store:
         self.report(name, {"rows_written": self.write(name, rows)})
         return self.read(name)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table's next version, which readers see only after :meth:`commit`."""
         folder = self.root / name / self._spare_folder(name)
-        _save(rows, folder, "overwrite")
+        _save(rows, folder, "overwrite", partition_by, partitionOverwriteMode="static")
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def commit(self, name: str) -> None:
         """Make the staged version the current one."""
         self._pointer(name).append({"folder": self._spare_folder(name)})
 
-    def swap(self, name: str, rows: DataFrame) -> DataFrame:
+    def swap(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table so that a stop leaves the old or the new one; ``rows`` may read the old."""
-        staged = self.stage(name, rows)
+        staged = self.stage(name, rows, partition_by)
         self.commit(name)
         return staged
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sobremesa.session import concurrently
 from sobremesa.sources.extract import Source, open_source
 from sobremesa.sources.schemas import TABLES, conform
 from sobremesa.sources.store import Store
@@ -32,10 +36,16 @@ class WorkingTables:
         """Swap in a new version of the whole table and return it as stored."""
         return self.store.swap(table, conform(rows, TABLES[table]))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write new versions of several tables side by side, and only then switch to them, in order."""
+        stage = {name: partial(self.store.stage, name, conform(rows, TABLES[name])) for name, rows in tables.items()}
+        for name in concurrently(self.spark, stage):
+            self.store.commit(name)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows whose id wasn't added before, so that an interrupted append can be repeated."""
         name = table if self.store.exists(table) else f"{table}_added"
-        if self.store.exists(name):
+        if self.store.location(name).exists():
             present = self.store.read(name, "id bigint").join(rows, "id", "left_semi")
             rows = rows.join(present, "id", "left_anti")
         self.store.append(name, conform(rows, TABLES[table]))

@@ -1,0 +1,31 @@
+"""The current version of each order, as streaming state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sobremesa.functions.times import year_month
+from sobremesa.sources.schemas import CHANGE_ORDER
+
+
+def order_versions(changes: DataFrame, *columns: str) -> DataFrame:
+    """Per order, its ``newest`` change and all the ``days`` on which a change has dated it.
+
+    A maximum doesn't care about order or repeats, and is taken before the shuffle. A deletion stays
+    in the state like any other change, so a late, older one cannot revive the order.
+    """
+    return changes.groupBy("pedido_id").agg(
+        F.max(F.struct(*CHANGE_ORDER, "op", "fecha_creacion", *columns)).alias("newest"),
+        F.collect_set(F.to_date("fecha_creacion")).alias("days"),
+    )
+
+
+def living_orders(versions: DataFrame) -> DataFrame:
+    """The versions that are not deletions, in the shape of stored orders."""
+    return versions.selectExpr("pedido_id AS id", "newest.*").where("op <> 'delete'")
+
+
+def former_places(versions: DataFrame) -> DataFrame:
+    """``(pedido_id, day, year, month)`` for every day under which a table may hold one of the orders."""
+    return versions.select("pedido_id", F.explode("days").alias("day")).select("*", *year_month("day"))

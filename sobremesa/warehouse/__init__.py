@@ -19,6 +19,7 @@ from sobremesa.warehouse.jobs import (
     warehouse_peak_hours,
 )
 from sobremesa.warehouse.landing import source_extract
+from sobremesa.warehouse.reload import recent_months_reload
 
 __all__ = [
     "activity_by_location",
@@ -33,6 +34,7 @@ __all__ = [
     "fact_order_lines_load",
     "fact_reservations_load",
     "monthly_totals",
+    "recent_months_reload",
     "revenue_by_month_category",
     "source_extract",
     "trends_by_restaurant",

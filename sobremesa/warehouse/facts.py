@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions import flag
 from sobremesa.functions.states import is_cancelled, is_delivered
-from sobremesa.functions.times import time_id, visit_moment, year_month
+from sobremesa.functions.times import MONTH, time_id, visit_moment, year_month
 from sobremesa.operators.order_lines import order_lines
 
-MONTH = ("year", "month")
 _ORDER_BLOCK_BITS = 20
 
 

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from sobremesa.functions.times import MONTH
 from sobremesa.session import concurrently
 from sobremesa.sources import Source, Store
 from sobremesa.sources.schemas import conform
@@ -68,7 +69,7 @@ TABLES = {
         """reserva_id bigint, time_id int, usuario_id bigint, restaurante_id bigint, location_id bigint,
         time_of_day string, hour int, cantidad_personas int, numero_mesa int, estado string,
         is_cancelled int, year int, month int""",
-        facts.MONTH,
+        MONTH,
     ),
     "fact_order_lines": Table(
         facts.fact_order_lines,
@@ -77,7 +78,7 @@ TABLES = {
         menu_id bigint, location_id bigint, tipo_entrega string, cantidad int, precio double,
         line_amount double, subtotal double, impuesto double, total double, estado string,
         is_cancelled int, is_delivered int, is_first_line int, year int, month int""",
-        facts.MONTH,
+        MONTH,
     ),
 }
 

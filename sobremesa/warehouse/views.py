@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from sobremesa.analyses.sales import activity_totals, category_sales
 from sobremesa.functions.money import exact, line_value, money, quotient
-from sobremesa.functions.times import date_text_of, month_name
+from sobremesa.functions.times import MONTH, date_text_of, month_name
 from sobremesa.operators import union_all
-from sobremesa.warehouse.facts import MONTH
 
 
 def _sold(lines: DataFrame) -> DataFrame:
