@@ -22,13 +22,14 @@ _INSTANT = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-
 
 
 def _framed(text: Column | str) -> Column:
-    """The text as a member of an object. Spark's parsers overlook junk after a top-level value."""
-    return F.concat(F.lit('{"value":'), as_column(text), F.lit("}"))
+    """The text as a nested value. Spark's parsers overlook junk after a top-level one."""
+    return F.concat(F.lit('[{"value":'), as_column(text), F.lit("}]"))
 
 
 def parse(text: Column | str) -> Column:
     """The JSON value as a variant; null if the text is cut off or malformed."""
-    return member(F.try_parse_json(_framed(text)), "value")
+    frames = F.try_parse_json(_framed(text)).try_cast("array<map<string, variant>>")
+    return F.get(F.filter(frames, lambda frame: F.size(frame) == 1), 0)["value"]
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -80,5 +81,5 @@ def parse_items(text: Column | str = "items") -> Column:
     A lone object is a list of one, and any other text is null. Nearly every order is an array of
     objects and is read directly with the declared schema; the rest take the slower, lenient way.
     """
-    regular = F.from_json(_framed(text), f"value {ITEMS}", _STANDARD_JSON)["value"]
+    regular = F.get(F.from_json(_framed(text), f"array<struct<value: {ITEMS}>>", _STANDARD_JSON), 0)["value"]
     return F.coalesce(regular, F.transform(_elements(parse(text)), _item))

@@ -57,7 +57,7 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     Decimal division rounds on its own, and rounding twice can be off by a cent. Cutting the quotient
     after three places cannot change which way it rounds.
     """
-    thousandths = F.call_function("div", dividend * 1000, F.when(divisor != 0, divisor))
+    thousandths = F.call_function("div", dividend * F.expr("1000L"), F.when(divisor != 0, divisor))
     return money(thousandths * F.lit(Decimal("0.001")))
 
 

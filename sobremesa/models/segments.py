@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,18 @@ _MEANS = (*MEASURES, *(f"{name}_z" for name in MEASURES))
 
 
 def _standardised(customers: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``<measure>_z``, each measure's logarithm scaled to mean 0 and variance 1; also counts the rows."""
+    """Add ``<measure>_z``, each measure's logarithm scaled to mean 0 and variance 1.
+
+    Also returns roughly how many different customers there are.
+    """
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
     moments = {name: F.array(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for name, log in logs.items()}
-    customers, seen = materialize_measured(customers, rows=F.count("*"), **moments)
+    variety = F.approx_count_distinct(F.hash(*logs.values()), 0.2)
+    customers, seen = materialize_measured(customers, variety=variety, **moments)
     for name, log in logs.items():
         mean, deviation, spread = seen[name]
         customers = customers.withColumn(f"{name}_z", (log - mean) / deviation if spread else F.lit(0.0))
-    return customers.withColumn("features", F.array(*(f"{name}_z" for name in MEASURES))), seen["rows"]
+    return customers.withColumn("features", F.array(*(f"{name}_z" for name in MEASURES))), seen["variety"]
 
 
 def _assigned(customers: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -75,10 +80,11 @@ def customer_segments(
             F.datediff(F.lit(today), F.max("fecha_creacion")).alias("recency_days"),
         )
     )
-    customers, rows = _standardised(referring_to(habits, usuario_id=tables["users"].where(has_role("cliente"))))
+    customers, variety = _standardised(referring_to(habits, usuario_id=tables["users"].where(has_role("cliente"))))
     centres = [[0.0] * len(MEASURES)]
-    if rows > k:
-        centres = [centre.tolist() for centre in KMeans(k=k, seed=1, tol=0.01).fit(customers).clusterCenters()]
+    if variety > k:
+        fitted = KMeans(k=k, seed=1, tol=0.01).fit(customers.select(array_to_vector("features").alias("features")))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
     assigned, clusters = _clusters(customers, centres, k)
 
     numbered = list(enumerate(clusters, start=1))
