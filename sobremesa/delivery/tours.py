@@ -57,24 +57,24 @@ def _tour(km: np.ndarray, improve: bool) -> tuple:
     return path[1:] - 1, km[path[:-1], path[1:]], greedy_km
 
 
-class _KmLookup:
-    """Distances of pairs ``zone_a < zone_b`` in sorted arrays, from which small matrices are cut."""
-
-    def __init__(self, zone_a: np.ndarray, zone_b: np.ndarray, km: np.ndarray) -> None:
-        # A last entry in each array catches the searches that run off the end.
-        end = np.iinfo(np.int64).max
-        self._zones = np.append(np.union1d(zone_a, zone_b).astype(np.int64), end)
-        cells = self._zones.searchsorted(zone_a) * len(self._zones) + self._zones.searchsorted(zone_b)
-        order = cells.argsort()
-        self._cells, self._km = np.append(cells[order], end), np.append(km[order].astype(np.int64), 0)
-
-    def among(self, zones: np.ndarray) -> np.ndarray:
-        place = self._zones.searchsorted(zones)
-        place[self._zones[place] != zones] = len(self._zones) - 1
-        cells = np.minimum.outer(place, place) * len(self._zones) + np.maximum.outer(place, place)
-        found = self._cells.searchsorted(cells)
-        km = np.where(self._cells[found] == cells, self._km[found], UNREACHABLE_KM)
-        return np.where(np.equal.outer(zones, zones), 0, km)
+def _lookup(zone_a: np.ndarray, zone_b: np.ndarray, km: np.ndarray) -> tuple:
+    """The distances of pairs ``zone_a < zone_b`` as three plain arrays: zones, sorted cells and their km."""
+    # A last entry in each array catches the searches that run off the end.
+    end = np.iinfo(np.int64).max
+    known = np.append(np.union1d(zone_a, zone_b).astype(np.int64), end)
+    cells = known.searchsorted(zone_a) * len(known) + known.searchsorted(zone_b)
+    order = cells.argsort()
+    return known, np.append(cells[order], end), np.append(km[order].astype(np.int64), 0)
+
+
+def _km_among(zones: np.ndarray, lookup: tuple) -> np.ndarray:
+    """Cut the matrix of the given zones out of a lookup."""
+    known, cells, km = lookup
+    place = known.searchsorted(zones)
+    place[known[place] != zones] = len(known) - 1
+    wanted = np.minimum.outer(place, place) * len(known) + np.maximum.outer(place, place)
+    found = cells.searchsorted(wanted)
+    return np.where(np.equal.outer(zones, zones), 0, np.where(cells[found] == wanted, km[found], UNREACHABLE_KM))
 
 
 class Distances:
@@ -89,7 +89,7 @@ class Distances:
         self._lookup = None
         if seen["rows"] <= broadcast_limit:
             columns = (column.to_numpy() for column in self._pairs.toArrow().columns)
-            self._lookup = pairs.sparkSession.sparkContext.broadcast(_KmLookup(*columns))
+            self._lookup = pairs.sparkSession.sparkContext.broadcast(_lookup(*columns))
 
     def with_km(self, rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
         """Add the km between the zones in the columns ``start`` and ``end``."""
@@ -110,11 +110,11 @@ class Distances:
 
         @F.pandas_udf(_TOUR)
         def from_broadcast(zones: pd.Series) -> pd.DataFrame:
-            return as_frame(map(lookup.value.among, zones))
+            return as_frame(_km_among(own, lookup.value) for own in zones)
 
         @F.pandas_udf(_TOUR)
         def from_row(zones: pd.Series, zone_a: pd.Series, zone_b: pd.Series, km: pd.Series) -> pd.DataFrame:
-            return as_frame(_KmLookup(*pairs).among(own) for own, *pairs in zip(zones, zone_a, zone_b, km))
+            return as_frame(_km_among(own, _lookup(*pairs)) for own, *pairs in zip(zones, zone_a, zone_b, km))
 
         # Declaring the function nondeterministic keeps Spark from copying it into filters.
         if lookup is not None:

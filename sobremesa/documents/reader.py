@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from sobremesa.functions import json_values
 from sobremesa.functions.states import DELIVERY_TYPES, ORDER_STATES, RESERVATION_STATES, known_or_unknown
 from sobremesa.functions.times import padded_time
+from sobremesa.operators import spread
 from sobremesa.operators.ranking import top_per_group
 from sobremesa.sources.schemas import ITEMS, parse_schema
 
@@ -52,7 +53,7 @@ def parse_documents(export: DataFrame, collection: str) -> DataFrame:
     """
     fields = (_typed(field).alias(field.name) for field in parse_schema(COLLECTIONS[collection]))
     return (
-        export.where(F.col("collection_name") == collection)
+        spread(export.where(F.col("collection_name") == collection), "object_id")
         .withColumn("_json", json_values.parse("doc"))
         .select("object_id", "doc", *fields)
         .withColumns({name: known_or_unknown(name, known) for name, known in _KNOWN_VALUES.get(collection, {}).items()})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.operators import union_all
 from sobremesa.operators.cooccurrence import cooccurrences, pair_counts
-from sobremesa.operators.order_lines import named_dishes, order_dishes, referring_to, uncancelled
+from sobremesa.operators.order_lines import order_dishes, referring_to, uncancelled, with_basket
 from sobremesa.operators.ranking import top, top_per_group
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
@@ -17,7 +17,7 @@ from sobremesa.sources.scratch import materialize
 
 def _named_baskets(orders: DataFrame) -> DataFrame:
     """Baskets straight from the order rows. Deleted dishes are cheaper to drop after counting."""
-    return uncancelled(orders).select(named_dishes().alias("basket"), F.lit(1).alias("weight"))
+    return with_basket(uncancelled(orders)).select("basket", F.lit(1).alias("weight"))
 
 
 def _basket_of(item: str) -> Column:

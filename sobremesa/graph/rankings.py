@@ -33,8 +33,7 @@ def best_sellers_by_restaurant(spark: SparkSession, source: str | Source) -> Dat
     """
     tables = open_source(spark, source)
     per_dish = (
-        referring_to(uncancelled(tables["food_orders"]), usuario_id=tables["users"])
-        .select("restaurante_id", F.explode(named_dishes()).alias("menu_id"))
+        referring_to(named_dishes(uncancelled(tables["food_orders"])), usuario_id=tables["users"])
         .groupBy("restaurante_id", "menu_id")
         .count()
     )

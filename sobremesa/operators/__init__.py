@@ -11,3 +11,12 @@ from pyspark.sql import DataFrame
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a scan with few splits among the idle cores, by a unique key, before costly work on its texts.
+
+    A table that is large enough to occupy the cluster by itself is not shuffled.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, 8 * splits), key) if 0 < 4 * splits <= cores else scan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sobremesa.functions.json_values import parse_items
 from sobremesa.functions.money import line_value
 from sobremesa.functions.states import is_cancelled
+from sobremesa.operators import spread
 
 
 def uncancelled(orders: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def order_items(orders: DataFrame) -> DataFrame:
 
     The order's ``id`` becomes ``pedido_id``. An order without elements keeps one row of nulls.
     """
-    elements = orders.select("*", F.posexplode_outer(parse_items()).alias("_index", "_item"))
+    elements = spread(orders, "id").select("*", F.posexplode_outer(parse_items()).alias("_index", "_item"))
     return (
         elements.selectExpr("*", "_index + 1 AS line_no", "_item.menu_id", "_item.cantidad")
         .drop("items", "_index", "_item")
@@ -44,15 +45,21 @@ def repriced_orders(orders: DataFrame, menus: DataFrame, *order_columns: str) ->
     )
 
 
-def named_dishes() -> Column:
-    """The distinct dish ids in an order's ``items``, ascending, in the catalog or not."""
-    return F.sort_array(F.array_except(parse_items()["menu_id"], F.array(F.lit(None).cast("bigint"))))
+def with_basket(orders: DataFrame) -> DataFrame:
+    """Replace ``items`` by ``basket``: the distinct dish ids in it, ascending, in the catalog or not."""
+    basket = F.sort_array(F.array_except(parse_items()["menu_id"], F.array(F.lit(None).cast("bigint"))))
+    return spread(orders, "id").withColumn("basket", basket).drop("items").withColumnRenamed("id", "pedido_id")
+
+
+def named_dishes(orders: DataFrame) -> DataFrame:
+    """One row per order and ``menu_id`` in its basket. An empty basket keeps one row with null."""
+    # An inner explode would add a filter for which Spark parses the items twice more.
+    return with_basket(orders).withColumn("menu_id", F.explode_outer("basket")).drop("basket")
 
 
 def order_dishes(orders: DataFrame, menus: DataFrame, *dish_columns: str) -> DataFrame:
     """One row per order and distinct catalog dish in it, with the given columns of that dish."""
-    named = orders.withColumn("menu_id", F.explode(named_dishes())).drop("items")
-    return named.withColumnRenamed("id", "pedido_id").join(menus.selectExpr("id AS menu_id", *dish_columns), "menu_id")
+    return named_dishes(orders).join(menus.selectExpr("id AS menu_id", *dish_columns), "menu_id")
 
 
 def referring_to(rows: DataFrame, **targets: DataFrame) -> DataFrame:

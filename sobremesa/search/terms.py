@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions import as_column
 from sobremesa.functions.text import or_default, tokens
+from sobremesa.operators import spread
 from sobremesa.search.index import NO_DESCRIPTION
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
@@ -24,7 +25,8 @@ def field_tokens(nombre: Column | str, descripcion: Column | str, categoria: Col
 
 def term_index(menus: DataFrame) -> DataFrame:
     """``(field, term, menu_id, tf, field_length, df)`` for every token of every dish."""
-    fields = menus.select("id", field_tokens("nombre", or_default("descripcion", NO_DESCRIPTION), "categoria"))
+    description = or_default("descripcion", NO_DESCRIPTION)
+    fields = spread(menus, "id").select("id", field_tokens("nombre", description, "categoria"))
     # Equal tokens lie side by side, so they are counted within the row and without a shuffle.
     run_bounds = "filter(sequence(0, size(tokens)), i -> get(tokens, i) IS DISTINCT FROM get(tokens, i - 1))"
     runs = "transform(slice(bounds, 2, size(bounds)), (stop, i) -> struct(tokens[stop - 1], stop - bounds[i]))"

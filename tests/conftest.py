@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = get_session("local[*]", settings)
+    # Started from elsewhere, Python workers cannot import the library, as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
