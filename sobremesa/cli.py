@@ -25,7 +25,7 @@ from sobremesa import (
     warehouse,
 )
 from sobremesa.session import get_session
-from sobremesa.sources import Database, FileSource, Source, Store
+from sobremesa.sources import Database, FileSource, Source
 
 PACKAGES = (plans, warehouse, analyses, graph, delivery, search, service, documents, quality, streaming, models)
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--format", default="parquet", help="file format of the source (default: %(default)s)")
     shared.add_argument("--files-per-batch", type=int, help="most files that a stream takes on at once")
     shared.add_argument("--jdbc-settings", type=Path, help="JSON file with the database's properties and table names")
-    shared.add_argument("--output", help="folder for tables and reports; without it nothing is kept")
+    shared.add_argument("--result", help="new folder that receives the job's whole result as Parquet")
     parser = argparse.ArgumentParser(prog="sobremesa", description="Analytics for a restaurant ordering service.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -61,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=about.partition("\n")[0], description=about)
         for option in _options(job):
             _add_option(command, option)
+        if "output" in inspect.signature(job).parameters:
+            command.add_argument("--output", help="folder of the stored tables and reports; without it, a trial run")
         if "database" in inspect.signature(job).parameters:
             command.add_argument("--database", help="jdbc: address that receives the dashboard tables")
     return parser
@@ -83,22 +85,18 @@ def _has_failed_checks(result: DataFrame) -> bool:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. Returns the exit status, 1 if a check has failed.
-
-    A job that stores nothing by itself has its result stored in ``--output`` under the job's name.
-    """
+    """Run one job and show the start of its result. Returns the exit status, 1 if a check has failed."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sobremesa").setLevel(logging.INFO)
     spark, job = get_session(), JOBS[given.job]
-    options = {option.name: getattr(given, option.name) for option in _options(job)}
-    if getattr(given, "database", None):
+    options = {name: value for name, value in vars(given).items() if name in inspect.signature(job).parameters}
+    options["source"] = _source(spark, given)
+    if options.get("database"):
         options["database"] = _database(spark, given.database, given.jdbc_settings)
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, _source(spark, given), given.output, **options)
-    else:
-        result = job(spark, _source(spark, given), **options)
-        if given.output:
-            result = Store(spark, given.output).publish(given.job, result)
+    result = job(spark, **options)
+    if given.result:
+        result.write.parquet(given.result)
+        result = spark.read.parquet(given.result)
     result.show(40, truncate=60)
     return int(_has_failed_checks(result))

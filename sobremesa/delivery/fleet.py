@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.delivery.routes import LARGEST_FLEET, Routing, courier_in_turn
+from sobremesa.delivery.tours import Distances
 from sobremesa.operators.ranking import with_running_total
 from sobremesa.sources import Source, open_source
 from sobremesa.sources.scratch import materialize, materialize_measured
 
+# About this many routes are linked in one task: enough to find a nearby next one, and quick to solve.
+ROUTES_PER_CHAIN = 2000
+
 
 def courier_workload(spark: SparkSession, source: str | Source) -> DataFrame:
     """Restaurants, stops and km per courier for every fleet size from 1 to 10; idle couriers have 0."""
@@ -21,24 +25,29 @@ def courier_workload(spark: SparkSession, source: str | Source) -> DataFrame:
         .agg(F.expr("struct(count(*) AS restaurants, sum(stops) AS stops, sum(km) AS km) AS work"))
     )
     fleets = busy.groupBy("fleet_size").agg(F.expr("map_from_entries(collect_list(struct(courier, work))) AS work"))
-    return fleets.selectExpr("*", "explode(sequence(1, fleet_size)) AS courier").selectExpr(
-        "fleet_size", "courier", *(f"coalesce(work[courier].{name}, 0) AS {name}" for name in ("restaurants", "stops", "km"))
-    )
+    couriers = fleets.selectExpr("*", "explode(sequence(1, fleet_size)) AS courier")
+    totals = (f"coalesce(work[courier].{name}, 0) AS {name}" for name in ("restaurants", "stops", "km"))
+    return couriers.selectExpr("fleet_size", "courier", *totals)
+
 
+def _chained(stops: DataFrame, routes: int, distances: Distances) -> DataFrame:
+    """Link the routes so that each begins as near as possible to where the one before it ended.
 
-def _origin_order(routing: Routing) -> DataFrame:
-    """``(origin, origin_place)``: the restaurants' zones along one short tour through all of them."""
-    origins = routing.stops.select(F.coalesce("origin", F.lit(0)).alias("origin")).distinct()
-    # One row, whose array is no longer than the zone list.
-    everywhere = (
-        origins.groupBy(F.lit("all").alias("fleet"))
-        .agg(F.sort_array(F.collect_list("origin")).alias("origins"))
-        .withColumn("zones", F.expr("array_prepend(origins, origins[0])"))
+    Gives each restaurant its ``chain``, its ``link`` in it, and the ``approach_km`` to get there.
+    """
+    chain = F.pmod(F.xxhash64("restaurante_id"), F.lit(routes // ROUTES_PER_CHAIN + 1)).alias("chain")
+    chains = (
+        stops.groupBy("restaurante_id", "origin")
+        .agg(F.max_by("place", "stop_rank").alias("finish"))
+        .groupBy(chain)
+        .agg(F.sort_array(F.collect_list(F.struct("restaurante_id", "origin", "finish"))).alias("routes"))
+        .withColumn("zones", F.expr("array_prepend(routes.origin, routes[0].origin)"))
+        .withColumn("exits", F.expr("array_prepend(routes.finish, routes[0].origin)"))
     )
     return (
-        routing.distances.with_tour(everywhere, "fleet", improve=True)
-        .selectExpr("origins", "posexplode(tour.visit_order) AS (origin_place, visit)")
-        .selectExpr("origins[visit] AS origin", "origin_place")
+        distances.with_tour(chains, "chain", exits="exits")
+        .selectExpr("*", "posexplode(tour.visit_order) AS (link, route)")
+        .selectExpr("routes[route].restaurante_id AS restaurante_id", "chain", "link", "tour.legs[link] AS approach_km")
     )
 
 
@@ -47,10 +56,10 @@ def fleet_route_optimization(
 ) -> DataFrame:
     """Share all open deliveries among the couriers so that total km is low and workloads are even.
 
-    Route first, split second: the improved routes of all restaurants are strung together, neighbouring
-    restaurants next to each other, and the string is cut into pieces of equal work. The work of a
-    stop is its km in the restaurant's route plus ``km_per_stop`` for handing over. A cut may fall
-    inside a route, so a very busy restaurant is served by several couriers.
+    Route first, split second: the improved routes of all restaurants are strung together with little
+    empty travel between them, and the string is cut into pieces of equal work. Work is the km driven
+    plus ``km_per_stop`` for each handover. A cut may fall inside a route, so a very busy restaurant
+    is served by several couriers.
 
     One row per stop, in the courier's order (``stop_rank``). ``is_pickup`` marks a stop before which
     the courier calls at the restaurant: ``transfer_km`` is the way there from the previous stop, and
@@ -60,16 +69,14 @@ def fleet_route_optimization(
         raise ValueError("couriers and km_per_stop must be at least 1")
     routing = Routing(open_source(spark, source))
     stops, seen = materialize_measured(
-        routing.routes(improve=True)
-        .fillna({"origin": 0})
-        .join(_origin_order(routing), "origin")
-        .withColumns({"work": F.col("km") + km_per_stop, "place": F.coalesce("zone_id", "origin")}),
-        work=F.coalesce(F.sum("work"), F.lit(1)),
-    )
-    strung = with_running_total(stops, ["origin_place", "restaurante_id", "stop_rank"], "work", "work_done")
-    shared = materialize(
-        strung.withColumn("courier", F.expr(f"int((work_done - work) * {couriers} div {seen['work']}) + 1"))
+        routing.routes(improve=True).fillna({"origin": 0}).withColumn("place", F.coalesce("zone_id", "origin")),
+        routes=F.count_if(F.col("stop_rank") == 1),
     )
+    work = F.expr(f"km + {km_per_stop} + if(stop_rank = 1, approach_km, 0)")
+    linked = stops.join(_chained(stops, seen["routes"], routing.distances), "restaurante_id").withColumn("work", work)
+    strung = with_running_total(linked, ["chain", "link", "stop_rank"], "work", "work_done")
+    strung = strung.withColumn("all_work", strung.agg(F.sum("work")).scalar())
+    shared = materialize(strung.withColumn("courier", F.expr(f"int((work_done - work) * {couriers} div all_work) + 1")))
     previous = shared.selectExpr("courier", "position + 1 AS position", "place AS previous_place")
     starts = shared.groupBy("courier").agg(F.min("position").alias("start"))
     plan = (

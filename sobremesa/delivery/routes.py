@@ -125,7 +125,7 @@ def route_documents(routes: DataFrame, couriers: int) -> DataFrame:
     per_restaurant = routes.groupBy("courier", "restaurant_rank").agg(
         F.sum("km").alias("km"), F.count("*").alias("stop_count")
     )
-    per_courier = per_restaurant.groupBy("courier").agg(F.sum("km").alias("km"), F.sum("stop_count").alias("stop_count"))
+    per_courier = per_restaurant.groupBy("courier").agg(*(F.sum(name).alias(name) for name in ("km", "stop_count")))
     stop = F.struct("stop_rank", "pedido_id", "zone_id", "km")
     restaurant = F.struct("restaurant_rank", "restaurante_id", "km", "stop_count", "stops")
     pages = (

@@ -11,7 +11,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.delivery.roads import UNREACHABLE_KM
@@ -67,14 +67,17 @@ def _lookup(zone_a: np.ndarray, zone_b: np.ndarray, km: np.ndarray) -> tuple:
     return known, np.append(cells[order], end), np.append(km[order].astype(np.int64), 0)
 
 
-def _km_among(zones: np.ndarray, lookup: tuple) -> np.ndarray:
-    """Cut the matrix of the given zones out of a lookup."""
+def _km_matrix(starts: np.ndarray, ends: np.ndarray, lookup: tuple) -> np.ndarray:
+    """Cut the km from each of the zones ``starts`` to each of the zones ``ends`` out of a lookup."""
     known, cells, km = lookup
+    zones = np.union1d(starts, ends)
     place = known.searchsorted(zones)
     place[known[place] != zones] = len(known) - 1
     wanted = np.minimum.outer(place, place) * len(known) + np.maximum.outer(place, place)
     found = cells.searchsorted(wanted)
-    return np.where(np.equal.outer(zones, zones), 0, np.where(cells[found] == wanted, km[found], UNREACHABLE_KM))
+    among = np.where(cells[found] == wanted, km[found], UNREACHABLE_KM)
+    np.fill_diagonal(among, 0)
+    return among[np.ix_(zones.searchsorted(starts), zones.searchsorted(ends))]
 
 
 class Distances:
@@ -97,11 +100,12 @@ class Distances:
         km = F.when(F.col(start).eqNullSafe(F.col(end)), 0).otherwise(F.coalesce("_km", F.lit(UNREACHABLE_KM)))
         return rows.join(self._pairs.withColumnRenamed("km", "_km"), pair, "left").select(*rows.columns, km.alias(name))
 
-    def with_tour(self, rows: DataFrame, key: str, *, improve: bool) -> DataFrame:
+    def with_tour(self, rows: DataFrame, key: str, *, improve: bool = False, exits: str = "zones") -> DataFrame:
         """Add a ``tour`` through the array ``zones``, which starts at the first zone and doesn't return.
 
         The tour has the ``visit_order`` of the other zones (numbered from 0), the km of its ``legs``,
         and ``greedy_km``, the length of the nearest-neighbour tour that ``improve`` starts from.
+        ``exits`` may name an array of the zones in which the visits end; such a tour cannot be improved.
         """
         lookup = self._lookup
 
@@ -109,22 +113,22 @@ class Distances:
             return pd.DataFrame([_tour(km, improve) for km in matrices], columns=["visit_order", "legs", "greedy_km"])
 
         @F.pandas_udf(_TOUR)
-        def from_broadcast(zones: pd.Series) -> pd.DataFrame:
-            return as_frame(_km_among(own, lookup.value) for own in zones)
+        def from_broadcast(starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+            return as_frame(_km_matrix(*own, lookup.value) for own in zip(starts, ends))
 
         @F.pandas_udf(_TOUR)
-        def from_row(zones: pd.Series, zone_a: pd.Series, zone_b: pd.Series, km: pd.Series) -> pd.DataFrame:
-            return as_frame(_km_among(own, _lookup(*pairs)) for own, *pairs in zip(zones, zone_a, zone_b, km))
+        def from_row(starts: pd.Series, ends: pd.Series, a: pd.Series, b: pd.Series, km: pd.Series) -> pd.DataFrame:
+            return as_frame(map(_km_matrix, starts, ends, map(_lookup, a, b, km)))
 
         # Declaring the function nondeterministic keeps Spark from copying it into filters.
         if lookup is not None:
-            return rows.withColumn("tour", from_broadcast.asNondeterministic()("zones"))
-        tour = from_row.asNondeterministic()("zones", "_pairs.zone_a", "_pairs.zone_b", "_pairs.km")
-        return self._with_own_pairs(rows, key).withColumn("tour", tour).drop("_pairs")
+            return rows.withColumn("tour", from_broadcast.asNondeterministic()(exits, "zones"))
+        tour = from_row.asNondeterministic()(exits, "zones", "_pairs.zone_a", "_pairs.zone_b", "_pairs.km")
+        return self._with_own_pairs(rows, key, F.array_union("zones", exits)).withColumn("tour", tour).drop("_pairs")
 
-    def _with_own_pairs(self, rows: DataFrame, key: str) -> DataFrame:
+    def _with_own_pairs(self, rows: DataFrame, key: str, zones: Column) -> DataFrame:
         own = (
-            rows.select(key, "zones", F.explode("zones").alias("zone_a"))
+            rows.select(key, zones.alias("zones"), F.explode(zones).alias("zone_a"))
             .select(key, "zone_a", F.explode("zones").alias("zone_b"))
             .where("zone_a < zone_b")
             .join(self._pairs, ["zone_a", "zone_b"])

@@ -17,7 +17,8 @@ def _documents(collection: str, age: str = "DESC") -> str:
 
 
 def _member(name: str, json_types: str, column_type: str) -> str:
-    return f"if(json_type(doc, '$.{name}') IN ({json_types}), json_extract_string(doc, '$.{name}'), NULL)::{column_type}"
+    fits = f"json_type(doc, '$.{name}') IN ({json_types})"
+    return f"if({fits}, json_extract_string(doc, '$.{name}'), NULL)::{column_type}"
 
 
 def _text(name: str) -> str:

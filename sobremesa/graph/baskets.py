@@ -57,9 +57,8 @@ def co_purchase_neighbors(
 def _frequent_dishes(dishes: DataFrame, min_orders: int, min_share: float) -> DataFrame:
     """The dishes that reach their restaurant's ``needed`` support, with its ``all_orders``."""
     needed = F.greatest(F.lit(min_orders), F.ceil(F.col("all_orders") * Decimal(str(min_share))).cast("bigint"))
-    thresholds = materialize(
-        dishes.groupBy("restaurante_id").agg(F.count_distinct("pedido_id").alias("all_orders")).withColumn("needed", needed)
-    )
+    totals = dishes.groupBy("restaurante_id").agg(F.count_distinct("pedido_id").alias("all_orders"))
+    thresholds = materialize(totals.withColumn("needed", needed))
     counts = dishes.groupBy("restaurante_id", "menu_id").agg(F.count("*").alias("support"))
     return counts.join(thresholds, "restaurante_id").where("support >= needed")
 

@@ -47,7 +47,8 @@ def _regression(examples: DataFrame) -> dict[str, float]:
 
 def _with_offset(orders: DataFrame, store: Store, party: str) -> DataFrame:
     offsets = store.read(f"{_MODEL}/{party}", f"{party} bigint, offset double")
-    return orders.join(offsets, party, "left").withColumn("log_odds", F.expr("log_odds + nvl(offset, 0)")).drop("offset")
+    shifted = F.expr("log_odds + coalesce(offset, 0)")
+    return orders.join(offsets, party, "left").withColumn("log_odds", shifted).drop("offset")
 
 
 def fit(orders: DataFrame, store: Store) -> None:
@@ -107,7 +108,8 @@ def cancellation_risk(
     orders = open_source(spark, source)["food_orders"].withColumn("label", label)
     if train:
         fit(orders.where(is_past), store)
-    store.write("cancellation_risk", score(orders.where(~is_past), store).selectExpr("id AS pedido_id", "risk", "label"))
+    scored = score(orders.where(~is_past), store)
+    store.write("cancellation_risk", scored.selectExpr("id AS pedido_id", "risk", "label"))
     risks = store.read("cancellation_risk")
     store.report("cancellation_risk", quality(risks))
     return risks.drop("label")

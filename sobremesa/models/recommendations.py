@@ -8,15 +8,13 @@ places plus one per dish already tried, and no customer is ever compared with th
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.functions.times import instant
+from sobremesa.operators import union_all
 from sobremesa.operators.order_lines import order_dishes, uncancelled
 from sobremesa.operators.ranking import top_per_group, with_position
-from sobremesa.session import concurrently
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
 
@@ -30,6 +28,7 @@ _SHELVES = (
 _COMMON_AFFINITY = 1.0
 # Added to every dish's buyers, so that unsold dishes can fill a list.
 _PRIOR_BUYERS = 0.1
+_BLOCK = 1000
 
 
 def _on_both_shelves(rows: DataFrame) -> DataFrame:
@@ -39,7 +38,8 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 def fit(orders: DataFrame, menus: DataFrame, store: Store) -> None:
     """Save who has tried what in the given orders, and the shelves that follow from it."""
     purchases = order_dishes(orders.drop("restaurante_id"), menus, "restaurante_id")
-    store.write(_TRIED[0], purchases.groupBy("usuario_id", "menu_id", "restaurante_id").agg(F.count("*").alias("times")))
+    tried = purchases.groupBy("usuario_id", "menu_id", "restaurante_id").agg(F.count("*").alias("times"))
+    store.write(_TRIED[0], tried)
     dishes = (
         menus.where("disponible")
         .selectExpr("id AS menu_id", "restaurante_id")
@@ -62,7 +62,10 @@ def recommend(store: Store, k: int, *, personal: bool = True) -> DataFrame:
         .agg(F.expr(f"if(is_common, {_COMMON_AFFINITY}D, sum(times)) AS affinity"), F.count("*").alias("tried"))
     )
     scores = (
-        tastes.selectExpr("*", f"explode(sequence(1, tried + {k})) AS place")
+        # Places are listed in blocks, so a customer who has tried most of the catalog takes many tasks.
+        tastes.selectExpr("*", f"explode(sequence(1, tried + {k}, {_BLOCK})) AS start")
+        .hint("rebalance", "usuario_id", "start")
+        .selectExpr("*", f"explode(sequence(start, least(tried + {k}, start + {_BLOCK - 1}))) AS place")
         .join(store.read(*_SHELVES), [*_SHELF, "place"])
         .groupBy("usuario_id", "menu_id")
         .agg(F.expr("max(affinity * share) AS score"))
@@ -72,9 +75,21 @@ def recommend(store: Store, k: int, *, personal: bool = True) -> DataFrame:
     return best.select("usuario_id", "rank", "menu_id", "score")
 
 
-def _hits(recommended: DataFrame, later_purchases: DataFrame) -> int:
-    bought = later_purchases.join(recommended, ["usuario_id", "menu_id"], "left_semi")
-    return bought.select("usuario_id").distinct().count()
+def quality(recommended: DataFrame, baseline: DataFrame, later_purchases: DataFrame) -> dict:
+    """How many customers went on to order a dish of their list, and of their baseline list."""
+    pair = ["usuario_id", "menu_id"]
+    lists = union_all([recommended.withColumn("is_own", F.lit(True)), baseline.withColumn("is_own", F.lit(False))])
+    customers = (
+        lists.join(later_purchases.select(*pair, F.lit(True).alias("bought")).distinct(), pair, "left")
+        .groupBy("usuario_id")
+        .agg(
+            F.expr("count_if(bought AND is_own) > 0 AS hit"),
+            F.expr("count_if(bought AND NOT is_own) > 0 AS baseline_hit"),
+        )
+    )
+    totals = (f"count_if({hit}) AS {hit}s" for hit in ("hit", "baseline_hit"))
+    rates = (f"avg(int({hit})) AS {hit}_rate" for hit in ("hit", "baseline_hit"))
+    return customers.selectExpr("count(*) AS customers", *totals, *rates).first().asDict()
 
 
 def dish_recommendations(
@@ -96,13 +111,5 @@ def dish_recommendations(
         fit(orders.where(is_past), tables["menus"], store)
     store.write("dish_recommendations", recommend(store, limit))
     stored, later = store.read("dish_recommendations"), order_dishes(orders.where(~is_past), tables["menus"])
-    counts = {
-        "customers": stored.where("rank = 1").count,
-        "hits": partial(_hits, stored, later),
-        "baseline_hits": partial(_hits, recommend(store, limit, personal=False), later),
-    }
-    found = concurrently(spark, counts)
-    customers = max(found["customers"], 1)
-    rates = {"hit_rate": found["hits"] / customers, "baseline_hit_rate": found["baseline_hits"] / customers}
-    store.report("dish_recommendations", found | rates)
+    store.report("dish_recommendations", quality(stored, recommend(store, limit, personal=False), later))
     return stored

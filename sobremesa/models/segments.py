@@ -40,7 +40,7 @@ def _assigned(customers: DataFrame, centres: list[list[float]]) -> DataFrame:
         " + ".join(f"pow({name}_z - {value!r}D, 2)" for name, value in zip(MEASURES, centre, strict=True))
         for centre in centres
     )
-    options = ", ".join(f"struct({distance} AS distance, {index} AS centre)" for index, distance in enumerate(distances))
+    options = ", ".join(f"struct({distance} AS distance, {n} AS centre)" for n, distance in enumerate(distances))
     return customers.selectExpr("*", f"inline(array(array_min(array({options}))))")
 
 
@@ -92,4 +92,5 @@ def customer_segments(
     schema = "segment int, customers bigint, " + ", ".join(f"mean_{name} double" for name in _MEANS)
     Store(spark, output).write("segment_profiles", small_table(spark, profiles, schema))
     by_spend = F.lit([cluster.centre for cluster in clusters]).cast("array<int>")
-    return assigned.select("usuario_id", *MEASURES, F.array_position(by_spend, F.col("centre")).cast("int").alias("segment"))
+    number = F.array_position(by_spend, F.col("centre")).cast("int")
+    return assigned.select("usuario_id", *MEASURES, number.alias("segment"))

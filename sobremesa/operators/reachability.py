@@ -4,7 +4,7 @@ Listing all ancestor and descendant pairs is quadratic in the length of a chain,
 edges one at a time takes as many passes as the chain is long. Instead the graph is contracted:
 
 * A *head* is a node with no parent or with several, or the lowest node of a closed cycle.
-* Every other node has one parent and hangs in the tree below exactly one head. Pointer doubling
+* Every other node has one parent and hangs in the tree below exactly one head. Pointer jumping
   finds that head in a number of passes that is logarithmic in the depth.
 * A tree can be entered only through its head, so what remains is the small graph between heads.
 
@@ -13,7 +13,7 @@ Edges are distinct rows ``(src, dst)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,16 @@ from sobremesa.operators.paths import relax
 from sobremesa.operators.ranking import top
 from sobremesa.sources.scratch import materialize, materialize_measured
 
+# Pointers followed per pass. Three make each pointer four times as long, which halves the passes.
+_JUMPS = 3
 
-@dataclass
-class _Ascent:
-    """The outcome of pointer doubling.
+
+class _Ascent(NamedTuple):
+    """The outcome of pointer jumping.
 
     ``placed`` has ``(node, head, depth, trail)``, where the trail is the first few nodes on the way
-    from the head down to the node. ``circling`` holds the nodes that have no head above them, if any.
+    from the head down to the node. ``circling`` has ``(node, is_lowest)`` for the nodes without a head
+    above them, if there are any, and marks the lowest node of each of their cycles.
     """
 
     placed: DataFrame
@@ -48,61 +51,54 @@ def _with_above(pointers: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _ascend(parents: DataFrame, trail_length: int) -> _Ascent:
-    """Double each node's pointer until it has arrived at the node's head, or no more pointers arrive."""
+    """Lengthen each node's pointer until it has arrived at the node's head, or is known to circle.
+
+    A pointer remembers the ``low``-est node that it has passed. Once none arrives or finds a lower
+    one, all nodes of a cycle agree on its lowest, and only that node has met itself.
+    """
     pointers = parents.selectExpr(
         "node",
         "coalesce(parent, node) AS up",
         "if(parent IS NULL, 0L, 1L) AS depth",
         f"slice(array(node), 1, {trail_length}) AS trail",
+        "parent AS low",
         "parent IS NULL AS arrived",
     )
-    climbing_before = None
     while True:
-        pointers, seen = materialize_measured(pointers, climbing=F.count_if(~F.col("arrived")))
-        placed, climbing = pointers.where("arrived"), pointers.where("NOT arrived")
-        if seen["climbing"] in (0, climbing_before):
-            circling = climbing.select("node") if seen["climbing"] else None
-            return _Ascent(placed.selectExpr("node", "up AS head", "depth", "trail"), circling)
-        climbing_before = seen["climbing"]
-        pointers = placed.unionByName(
-            _with_above(climbing, pointers).selectExpr(
+        climbing = pointers.where("NOT arrived").withColumn("changed", F.lit(False))
+        for _ in range(_JUMPS):
+            climbing = _with_above(climbing, pointers).selectExpr(
                 "node",
                 "above.up",
                 "depth + above.depth AS depth",
-                f"slice(concat(above.trail, trail), 1, {trail_length}) AS trail",
+                f"if(arrived, trail, slice(concat(above.trail, trail), 1, {trail_length})) AS trail",
+                "least(low, above.low) AS low",
                 "above.arrived",
+                "changed OR above.arrived OR above.low < low AS changed",
             )
+        pointers, seen = materialize_measured(
+            union_all([pointers.where("arrived"), climbing]),
+            left=F.count_if(~F.col("arrived")),
+            changed=F.count_if("changed"),
         )
-
-
-def _lowest_of_cycles(parents: DataFrame) -> DataFrame:
-    """The lowest node of each cycle, in a graph in which every node has exactly one parent.
-
-    Each pointer remembers the lowest node that it has passed. Once no stretch has a higher low than
-    the stretch after it, all nodes of a cycle agree on its lowest, and only that node has met itself.
-    """
-    pointers = parents.selectExpr("node", "parent AS up", "parent AS low")
-    while True:
-        doubled = _with_above(pointers, pointers).selectExpr(
-            "node", "above.up", "least(low, above.low) AS low", "above.low < low AS lowered"
-        )
-        pointers, seen = materialize_measured(doubled, lowered=F.count_if("lowered"))
-        if not seen["lowered"]:
-            return pointers.where("low = node").select("node")
+        pointers = pointers.drop("changed")
+        if not (seen["left"] and seen["changed"]):
+            placed = pointers.where("arrived").selectExpr("node", "up AS head", "depth", "trail")
+            circling = pointers.where("NOT arrived").selectExpr("node", "low = node AS is_lowest")
+            return _Ascent(placed, circling if seen["left"] else None)
 
 
 def _place_all(parents: DataFrame, trail_length: int) -> tuple[DataFrame, DataFrame]:
     """Place every node below a head, cutting each closed cycle open. Also returns the cut parents."""
-    ascent = _ascend(parents, trail_length)
-    if ascent.circling is None:
-        return ascent.placed, parents
-    circling = materialize(parents.join(ascent.circling, "node", "left_semi"))
-    cuts = _lowest_of_cycles(circling).withColumn("is_cut", F.lit(True))
+    placed, circling = _ascend(parents, trail_length)
+    if circling is None:
+        return placed, parents
 
-    def cut_open(nodes: DataFrame) -> DataFrame:
-        return nodes.join(cuts, "node", "left").selectExpr("node", "if(is_cut, NULL, parent) AS parent")
+    def cut_open(join: str) -> DataFrame:
+        return parents.join(circling, "node", join).selectExpr("node", "if(is_lowest, NULL, parent) AS parent")
 
-    return ascent.placed.unionByName(_ascend(cut_open(circling), trail_length).placed), cut_open(parents)
+    below_cuts = _ascend(materialize(cut_open("inner")), trail_length).placed
+    return placed.unionByName(below_cuts), cut_open("left")
 
 
 def _crossings(edges: DataFrame, placed: DataFrame) -> DataFrame:
@@ -128,7 +124,7 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     to the lowest.
     """
     edges = materialize(edges)
-    placed = _ascend(_parents(edges), trail_length=0).placed
+    placed = _ascend(materialize(_parents(edges)), trail_length=0).placed
     links = materialize(_crossings(edges, placed).selectExpr("head AS src", "dst", "depth + 1 AS length"))
     roots = placed.where("node = head").join(edges.selectExpr("dst AS node"), "node", "left_anti")
     heads = relax(

@@ -24,7 +24,9 @@ _FOLDER = "runs/daily_refresh"
 
 
 def _load_warehouse(tables: Source, store: Store, _: Mapping) -> dict:
-    Warehouse(store).load(tables)
+    warehouse = Warehouse(store)
+    warehouse.load(tables)
+    warehouse.define_views()
     held = concurrently(store.spark, {name: partial(store.count, name) for name in TABLES})
     return {"rows_written": sum(held.values())}
 

@@ -127,7 +127,11 @@ def validation_summary(spark: SparkSession, source: str | Source, output: str |
     A suite that leaves no readable report counts all its checks as failed.
     """
     tables, store = _storage(spark, source, output, daily_refresh, graph_load)
-    suites = {graph_validation: GRAPH_CHECKS, analysis_validation: ANALYSIS_CHECKS, warehouse_validation: WAREHOUSE_CHECKS}
+    suites = {
+        graph_validation: GRAPH_CHECKS,
+        analysis_validation: ANALYSIS_CHECKS,
+        warehouse_validation: WAREHOUSE_CHECKS,
+    }
     summary = {}
     for suite, checks in suites.items():
         try:

@@ -55,8 +55,9 @@ def _profiles(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         .join(probes, _TERM, "left_semi")
         .groupBy("field", "menu_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("profile"))
+        .withColumn("signature", F.col("profile").cast("string"))  # text sorts far faster than arrays
     )
-    return top_per_group(profiles, ["field", "profile"], ["menu_id"], k).drop("rank")
+    return top_per_group(profiles, ["signature", "field"], ["menu_id"], k).select("field", "menu_id", "profile")
 
 
 def _essential_terms(probes: DataFrame, champions: DataFrame, k: int) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Signing users up and deactivating them."""
+"""Signing users up, changing their accounts and deactivating them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sobremesa.functions.rules import any_of, first_that_applies, is_invalid
+from sobremesa.functions.rules import any_of, field_rules, first_that_applies, is_invalid
 from sobremesa.functions.states import ROLES
+from sobremesa.service.ledger import handle_once, patch_once
 from sobremesa.service.requests import (
     ACCEPTED,
     ARRIVAL,
     as_new_rows,
     caller_is_not,
-    handle_once,
+    patch_faults,
     with_caller,
+    with_email_changes_checked,
     with_unique_emails,
 )
 from sobremesa.sources import Source
@@ -47,23 +49,39 @@ def user_signups(spark: SparkSession, source: str | Source, output: str | None =
     )
 
 
-def _judge_deactivations(tables: WorkingTables, requests: DataFrame) -> DataFrame:
-    targets = tables["users"].selectExpr("id AS target_user_id", "lower(email) AS target_email", "activo AS was_active")
-    refusals = {
+def _judge_for_account(
+    tables: WorkingTables, requests: DataFrame, faults: dict[str, Column], *fields: str
+) -> DataFrame:
+    """An account may be changed by an admin, or by anyone who has its e-mail in any case."""
+    targets = tables["users"].selectExpr("id", "lower(email) AS target_email", "activo AS was_active")
+    refusals = faults | {
         "not_found": F.isnull("target_email"),
         "no_user": F.isnull("caller_role"),
         "not_allowed": caller_is_not("admin") & (F.col("caller_email") != F.col("target_email")),
     }
-    verdict = first_that_applies(refusals, ACCEPTED).alias("verdict")
     return (
-        with_caller(requests, tables["users"])
-        .join(targets, "target_user_id", "left")
-        .select(*ARRIVAL, verdict, "usuario_id", "target_user_id", "was_active")
+        with_caller(requests.withColumnRenamed("target_user_id", "id"), tables["users"])
+        .join(targets, "id", "left")
+        .select(*ARRIVAL, first_that_applies(refusals, ACCEPTED).alias("verdict"), "usuario_id", "id", *fields)
     )
 
 
+def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    faults = patch_faults(field_rules("users"), _FIELDS, required=_FIELDS)
+    return with_email_changes_checked(_judge_for_account(tables, requests, faults, "sent", *_FIELDS), tables["users"])
+
+
+def user_patches(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
+    """Apply changes of name and e-mail, and return all users. E-mails stay unique."""
+    return patch_once(WorkingTables(spark, source, output), "update_user", _judge_patches, "users", _FIELDS)
+
+
+def _judge_deactivations(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    return _judge_for_account(tables, requests, {}, "was_active")
+
+
 def _with_deactivations(users: DataFrame, allowed: DataFrame) -> DataFrame:
-    per_user = allowed.groupBy(F.col("target_user_id").alias("id")).agg(
+    per_user = allowed.groupBy("id").agg(
         F.count("*").alias("requests"), F.expr("min(if(was_active, received_at, NULL)) AS deactivated_at")
     )
     return users.join(per_user, "id", "left").fillna({"requests": 0})

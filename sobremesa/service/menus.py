@@ -1,24 +1,22 @@
-"""Adding dishes to the catalog and changing them. Both are for the admin who owns the restaurant."""
+"""Adding, changing and deleting dishes, all of which is for the admin who owns the restaurant."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sobremesa.functions.rules import first_that_applies, is_invalid
-from sobremesa.operators.merging import apply_patches
+from sobremesa.functions.rules import field_rules, first_that_applies, is_invalid
+from sobremesa.service.ledger import handle_once, patch_once
 from sobremesa.service.requests import (
     ACCEPTED,
     ARRIVAL,
     as_new_rows,
-    caller_is_not,
-    caller_is_not_owner,
-    handle_once,
+    only_first_per,
+    ownership_refusals,
     patch_faults,
     with_caller,
     with_new_ids,
     with_owner,
-    with_patch_count,
 )
 from sobremesa.sources import Source
 from sobremesa.sources.working import WorkingTables
@@ -28,13 +26,8 @@ _FIELDS = ("nombre", "descripcion", "precio", "disponible", "tiempo_preparacion"
 
 def _with_verdict(tables: WorkingTables, requests: DataFrame, faults: dict[str, Column]) -> DataFrame:
     """Judge by the request's own ``faults`` first, and then by the caller's rights."""
-    refusals = faults | {
-        "not_admin": caller_is_not("admin"),
-        "no_restaurant": F.isnull("owner_id"),
-        "not_owner": caller_is_not_owner(),
-    }
     known = with_owner(with_caller(requests, tables["users"]), tables["restaurants"])
-    return known.withColumn("verdict", first_that_applies(refusals, ACCEPTED))
+    return known.withColumn("verdict", first_that_applies(faults | ownership_refusals(), ACCEPTED))
 
 
 def _judge_dishes(tables: WorkingTables, requests: DataFrame) -> DataFrame:
@@ -54,20 +47,33 @@ def menu_intake(spark: SparkSession, source: str | Source, output: str | None =
     return verdicts.selectExpr("request_id", "verdict", "id AS menu_id", *dish)
 
 
-def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
-    patches = requests.selectExpr(*ARRIVAL, "usuario_id", "menu_id AS id", "sent", *_FIELDS)
-    faults = patch_faults("menus", _FIELDS, required=["nombre", "precio", "disponible"])
-    located = patches.join(tables["menus"].select("id", "restaurante_id"), "id", "left")
+def _judge_for_dish(tables: WorkingTables, requests: DataFrame, faults: dict[str, Column], *fields: str) -> DataFrame:
+    addressed = requests.selectExpr(*ARRIVAL, "usuario_id", "menu_id AS id", *fields)
+    located = addressed.join(tables["menus"].select("id", "restaurante_id"), "id", "left")
     judged = _with_verdict(tables, located, faults | {"not_found": F.isnull("restaurante_id")})
-    return judged.select(*patches.columns, "verdict")
+    return judged.select(*addressed.columns, "verdict")
 
 
-def _patch(tables: WorkingTables, accepted: DataFrame) -> None:
-    tables.replace("menus", apply_patches(tables["menus"], accepted, _FIELDS))
+def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    faults = patch_faults(field_rules("menus"), _FIELDS, required=["nombre", "precio", "disponible"])
+    return _judge_for_dish(tables, requests, faults, "sent", *_FIELDS)
 
 
 def menu_patches(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
     """Apply partial updates, such as new prices, and return the whole catalog. A patch counts wholly or not."""
     tables = WorkingTables(spark, source, output)
-    verdicts = handle_once(tables, "update_menu", _judge_patches, _patch)
-    return with_patch_count(tables["menus"], verdicts).select("id", *_FIELDS, "patches", "fecha_actualizacion")
+    return patch_once(tables, "update_menu", _judge_patches, "menus", _FIELDS)
+
+
+def _judge_deletions(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    return only_first_per(_judge_for_dish(tables, requests, {}), "id", otherwise="not_found")
+
+
+def _delete(tables: WorkingTables, accepted: DataFrame) -> None:
+    tables.replace("menus", tables["menus"].join(accepted, "id", "left_anti"))
+
+
+def menu_deletions(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
+    """Delete dishes from the catalog. Orders keep naming them, but such items no longer count as lines."""
+    verdicts = handle_once(WorkingTables(spark, source, output), "delete_menu", _judge_deletions, _delete)
+    return verdicts.selectExpr("request_id", "id AS menu_id", "verdict")

@@ -1,4 +1,4 @@
-"""Placing orders and listing them."""
+"""Placing orders."""
 
 from __future__ import annotations
 
@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 from sobremesa.functions.money import cents, line_value, money, tax
 from sobremesa.functions.rules import any_of, first_that_applies, has_bad_items, is_invalid, lacks_address
 from sobremesa.functions.states import DELIVERY_TYPES
-from sobremesa.operators.paging import pages
+from sobremesa.service.ledger import handle_once
 from sobremesa.service.requests import (
     ACCEPTED,
     ARRIVAL,
     as_new_rows,
     caller_is_not,
-    handle_once,
-    requests_of,
     with_caller,
     with_new_ids,
     with_owner,
 )
-from sobremesa.sources import Source, open_source
-from sobremesa.sources.scratch import materialize
+from sobremesa.sources import Source
 from sobremesa.sources.working import WorkingTables
 
-DEFAULT_PAGE_SIZE = 10
-LARGEST_PAGE_SIZE = 100
-
 _FIELDS = ("usuario_id", "restaurante_id", "items", "tipo_entrega", "direccion_entrega", "notas")
 
 
@@ -92,29 +86,3 @@ def order_intake(spark: SparkSession, source: str | Source, output: str | None =
     """
     verdicts = handle_once(WorkingTables(spark, source, output), "create_order", _judge_orders, _add_orders)
     return verdicts.selectExpr("request_id", "verdict", "id AS pedido_id", "subtotal", "impuesto", "total")
-
-
-def order_history_pages(spark: SparkSession, source: str | Source) -> DataFrame:
-    """Serve all logged requests for a page of orders: the caller's own, or those of a restaurant they own."""
-    tables = open_source(spark, source)
-    requests = with_owner(
-        with_caller(requests_of(tables["api_requests"], "list_orders"), tables["users"]), tables["restaurants"]
-    )
-    served = (
-        requests.where("caller_role IS NOT NULL")
-        .where("restaurante_id IS NULL OR (caller_role = 'admin' AND usuario_id = owner_id)")
-        .selectExpr(
-            "request_id",
-            "coalesce(restaurante_id, usuario_id) AS party",
-            "restaurante_id IS NOT NULL AS is_restaurant",
-            "coalesce(page_skip, 0) AS skip",
-            f"coalesce(page_limit, {DEFAULT_PAGE_SIZE}) AS size",
-        )
-        .where(f"skip >= 0 AND size BETWEEN 1 AND {LARGEST_PAGE_SIZE}")
-    )
-    histories = tables["food_orders"].selectExpr(
-        "stack(2, usuario_id, false, restaurante_id, true) AS (party, is_restaurant)", "id", "estado", "total"
-    )
-    return pages(histories, materialize(served), ["party", "is_restaurant"], ["id"]).selectExpr(
-        "request_id", "position", "id AS pedido_id", "estado", "total"
-    )

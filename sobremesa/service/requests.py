@@ -1,19 +1,17 @@
-"""What all kinds of request share: reading the log, knowing the caller, and applying each one once."""
+"""What all kinds of request share: reading the log, knowing the caller, and settling rival claims."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sobremesa.functions.rules import any_of, field_rules
+from sobremesa.functions.rules import any_of
 from sobremesa.functions.times import stamped
 from sobremesa.operators.merging import last_id, supplies
 from sobremesa.operators.ranking import top_per_group, with_position
-from sobremesa.session import concurrently
-from sobremesa.sources.locations import Journal
-from sobremesa.sources.working import WorkingTables
+from sobremesa.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 ARRIVAL = ("received_at", "request_id")
@@ -44,18 +42,28 @@ def caller_is_not_owner() -> Column:
     return F.col("usuario_id") != F.col("owner_id")
 
 
-def patch_faults(table: str, fields: Sequence[str], required: Sequence[str]) -> dict[str, Column]:
+def ownership_refusals() -> dict[str, Column]:
+    """The verdicts for anyone but the admin who owns the restaurant."""
+    return {
+        "not_admin": caller_is_not("admin"),
+        "no_restaurant": F.isnull("owner_id"),
+        "not_owner": caller_is_not_owner(),
+    }
+
+
+def patch_faults(rules: Mapping[str, Column], fields: Sequence[str], required: Sequence[str]) -> dict[str, Column]:
     """The verdicts that a partial update can earn on its own. Only the supplied fields are checked."""
-    rules = field_rules(table)
     broken = [supplies(name) & rules[name] for name in fields if name in rules]
     cleared = [supplies(name) & F.isnull(name) for name in required]
     return {"empty": ~any_of(*map(supplies, fields)), "invalid": any_of(*broken, *cleared)}
 
 
-def with_patch_count(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add the number of accepted ``patches`` of each stored row."""
-    counts = verdicts.where(F.col("verdict") == ACCEPTED).groupBy("id").agg(F.count("*").alias("patches"))
-    return stored.join(counts, "id", "left").fillna({"patches": 0})
+def only_first_per(judged: DataFrame, target: str, otherwise: str, success: str = ACCEPTED) -> DataFrame:
+    """For what can happen to a target only once: all but its first successful request get another verdict."""
+    judged, succeeded = materialize(judged), F.col("verdict") == success
+    firsts = top_per_group(judged.where(succeeded), [target], ARRIVAL, 1).select("request_id", "rank")
+    verdict = F.when(succeeded & F.isnull("rank"), otherwise).otherwise(F.col("verdict"))
+    return judged.join(firsts, "request_id", "left").withColumn("verdict", verdict).drop("rank")
 
 
 def with_new_ids(judged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -86,47 +94,19 @@ def with_unique_emails(judged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def as_new_rows(accepted: DataFrame) -> DataFrame:
-    """Stamp accepted requests as rows that were created when the request came."""
-    return accepted.withColumns(stamped("received_at"))
+def with_email_changes_checked(patches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the patches accepted so far, refuse those that would give their row another row's e-mail.
 
+    A free e-mail goes to the row that asks first. One that a row gives up is free from the next run on.
+    """
+    patches, pair = materialize(patches), ["id", "email"]
+    claims = patches.where((F.col("verdict") == ACCEPTED) & supplies("email")).join(stored, pair, "left_anti")
+    granted = top_per_group(claims, ["email"], ARRIVAL, 1).join(stored, "email", "left_anti")
+    denied = claims.join(granted, pair, "left_anti").selectExpr("request_id", "'email_taken' AS denial")
+    judged = patches.join(denied, "request_id", "left")
+    return judged.withColumn("verdict", F.coalesce("denial", "verdict")).drop("denial")
 
-def handle_once(
-    tables: WorkingTables,
-    kind: str,
-    judge: Callable[[WorkingTables, DataFrame], DataFrame],
-    apply: Callable[[WorkingTables, DataFrame], object],
-    success: str = ACCEPTED,
-) -> DataFrame:
-    """Judge and apply the requests of a kind that no earlier run has seen; returns the verdicts of all runs.
 
-    A run stores its verdicts as a numbered batch before it changes any table, and notes the batch as
-    applied afterwards. If it stops in between, the next run first applies that batch again with the
-    same verdicts and ids, so ``apply`` must be safe to repeat.
-    """
-    store, ledger = tables.store, f"verdicts/{kind}"
-    applied = Journal(store.root / ledger / "_applied")
-
-    def finish(batch: int) -> None:
-        verdicts, succeeded = store.read(f"{ledger}/batch={batch}"), F.col("verdict") == success
-        outcome = concurrently(
-            tables.spark,
-            {
-                "applied": lambda: apply(tables, verdicts.where(succeeded)),
-                "rejected": lambda: store.write(f"rejected_requests/{kind}/batch={batch}", verdicts.where(~succeeded)),
-            },
-        )
-        applied.append({"batch": batch, "rejected": outcome["rejected"]})
-
-    batch = applied.last_number() + 1
-    if store.exists(f"{ledger}/batch={batch}"):
-        finish(batch)
-        batch += 1
-    requests = requests_of(tables.source["api_requests"], kind)
-    if batch > 1:
-        seen = store.read(ledger, "request_id bigint, batch int").where(F.col("batch") < batch)
-        requests = requests.join(seen, "request_id", "left_anti")
-    judged = judge(tables, requests)
-    store.write(f"{ledger}/batch={batch}", judged)
-    finish(batch)
-    return store.read(ledger, judged.schema.toNullable().toDDL()).drop("batch")
+def as_new_rows(accepted: DataFrame) -> DataFrame:
+    """Stamp accepted requests as rows that were created when the request came."""
+    return accepted.withColumns(stamped("received_at"))

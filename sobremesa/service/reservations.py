@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sobremesa.functions.rules import first_that_applies, is_invalid
+from sobremesa.functions.rules import field_rules, first_that_applies, is_invalid
 from sobremesa.functions.states import RESERVATION_STATES, is_active_reservation
 from sobremesa.functions.times import valid_time, visit_moment
 from sobremesa.operators.merging import apply_patches, supplies
-from sobremesa.operators.ranking import top_per_group
+from sobremesa.service.ledger import handle_once, patch_once
 from sobremesa.service.requests import (
     ACCEPTED,
     ARRIVAL,
     as_new_rows,
     caller_is_not,
     caller_is_not_owner,
-    handle_once,
+    only_first_per,
     patch_faults,
     with_caller,
     with_new_ids,
     with_owner,
-    with_patch_count,
 )
 from sobremesa.service.seating import allocate_tables
 from sobremesa.sources import Source
@@ -75,19 +74,9 @@ def _judge_cancellations(tables: WorkingTables, requests: DataFrame) -> DataFram
         "not_owner": caller_is_not_owner(),
         "not_active": ~F.col("is_active"),
     }
-    checked = materialize(
-        _with_reservation(tables, requests).select(
-            *ARRIVAL, "usuario_id", "reserva_id", "held_table", first_that_applies(refusals).alias("refusal")
-        )
-    )
-    firsts = top_per_group(checked.where("refusal IS NULL"), ["reserva_id"], ARRIVAL, 1)
-    return checked.join(firsts.selectExpr("request_id", "true AS is_first"), "request_id", "left").selectExpr(
-        *ARRIVAL,
-        f"coalesce(refusal, if(is_first, '{_CANCELLED}', 'not_active')) AS verdict",
-        "usuario_id",
-        "reserva_id",
-        "if(is_first, held_table, NULL) AS freed_table",
-    )
+    verdict = first_that_applies(refusals, _CANCELLED).alias("verdict")
+    judged = _with_reservation(tables, requests).select(*ARRIVAL, verdict, "usuario_id", "reserva_id", "held_table")
+    return only_first_per(judged, "reserva_id", otherwise="not_active", success=_CANCELLED)
 
 
 def _cancel(tables: WorkingTables, accepted: DataFrame) -> None:
@@ -99,13 +88,14 @@ def reservation_cancellations(spark: SparkSession, source: str | Source, output:
     """Apply the cancellation requests. Only its owner may cancel a reservation, and only once; the row stays."""
     tables = WorkingTables(spark, source, output)
     verdicts = handle_once(tables, "cancel_reservation", _judge_cancellations, _cancel, success=_CANCELLED)
-    return verdicts.select("request_id", "reserva_id", "verdict", "freed_table")
+    freed_table = F.when(F.col("verdict") == _CANCELLED, F.col("held_table")).alias("freed_table")
+    return verdicts.select("request_id", "reserva_id", "verdict", freed_table)
 
 
 def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
     sets_state_or_table = supplies("estado") | (supplies("numero_mesa") & F.isnotnull("numero_mesa"))
     refusals = {
-        **patch_faults("reservations", _PATCHABLE, required=["estado"]),
+        **patch_faults(field_rules("reservations"), _PATCHABLE, required=["estado"]),
         "unknown_state": supplies("estado") & ~F.col("estado").isin(*RESERVATION_STATES),
         "not_found": F.isnull("owner_id"),
         "no_user": F.isnull("caller_role"),
@@ -117,15 +107,10 @@ def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _patch(tables: WorkingTables, accepted: DataFrame) -> None:
-    tables.replace("reservations", apply_patches(tables["reservations"], accepted, _PATCHABLE))
-
-
 def reservation_patches(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
     """Apply partial updates to reservations and return them all. A supplied null clears its field.
 
     Any user may change the notes, but only the owner may set the state or a table.
     """
     tables = WorkingTables(spark, source, output)
-    verdicts = handle_once(tables, "update_reservation", _judge_patches, _patch)
-    return with_patch_count(tables["reservations"], verdicts).select("id", *_PATCHABLE, "patches", "fecha_actualizacion")
+    return patch_once(tables, "update_reservation", _judge_patches, "reservations", _PATCHABLE)

@@ -1,20 +1,23 @@
-"""Registering restaurants, and deleting them with everything that belongs to them."""
+"""Registering and changing restaurants, and deleting them with everything that belongs to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sobremesa.functions.rules import first_that_applies, is_invalid
+from sobremesa.functions.rules import field_rules, first_that_applies, is_invalid
+from sobremesa.functions.times import valid_time
 from sobremesa.operators import union_all
+from sobremesa.service.ledger import handle_once, patch_once
 from sobremesa.service.requests import (
     ACCEPTED,
     ARRIVAL,
     as_new_rows,
     caller_is_not,
-    caller_is_not_owner,
-    handle_once,
+    ownership_refusals,
+    patch_faults,
     with_caller,
+    with_email_changes_checked,
     with_owner,
     with_unique_emails,
 )
@@ -60,19 +63,32 @@ def restaurant_registrations(spark: SparkSession, source: str | Source, output:
     return verdicts.selectExpr("request_id", "verdict", *registered)
 
 
+def _judge_for_owner(tables: WorkingTables, requests: DataFrame, faults: dict[str, Column], *fields: str) -> DataFrame:
+    verdict = first_that_applies(faults | ownership_refusals(), ACCEPTED).alias("verdict")
+    known = with_owner(with_caller(requests, tables["users"]), tables["restaurants"])
+    return known.select(*ARRIVAL, verdict, "usuario_id", F.col("restaurante_id").alias("id"), *fields)
+
+
+def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    # Either hour may come alone, so the two aren't compared.
+    rules = field_rules("restaurants") | {name: valid_time(name).isNull() for name in ("hora_apertura", "hora_cierre")}
+    faults = patch_faults(rules, _FIELDS, required=[*_REQUIRED, "total_mesas"])
+    judged = _judge_for_owner(tables, requests, faults, "sent", *_FIELDS)
+    return with_email_changes_checked(judged, tables["restaurants"])
+
+
+def restaurant_patches(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
+    """Apply owners' partial updates and return all restaurants. A change to a taken e-mail is refused."""
+    tables = WorkingTables(spark, source, output)
+    return patch_once(tables, "update_restaurant", _judge_patches, "restaurants", _FIELDS)
+
+
 def _judge_deletions(tables: WorkingTables, requests: DataFrame) -> DataFrame:
-    refusals = {
-        "no_restaurant": F.isnull("owner_id"),
-        "not_admin": caller_is_not("admin"),
-        "not_owner": caller_is_not_owner(),
-    }
-    return with_owner(with_caller(requests, tables["users"]), tables["restaurants"]).select(
-        *ARRIVAL, first_that_applies(refusals, ACCEPTED).alias("verdict"), "usuario_id", "restaurante_id"
-    )
+    return _judge_for_owner(tables, requests, {})
 
 
 def _delete(tables: WorkingTables, accepted: DataFrame) -> None:
-    doomed = materialize(accepted.selectExpr("restaurante_id AS doomed_id").distinct())
+    doomed = materialize(accepted.selectExpr("id AS doomed_id").distinct())
 
     def split(table: str, side: str) -> DataFrame:
         return tables[table].join(doomed, F.col(_CASCADE[table]) == F.col("doomed_id"), side)

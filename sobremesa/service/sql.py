@@ -23,7 +23,9 @@ def _if_accepted(value: str) -> str:
 
 def _patched(table: str, target: str, *fields: str) -> str:
     last = "(last(p.{0} ORDER BY received_at, request_id) FILTER ('{0}' IN sent))"
-    values = ", ".join(f"if(bool_or('{name}' IN sent), {last.format(name)}, first(t.{name})) AS {name}" for name in fields)
+    values = ", ".join(
+        f"if(bool_or('{name}' IN sent), {last.format(name)}, first(t.{name})) AS {name}" for name in fields
+    )
     return f"""
 SELECT t.id, {values}, count(request_id) AS patches,
     coalesce(max(received_at), first(t.fecha_actualizacion)) AS fecha_actualizacion
@@ -41,6 +43,40 @@ def _with_unique_emails(table: str) -> str:
     FROM checked)"""
 
 
+def _with_free_emails(table: str, target: str) -> str:
+    first_to_ask = f"first({target}) OVER (PARTITION BY claim ORDER BY received_at, request_id)"
+    return f"""(
+    SELECT * FROM (
+        SELECT p.*, if('email' IN sent AND p.email <> t.email, p.email, NULL) AS claim
+        FROM allowed p JOIN {table} t ON t.id = p.{target}
+    )
+    QUALIFY claim IS NULL OR (claim NOT IN (SELECT email FROM {table}) AND {target} = {first_to_ask}))"""
+
+
+def _page_requests(kind: str) -> str:
+    return f"""(
+    SELECT request_id, kind, usuario_id AS caller, restaurante_id AS restaurant, lower(u.rol) AS role,
+        coalesce(page_skip, 0)::BIGINT AS skip, coalesce(page_limit, 10) AS size
+    FROM {requests_of(kind)} LEFT JOIN users u ON u.id = usuario_id)"""
+
+
+def _paged(lists: str) -> str:
+    return f"""(
+    SELECT *, place::INT AS position
+    FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY id) - skip AS place FROM ({lists}))
+    WHERE skip >= 0 AND size <= 100 AND place BETWEEN 1 AND size)"""
+
+
+def _history(kind: str, table: str, may_list_own: str) -> str:
+    return _paged(f"""
+    SELECT q.*, t.* FROM {_page_requests(kind)} q JOIN {table} t ON usuario_id = caller
+    WHERE restaurant IS NULL AND role IS NOT NULL AND {may_list_own}
+    UNION ALL
+    SELECT q.*, t.* FROM {_page_requests(kind)} q JOIN {table} t ON restaurante_id = restaurant
+        JOIN restaurants r ON r.id = restaurant
+    WHERE role = 'admin' AND admin_id = caller""")
+
+
 ACTIVE_RESERVATIONS = "(SELECT * FROM reservations WHERE lower(estado) = 'reservada')"
 
 ORDER_INTAKE = f"""
@@ -72,25 +108,20 @@ FROM judged
 """
 
 ORDER_HISTORY_PAGES = f"""
-WITH requests AS (
-    SELECT request_id, usuario_id, restaurante_id, lower(u.rol) AS role, coalesce(page_skip, 0)::BIGINT AS skip,
-        coalesce(page_limit, 10) AS size
-    FROM {requests_of("list_orders")} JOIN users u ON u.id = usuario_id
-),
-listed AS (
-    SELECT request_id, skip, size, o.id, estado, total
-    FROM requests q JOIN food_orders o USING (usuario_id) WHERE q.restaurante_id IS NULL
-    UNION ALL
-    SELECT request_id, skip, size, o.id, estado, total
-    FROM requests q JOIN food_orders o USING (restaurante_id) JOIN restaurants r ON r.id = q.restaurante_id
-    WHERE role = 'admin' AND admin_id = q.usuario_id
-),
-placed AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY id) - skip AS place FROM listed)
-SELECT request_id, place::INT AS position, id AS pedido_id, estado, total
-FROM placed
-WHERE skip >= 0 AND size <= 100 AND place BETWEEN 1 AND size
+SELECT request_id, position, id AS pedido_id, estado, total FROM {_history("list_orders", "food_orders", "true")}
+"""
+
+RESERVATION_HISTORY_PAGES = f"""
+SELECT request_id, position, id AS reserva_id, fecha, hora, estado
+FROM {_history("list_reservations", "reservations", "role = 'cliente'")}
 """
 
+_DIRECTORIES = f"""
+    SELECT q.*, id, nombre FROM {_page_requests("list_restaurants")} q, restaurants
+    UNION ALL SELECT q.*, id, nombre FROM {_page_requests("list_users")} q, users WHERE role IS NOT NULL"""
+
+DIRECTORY_PAGES = f"SELECT request_id, kind, position, id, nombre FROM {_paged(_DIRECTORIES)}"
+
 ORDERS_UPSERT = f"""
 WITH applied AS (
     SELECT c.* REPLACE (coalesce(o.fecha_creacion, c.fecha_creacion) AS fecha_creacion),
@@ -195,6 +226,20 @@ WITH accepted AS (
 {_patched("menus", "menu_id", "nombre", "descripcion", "precio", "disponible", "tiempo_preparacion", "categoria")}
 """
 
+MENU_DELETIONS = f"""
+SELECT request_id, menu_id, CASE
+    WHEN m.id IS NULL THEN 'not_found'
+    WHEN {_caller_is_not("admin")} THEN 'not_admin'
+    WHEN r.id IS NULL THEN 'no_restaurant'
+    WHEN admin_id <> usuario_id THEN 'not_owner'
+    WHEN turn > 1 THEN 'not_found'
+    ELSE 'accepted' END AS verdict
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY menu_id, usuario_id ORDER BY received_at, request_id) AS turn
+    FROM {requests_of("delete_menu")}
+) q LEFT JOIN menus m ON m.id = menu_id LEFT JOIN restaurants r ON r.id = m.restaurante_id
+"""
+
 USER_SIGNUPS = f"""
 WITH checked AS (
     SELECT *, if(coalesce(length(email), 256) > 255 OR coalesce(length(nombre), 0) NOT BETWEEN 1 AND 255
@@ -209,6 +254,19 @@ SELECT request_id, verdict,
 FROM numbered LEFT JOIN holders USING (email)
 """
 
+USER_PATCHES = f"""
+WITH allowed AS (
+    SELECT q.* FROM {requests_of("update_user")} q
+        JOIN users target ON target.id = target_user_id JOIN users caller ON caller.id = usuario_id
+    WHERE (lower(caller.email) = lower(target.email) OR lower(caller.rol) = 'admin')
+        AND list_has_any(sent, ['email', 'nombre'])
+        AND if('email' IN sent, length(q.email) <= 255, true)
+        AND if('nombre' IN sent, length(q.nombre) BETWEEN 1 AND 255, true)
+),
+accepted AS {_with_free_emails("users", "target_user_id")}
+{_patched("users", "target_user_id", "email", "nombre")}
+"""
+
 USER_DEACTIVATIONS = f"""
 WITH allowed AS (
     SELECT target.id, received_at FROM {requests_of("deactivate_user")}
@@ -236,6 +294,29 @@ SELECT request_id, verdict, {_new_id("restaurants")} AS restaurante_id, {_if_acc
 FROM {_with_unique_emails("restaurants")}
 """
 
+_RESTAURANT_RULES = {
+    "nombre": "length(q.nombre) BETWEEN 1 AND 255",
+    "direccion": "length(q.direccion) BETWEEN 1 AND 500",
+    "telefono": "length(q.telefono) BETWEEN 8 AND 20",
+    "email": "length(q.email) <= 255",
+    "hora_apertura": f"{valid_time('q.hora_apertura')} IS NOT NULL",
+    "hora_cierre": f"{valid_time('q.hora_cierre')} IS NOT NULL",
+    "descripcion": "coalesce(length(q.descripcion), 0) <= 1000",
+    "total_mesas": "q.total_mesas > 0",
+}
+
+RESTAURANT_PATCHES = f"""
+WITH allowed AS (
+    SELECT q.* FROM {requests_of("update_restaurant")} q
+        JOIN restaurants r ON r.id = restaurante_id AND admin_id = usuario_id
+        JOIN users u ON u.id = usuario_id AND lower(u.rol) = 'admin'
+    WHERE list_has_any(sent, {list(_RESTAURANT_RULES)})
+        AND {" AND ".join(f"if('{name}' IN sent, {rule}, true)" for name, rule in _RESTAURANT_RULES.items())}
+),
+accepted AS {_with_free_emails("restaurants", "restaurante_id")}
+{_patched("restaurants", "restaurante_id", *_RESTAURANT_RULES)}
+"""
+
 RESTAURANT_CASCADE_DELETE = """
 WITH doomed AS (
     SELECT DISTINCT restaurante_id FROM api_requests

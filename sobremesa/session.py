@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 SQL_DEFAULTS = {
     # Split a hot join key over many tasks even if the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash the small side of a join, where it was measured to fit, rather than sort the large one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, these have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object may name a member twice; the last one counts.
@@ -50,14 +52,26 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, in which the service keeps all times, and fill in unset defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(200, 3 * cores)
-    for key, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    for key, value in (SQL_DEFAULTS | _partition_sizing(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _partition_sizing(spark: SparkSession) -> dict[str, str]:
+    """One machine should keep its few cores busy. A cluster should cut finely and merge to full files."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        }
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * cores)),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")

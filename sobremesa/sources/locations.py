@@ -31,6 +31,10 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -1,7 +1,8 @@
 """Working tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 A result written there survives the loss of any executor, cuts the lineage of loops, and has a true
-size, which Spark checks before it broadcasts the table.
+size, which Spark checks before it broadcasts the table. Spark also splits a hot join key only if it
+shuffles both sides for that join, so an aggregate is written down before it is joined to its own rows.
 """
 
 from __future__ import annotations

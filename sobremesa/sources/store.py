@@ -119,5 +119,7 @@ def _save(rows: DataFrame, folder: Location, mode: str, partition_by: Sequence[s
     writer = rows.observe(observation, F.count("*").alias("rows")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    # Store.exists goes by the marker file, which some clusters turn off.
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
     writer.mode(mode).options(**options).parquet(folder.path)
     return observation.get["rows"]

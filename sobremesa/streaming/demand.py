@@ -8,59 +8,63 @@ from pyspark.sql import functions as F
 from sobremesa.functions.states import is_active_reservation
 from sobremesa.functions.text import tokens
 from sobremesa.functions.times import MONTH, year_month
+from sobremesa.operators import union_all
 from sobremesa.operators.ranking import top_per_group, with_position
 from sobremesa.service.requests import ARRIVAL
 from sobremesa.service.seating import DAY
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import conform
-from sobremesa.sources.scratch import materialize
-from sobremesa.streaming.sinks import MonthlyTable, each_update, in_months, months_of, run_streams
+from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
 
 TRENDING_PHRASES = 10
 
-_DEMAND = "request_id bigint, received_at timestamp, restaurante_id bigint, fecha date"
-_PRESSURE = "restaurante_id bigint, fecha date, requests bigint, free_tables bigint, excess bigint, overflow_at timestamp"
+_PRESSURE = """
+    restaurante_id bigint, fecha date, requests bigint, free_tables bigint, excess bigint, overflow_at timestamp,
+    earliest array<struct<received_at: timestamp, request_id: bigint>>"""
 _TREND = "window_start timestamp, rank int, phrase string, searches bigint"
 
 
-def booking_pressure(demand: DataFrame, restaurants: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Set each day's distinct requests against its free tables, and find the first that didn't fit."""
-    queued = with_position(demand, ARRIVAL, DAY)
-    booked = reservations.where(is_active_reservation()).groupBy(*DAY).agg(F.count("*").alias("booked"))
+def booking_pressure(counts: DataFrame, arrivals: DataFrame, tables: Source) -> DataFrame:
+    """Set each day's count of ``requests`` against its free tables, and find the first arrival that didn't fit.
+
+    That one is among the day's ``earliest`` arrivals, one more than the restaurant has tables.
+    """
+    capacities = tables["restaurants"].selectExpr("id AS restaurante_id", "greatest(total_mesas, 0) AS capacity")
+    booked = tables["reservations"].where(is_active_reservation()).groupBy(*DAY).agg(F.count("*").alias("booked"))
     return (
-        queued.groupBy(*DAY, *MONTH)
-        .agg(F.count("*").alias("requests"))
-        .join(restaurants.selectExpr("id AS restaurante_id", "total_mesas"), "restaurante_id")
+        with_position(arrivals.distinct(), ARRIVAL, DAY)
+        .join(capacities, "restaurante_id")
+        .where("position - 1 <= capacity")
+        .groupBy(*DAY)
+        .agg(F.max("capacity").alias("capacity"), F.sort_array(F.collect_list(F.struct(*ARRIVAL))).alias("earliest"))
+        .join(counts, DAY)
         .join(booked, DAY, "left")
-        .withColumn("free_tables", F.expr("greatest(total_mesas - coalesce(booked, 0), 0)"))
-        .selectExpr("*", "greatest(requests - free_tables, 0) AS excess", "free_tables + 1 AS position")
-        .join(queued.selectExpr(*DAY, "position", "received_at AS overflow_at"), [*DAY, "position"], "left")
+        .select("*", *year_month("fecha"), F.expr("int(greatest(capacity - coalesce(booked, 0), 0)) AS free_tables"))
+        .withColumn("excess", F.expr("greatest(requests - free_tables, 0)"))
+        .withColumn("overflow_at", F.expr("get(earliest, free_tables).received_at"))
     )
 
 
 def stream_booking_pressure(
     spark: SparkSession, source: str | Source, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep ``live_booking_pressure`` current: where reservation requests exceed a day's free tables, and since when."""
+    """Keep ``live_booking_pressure`` current: by how much requests exceed a day's free tables, and since when."""
     tables, store = open_source(spark, source), Store(spark, output)
-    demand = MonthlyTable(store, "live_booking_demand", _DEMAND, ["request_id"])
     pressure = MonthlyTable(store, "live_booking_pressure", _PRESSURE, DAY)
 
-    def absorb(requests: DataFrame) -> None:
-        demand.upsert(requests)
-        days = materialize(requests.select(*DAY, *MONTH).distinct())
-        touched = demand.read().where(in_months(months_of(days))).join(days, DAY, "left_semi")
-        pressure.upsert(booking_pressure(touched, tables["restaurants"], tables["reservations"]), days)
-
-    requests = (
-        tables.stream("api_requests")
-        .where("kind = 'create_reservation'")
-        .select(*ARRIVAL, "restaurante_id", "body.fecha", *year_month("body.fecha"))
-        .dropna()
-        .dropDuplicates(["request_id"])
-    )
-    run_streams(store, {"live_booking_pressure": each_update(requests, absorb)}, every)
-    return pressure.read().drop(*MONTH)
+    def absorb(batch: DataFrame) -> None:
+        counts = batch.select(*DAY, "requests").dropna()
+        days = counts.select(*DAY, *year_month("fecha"))
+        known = pressure.read_months_of(days).join(days, DAY, "left_semi").select(*DAY, F.inline("earliest"))
+        arrivals = known.unionByName(batch.select(*DAY, *ARRIVAL).dropna())
+        pressure.upsert(booking_pressure(counts, arrivals, tables), days)
+
+    bookings = tables.stream("api_requests").where("kind = 'create_reservation'")
+    requests = bookings.select(*ARRIVAL, "restaurante_id", "body.fecha").dropna()
+    totals = requests.dropDuplicates(["request_id"]).groupBy(*DAY).agg(F.count("*").alias("requests"))
+    # A batch has two kinds of row: the requests that arrived, and the new totals of their days.
+    run_streams(store, {"live_booking_pressure": each_update(union_all([requests, totals]), absorb)}, every)
+    return pressure.read().drop("earliest", *MONTH)
 
 
 def stream_trending_searches(

@@ -17,7 +17,8 @@ from sobremesa.streaming.versions import former_places, living_orders, order_ver
 LATE_AFTER_HOURS = 24
 SLOW_AFTER_SECONDS = 3600
 
-_HOUR = "restaurante_id bigint, hour_start timestamp, orders bigint, deliveries bigint, revenue double, late_orders bigint"
+_HOUR = """
+    restaurante_id bigint, hour_start timestamp, orders bigint, deliveries bigint, revenue double, late_orders bigint"""
 _QUEUE_ENTRY = """
     pedido_id bigint, restaurante_id bigint, position int, estado string, direccion_entrega string, total double,
     placed_at timestamp, changed_at timestamp"""

@@ -10,7 +10,7 @@ from sobremesa.functions.money import line_value, money_sum
 from sobremesa.functions.times import MONTH
 from sobremesa.operators.order_lines import order_lines
 from sobremesa.sources import Source, Store, open_source
-from sobremesa.streaming.sinks import MonthlyTable, each_update, in_months, months_of, run_streams
+from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
 from sobremesa.streaming.versions import former_places, living_orders, order_versions
 from sobremesa.warehouse.facts import fact_order_lines
 
@@ -58,8 +58,7 @@ def stream_category_revenue(
         )
         shares.upsert(per_order, places)
         per_day = (
-            shares.read()
-            .where(in_months(months_of(places)))
+            shares.read_months_of(places)
             .groupBy(*MONTH, "day", "categoria")
             .agg(F.count("*").alias("orders"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
             .fillna({"units": 0})

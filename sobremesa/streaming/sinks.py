@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -49,8 +49,8 @@ def run_streams(store: Store, writers: Mapping[str, DataStreamWriter], every: st
 class MonthlyTable:
     """A Parquet table, partitioned by year and month, whose rows are replaced by ``key``.
 
-    Only the months that a batch touches are rewritten. Their other rows are first copied aside, so
-    a rewrite that stopped halfway is made good when the batch comes again.
+    Only the months that a batch touches are rewritten. Their new content is first written aside, so
+    a rewrite that stopped halfway is completed when the table is next opened.
     """
 
     def __init__(self, store: Store, name: str, ddl: str, key: Sequence[str]) -> None:
@@ -58,10 +58,17 @@ class MonthlyTable:
         self._ddl = f"{ddl}, year int, month int"
         self._aside = f"checkpoints/{name}_rewrite/rows"
         self._phase = store.root / f"checkpoints/{name}_rewrite/phase"
+        if self._phase.exists() and self._phase.read_text() == _REWRITING:
+            self._write(store.read(self._aside, self._ddl))
+            self._phase.write_text()
 
     def read(self) -> DataFrame:
         return self._store.read_or_empty(self._name, self._ddl)
 
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions for the ``year`` and ``month`` values of the given rows."""
+        return self._read_months(self._stored_months_of(rows))
+
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows that have a key of ``outdated``.
 
@@ -69,21 +76,28 @@ class MonthlyTable:
         left out if keys never move to another month and never lose all their rows.
         """
         rows = conform(rows, self._ddl)
-        if self._phase.exists() and self._phase.read_text() == _REWRITING:
-            self._write(self._store.read(self._aside, self._ddl))
-            self._phase.write_text()
         outdated = rows if outdated is None else outdated
-        touched = months_of(outdated) if self._store.location(self._name).exists() else ()
-        occupied = {month for month in touched if self._store.location(self._folder(month)).exists()}
+        occupied = self._stored_months_of(outdated)
         if not occupied:
             self._write(rows)
             return
-        self._store.write(self._aside, self.read().where(in_months(occupied)).join(outdated, self._key, "left_anti"))
+        kept = self._read_months(occupied).join(outdated, self._key, "left_anti")
+        self._store.write(self._aside, rows.unionByName(kept))
         self._phase.write_text(_REWRITING)
-        for emptied in occupied - self._write(rows.unionByName(self._store.read(self._aside))):
+        for emptied in occupied - self._write(self._store.read(self._aside)):
             self._store.write(self._folder(emptied), rows.drop(*MONTH).limit(0))
         self._phase.write_text()
 
+    def _stored_months_of(self, rows: DataFrame) -> set[int]:
+        """Those of the rows' months, as ``yyyyMM``, that have a partition. The calendar keeps them few."""
+        if not self._store.location(self._name).exists():
+            return set()
+        months = rows.agg(F.collect_set(_month_no())).first()[0]
+        return {month for month in months if self._store.location(self._folder(month)).exists()}
+
+    def _read_months(self, months: set[int]) -> DataFrame:
+        return self.read().where(_month_no().isin(sorted(months)))
+
     def _write(self, rows: DataFrame) -> set[int]:
         """Replace the months that the rows fall into, and return those months."""
         seen = Observation()
@@ -96,13 +110,3 @@ class MonthlyTable:
 
 def _month_no() -> Column:
     return F.col("year") * 100 + F.col("month")
-
-
-def months_of(rows: DataFrame) -> list[int]:
-    """The months in which there are rows, as ``yyyyMM``. The calendar keeps this list short."""
-    return rows.agg(F.collect_set(_month_no())).first()[0]
-
-
-def in_months(months: Collection[int]) -> Column:
-    """A filter that prunes a monthly table's partitions."""
-    return _month_no().isin(sorted(months))

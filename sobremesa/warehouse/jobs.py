@@ -27,11 +27,18 @@ def _report(spark: SparkSession, source: str | Source, output: str | None, view:
     return warehouse.view(view)
 
 
-def warehouse_load(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
-    """Load the whole star schema, define its views, and count the stored rows per table and month."""
+def warehouse_load(
+    spark: SparkSession, source: str | Source, output: str | None = None, *, catalog_schema: str | None = None
+) -> DataFrame:
+    """Load the whole star schema, define its views, and count the stored rows per table and month.
+
+    With ``catalog_schema``, the tables are also entered in that schema of Spark's catalog.
+    """
     warehouse = Warehouse(Store(spark, output))
     warehouse.load(open_source(spark, source))
     warehouse.define_views()
+    if catalog_schema:
+        warehouse.register(catalog_schema)
     counts = union_all(
         warehouse.table(name).groupBy(*table.partition_by).count().withColumn("table_name", F.lit(name))
         for name, table in TABLES.items()

@@ -122,6 +122,18 @@ class Warehouse:
         for name, rows in (tables | built).items():
             rows.createOrReplaceTempView(name)
 
+    def register(self, schema: str) -> None:
+        """Enter the stored tables in a schema of Spark's catalog, where other applications can find them."""
+        spark = self.store.spark
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
+        for name, table in TABLES.items():
+            layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+            definition = f"({table.schema}) USING parquet {layout} LOCATION {self.store.location(name).qualified()!r}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": f"{schema}.{name}"})
+            if table.partition_by:
+                spark.catalog.recoverPartitions(f"{schema}.{name}")
+            spark.catalog.refreshTable(f"{schema}.{name}")
+
     def _load(self, source: Source, name: str) -> None:
         table = TABLES[name]
         rows = conform(table.build(*(source[read] for read in table.reads)), table.schema)

@@ -11,11 +11,11 @@ from random import Random
 
 NAMES = ["Ana", "ana", " Ana ", "Ñandú", "Zoë", "李", "😀", "￮", "", "n" * 255, "😀" * 255, "n" * 256]
 EMAILS = ["a@x.invalid", "A@x.invalid", "", "e" * 256, *(f"{n}@x.invalid" for n in range(60))]
-NOTES = [None, None, "", 'say "hi"\\\n😀 ', "ñ" * 500, "ñ" * 501]
+NOTES = [None, None, "", 'say "hi"\\\n😀\u2028', "ñ" * 500, "ñ" * 501]
 TIMES = ["00:00:00", "09:00:00", "19:30:00", "22:15:59", "23:59:59"]
 BAD_TIMES = ["9:00", "09:00", "9:00:00", "24:00:00", "12:60:00", "12:00:00\n", " 12:00:00", "", "noon"]
 CATEGORIES = [None, "", "pizza", "pizza", "pizza", "Pizza", "pizza ", "general", "postre", "sopa de ajo"]
-WORDS = ["de", "de", "de", "con", "pizza", "PIZZA", "ajo", "piña", "pina", "sopa", "nº7", "2x1", "queso,queso", "🌶", "sin"]
+WORDS = "de de de con pizza PIZZA ajo piña pina sopa nº7 2x1 queso,queso 🌶 sin".split()
 ZONES = ["Sur Alto", "Sur", "Río", "Rio", "a.c", "(Este)", "Norte", "Norte Bajo", "Isla", "Ñu", "Lejos", "Cabo"]
 ADDRESSES = ["", "abc 1", "SUR ALTO", "insurgentes", "RÍO y norte bajo", "rio", "x" * 501 + "Cabo", *ZONES]
 ORDER_STATES = ["PENDIENTE", "confirmado", "En_Preparacion", "LISTO", "ENTREGADO", "entregado", "Cancelado", "odd"]
@@ -149,7 +149,8 @@ class _Maker(Random):
         fields["id"] = self.key(self.choice([15, 120, 900]))
         kept = {name: self.mostly(value, ODD_NUMBERS, 0.04) for name, value in fields.items() if self.random() > 0.04}
         text = json.dumps(kept, ensure_ascii=self.random() < 0.5)
-        damaged = [text[:-1], text[:20], f"[{text}]", f"{text} x", f"{text}}}", f'{text},"a":1', f"\n {text} ", "null", ""]
+        with_junk = (text + junk for junk in (" x", "}", ',"a":1'))
+        damaged = [text[:-1], text[:20], f"[{text}]", *with_junk, f"\n {text} ", "null", ""]
         return {"collection_name": collection, "doc": self.mostly(text, damaged)}
 
     def request(self) -> dict:
@@ -158,15 +159,18 @@ class _Maker(Random):
             "items": self.mostly(dishes, [None, [], [None], [{"cantidad": 1}]]),
             "tipo_entrega": self.choice(["domicilio", "domicilio", "recogida", "en_restaurante", None, "DOMICILIO"]),
         }
-        page = {"page_skip": self.choice([None, 0, 3, -1, 2**31 - 1]), "page_limit": self.choice([None, 0, 1, 100, 101])}
+        page = {
+            "page_skip": self.choice([None, 0, 3, -1, 2**31 - 1]),
+            "page_limit": self.choice([None, 0, 1, 100, 101]),
+        }
         bodies = {
             "create_order": order,
-            "list_orders": page,
-            "create_user": self.user(),
-            "create_restaurant": self.restaurant(),
+            **dict.fromkeys(["list_orders", "list_reservations", "list_restaurants", "list_users"], page),
+            **dict.fromkeys(["create_user", "update_user"], self.user()),
+            **dict.fromkeys(["create_restaurant", "update_restaurant"], self.restaurant()),
             **dict.fromkeys(["create_reservation", "update_reservation"], self.reservation()),
             **dict.fromkeys(["create_menu", "update_menu"], self.dish()),
-            **dict.fromkeys(["cancel_reservation", "deactivate_user", "delete_restaurant"], {}),
+            **dict.fromkeys(["cancel_reservation", "deactivate_user", "delete_restaurant", "delete_menu"], {}),
         }
         kind, body = self.choice(list(bodies.items()))
         usual_caller = 1 if "reservation" in kind or kind == "create_order" else 2
@@ -191,10 +195,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     users = [make.user() | make.stamps() for _ in range(30)]
     users[0]["rol"], users[1]["rol"] = "Cliente", "Admin"
-    links = {(make.randint(1, 9), make.choice([*range(1, 10), 77]), make.choice([-1, 0, 1, 1, 2, 3, 1200])) for _ in range(30)}
+    lengths = [-1, 0, 1, 1, 2, 3, 1200]
+    links = {(make.randint(1, 9), make.choice([*range(1, 10), 77]), make.choice(lengths)) for _ in range(30)}
     invitations = [(make.mostly(make.key(30), [None, n, n - 1], 0.5), n) for n in make.choices(range(2, 32), k=36)]
     searches = [
-        {"received_at": make.arrival(), "q": make.mostly(make.text(4), CATEGORIES), "categoria": make.choice(CATEGORIES)}
+        {
+            "received_at": make.arrival(),
+            "q": make.mostly(make.text(4), CATEGORIES),
+            "categoria": make.choice(CATEGORIES),
+        }
         for _ in range(300)
     ]
     return {
@@ -211,6 +220,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "referrals": [{"referrer_id": referrer, "referred_id": referred} for referrer, referred in invitations],
         "order_changes": make.log("change_id", [make.change() for _ in range(300)]),
         "store_documents": [{"object_id": f"{make.getrandbits(64):016x}", **make.document()} for _ in range(600)],
-        "api_requests": make.log("request_id", [make.request() for _ in range(2000)]),
+        "api_requests": make.log("request_id", [make.request() for _ in range(3000)]),
         "search_requests": make.log("request_id", searches),
     }

@@ -31,7 +31,14 @@ _ORDER = {
     **_STAMPS,
 }
 DEFAULTS = {
-    "users": {"email": "a@x.invalid", "nombre": "Ana", "password_hash": "-", "rol": "CLIENTE", "activo": True, **_STAMPS},
+    "users": {
+        "email": "a@x.invalid",
+        "nombre": "Ana",
+        "password_hash": "-",
+        "rol": "CLIENTE",
+        "activo": True,
+        **_STAMPS,
+    },
     "restaurants": {
         "nombre": "Fonda",
         "direccion": "Calle 1",

@@ -17,6 +17,8 @@ STATEMENTS = {
     for name, statement in vars(import_module(f"{package.__name__}.sql")).items()
     if name.lower() in package.__all__
 }
+# These return a row per request, of kinds that only the awkward tables log.
+NOT_IN_SAMPLE = {"directory_pages", "menu_deletions", "reservation_history_pages"}
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -25,4 +27,5 @@ def test_job_returns_what_its_sql_says(request, spark, job, tables):
     folder = request.getfixturevalue(tables)
     expected = query(folder, STATEMENTS[job])
     assert_same(JOBS[job](spark, folder), expected)
-    assert expected.num_rows or tables == "empty"
+    if tables != "empty":
+        assert (expected.num_rows == 0) == (tables == "sample" and job in NOT_IN_SAMPLE)

@@ -3,7 +3,6 @@ from __future__ import annotations
 import pytest
 
 from sobremesa.cli import JOBS, main
-from sobremesa.sources import Store
 
 
 def test_help_lists_every_job(capsys):
@@ -13,8 +12,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_and_its_result_is_stored(spark, awkward, output):
-    assert main(["co_purchase_top", "--source", awkward, "--output", output, "--limit", "2"]) == 0
-    assert Store(spark, output).count("co_purchase_top") == 2
+    assert main(["co_purchase_top", "--source", awkward, "--result", output, "--limit", "2"]) == 0
+    assert spark.read.parquet(output).count() == 2
 
 
 def test_the_exit_status_tells_whether_the_checks_passed(spark, awkward, output):

@@ -20,7 +20,8 @@ def export(collection: str, *docs: dict | str) -> list[dict]:
 
 
 def test_unused_documents_are_quarantined_with_their_text(spark, source, output):
-    folder = source(store_documents=export("orders", {"id": 1, "total": 1}, {"id": 1, "total": 2}, '{"id": 2', {"id": "3"}))
+    orders = export("orders", {"id": 1, "total": 1}, {"id": 1, "total": 2}, '{"id": 2', {"id": "3"})
+    folder = source(store_documents=orders)
     assert rows(documents.document_orders_load(spark, folder, output), "id", "total", "estado") == [(1, 2.0, "unknown")]
     assert rows(Store(spark, output).read("quarantine/documents/orders"), "reason", "doc") == [
         ("superseded", '{"id": 1, "total": 1}'),

@@ -39,7 +39,8 @@ def test_a_saved_risk_model_scores_alone_and_outcomes_do_not_leak(spark, source,
     alone = models.cancellation_risk(spark, source(food_orders=list(flipped.values())), output, train=False)
     assert rows(alone) == first
     retold = [flipped.get(n, order) for n, order in enumerate(orders, start=1)]
-    assert dict(rows(models.cancellation_risk(spark, source(food_orders=retold)))) == pytest.approx(dict(first), abs=1e-5)
+    retrained = models.cancellation_risk(spark, source(food_orders=retold))
+    assert dict(rows(retrained)) == pytest.approx(dict(first), abs=1e-5)
 
 
 @pytest.mark.parametrize("past", [[], [{"estado": "CANCELADO"}]], ids=["no class", "one class"])

@@ -56,9 +56,9 @@ def test_equal_counts_share_a_rank(spark, skewed):
     assert rows(with_count_rank(small_table(spark, skewed, "n int, g int, v int"), "v", ["g"]), "n", "rank") == expected
 
 
-def test_pages_of_a_whole_table(spark, many_slices):
-    requests = small_table(spark, [(0, 2), (98, 5), (100, 1)], "skip int, size int")
-    found = pages(spark.range(100), requests, [], ["id"])
+def test_pages_of_a_list_that_spans_slices(spark, many_slices):
+    requests = small_table(spark, [(0, 0, 2), (0, 98, 5), (0, 100, 1)], "list bigint, skip int, size int")
+    found = pages(spark.range(150).selectExpr("id", "id div 100 AS list"), requests, ["list"], ["id"])
     assert rows(found, "skip", "position", "id") == [(0, 1, 0), (0, 2, 1), (98, 1, 98), (98, 2, 99)]
 
 

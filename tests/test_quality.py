@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 from sobremesa import analyses, quality
-from sobremesa.sources import Store, open_source
+from sobremesa.sources import Store
 from tests.tables import items, rows
 
 
 def test_rows_are_split_into_valid_and_quarantined(spark, source, output):
     quality.field_rule_audit(spark, source(menus=[{}, {"precio": 0.0, "nombre": ""}]), output)
-    assert rows(open_source(spark, f"{output}/valid")["menus"], "id") == [(1,)]
-    assert rows(Store(spark, output).read("quarantine/menus"), "id", "broken_rules") == [(2, ["nombre", "precio"])]
+    store = Store(spark, output)
+    assert rows(store.read("audited/menus/verdict=valid"), "id", "nombre") == [(1, "Sopa")]
+    assert rows(store.read("audited/menus/verdict=quarantined"), "id", "broken_rules") == [(2, ["nombre", "precio"])]
 
 
 def test_orphans_are_stored_with_the_missing_id(spark, source, output):

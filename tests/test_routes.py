@@ -9,8 +9,8 @@ from operator import itemgetter
 import pytest
 
 from sobremesa import delivery
+from sobremesa.delivery import fleet, sql
 from sobremesa.delivery import routes as routes_module
-from sobremesa.delivery import sql
 from sobremesa.delivery.roads import connected_pairs, road_network
 from sobremesa.delivery.tours import Distances
 from sobremesa.sources import open_source
@@ -59,7 +59,7 @@ def test_no_reversal_shortens_an_improved_route(spark, city):
 
 
 def test_the_fleet_plan_is_whole_and_beats_dealing_restaurants_in_turn(spark, city):
-    plan = delivery.fleet_route_optimization(spark, city.folder, couriers=3).toArrow()
+    plan = delivery.fleet_route_optimization(spark, city.folder, couriers=2).toArrow()
     stop = ("pedido_id", "restaurante_id", "zone_id")
     assert rows(plan, *stop) == rows(city.greedy, *stop)
 
@@ -72,7 +72,17 @@ def test_the_fleet_plan_is_whole_and_beats_dealing_restaurants_in_turn(spark, ci
 
     planned, dealt = list(workloads(plan, "stop_rank")), list(workloads(city.greedy, "restaurant_rank", "stop_rank"))
     assert sum(km for km, _ in planned) == sum(map(sum, rows(plan, "transfer_km", "km")))
-    assert max(km + 2 * stops for km, stops in planned) < max(km + 2 * stops for km, stops in dealt)
+    assert sum(km for km, _ in planned) < sum(km for km, _ in dealt)
+    # A cut can miss the middle by one stop, and can add one call at a restaurant.
+    one, other = (km + 2 * stops for km, stops in planned)
+    assert abs(one - other) <= 3 * (2 + max(map(sum, rows(plan, "transfer_km", "km"))))
+
+
+def test_several_chains_still_serve_every_stop_once(spark, awkward, monkeypatch):
+    monkeypatch.setattr(fleet, "ROUTES_PER_CHAIN", 2)
+    plan = delivery.fleet_route_optimization(spark, awkward, couriers=3).toArrow()
+    assert rows(plan, "pedido_id") == rows(query(awkward, sql.OPEN_DELIVERY_QUEUE), "pedido_id")
+    assert all(ranks == list(range(1, len(ranks) + 1)) for (ranks,) in grouped(plan, "courier", "stop_rank").values())
 
 
 def test_distances_too_many_to_broadcast_give_the_same_tours(spark, awkward):

@@ -14,7 +14,8 @@ from sobremesa.sources.working import WorkingTables
 from tests.outages import Outage, outage
 from tests.tables import NOON, at, rows
 
-ORDER = {"kind": "create_order", "usuario_id": 1, "restaurante_id": 1, "body": {"items": [{"menu_id": 1, "cantidad": 2}]}}
+TWO_SOUPS = {"items": [{"menu_id": 1, "cantidad": 2}]}
+ORDER = {"kind": "create_order", "usuario_id": 1, "restaurante_id": 1, "body": TWO_SOUPS}
 
 
 def test_orders_are_stored_once_across_stops_and_reruns(spark, source, output):
@@ -31,7 +32,8 @@ def test_orders_are_stored_once_across_stops_and_reruns(spark, source, output):
 
     tables = WorkingTables(spark, longer, output)
     assert rows(tables["food_orders"], "id") == [(7,), (8,), (9,)]
-    assert rows(tables["food_orders"].where("id = 8"), "items", "total", "estado", "tipo_entrega", "fecha_creacion") == [
+    added = tables["food_orders"].where("id = 8")
+    assert rows(added, "items", "total", "estado", "tipo_entrega", "fecha_creacion") == [
         ('[{"menu_id":1,"cantidad":2}]', 21.6, "PENDIENTE", "RECOGIDA", NOON)
     ]
     assert rows(tables.store.read("rejected_requests/create_order"), "request_id", "verdict") == [(2, "not_customer")]
@@ -41,7 +43,8 @@ def test_jobs_with_one_output_build_on_each_other(spark, source, output):
     signup = {"kind": "create_user", "body": {"email": "new@x.invalid", "nombre": "Nueva"}}
     leave = {"kind": "deactivate_user", "usuario_id": 2, "target_user_id": 2, "received_at": at(hours=1)}
     folder = source(users=[{}], api_requests=[signup, signup, leave, leave | {"target_user_id": 1}])
-    assert rows(service.user_signups(spark, folder, output)) == [(1, "accepted", 2, "CLIENTE"), (2, "email_taken", 2, None)]
+    verdicts = service.user_signups(spark, folder, output)
+    assert rows(verdicts) == [(1, "accepted", 2, "CLIENTE"), (2, "email_taken", 2, None)]
     for _ in range(2):
         users = service.user_deactivations(spark, folder, output)
         assert rows(users) == [(1, True, 0, None), (2, False, 1, at(hours=1))]
@@ -130,3 +133,14 @@ def test_the_change_feed_can_be_applied_again(spark, source, output):
     counts = Store(spark, output).read_report("orders_upsert")
     assert counts == {"inserted": 1, "updated": 1, "deleted": 1, "stale": 1, "absent": 0}
     assert rows(service.orders_upsert(spark, folder, output).where("outcome = 'kept'"), *columns) == first
+
+
+def test_a_free_email_goes_to_the_account_that_asks_first(spark, source):
+    def change(user, email):
+        own = {"usuario_id": user, "target_user_id": user}
+        return own | {"kind": "update_user", "sent": ["email"], "body": {"email": email}}
+
+    requests = [change(1, "free"), change(2, "free"), change(1, "free"), change(3, "a"), change(3, "c")]
+    folder = source(users=[{"email": email} for email in "abc"], api_requests=requests)
+    users = service.user_patches(spark, folder)
+    assert rows(users, "id", "email", "patches") == [(1, "free", 2), (2, "b", 0), (3, "c", 1)]

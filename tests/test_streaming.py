@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,27 +20,21 @@ from tests.tables import assert_same, at, query, rows, write_rows
 FEEDS = {"stream_booking_pressure": "api_requests", "stream_trending_searches": "search_requests"}
 
 
-class StopAfterWriting:
+@contextmanager
+def stop_after_writing(_spark):
     """Takes the place of a batch's scratch scope, and stops the stream just before it commits the batch."""
-
-    def __init__(self, _spark):
-        pass
-
-    def __enter__(self):
-        pass
-
-    def __exit__(self, *_):
-        raise Outage
+    yield
+    raise Outage
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_batches_and_a_replay_do_not_change_the_result(spark, source, output, name):
     job, feed, tables = getattr(streaming, name), FEEDS.get(name, "order_changes"), awkward_tables(seed=2)
-    entries = tables[feed]
-    folder = source(**tables | {feed: entries[::2]})
+    folder = source(**tables | {feed: tables[feed][::2]})
     job(spark, folder, output)
-    write_rows(Path(folder, f"{feed}.parquet/1.parquet"), feed, entries[1::2])
-    with patch.object(sinks, "scratch_scope", StopAfterWriting), pytest.raises(StreamingQueryException, match="Outage"):
+    write_rows(Path(folder, f"{feed}.parquet/1.parquet"), feed, tables[feed][1::2])
+    stop = patch.object(sinks, "scratch_scope", stop_after_writing)
+    with stop, pytest.raises(StreamingQueryException, match="Outage"):
         job(spark, folder, output)
     assert_same(job(spark, folder, output), query(folder, getattr(sql, name.upper())))
 
@@ -56,11 +51,15 @@ def test_late_orders_go_to_a_side_table_once(spark, source, output):
 @pytest.fixture
 def monthly(spark, output):
     """A table with the keys 1 and 2 in January, 3 in February and 4 in March."""
-    table = sinks.MonthlyTable(Store(spark, output), "t", "k int, v string", ["k"])
+    table = open_monthly(spark, output)
     table.upsert(entries(spark, (1, "old", 1), (2, "old", 1), (3, "old", 2), (4, "old", 3)))
     return table
 
 
+def open_monthly(spark, output):
+    return sinks.MonthlyTable(Store(spark, output), "t", "k int, v string", ["k"])
+
+
 def entries(spark, *values):
     return small_table(spark, values, "k int, v string, month int").selectExpr("*", "2025 AS year")
 
@@ -79,5 +78,4 @@ def test_a_month_lost_in_a_rewrite_is_restored(spark, monthly, output):
 
     with patch.object(Store, "write_partitions", lose_january), pytest.raises(Outage):
         monthly.upsert(entries(spark, (1, "new", 1)))
-    monthly.upsert(entries(spark, (1, "new", 1)))
-    assert rows(monthly.read(), "k", "v") == [(1, "new"), (2, "old"), (3, "old"), (4, "old")]
+    assert rows(open_monthly(spark, output).read(), "k", "v") == [(1, "new"), (2, "old"), (3, "old"), (4, "old")]

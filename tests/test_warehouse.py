@@ -40,3 +40,10 @@ def test_a_reload_replaces_whole_recent_months_and_leaves_older_files_alone(spar
 def test_reports_answer_from_the_stored_warehouse(spark, source, empty, output):
     warehouse.fact_order_lines_load(spark, source(menus=[{}], food_orders=[{}]), output)
     assert rows(warehouse.monthly_totals(spark, empty, output)) == [(2025, 3, "March", 10.8, 1, 1, 1)]
+
+
+def test_registered_tables_show_each_load_to_other_sessions(spark, source, output):
+    for orders in ([{}], [{}, {"fecha_creacion": at(days=31)}]):
+        warehouse.warehouse_load(spark, source(menus=[{}], food_orders=orders), output, catalog_schema="dw")
+    months = spark.newSession().sql("SELECT month_name FROM dw.fact_order_lines JOIN dw.dim_time USING (time_id)")
+    assert rows(months) == [("April",), ("March",)]
