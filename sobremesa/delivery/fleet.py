@@ -76,7 +76,8 @@ def fleet_route_optimization(
     linked = stops.join(_chained(stops, seen["routes"], routing.distances), "restaurante_id").withColumn("work", work)
     strung = with_running_total(linked, ["chain", "link", "stop_rank"], "work", "work_done")
     strung = strung.withColumn("all_work", strung.agg(F.sum("work")).scalar())
-    shared = materialize(strung.withColumn("courier", F.expr(f"int((work_done - work) * {couriers} div all_work) + 1")))
+    courier_at_midpoint = F.expr(f"int((2 * work_done - work) * {couriers} div (2 * all_work)) + 1")
+    shared = materialize(strung.withColumn("courier", courier_at_midpoint))
     previous = shared.selectExpr("courier", "position + 1 AS position", "place AS previous_place")
     starts = shared.groupBy("courier").agg(F.min("position").alias("start"))
     plan = (

@@ -18,6 +18,7 @@ from sobremesa.functions.text import or_default
 from sobremesa.operators import union_all
 from sobremesa.operators.order_lines import order_lines, referring_to
 from sobremesa.sources import Source, Store, open_source
+from sobremesa.sources.scratch import materialize
 
 NODE_LABELS = ("Usuario", "Restaurante", "Producto", "Pedido", "Zona")
 
@@ -34,7 +35,8 @@ def dish_nodes(menus: DataFrame) -> DataFrame:
 
 def linked_orders(tables: Source) -> DataFrame:
     """The orders whose user and restaurant both exist. Only these are tied to either in the graph."""
-    return referring_to(tables["food_orders"], restaurante_id=tables["restaurants"], usuario_id=tables["users"])
+    orders = tables["food_orders"].select("id", "usuario_id", "restaurante_id")
+    return referring_to(orders, restaurante_id=tables["restaurants"], usuario_id=tables["users"])
 
 
 def referral_edges(tables: Source) -> DataFrame:
@@ -63,7 +65,7 @@ def edge_tables(tables: Source, zones: ZoneList) -> dict[str, DataFrame]:
     def edges(rows: DataFrame, src: str, dst: str, weight: str = "NULL") -> DataFrame:
         return rows.selectExpr(f"{src} AS src", f"{dst} AS dst", f"bigint({weight}) AS weight")
 
-    orders, restaurants = linked_orders(tables), tables["restaurants"]
+    orders, restaurants = materialize(linked_orders(tables)), tables["restaurants"]
     quantities = (
         order_lines(tables["food_orders"], tables["menus"])
         .groupBy("pedido_id", "menu_id")

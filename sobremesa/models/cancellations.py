@@ -1,7 +1,8 @@
 """The chance that an order will be cancelled, from what is known when it is placed.
 
-A logistic regression covers the order itself. Restaurants and customers are too many for a vector
-of coefficients, so their own leanings are tables of offsets to its log-odds, joined when scoring.
+A logistic regression covers the order itself. Its features take few values, so it learns from the
+counts of their combinations and passes over the orders only once. Restaurants and customers are too
+many for a vector of coefficients, so their own leanings are tables of offsets to the log-odds.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from sobremesa.sources.scratch import materialize_measured
 FEATURES = {
     **{kind: f"double(lower(tipo_entrega) = '{kind}')" for kind in DELIVERY_TYPES},
     **{f"from_{hour}h": f"double(hour(fecha_creacion) BETWEEN {hour} AND {hour + 2})" for hour in range(0, 24, 3)},
-    "log_total": "log1p(greatest(total, 0))",
+    "log_total": "rint(log1p(greatest(total, 0)) * 10) / 10",
 }
 PARTIES = ("restaurante_id", "usuario_id")
 
@@ -37,9 +38,9 @@ def _log_odds(weights: dict[str, float]) -> str:
     return " + ".join(f"{weight!r}D * {FEATURES.get(name, '1')}" for name, weight in weights.items())
 
 
-def _regression(examples: DataFrame) -> dict[str, float]:
-    vectors = examples.select("label", array_to_vector(F.array(*map(F.expr, FEATURES.values()))).alias("features"))
-    fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(vectors)
+def _regression(cells: DataFrame) -> dict[str, float]:
+    vectors = cells.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5).fit(vectors)
     weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients, strict=True))}
     # The last digits depend on the order in which tasks finish.
     return {name: round(float(weight), 6) for name, weight in weights.items()}
@@ -53,13 +54,14 @@ def _with_offset(orders: DataFrame, store: Store, party: str) -> DataFrame:
 
 def fit(orders: DataFrame, store: Store) -> None:
     """Learn from orders with a ``label``, 1 for cancelled and 0 for delivered, and save the model."""
-    examples, seen = materialize_measured(
-        orders.dropna(subset="label").select("label", *PARTIES, "tipo_entrega", "fecha_creacion", "total"),
-        cancelled=F.count_if(F.col("label") == 1),
-        delivered=F.count_if(F.col("label") == 0),
+    examples = orders.dropna(subset="label")
+    cells, seen = materialize_measured(
+        examples.groupBy("label", *(F.expr(value).alias(name) for name, value in FEATURES.items())).count(),
+        cancelled=F.expr("coalesce(sum(label * count), 0)"),
+        delivered=F.expr("coalesce(sum((1 - label) * count), 0)"),
     )
     if seen["cancelled"] and seen["delivered"]:
-        weights, parties = _regression(examples), PARTIES
+        weights, parties = _regression(cells), PARTIES
     else:
         weights, parties = {"intercept": math.log((seen["cancelled"] + 1) / (seen["delivered"] + 1))}, ()
     examples = examples.withColumn("log_odds", F.expr(_log_odds(weights)))

@@ -16,28 +16,36 @@ from sobremesa.sources.scratch import materialize_measured
 
 MEASURES = ("orders", "spend", "recency_days")
 
-_MEANS = (*MEASURES, *(f"{name}_z" for name in MEASURES))
+_FEATURES = tuple(f"{name}_z" for name in MEASURES)
+_MEANS = (*MEASURES, *_FEATURES)
 
 
-def _standardised(customers: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``<measure>_z``, each measure's logarithm scaled to mean 0 and variance 1.
-
-    Also returns roughly how many different customers there are.
-    """
-    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
+def _standardised(customers: DataFrame) -> DataFrame:
+    """Add the features: each measure's logarithm, scaled to mean 0 and variance 1."""
+    logs = {f"{name}_z": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
     moments = {name: F.array(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for name, log in logs.items()}
-    variety = F.approx_count_distinct(F.hash(*logs.values()), 0.2)
-    customers, seen = materialize_measured(customers, variety=variety, **moments)
+    customers, seen = materialize_measured(customers, **moments)
     for name, log in logs.items():
         mean, deviation, spread = seen[name]
-        customers = customers.withColumn(f"{name}_z", (log - mean) / deviation if spread else F.lit(0.0))
-    return customers.withColumn("features", F.array(*(f"{name}_z" for name in MEASURES))), seen["variety"]
+        customers = customers.withColumn(name, (log - mean) / deviation if spread else F.lit(0.0))
+    return customers
+
+
+def _centres(customers: DataFrame, k: int) -> list[list[float]]:
+    """Run k-means on the customers' counts in a fine grid, which doesn't grow with their number."""
+    grid = customers.groupBy(*(F.round(name, 1).alias(name) for name in _FEATURES)).count()
+    cells, seen = materialize_measured(grid, cells=F.count("*"))
+    if seen["cells"] <= k:
+        return [[0.0] * len(_FEATURES)]
+    vectors = cells.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    fitted = KMeans(k=k, weightCol="count", seed=1, tol=0.02).fit(vectors)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
 def _assigned(customers: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the index of the nearest ``centre`` and the squared ``distance`` to it."""
     distances = (
-        " + ".join(f"pow({name}_z - {value!r}D, 2)" for name, value in zip(MEASURES, centre, strict=True))
+        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_FEATURES, centre, strict=True))
         for centre in centres
     )
     options = ", ".join(f"struct({distance} AS distance, {n} AS centre)" for n, distance in enumerate(distances))
@@ -53,7 +61,7 @@ def _clusters(customers: DataFrame, centres: list[list[float]], k: int) -> tuple
         assigned = _assigned(customers, centres)
         summaries = assigned.groupBy("centre").agg(
             F.count("*").alias("customers"),
-            F.max(F.struct("distance", "features")).alias("worst"),
+            F.max(F.struct("distance", F.array(*_FEATURES))).alias("worst"),
             *(F.avg(name).alias(name) for name in _MEANS),
         )
         clusters = sorted(summaries.collect(), key=lambda cluster: (cluster.spend, cluster.centre))
@@ -80,12 +88,8 @@ def customer_segments(
             F.datediff(F.lit(today), F.max("fecha_creacion")).alias("recency_days"),
         )
     )
-    customers, variety = _standardised(referring_to(habits, usuario_id=tables["users"].where(has_role("cliente"))))
-    centres = [[0.0] * len(MEASURES)]
-    if variety > k:
-        fitted = KMeans(k=k, seed=1, tol=0.01).fit(customers.select(array_to_vector("features").alias("features")))
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    assigned, clusters = _clusters(customers, centres, k)
+    customers = _standardised(referring_to(habits, usuario_id=tables["users"].where(has_role("cliente"))))
+    assigned, clusters = _clusters(customers, _centres(customers, k), k)
 
     numbered = list(enumerate(clusters, start=1))
     profiles = ((segment, cluster.customers, *(cluster[name] for name in _MEANS)) for segment, cluster in numbered)

@@ -29,11 +29,12 @@ def allocate_tables(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     free table, so the two are numbered and joined. A day lists no more tables than the restaurant has.
     """
     queued = with_position(requests.select(*DAY, *ARRIVAL, "capacity"), ARRIVAL, DAY, "turn")
+    upcoming = reservations.where(F.col("fecha") >= requests.agg(F.min("fecha")).scalar())
     free = "array_except(sequence(1, int(active + seated)), coalesce(occupied_tables, array()))"
     offered = (
         queued.groupBy(*DAY, "capacity")
         .agg(F.count("*").alias("waiting"))
-        .join(booked_days(reservations), DAY, "left")
+        .join(booked_days(upcoming), DAY, "left")
         .fillna({"active": 0})
         .withColumn("seated", F.expr("least(waiting, capacity - active)"))
         .where("seated > 0")

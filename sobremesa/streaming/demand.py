@@ -15,6 +15,7 @@ from sobremesa.service.seating import DAY
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import conform
 from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
+from sobremesa.streaming.state import once_each
 
 TRENDING_PHRASES = 10
 
@@ -30,7 +31,8 @@ def booking_pressure(counts: DataFrame, arrivals: DataFrame, tables: Source) ->
     That one is among the day's ``earliest`` arrivals, one more than the restaurant has tables.
     """
     capacities = tables["restaurants"].selectExpr("id AS restaurante_id", "greatest(total_mesas, 0) AS capacity")
-    booked = tables["reservations"].where(is_active_reservation()).groupBy(*DAY).agg(F.count("*").alias("booked"))
+    active = tables["reservations"].where(is_active_reservation()).join(counts, DAY, "left_semi")
+    booked = active.groupBy(*DAY).agg(F.count("*").alias("booked"))
     return (
         with_position(arrivals.distinct(), ARRIVAL, DAY)
         .join(capacities, "restaurante_id")
@@ -61,7 +63,7 @@ def stream_booking_pressure(
 
     bookings = tables.stream("api_requests").where("kind = 'create_reservation'")
     requests = bookings.select(*ARRIVAL, "restaurante_id", "body.fecha").dropna()
-    totals = requests.dropDuplicates(["request_id"]).groupBy(*DAY).agg(F.count("*").alias("requests"))
+    totals = once_each(requests, "request_id").groupBy(*DAY).agg(F.count("*").alias("requests"))
     # A batch has two kinds of row: the requests that arrived, and the new totals of their days.
     run_streams(store, {"live_booking_pressure": each_update(union_all([requests, totals]), absorb)}, every)
     return pressure.read().drop("earliest", *MONTH)
@@ -86,10 +88,9 @@ def stream_trending_searches(
         store.swap(name, conform(leaders, _TREND))
 
     counts = (
-        tables.stream("search_requests")
-        .select(*ARRIVAL, F.array_join(tokens("q"), " ").alias("phrase"))
+        once_each(tables.stream("search_requests").select(*ARRIVAL, "q").dropna(), "request_id")
+        .withColumn("phrase", F.array_join(tokens("q"), " "))
         .where("phrase <> ''")
-        .dropDuplicates(["request_id"])
         .groupBy(F.window("received_at", "24 hours", "6 hours"), "phrase")
         .agg(F.count("*").alias("searches"))
         .selectExpr("window.start AS window_start", "phrase", "searches")

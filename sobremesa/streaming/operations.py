@@ -12,7 +12,7 @@ from sobremesa.operators.ranking import with_position
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import CHANGE_ORDER, conform
 from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
-from sobremesa.streaming.versions import former_places, living_orders, order_versions
+from sobremesa.streaming.state import former_places, living_orders, once_each, order_versions
 
 LATE_AFTER_HOURS = 24
 SLOW_AFTER_SECONDS = 3600
@@ -38,9 +38,9 @@ def stream_hourly_orders(
     hours = MonthlyTable(store, "live_hourly_orders", _HOUR, ["restaurante_id", "hour_start"])
     inserts = tables.stream("order_changes").where("op = 'insert'")
     is_late = F.expr(f"arrived_at > fecha_creacion + INTERVAL {LATE_AFTER_HOURS} HOURS")
+    counted = inserts.select("change_id", "restaurante_id", "fecha_creacion", "arrived_at", "tipo_entrega", "total")
     counts = (
-        inserts.select("change_id", "restaurante_id", "fecha_creacion", "arrived_at", "tipo_entrega", "total")
-        .dropDuplicates(["change_id"])
+        once_each(counted, "change_id")
         .groupBy("restaurante_id", F.date_trunc("hour", "fecha_creacion").alias("hour_start"))
         .agg(
             F.count_if(~is_late).alias("orders"),
@@ -50,7 +50,7 @@ def stream_hourly_orders(
         )
         .select("*", *year_month("hour_start"))
     )
-    late = inserts.where(is_late).dropDuplicates(["change_id"])
+    late = once_each(inserts.where(is_late), "change_id")
     writers = {
         "live_hourly_orders": each_update(counts, hours.upsert),
         "late_orders": late.writeStream.format("parquet").option("path", store.location("late_orders").path),

@@ -11,7 +11,7 @@ from sobremesa.functions.times import MONTH
 from sobremesa.operators.order_lines import order_lines
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
-from sobremesa.streaming.versions import former_places, living_orders, order_versions
+from sobremesa.streaming.state import former_places, living_orders, order_versions
 from sobremesa.warehouse.facts import fact_order_lines
 
 _LINE = """

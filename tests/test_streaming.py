@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -48,6 +50,27 @@ def test_late_orders_go_to_a_side_table_once(spark, source, output):
     assert rows(Store(spark, output).read("late_orders"), "pedido_id") == [(2,)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, source, output):
+    def await_leaders(expected):
+        deadline, store, table = time.monotonic() + 120, Store(spark, output), "live_trending_searches"
+        while not (store.exists(table) and rows(store.read(table).select("phrase", "searches").distinct()) == expected):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = source(search_requests=[{"request_id": 1, "q": "Flan"}] * 500)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_trending_searches, spark, folder, output, every="1 second")
+        try:
+            await_leaders([("flan", 1)])
+            arriving = Path(folder, "search_requests.parquet/_arriving")
+            write_rows(arriving, "search_requests", [{"q": "Flan"}, {"q": "¡flan!"}])
+            arriving.rename(arriving.with_name("1.parquet"))
+            await_leaders([("flan", 2)])
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+
+
 @pytest.fixture
 def monthly(spark, output):
     """A table with the keys 1 and 2 in January, 3 in February and 4 in March."""
