@@ -26,6 +26,7 @@ from sobremesa import (
 )
 from sobremesa.session import get_session
 from sobremesa.sources import Database, FileSource, Source
+from sobremesa.sources.working import WorkingTables
 
 PACKAGES = (plans, warehouse, analyses, graph, delivery, search, service, documents, quality, streaming, models)
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--format", default="parquet", help="file format of the source (default: %(default)s)")
     shared.add_argument("--files-per-batch", type=int, help="most files that a stream takes on at once")
     shared.add_argument("--jdbc-settings", type=Path, help="JSON file with the database's properties and table names")
+    shared.add_argument("--changes", help="output folder of request and merge jobs, to read the tables as changed")
     shared.add_argument("--result", help="new folder that receives the job's whole result as Parquet")
     parser = argparse.ArgumentParser(prog="sobremesa", description="Analytics for a restaurant ordering service.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -74,8 +76,10 @@ def _database(spark: SparkSession, address: str, settings: Path | None) -> Datab
 
 def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
     if given.source.startswith("jdbc:"):
-        return _database(spark, given.source, given.jdbc_settings)
-    return FileSource(spark, given.source, given.format, given.files_per_batch)
+        source = _database(spark, given.source, given.jdbc_settings)
+    else:
+        source = FileSource(spark, given.source, given.format, given.files_per_batch)
+    return WorkingTables(spark, source, given.changes) if given.changes else source
 
 
 def _has_failed_checks(result: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.operators import union_all
@@ -137,6 +137,44 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     )
 
 
+def _trees_ahead(crossings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each crossing with every ``tree`` that it leads to, directly or not; and the trees behind the hub.
+
+    The hub is the head with the most incoming edges. Paths stop there, marked ``is_hub``, so that all
+    that leads to it is never paired with all that lies behind it.
+    """
+    busiest = crossings.groupBy("dst").count().agg(F.max_by("dst", F.struct("count", "dst"))).first()[0]
+
+    def is_hub(column: str) -> Column:
+        return F.col(column).eqNullSafe(busiest)
+
+    links = crossings.selectExpr("head AS src", "dst")
+    starts = links.select("dst", "dst").union(links.where(is_hub("src"))).toDF("entry", "node").distinct()
+    onward = relax(starts.withColumn("label", F.lit(0)), links.where(~is_hub("src")), F.col("label"), ["entry"])
+    onward = onward.select(F.col("entry").alias("dst"), F.col("node").alias("tree"), is_hub("node").alias("is_hub"))
+    behind_hub = onward.where(is_hub("dst")).selectExpr("tree AS head", "true AS behind_hub")
+    return crossings.join(onward.where(~is_hub("dst") | F.col("is_hub")), "dst"), behind_hub
+
+
+def _reach_of_trails(placed: DataFrame, ahead: DataFrame, behind_hub: DataFrame) -> DataFrame:
+    """``(node, reach)`` for the nodes on the trails: what lies below each, and the trees ahead of that."""
+    subtrees = placed.select(F.explode("trail").alias("node"), "head").groupBy("node", "head").count()
+    subtrees, seen = materialize_measured(
+        subtrees.join(behind_hub, "head", "left"),
+        behind_hub=F.expr("coalesce(sum(if(node = head AND behind_hub, count, 0)), 0)"),
+    )
+    sizes = subtrees.where("node = head").selectExpr("head AS tree", "count AS beyond", "behind_hub")
+    entered = ahead.select(F.explode("trail").alias("node"), "head", "tree", "is_hub").distinct().join(sizes, "tree")
+
+    def counted(part: str) -> str:
+        # A node that gets back to its own head has its subtree counted as a part of that whole tree.
+        below = f"if(bool_or(tree = head), 0, coalesce(sum(count - 1) FILTER (WHERE {part}), 0))"
+        return f"{below} + coalesce(sum(beyond) FILTER (WHERE {part}), 0)"
+
+    reach = f"if(bool_or(is_hub), {seen['behind_hub']} + {counted('behind_hub IS NULL')}, {counted('true')})"
+    return union_all([subtrees, entered]).groupBy("node").agg(F.expr(reach).alias("reach"))
+
+
 def widest_reach(edges: DataFrame, k: int) -> DataFrame:
     """``(rank, node, reach)`` for the ``k`` nodes that reach the most nodes; ties go to the lowest.
 
@@ -146,28 +184,19 @@ def widest_reach(edges: DataFrame, k: int) -> DataFrame:
     edges = materialize(edges)
     placed, parents = _place_all(materialize(_parents(edges)), trail_length=k)
     crossings, seen = materialize_measured(_crossings(edges, placed), deepest=F.max("depth"))
+    ahead, behind_hub = _trees_ahead(crossings)
+    candidates = _reach_of_trails(placed, ahead, behind_hub).where("reach > 0")
 
-    entries = crossings.selectExpr("dst AS entry", "dst AS node", "0 AS label").distinct()
-    onward = relax(entries, crossings.selectExpr("head AS src", "dst"), F.col("label"), ["entry"])
-    # For each edge that leaves a tree, every tree that it leads to, directly or not.
-    leads = crossings.join(onward.selectExpr("entry AS dst", "node AS tree"), "dst")
-
-    subtrees = materialize(placed.select(F.explode("trail").alias("node"), "head").groupBy("node", "head").count())
-    tree_sizes = subtrees.where("node = head").selectExpr("head AS tree", "count AS beyond")
-    trees_reached = leads.select(F.explode("trail").alias("node"), "head", "tree").distinct().join(tree_sizes, "tree")
-    # A node that gets back to its own head has its subtree counted as a part of that whole tree.
-    reach = F.expr("coalesce(sum(beyond), 0) + if(bool_or(tree = head), 0, sum(count) - 1) AS reach")
-    candidates = union_all([subtrees, trees_reached]).groupBy("node").agg(reach).where("reach > 0")
-
-    if (seen["deepest"] or 0) >= k:
-        deep_returns = leads.where(f"tree = head AND depth >= {k}").select("node")
-        if not deep_returns.isEmpty():
-            on_cycles = _with_ancestors(deep_returns, parents, seen["deepest"])
-            # Whoever is on a cycle with a head reaches just what that head reaches.
-            candidates = candidates.unionByName(
-                placed.where(f"depth >= {k}")
-                .join(on_cycles, "node", "left_semi")
-                .join(candidates.toDF("head", "reach"), "head")
-                .select("node", "reach")
-            )
+    deep_returns = (
+        ahead.where(f"depth >= {k}").join(behind_hub, "head", "left").where("tree = head OR (is_hub AND behind_hub)")
+    )
+    if (seen["deepest"] or 0) >= k and not deep_returns.isEmpty():
+        on_cycles = _with_ancestors(deep_returns.select("node"), parents, seen["deepest"])
+        # Whoever is on a cycle with a head reaches just what that head reaches.
+        candidates = candidates.unionByName(
+            placed.where(f"depth >= {k}")
+            .join(on_cycles, "node", "left_semi")
+            .join(materialize(candidates).toDF("head", "reach"), "head")
+            .select("node", "reach")
+        )
     return top(candidates, [F.desc("reach"), "node"], k)

@@ -34,7 +34,7 @@ class Source(ABC):
 class FileSource(Source):
     """A folder with ``<table>.<format>`` (a file or a folder of files) or ``<table>`` per table.
 
-    The second form is what the jobs write, so the output of one can be the source of the next.
+    The second form is what the jobs write, so a landed copy can be the source of other jobs.
     ``files_per_batch`` limits how much of a backlog a stream takes on at once.
     """
 

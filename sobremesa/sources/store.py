@@ -42,9 +42,11 @@ class Store:
 
     def read(self, name: str, ddl: str | None = None) -> DataFrame:
         """Read a table with the declared schema, else the one it was written with."""
-        schema = parse_schema(ddl) if ddl else self._written_schemas.get(name)
+        folder, schema = self.location(name), parse_schema(ddl) if ddl else self._written_schemas.get(name)
+        if not folder.exists():
+            raise FileNotFoundError(f"there is no table {name} in {self.root}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.location(name).path)
+        return reader.parquet(folder.path)
 
     def read_or_empty(self, name: str, ddl: str) -> DataFrame:
         """Read whatever has been written of a table, which may be nothing."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sobremesa.session import concurrently
 from sobremesa.sources.extract import Source, open_source
@@ -13,12 +14,12 @@ from sobremesa.sources.schemas import TABLES, conform
 from sobremesa.sources.store import Store
 
 
-class WorkingTables:
+class WorkingTables(Source):
     """The source's tables with the changes kept in ``output``; the source itself is never written.
 
     A table that was replaced is read from the output. Until then, new rows collect in
     ``<table>_added``, so that appending to a huge table doesn't copy it. Jobs that share one output
-    therefore build on each other's work.
+    therefore build on each other's work, and any job can take these tables as its source.
     """
 
     def __init__(self, spark: SparkSession, source: str | Source, output: str | None = None) -> None:
@@ -32,6 +33,12 @@ class WorkingTables:
         rows, added = self.source[table], f"{table}_added"
         return rows.unionByName(self.store.read(added, TABLES[table])) if self.store.exists(added) else rows
 
+    def found_schema(self, table: str) -> StructType:
+        return self.source.found_schema(table)
+
+    def stream(self, table: str) -> DataFrame:
+        return self.source.stream(table)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Swap in a new version of the whole table and return it as stored."""
         return self.store.swap(table, conform(rows, TABLES[table]))

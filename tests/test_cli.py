@@ -22,3 +22,10 @@ def test_the_exit_status_tells_whether_the_checks_passed(spark, awkward, output)
     assert [main([job, *places]) for job in ("consumption_trends", "peak_hours", "monthly_growth")] == [0, 0, 0]
     assert main(["analysis_validation", *places]) == 0
     assert main(["validation_summary", *places]) == 1
+
+
+def test_a_job_can_read_the_tables_as_the_requests_left_them(spark, source, output):
+    signup = {"kind": "create_user", "body": {"email": "new@x.invalid", "nombre": "Nueva"}}
+    places = ["--source", source(users=[{}], api_requests=[signup]), "--output", output]
+    assert main(["user_signups", *places]) == main(["dim_user_load", *places, "--changes", output]) == 0
+    assert spark.read.parquet(f"{output}/dim_user").count() == 2

@@ -105,19 +105,22 @@ def test_a_network_too_large_to_broadcast_gives_the_same_paths(spark, awkward, k
     assert expected and rows(large.best_paths(km_first=km_first, with_route=True)) == expected
 
 
-def _tangle() -> list[tuple[int, int]]:
-    random = Random(3)
+def tangle(seed: int, hub: int | None = None) -> list[tuple[int, int]]:
+    """A forest with a few more edges; a hub is at one end or the other of a third of them all."""
+    random = Random(seed)
     forest = [(random.choice([0, n - 1, n - 1, random.randrange(n)]), n) for n in range(1, 150) if n % 13]
-    return forest + [(random.randrange(150), random.randrange(1, 150)) for _ in range(12)]
+    edges = forest + [(random.randrange(150), random.randrange(1, 150)) for _ in range(12)]
+    return [random.choice([(hub, b), (a, hub), *[(a, b)] * 4]) for a, b in edges] if hub else edges
 
 
 GRAPHS = {
-    "tangle": _tangle(),
+    "tangle": tangle(3),
+    "tangle around a hub": tangle(4, hub=77),
     "long chain beside a star": [*pairwise(range(300, 0, -1)), *((500, n) for n in range(501, 797)), (900, 900)],
-    "closed cycle with a tail": [*pairwise([*Random(4).sample(range(10, 40), 30), 99]), (99, 5), (5, 4), (1, 2)],
+    "closed cycle with a tail": [*pairwise([99, *Random(4).sample(range(10, 40), 30), 99, 5, 4]), (1, 2)],
     "cycle entered from a root": [(100, 60), *pairwise(range(60, 30, -1)), (31, 60), (45, 200), (101, 200)],
+    "deep return through a hub": [*pairwise([90, *range(30, 0, -1), 90]), (70, 30), (91, 90), (92, 90), (93, 90)],
 }
-GRAPHS["closed cycle with a tail"].append((99, GRAPHS["closed cycle with a tail"][0][0]))
 
 
 def _distances(edges, start) -> dict[int, int]:
