@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,12 @@ def handle_once(tables: WorkingTables, kind: str, judge: Judge, apply: Apply, su
 
     def finish(batch: int) -> None:
         verdicts, succeeded = store.read(f"{ledger}/batch={batch}"), F.col("verdict") == success
-        outcome = concurrently(
-            tables.spark,
-            {
-                "applied": lambda: apply(tables, verdicts.where(succeeded)),
-                "rejected": lambda: store.write(f"rejected_requests/{kind}/batch={batch}", verdicts.where(~succeeded)),
-            },
-        )
-        applied.append({"batch": batch, "rejected": outcome["rejected"]})
+        granted, rejected = verdicts.where(succeeded), verdicts.where(~succeeded)
+        writes = {"rejected": partial(store.write, f"rejected_requests/{kind}/batch={batch}", rejected)}
+        # The first run always creates its tables. Later ones don't rewrite them for nothing.
+        if batch == 1 or not granted.isEmpty():
+            writes["granted"] = partial(apply, tables, granted)
+        applied.append({"batch": batch, "rejected": concurrently(tables.spark, writes)["rejected"]})
 
     batch = applied.last_number() + 1
     if store.exists(f"{ledger}/batch={batch}"):
