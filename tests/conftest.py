@@ -11,6 +11,20 @@ from sobremesa.session import get_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+# Thousands of tiny jobs never repay the optimising compiler, checksum files or detailed plan texts,
+# and without its native library Hadoop starts a process for every local file.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:ParallelGCThreads=2 -Xms2g"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,17 +34,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler, checksum files or detailed plan texts.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     # Started from elsewhere, Python workers cannot import the library, as on a cluster that lacks it.
     with chdir(tmp_path_factory.mktemp("elsewhere")):
-        session = get_session("local[*]", settings)
+        session = get_session("local[*]", settings | FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
