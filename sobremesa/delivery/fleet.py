@@ -15,9 +15,9 @@ from sobremesa.sources.scratch import materialize, materialize_measured
 ROUTES_PER_CHAIN = 2000
 
 
-def courier_workload(spark: SparkSession, source: str | Source) -> DataFrame:
+def courier_workload(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
     """Restaurants, stops and km per courier for every fleet size from 1 to 10; idle couriers have 0."""
-    tours = Routing(open_source(spark, source)).tours(ranked=True)
+    tours = Routing(open_source(spark, source), output).tours(ranked=True)
     busy = (
         tours.selectExpr("restaurant_rank", "stops", "tour.greedy_km AS km")
         .withColumn("fleet_size", F.explode(F.sequence(F.lit(1), F.lit(LARGEST_FLEET))))
@@ -52,7 +52,12 @@ def _chained(stops: DataFrame, routes: int, distances: Distances) -> DataFrame:
 
 
 def fleet_route_optimization(
-    spark: SparkSession, source: str | Source, *, couriers: int = LARGEST_FLEET, km_per_stop: int = 2
+    spark: SparkSession,
+    source: str | Source,
+    output: str | None = None,
+    *,
+    couriers: int = LARGEST_FLEET,
+    km_per_stop: int = 2,
 ) -> DataFrame:
     """Share all open deliveries among the couriers so that total km is low and workloads are even.
 
@@ -67,7 +72,7 @@ def fleet_route_optimization(
     """
     if couriers < 1 or km_per_stop < 1:
         raise ValueError("couriers and km_per_stop must be at least 1")
-    routing = Routing(open_source(spark, source))
+    routing = Routing(open_source(spark, source), output)
     stops, seen = materialize_measured(
         routing.routes(improve=True).fillna({"origin": 0}).withColumn("place", F.coalesce("zone_id", "origin")),
         routes=F.count_if(F.col("stop_rank") == 1),

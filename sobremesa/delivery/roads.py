@@ -14,6 +14,7 @@ from sobremesa.sources.scratch import materialize
 
 # What routing charges for a leg between zones that no road connects.
 UNREACHABLE_KM = 999
+DISTANCE_MATRIX = "zone_distance_matrix"
 
 
 def roads(tables: Source) -> DataFrame:
@@ -49,7 +50,7 @@ def zone_distance_matrix(spark: SparkSession, source: str | Source, output: str
         .select("zone_a", "zone_b")
     )
     matrix = cells.join(connected_pairs(road_network(tables)), ["zone_a", "zone_b"], "left")
-    return Store(spark, output).publish("zone_distance_matrix", matrix.fillna({"km": UNREACHABLE_KM}))
+    return Store(spark, output).publish(DISTANCE_MATRIX, matrix.fillna({"km": UNREACHABLE_KM}))
 
 
 def zone_shortest_routes(spark: SparkSession, source: str | Source) -> DataFrame:

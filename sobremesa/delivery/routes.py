@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sobremesa.delivery.roads import connected_pairs, road_network
+from sobremesa.delivery.roads import DISTANCE_MATRIX, connected_pairs, road_network
 from sobremesa.delivery.tours import Distances
 from sobremesa.delivery.zones import ZoneList
 from sobremesa.functions.states import is_open_delivery
@@ -40,11 +40,11 @@ class Routing:
     """The open stops and the distances between zones, from which routes are planned.
 
     A *visit* is all stops of one restaurant in one zone. Routes are planned over visits, and a
-    visit's stops then follow in queue order. ``matrix`` may be a stored zone distance matrix;
-    without it the distances are computed from the roads.
+    visit's stops then follow in queue order. A zone distance matrix that was stored in ``output``
+    is used instead of searching the roads again.
     """
 
-    def __init__(self, tables: Source, matrix: DataFrame | None = None) -> None:
+    def __init__(self, tables: Source, output: str | None = None) -> None:
         def stops() -> DataFrame:
             deliveries = open_deliveries(tables, ZoneList(tables["zones"]))
             return materialize(
@@ -52,7 +52,9 @@ class Routing:
             )
 
         def distances() -> Distances:
-            return Distances(connected_pairs(road_network(tables)) if matrix is None else matrix)
+            if output and (store := Store(tables.spark, output)).exists(DISTANCE_MATRIX):
+                return Distances(store.read(DISTANCE_MATRIX))
+            return Distances(connected_pairs(road_network(tables)))
 
         self.spark = tables.spark
         self.stops, self.distances = concurrently(self.spark, {"stops": stops, "distances": distances}).values()
@@ -159,14 +161,12 @@ def delivery_routes(
 ) -> DataFrame:
     """Deal restaurants with open deliveries out to the couriers and route each by nearest neighbour.
 
-    Stores the routes and exports them as JSON to ``delivery_plan``. A zone distance matrix that was
-    stored in ``output`` is used instead of searching the roads again.
+    Stores the routes and exports them as JSON to ``delivery_plan``.
     """
     if not 1 <= couriers <= LARGEST_FLEET:
         raise ValueError(f"couriers must be from 1 to {LARGEST_FLEET}, not {couriers}")
     tables, store = open_source(spark, source), Store(spark, output)
-    matrix = store.read("zone_distance_matrix") if store.exists("zone_distance_matrix") else None
-    planned = Routing(tables, matrix).routes(ranked=True).withColumn("restaurant_rank", F.expr("int(restaurant_rank)"))
+    planned = Routing(tables, output).routes(ranked=True).withColumn("restaurant_rank", F.expr("int(restaurant_rank)"))
     routes = store.publish(
         "delivery_routes",
         planned.select(
@@ -177,7 +177,7 @@ def delivery_routes(
     return routes
 
 
-def delivery_route_improvement(spark: SparkSession, source: str | Source) -> DataFrame:
+def delivery_route_improvement(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
     """Shorten each restaurant's nearest-neighbour route until no reversal of a stretch helps (2-opt)."""
-    routes = Routing(open_source(spark, source)).routes(improve=True)
+    routes = Routing(open_source(spark, source), output).routes(improve=True)
     return routes.select("pedido_id", "restaurante_id", "zone_id", "stop_rank", "km", "greedy_km")

@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sobremesa.operators.ranking import with_position
-from sobremesa.sources.scratch import materialize
 
 
 def pages(rows: DataFrame, requests: DataFrame, list_key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Join each request to places ``skip + 1`` to ``skip + size`` of its list, at ``position`` 1 and on.
 
-    Each requested list is numbered once, however long it is and however often it is asked for, and
-    a request then looks up just its own places.
+    Each list is numbered once, however long it is and however often it is asked for, and a request
+    then looks up just its own places.
     """
-    rows = rows.join(materialize(requests.select(*list_key).distinct()), list(list_key), "left_semi")
     places = requests.selectExpr("*", "explode(sequence(1, size)) AS position")
     return (
         places.selectExpr("*", "bigint(skip) + position AS _place")

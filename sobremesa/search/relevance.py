@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sobremesa.operators.ranking import top_per_group
-from sobremesa.search.terms import TERM_INDEX, field_tokens, term_index
+from sobremesa.search.terms import TERM_INDEX, field_tokens, term_counts, term_index
 from sobremesa.session import concurrently
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
@@ -106,10 +106,10 @@ def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
 
 def best_matches(index: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     """``(q, rank, menu_id, score)`` for ``searches`` as :func:`parse_searches` gives them."""
-    probes = searches.select(*_PROBE, "term", "repeats").distinct()
+    probes = term_counts(searches.select(*_PROBE, "tokens").distinct(), "probe").withColumnRenamed("tf", "repeats")
     scores = (
         _best_per_probe(index, probes, k)
-        .join(searches.select("q", *_PROBE).distinct(), _PROBE)
+        .join(searches.select("q", *_PROBE), _PROBE)
         .groupBy("q", "menu_id")
         .agg(F.max("score").alias("score"))
     )
@@ -117,15 +117,12 @@ def best_matches(index: DataFrame, searches: DataFrame, k: int) -> DataFrame:
 
 
 def parse_searches(requests: DataFrame) -> DataFrame:
-    """``(q, field, probe, term, repeats)`` for the distinct texts ``q``; equal tokens make equal probes."""
+    """``(q, field, tokens, probe)`` for the distinct texts ``q``; equal tokens make equal probes."""
     return materialize(
         requests.select("q")
         .distinct()
         .select("q", field_tokens("q", "q", "q"))
         .selectExpr("*", "unhex(sha2(array_join(tokens, ' '), 256)) AS probe")
-        .select("q", *_PROBE, F.explode("tokens").alias("term"))
-        .groupBy("q", *_PROBE, "term")
-        .agg(F.count("*").alias("repeats"))
     )
 
 

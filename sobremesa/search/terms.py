@@ -23,18 +23,24 @@ def field_tokens(nombre: Column | str, descripcion: Column | str, categoria: Col
     return F.inline(F.array(*rows))
 
 
-def term_index(menus: DataFrame) -> DataFrame:
-    """``(field, term, menu_id, tf, field_length, df)`` for every token of every dish."""
-    description = or_default("descripcion", NO_DESCRIPTION)
-    fields = spread(menus, "id").select("id", field_tokens("nombre", description, "categoria"))
-    # Equal tokens lie side by side, so they are counted within the row and without a shuffle.
+def term_counts(fields: DataFrame, key: str) -> DataFrame:
+    """``(field, key, term, tf, field_length)`` from rows with sorted ``tokens``.
+
+    Equal tokens lie side by side, so they are counted within the row and without a shuffle.
+    """
     run_bounds = "filter(sequence(0, size(tokens)), i -> get(tokens, i) IS DISTINCT FROM get(tokens, i - 1))"
     runs = "transform(slice(bounds, 2, size(bounds)), (stop, i) -> struct(tokens[stop - 1], stop - bounds[i]))"
-    postings = materialize(
+    return (
         fields.where("size(tokens) > 0")
         .selectExpr("*", f"{run_bounds} AS bounds", "size(tokens) AS field_length")
-        .selectExpr("field", "id AS menu_id", f"inline({runs}) AS (term, tf)", "field_length")
+        .selectExpr("field", key, f"inline({runs}) AS (term, tf)", "field_length")
     )
+
+
+def term_index(menus: DataFrame) -> DataFrame:
+    """``(field, term, menu_id, tf, field_length, df)`` for every token of every dish."""
+    fields = field_tokens("nombre", or_default("descripcion", NO_DESCRIPTION), "categoria")
+    postings = materialize(term_counts(spread(menus, "id").select(F.col("id").alias("menu_id"), fields), "menu_id"))
     frequencies = materialize(postings.groupBy("field", "term").agg(F.count("*").alias("df")))
     return postings.join(frequencies, ["field", "term"])
 

@@ -24,7 +24,7 @@ def _page_requests(tables: Source, kind: str) -> DataFrame:
 
 def _history_pages(requests: DataFrame, restaurants: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """Pages of the caller's own rows or, if the request names a restaurant that they own, of its rows."""
-    served = (
+    served = materialize(
         with_owner(requests, restaurants)
         .where("if(restaurante_id IS NULL, caller_role IS NOT NULL, caller_role = 'admin' AND usuario_id = owner_id)")
         .selectExpr(
@@ -35,8 +35,10 @@ def _history_pages(requests: DataFrame, restaurants: DataFrame, rows: DataFrame,
             "size",
         )
     )
-    both_lists = "stack(2, usuario_id, false, restaurante_id, true) AS (party, is_restaurant)"
-    found = pages(rows.selectExpr(both_lists, "id", *columns), materialize(served), ["party", "is_restaurant"], ["id"])
+    list_key = ["party", "is_restaurant"]
+    lists = rows.selectExpr("*", "stack(2, usuario_id, false, restaurante_id, true) AS (party, is_restaurant)")
+    wanted = lists.join(materialize(served.select(list_key).distinct()), list_key, "left_semi")
+    found = pages(wanted.select(*list_key, "id", *columns), served, list_key, ["id"])
     return found.select("request_id", "position", "id", *columns)
 
 

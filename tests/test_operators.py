@@ -23,14 +23,6 @@ from tests.awkward import ADDRESSES, ZONES
 from tests.tables import rows
 
 
-@pytest.fixture
-def many_slices(spark):
-    """Keeps Spark from merging small partitions, so that a large group really spans several."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture
 def skewed(many_slices):
     random = Random(5)

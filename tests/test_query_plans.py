@@ -48,7 +48,7 @@ def test_the_newest_version_is_picked_before_the_shuffle(spark, sample, plan):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan(newest))
 
 
-def test_a_dominant_group_is_numbered_by_many_tasks(spark):
+def test_a_dominant_group_is_numbered_by_many_tasks(spark, many_slices):
     numbered = with_position(spark.range(400_000).selectExpr("id", "id div 399000 AS g"), ["id"], ["g"])
     assert len(numbered.inputFiles()) > 3
 
