@@ -22,13 +22,6 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_scans_read_only_what_is_needed(spark, sample, plan):
     text = plan(search.restaurant_finder(spark, sample), "formatted")
     assert "EqualTo(disponible,true)" in text and "LessThanOrEqual(hora_apertura,19:30:00)" in text
