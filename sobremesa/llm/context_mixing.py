@@ -57,11 +57,16 @@ class ContextMixingModel:
     weights: np.ndarray
 
 
-def _grams(texts: pa.Array, order: int) -> Ragged:
-    """Each byte to predict, in the top byte of an integer, above the ``order`` bytes before it in its text."""
+def _symbols(texts: pa.Array) -> Ragged:
+    """The bytes to predict."""
     text = spaced_bytes(texts)
     solid = text.values != BLANK
-    text = text.where(solid | np.roll(solid, 1)).closed_by(END_BYTE)
+    return text.where(solid | np.roll(solid, 1)).closed_by(END_BYTE)
+
+
+def _grams(texts: pa.Array, order: int) -> Ragged:
+    """Each byte to predict, in the top byte of an integer, above the ``order`` bytes before it in its text."""
+    text = _symbols(texts)
     grams = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), text.values]))[:-7].copy()
     for position in range(order):
         grams[text.offsets[:-1][text.lengths > position] + position] |= np.uint64((1 << 8 * (7 - position)) - 1)
@@ -124,7 +129,7 @@ def train_context_mixer(
         raise ValueError("orders must lie between 1 and 7, and max_cells must be a power of two")
     texts, longest = texts_of(training), max(orders)
     sample = _tuning_passages(texts, tuning_passages)
-    frequencies = np.bincount((_grams(sample, longest).values >> np.uint64(56)).astype(np.intp), minlength=256)
+    frequencies = np.bincount(_symbols(sample).values, minlength=256)
     contexts = Contexts(tuple(sorted(orders)), _huffman_code(frequencies + 1))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +144,8 @@ def train_context_mixer(
         for order in contexts.orders:
             np.add.at(cells, (2 * contexts.hashes(grams, steps, order) + (steps.values & 1)) & (len(cells) - 1), uses)
 
-    exact = texts.select("text").mapInArrow(count, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
-    exact, measured = materialize_measured(exact, grams=F.count("*"))
+    partial = texts.select("text").mapInArrow(count, "gram long, uses long")
+    exact, measured = materialize_measured(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), grams=F.count("*"))
     cells = min(max_cells, 32 << measured["grams"].bit_length())
     counts = reduce_to_array(exact, add, (cells,), np.int64).astype(np.float32)
 
@@ -162,7 +167,8 @@ def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFra
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             nats, _ = mix(*_prepare(chunk["text"], contexts, counts.value), weights)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": _grams(chunk["text"], 0).lengths, "nats": nats})
+            n_bytes = _symbols(chunk["text"]).lengths
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": n_bytes, "nats": nats})
 
     return (
         texts_of(docs)

@@ -49,15 +49,17 @@ def benchmark_decontamination(spark: SparkSession, source: str) -> DataFrame:
     details = [name for name in leaks.columns if name != "doc_id"]
     closest = F.max_by(F.struct(*details), F.struct("overlap", -F.col("item_id")))
     per_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest.alias("closest"))
-    return (
-        texts_of(docs)
-        .join(per_document, "doc_id", "left")
-        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "closest.*")
-    )
+    report = texts_of(docs).join(per_document, "doc_id", "left").fillna({"n_items": 0})
+    return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "closest.*")
 
 
 def token_counts(
-    spark: SparkSession, source: str, output: str | None = None, *, tokenizer: str = "byte_bpe_50k.json", limit: int = 512
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tokenizer: str = "byte_bpe_50k.json",
+    limit: int = 512,
 ) -> DataFrame:
     """Count every document's tokens and flag those over ``limit``. The cache of counts is kept in ``output``."""
     counts = count_tokens(read_table(spark, source, "documents"), Tokenizer.from_file(tokenizer), Store(spark, output))

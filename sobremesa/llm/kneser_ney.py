@@ -121,7 +121,8 @@ def train_kneser_ney(trusted: DataFrame, *, order: int = 3) -> KneserNeyModel:
             )
             .join(contexts, "context")
             .join(shorter, "suffix")
-            .selectExpr("key", "uses", "(own + spare * lower) / total AS probability", "1 + own / (spare * lower) AS factor")
+            .withColumn("backed_off", F.expr("spare * lower"))
+            .selectExpr("key", "uses", "(own + backed_off) / total AS probability", "1 + own / backed_off AS factor")
         )
         if length < order:
             level = materialize(level)

@@ -67,11 +67,9 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
-def _shares(log_weights: Column) -> Column:
-    """Log weights as shares that add up to one."""
-    weights = F.aggregate(
-        log_weights, F.lit(float("-inf")), lambda a, b: F.greatest(a, b), lambda top: F.transform(log_weights, lambda x: F.exp(x - top))
-    )
+def _shares(log_weights: str) -> Column:
+    """Log weights as shares that add up to one. The greatest of them must not lie far below 0."""
+    weights = F.transform(log_weights, lambda log_weight: F.exp(log_weight))
     return F.aggregate(weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda x: x / total))
 
 
@@ -103,16 +101,49 @@ def _declaration_likelihoods(by_claim: dict[int, list[float]], totals: Sequence[
 
 def _suffix_prior(languages: Sequence[str], totals: Sequence[float]) -> Column:
     """The corpus's shares, leaning to the language of the suffix's country if there is one."""
-    overall = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
-    leaning = [
-        F.when(
-            F.col("suffix").isin(*COUNTRY_SUFFIXES[home]),
-            F.lit([(1 - SUFFIX_TRUST) * share + SUFFIX_TRUST * (name == home) for name, share in zip(languages, overall)]),
-        )
-        for home in languages
-        if home in COUNTRY_SUFFIXES
-    ]
-    return F.coalesce(*leaning, F.lit(overall))
+    overall = {name: (total + 1) / (sum(totals) + len(totals)) for name, total in zip(languages, totals)}
+
+    def leaning(home: str) -> Column:
+        shares = [(1 - SUFFIX_TRUST) * share + SUFFIX_TRUST * (name == home) for name, share in overall.items()]
+        return F.when(F.col("suffix").isin(*COUNTRY_SUFFIXES[home]), F.lit(shares))
+
+    return F.coalesce(*(leaning(name) for name in languages if name in COUNTRY_SUFFIXES), F.lit([*overall.values()]))
+
+
+def _host_hierarchy(voters: DataFrame, languages: int) -> DataFrame:
+    """For each ``host``, its ``suffix`` and the votes ``at_host``, ``at_domain`` and ``at_suffix``."""
+    addressed = voters.where("host != ''").withColumns(
+        {
+            "domain": F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host"),
+            "suffix": F.regexp_extract("host", r"\.([^.]*)$", 1),
+        }
+    )
+    hosts = _votes_by(addressed, ["suffix", "domain", "host"], languages)
+    domains = _votes_by(hosts, ["suffix", "domain"], languages)
+    suffixes = _votes_by(domains, ["suffix"], languages)
+    tally = F.struct("votes", "rows")
+    return materialize(
+        hosts.select("suffix", "domain", "host", tally.alias("at_host"))
+        .join(domains.select("domain", tally.alias("at_domain")), "domain")
+        .join(suffixes.select("suffix", tally.alias("at_suffix")), "suffix")
+    )
+
+
+def _with_belief(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Add the posterior ``belief`` in each language to rows with ``text_evidence`` and the ``votes`` that it makes."""
+    voters, size = rows.where("has_letters").withColumn("rows", F.lit(1)), len(languages)
+    by_claim = {row.claim: row.votes for row in _votes_by(voters, ["claim"], size).collect()}
+    totals = [sum(votes[index] for votes in by_claim.values()) for index in range(size)]
+    likelihoods = _declaration_likelihoods(by_claim, totals)
+    claims = small_table(rows.sparkSession, likelihoods, "claim long, claim_likelihood array<double>")
+
+    rows = rows.join(_host_hierarchy(voters, size), "host", "left").join(F.broadcast(claims), "claim")
+    rows = rows.withColumn("prior", _suffix_prior(languages, totals))
+    for level in ("at_suffix", "at_domain", "at_host"):
+        rows = rows.withColumn("prior", F.coalesce(_smoothed(level), "prior"))
+    outside = F.zip_with("prior", "claim_likelihood", lambda prior, claim: F.log(prior * claim))
+    rows = rows.withColumn("belief", F.zip_with("text_evidence", outside, lambda text, rest: text + rest))
+    return rows.withColumn("belief", _shares("belief"))
 
 
 def identify_languages(
@@ -132,63 +163,27 @@ def identify_languages(
     confidence 0. A null address or declaration is no evidence. Of languages that tie, the first in the alphabet
     wins. A model trained without labels cannot judge: it calls every text "und" and keeps those with letters.
     """
-    names, size = F.lit(list(model.languages)), len(model.languages)
-    host, declared = F.col("host"), language_code(F.col("declared"))
+    names, declared = F.lit(list(model.languages)), language_code(F.col("declared"))
+    claimed = F.when(declared.isin(*model.languages), declared).when(declared.isNotNull(), UNDETERMINED)
     rows = evidence.select(
         F.struct(*ids).alias("ids"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.regexp_extract(F.lower(F.coalesce(F.col("address").cast("string"), F.lit(""))), _HOST, 1).alias("host"),
-        F.when(declared.isin(*model.languages), F.array_position(names, declared))
-        .when(declared.isNotNull(), size)
-        .otherwise(0)
-        .alias("claim"),
+        F.zeroifnull(F.array_position(names, claimed)).alias("claim"),
     )
-    rows = materialize(with_text_evidence(rows, model).withColumns({"votes": _shares(F.col("text_evidence")), "rows": F.lit(1)}))
-
-    by_claim = {row.claim: row.votes for row in _votes_by(rows.where("has_letters"), ["claim"], size).collect()}
-    totals = [sum(votes[index] for votes in by_claim.values()) for index in range(size)]
-    likelihoods = _declaration_likelihoods(by_claim, totals)
-    claims = small_table(rows.sparkSession, likelihoods, "claim long, claim_likelihood array<double>")
-
-    addressed = rows.where("has_letters AND host != ''").withColumns(
-        {
-            "domain": F.coalesce(F.nullif(F.regexp_extract(host, _DOMAIN, 1), F.lit("")), host),
-            "suffix": F.regexp_extract(host, r"\.([^.]*)$", 1),
-        }
-    )
-    hosts = _votes_by(addressed, ["suffix", "domain", "host"], size)
-    domains = _votes_by(hosts, ["suffix", "domain"], size)
-    suffixes = _votes_by(domains, ["suffix"], size)
-    tally = F.struct("votes", "rows")
-    hierarchy = materialize(
-        hosts.select("suffix", "domain", "host", tally.alias("at_host"))
-        .join(domains.select("domain", tally.alias("at_domain")), "domain")
-        .join(suffixes.select("suffix", tally.alias("at_suffix")), "suffix")
-    )
-
-    fused = rows.join(hierarchy, "host", "left").join(F.broadcast(claims), "claim")
-    fused = fused.withColumn("prior", _suffix_prior(model.languages, totals))
-    for level in ("at_suffix", "at_domain", "at_host"):
-        fused = fused.withColumn("prior", F.coalesce(_smoothed(level), "prior"))
-    outside = F.zip_with("prior", "claim_likelihood", lambda prior, claim: F.log(prior * claim))
-    fused = fused.withColumn("belief", F.zip_with("text_evidence", outside, lambda text, rest: text + rest))
-    fused = fused.withColumn("belief", _shares(F.col("belief")))
+    rows = materialize(with_text_evidence(rows, model).withColumn("votes", _shares("text_evidence")))
 
     def likeliest(shares: str) -> Column:
         place = F.array_position(shares, F.array_max(shares)).cast("int")
         return F.when(F.col("has_letters"), F.element_at(names, place)).otherwise(UNDETERMINED)
 
-    accepted = list(wanted if wanted is not None else model.languages[:-1] or model.languages)
-    return fused.select(
-        "ids",
-        "has_letters",
-        likeliest("belief").alias("language"),
-        F.when(F.col("has_letters"), F.round(F.array_max("belief"), 9)).otherwise(0.0).alias("confidence"),
-        likeliest("votes").alias("text_language"),
-    ).select(
-        "ids.*",
-        "language",
-        "confidence",
-        "text_language",
-        (F.col("has_letters") & F.col("language").isin(accepted) & (F.col("confidence") >= min_confidence)).alias("kept"),
+    verdicts = _with_belief(rows, model.languages).withColumns(
+        {
+            "language": likeliest("belief"),
+            "confidence": F.when(F.col("has_letters"), F.round(F.array_max("belief"), 9)).otherwise(0.0),
+            "text_language": likeliest("votes"),
+        }
     )
+    accepted = list(wanted if wanted is not None else model.languages[:-1] or model.languages)
+    kept = F.col("has_letters") & F.col("language").isin(accepted) & (F.col("confidence") >= min_confidence)
+    return verdicts.select("ids.*", "language", "confidence", "text_language", kept.alias("kept"))

@@ -49,7 +49,8 @@ def _trigrams(texts: pa.Array) -> Ragged:
 def train_text_model(labelled: DataFrame, *, examples_per_language: int = 1000) -> TextModel:
     """Learn the languages in the column ``lang``, each from at most ``examples_per_language`` documents."""
     texts = texts_of(labelled, language_code(F.col("lang")).alias("lang")).where("lang IS NOT NULL")
-    chosen = materialize(top_per_group(texts.select("doc_id", "lang"), ["lang"], shuffled_order(), examples_per_language))
+    labels = texts.select("doc_id", "lang")
+    chosen = materialize(top_per_group(labels, ["lang"], shuffled_order(), examples_per_language))
     languages = sorted(row.lang for row in chosen.where("rank = 1").limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import Ragged, chunks, letter_bytes, ranges, word_hashes
 from sobremesa.llm.reduction import reduce_to_array
+from sobremesa.operators import union_all
 from sobremesa.sources.scratch import materialize_measured
 
 IDF_BUCKETS = 1 << 19
@@ -27,18 +28,32 @@ def words_of(texts: pa.Array) -> Ragged:
     return word_hashes(letter_bytes(texts, digits=True))
 
 
-def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """The IDF of every bucket of word hashes, over all documents."""
+def _count_holders(counts: np.ndarray, words: Ragged) -> None:
+    """Add the texts that hold a word of each bucket, and in the last cell all texts."""
+    buckets = Ragged((words.values & (IDF_BUCKETS - 1)).astype(np.int32), words.offsets)
+    np.add.at(counts, buckets.distinct().values, 1)
+    counts[-1] += len(words)
+
+
+def _inverse(counts: np.ndarray) -> np.ndarray:
+    return np.log1p((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32)
+
+
+def corpus_idf(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency of every bucket of word hashes, over all documents."""
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        counts[-1] += batch.num_rows
         for chunk in chunks([batch]):
-            words = words_of(chunk["text"])
-            buckets = Ragged((words.values & (IDF_BUCKETS - 1)).astype(np.int32), words.offsets)
-            np.add.at(counts, buckets.distinct().values, 1)
+            _count_holders(counts, words_of(chunk["text"]))
 
-    counts = reduce_to_array(texts.select("text"), add, (IDF_BUCKETS + 1,), np.int64)
-    return np.log1p((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32)
+    return _inverse(reduce_to_array(texts.select("text"), add, (IDF_BUCKETS + 1,), np.int64))
+
+
+def passage_idf(passages: Ragged) -> np.ndarray:
+    """The same among a few passages."""
+    counts = np.zeros(IDF_BUCKETS + 1, np.int64)
+    _count_holders(counts, passages)
+    return _inverse(counts)
 
 
 @dataclass(frozen=True)
@@ -52,12 +67,14 @@ class Halves:
 
     @classmethod
     def of(cls, words: Ragged, vocabulary: np.ndarray, idf: np.ndarray) -> Halves:
-        """Terms number the ``vocabulary`` from 1. Other words and padding are term 0, and only padding weighs nothing."""
+        """Terms number the ``vocabulary`` from 1, and other words are term 0. A word counts once per row."""
         rows = -(-words.lengths // HALF) + 1
-        cell = ranges(HALF * (np.cumsum(rows) - rows), words.lengths)
-        terms, weights = np.zeros((rows.sum(), HALF), np.int32), np.zeros((rows.sum(), HALF), np.float32)
-        terms.ravel()[cell] = pc.index_in(words.values, pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
-        weights.ravel()[cell] = idf[words.values & (IDF_BUCKETS - 1)]
+        grid = np.zeros((rows.sum(), HALF), np.int64)
+        grid.ravel()[ranges(HALF * (np.cumsum(rows) - rows), words.lengths)] = words.values
+        grid.sort(axis=1)
+        grid[:, 1:] *= grid[:, 1:] != grid[:, :-1]
+        terms = pc.index_in(grid.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy().reshape(grid.shape) + 1
+        weights = idf[grid & (IDF_BUCKETS - 1)] * (grid != 0)
         return cls(np.repeat(np.arange(len(words)), rows), HALF * ranges(0, rows), terms, weights)
 
 
@@ -67,7 +84,7 @@ def _passage_matrix(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) -
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             halves = Halves.of(words_of(chunk["text"]), vocabulary, idf)
-            filled = np.flatnonzero(halves.weights[:, 0])
+            filled = np.flatnonzero(halves.weights.any(axis=1))
             terms, weights = (np.hstack([part[filled], part[filled + 1]]) for part in (halves.terms, halves.weights))
             weights /= np.linalg.norm(weights, axis=1, keepdims=True)
             lengths = np.count_nonzero(terms, axis=1)
@@ -98,20 +115,21 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
     return product
 
 
-def term_vectors(collections: Iterable[DataFrame], vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
-    """The first ``rank`` right singular vectors of the passages of ``collections``, each of which weighs the same.
+def term_vectors(
+    collections: Iterable[DataFrame], vocabulary: np.ndarray, idf: np.ndarray, rank: int, damping: float = 0.0
+) -> np.ndarray:
+    """Each term's latent coordinates, from the passages of ``collections``, each of which weighs the same.
 
-    Row ``t`` holds the coordinates of term ``t``, and row 0 is zero. Random directions are multiplied with the
-    passages on the executors; only their product, of vocabulary times rank cells, is orthogonalised here.
+    These are the first ``rank`` right singular vectors over their singular values, so that what all passages
+    have in common counts little. ``damping`` is added to the squared values, lest faint directions count most.
+    Random directions are multiplied with the passages on the executors; only the product, of vocabulary times
+    rank cells, is orthogonalised here. Row 0, for unknown words, is zero.
     """
-    first, *others = (_passage_matrix(texts, vocabulary, idf) for texts in collections)
-    matrix = first
-    for other in others:
-        matrix = matrix.unionByName(other)
+    matrix = union_all(_passage_matrix(texts, vocabulary, idf) for texts in collections)
     product = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING), np.float32)
     for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(product).Q
-        product = _gram_times(matrix, basis)
-    vectors = np.linalg.svd(product, full_matrices=False).U[:, :rank]
-    vectors[0] = 0
-    return np.ascontiguousarray(vectors)
+        product = _gram_times(matrix, np.linalg.qr(product).Q)
+    directions, squares, _ = np.linalg.svd(product, full_matrices=False)
+    rank = min(rank, np.count_nonzero(squares > 1e-5 * squares[0]))
+    directions[0] = 0
+    return directions[:, :rank] / np.sqrt(squares[:rank] + damping)

@@ -6,7 +6,7 @@ the points inside numbers.
 
 from __future__ import annotations
 
-# Every known sentence holds one of these, so a text without any needs no closer look.
+# Only sentences with one of these are taken for legal text, so a text without any needs no closer look.
 CUES = (
     "licen",
     "copyright",
@@ -15,6 +15,7 @@ CUES = (
     "permitted",
     "warrant",
     "liab",
+    "endorse",
     "domain",
     "commons",
     "released",
@@ -24,11 +25,13 @@ CUES = (
 )
 
 _UNDER = r"(?<!not )(?:licensed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
-_GRANT = rf"(?:{_UNDER}|modify it under the terms of the |subject to the terms of the |spdx license identifier |^license )"
+_GRANT = rf"(?:{_UNDER}|(?:modify it under|subject to) the terms of the |spdx license identifier |^license )"
 _PUBLISHER = r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
 _VERSION = r" ?(?:version |v ?)?"
 _COMMONS = rf"{_GRANT}(?:cc by|creative commons attribution)"
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
+_NON_COMMERCIAL = r" (?:nc|non ?commercial)"
+_SHARE_ALIKE = r" (?:sa|share ?alike)"
+_NO_DERIVATIVES = r" (?:nd|no ?deriv\w*)"
 _GPL = rf"{_GRANT}(?:gnu )?(?:general public license|gpl)"
 
 # Sentence identifiers, with the wording that the licences' own texts and usual notices have.
@@ -48,7 +51,7 @@ SENTENCES = {
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd_endorsement": r"endorse or promote products derived from this software without specific prior written permission",
+    "bsd_endorsement": r"endorse or promote products derived from this software without specific prior",
     "apache_name": rf"{_GRANT}apache(?: software)?(?: license)?{_VERSION}2",
     "apache_compliance": r"you may not use this file except in compliance with the license",
     "apache_copy": r"you may obtain a copy of the license at",

@@ -58,7 +58,7 @@ def mix(texts: Ragged, decisions: Decisions, start: np.ndarray) -> tuple[np.ndar
     streak = np.zeros(lanes, np.uint8)
 
     for step, busy in enumerate(np.searchsorted(-length, -np.arange(length.max(initial=0)))):
-        decision = texts.values.take(first[:busy] + step)
+        decision, streak = texts.values.take(first[:busy] + step), streak[:busy]
         gate = own_gates[:busy] + (decisions.confidence.take(decision) + CONFIDENCE_LEVELS * (streak >> 3))
 
         slot, mark = own_memory[:busy] + decisions.slot.take(decision), decisions.mark.take(decision)
@@ -79,7 +79,6 @@ def mix(texts: Ragged, decisions: Decisions, start: np.ndarray) -> tuple[np.ndar
         against = np.exp(-odds - side * correction)
         corrections[strength] = correction + REFINER_RATE * side * against / (1 + against)
         cost[:busy] += np.log1p(against)
-        streak = streak[: np.searchsorted(-length, -step - 1)]
 
     shifts = weights.reshape(len(start), lanes, gates) - start[:, None]
     adapted = start + shifts.sum(axis=1) / np.maximum(shifts.any(axis=0).sum(axis=0), 1)

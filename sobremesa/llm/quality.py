@@ -18,24 +18,28 @@ def classify_quality(
     *,
     order: int = 3,
     max_trusted: int | None = 2000,
-    low_quantile: float = 0.01,
+    low_quantile: float = 0.0,
     high_quantile: float = 0.9,
 ) -> DataFrame:
     """Keep the documents whose perplexity lies between two quantiles of all documents with their ``lang``.
 
-    Above lies noise; below, text that only repeats common phrases. The Kneser-Ney model learns from at most
-    ``max_trusted`` documents of ``trusted``, or from all if that is None. The quantiles come from a histogram of
-    every document with steps of 0.23%, so a language is never sorted or gathered in one task.
+    Noise lies above. At the bottom lie stock phrases, but also the trusted texts themselves, so by default nothing
+    is cut there. The Kneser-Ney model learns from the distinct texts of at most ``max_trusted`` documents of
+    ``trusted``, or of all if that is None. The quantiles come from a histogram of every document with steps of
+    0.23%, so a language is never sorted or gathered in one task.
 
     Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``quantile`` (the share of its language with a
     lower perplexity) and ``kept``. Documents that tie at a threshold are all kept, as is the only one of a
     language, and all are if nothing is trusted. A null language is a language of its own. A null or blank text
     is never kept. Rows without an id are left out, and a repeated id counts once.
     """
+    trusted = texts_of(trusted)
     if max_trusted is not None:
-        trusted = only(trusted, sample_ids(texts_of(trusted), max_trusted))
+        trusted = only(trusted, sample_ids(trusted, max_trusted))
+    # Copies would make rare n-grams look like common ones, and so spoil the discounts.
+    model = train_kneser_ney(materialize(trusted.groupBy("text").agg(F.min("doc_id").alias("doc_id"))), order=order)
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
-    scores = perplexities(texts, train_kneser_ney(trusted, order=order)).join(texts.select("doc_id", "lang"), "doc_id")
+    scores = perplexities(texts, model).join(texts.select("doc_id", "lang"), "doc_id")
     step = F.struct("lang", F.floor(F.log10("perplexity") * STEPS_PER_DECADE).alias("height"))
     scores = materialize(scores.withColumn("step", step))
 

@@ -22,7 +22,7 @@ def _common_length(masks: Iterable[int], width: int) -> tuple[int, int]:
 
 
 def best_stretch(passage: Sequence[int], words: Sequence[int], span: int) -> tuple[int, int, int]:
-    """The most words of ``passage`` that any ``span`` consecutive ``words`` hold in order, and where they start and end."""
+    """The most words of ``passage`` that any ``span`` consecutive ``words`` hold in order; their start and end."""
     places: dict[int, int] = {}
     for place, word in enumerate(passage):
         places[word] = places.get(word, 0) | 1 << place

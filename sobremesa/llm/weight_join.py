@@ -49,7 +49,7 @@ def _bloom_filter(weights: DataFrame, keys: int) -> np.ndarray:
 
 
 def sum_weights(texts: DataFrame, keys_of: Callable[[pa.Array], Ragged], weights: DataFrame) -> DataFrame:
-    """Per ``doc_id``: the ``n_keys`` keys of its text, the ``n_found`` that have a weight, and those weights' ``total``.
+    """Per ``doc_id``: the ``n_keys`` keys of its text, the ``n_found`` that have a weight, and the weights' ``total``.
 
     ``weights`` is a stored table of a hashed ``key``, its number of ``uses``, and a whole-number ``weight``, so
     that sums do not depend on the order of adding. Keys are joined to the shard of the table that holds them.
@@ -57,7 +57,8 @@ def sum_weights(texts: DataFrame, keys_of: Callable[[pa.Array], Ragged], weights
     which would also skew it, are answered in place, and a Bloom filter stops keys that no shard has.
     """
     keys, uses = weights.agg(F.count("*"), F.sum("uses")).first()
-    summaries = texts.sparkSession.sparkContext.broadcast((_hot_table(weights, uses or 0), _bloom_filter(weights, keys)))
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    summaries = broadcast((_hot_table(weights, uses or 0), _bloom_filter(weights, keys)))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, bloom = summaries.value
