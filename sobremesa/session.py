@@ -30,6 +30,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stored bytes per shuffle partition. Decoded, they are several times as many.
+BYTES_PER_PARTITION = 32 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Settings that can only be chosen when the application starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -72,9 +76,21 @@ def _partition_sizing(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_shuffles_for(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input of this size. Spark merges those that turn out small."""
+    needed = input_bytes // BYTES_PER_PARTITION
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sobremesa.session import configure
+from sobremesa.session import configure, size_shuffles_for
 from sobremesa.sources.locations import Location
 from sobremesa.sources.schemas import TABLES
 from sobremesa.sources.store import Store
@@ -47,7 +47,10 @@ class FileSource(Source):
         self.files_per_batch = files_per_batch
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.load(self._location(table).path, self.file_format, TABLES[table])
+        location = self._location(table)
+        rows = self.spark.read.load(location.path, self.file_format, TABLES[table])
+        size_shuffles_for(self.spark, location.size())
+        return rows
 
     def found_schema(self, table: str) -> StructType:
         return self.spark.read.load(self._location(table).path, self.file_format).schema

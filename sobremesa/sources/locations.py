@@ -52,6 +52,10 @@ class Location:
         """Time of the last change, in seconds since the epoch."""
         return self.file_system.getFileStatus(self.hadoop_path).getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:

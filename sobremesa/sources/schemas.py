@@ -55,9 +55,35 @@ TABLES = {
             categoria: string, email: string, rol: string, direccion: string, telefono: string,
             hora_apertura: string, hora_cierre: string, total_mesas: int, page_skip: int, page_limit: int
         >""",
+    "service_calls": """
+        request_id bigint, received_at timestamp, kind string, usuario_id bigint, restaurante_id bigint,
+        menu_id bigint, target_user_id bigint, sent array<string>,
+        body struct<
+            nombre: string, descripcion: string, direccion: string, telefono: string, email: string,
+            hora_apertura: string, hora_cierre: string, total_mesas: int, activo: boolean, rol: string,
+            page_skip: int, page_limit: int
+        >""",
     "search_requests": "request_id bigint, received_at timestamp, q string, categoria string",
 }
 
+# The kinds of call that are logged in service_calls. All others are in api_requests.
+SERVICE_CALLS = (
+    "delete_menu",
+    "find_user",
+    "get_menu",
+    "list_menus",
+    "list_reservations",
+    "list_restaurants",
+    "list_users",
+    "update_restaurant",
+    "update_user",
+)
+
+
+def log_of(kind: str) -> str:
+    """The table that logs the calls of a kind."""
+    return "service_calls" if kind in SERVICE_CALLS else "api_requests"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from sobremesa.session import is_local
 from sobremesa.sources.locations import Location
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> Location:
@@ -53,7 +55,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark, scope = reader or rows.sparkSession, _scope.get()
     folder = scope / uuid4().hex if scope else scratch_folder(spark)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, such as a loop's old states. Any other is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

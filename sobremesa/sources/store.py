@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ log = logging.getLogger(__name__)
 class Store:
     """Tables under ``root``, or under a scratch folder if there is no root.
 
-    Tables that can be computed again are plain folders (:meth:`write`). Tables that must never be
-    seen half written (:meth:`swap`) alternate between the subfolders ``blue`` and ``green``, and the
-    last record in ``_current`` names the one to read. A table has one writer at a time.
+    Tables that others read (:meth:`swap`, :meth:`write_all`, :meth:`publish`) are never seen half written:
+    they alternate between the subfolders ``blue`` and ``green``, and the last record in ``_current`` names the
+    one to read. The rest are plain folders (:meth:`write`). A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | Location | None = None) -> None:
@@ -34,8 +35,8 @@ class Store:
 
     def location(self, name: str) -> Location:
         """The folder with the table's current files."""
-        current = self._pointer(name).last()
-        return self.root / name / current["folder"] if current else self.root / name
+        current = self._current_folder(name)
+        return self.root / name / current if current else self.root / name
 
     def exists(self, name: str) -> bool:
         return self.location(name).is_complete()
@@ -62,8 +63,11 @@ class Store:
         return _save(rows, self.root / name, "overwrite", partition_by, partitionOverwriteMode="static")
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several independent tables side by side."""
-        return concurrently(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})
+        """Replace several tables side by side and return their sizes. A stop leaves all old or all new."""
+        sizes = concurrently(self.spark, {name: partial(self._stage, name, rows) for name, rows in tables.items()})
+        self.commit(*tables)
+        self._written_schemas |= {name: rows.schema for name, rows in tables.items()}
+        return sizes
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> int:
         """Replace the partitions that ``rows`` falls into and leave the others untouched."""
@@ -79,18 +83,21 @@ class Store:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table, report its size, and return it as stored."""
-        self.report(name, {"rows_written": self.write(name, rows)})
+        self.report(name, {"rows_written": self.write_all({name: rows})[name]})
         return self.read(name)
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table's next version, which readers see only after :meth:`commit`."""
-        folder = self.root / name / self._spare_folder(name)
-        _save(rows, folder, "overwrite", partition_by, partitionOverwriteMode="static")
-        return self.spark.read.schema(rows.schema).parquet(folder.path)
+        self._stage(name, rows, partition_by)
+        return self.spark.read.schema(rows.schema).parquet((self.root / name / self._spare_folder(name)).path)
 
-    def commit(self, name: str) -> None:
-        """Make the staged version the current one."""
-        self._pointer(name).append({"folder": self._spare_folder(name)})
+    def commit(self, *names: str) -> None:
+        """Make the staged versions current. Those of several tables count from when their common seal exists."""
+        seal = {"seal": f"_seals/{uuid4().hex}"} if len(names) > 1 else {}
+        for name in names:
+            self._pointer(name).append({"folder": self._spare_folder(name), **seal})
+        if seal:
+            (self.root / seal["seal"]).write_text()
 
     def swap(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table so that a stop leaves the old or the new one; ``rows`` may read the old."""
@@ -112,8 +119,19 @@ class Store:
     def _pointer(self, name: str) -> Journal:
         return Journal(self.root / name / "_current")
 
+    def _current_folder(self, name: str) -> str | None:
+        pointer = self._pointer(name)
+        for record in map(pointer.record, range(pointer.last_number(), 0, -1)):
+            if "seal" not in record or (self.root / record["seal"]).exists():
+                return record["folder"]
+        return None
+
     def _spare_folder(self, name: str) -> str:
-        return "green" if self._pointer(name).last() == {"folder": "blue"} else "blue"
+        return "green" if self._current_folder(name) == "blue" else "blue"
+
+    def _stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        folder = self.root / name / self._spare_folder(name)
+        return _save(rows, folder, "overwrite", partition_by, partitionOverwriteMode="static")
 
 
 def _save(rows: DataFrame, folder: Location, mode: str, partition_by: Sequence[str] = (), **options: str) -> int:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sobremesa.session import concurrently
 from sobremesa.sources.extract import Source, open_source
 from sobremesa.sources.schemas import TABLES, conform
 from sobremesa.sources.store import Store
@@ -43,11 +41,13 @@ class WorkingTables(Source):
         """Swap in a new version of the whole table and return it as stored."""
         return self.store.swap(table, conform(rows, TABLES[table]))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write new versions of several tables side by side, and only then switch to them, in order."""
-        stage = {name: partial(self.store.stage, name, conform(rows, TABLES[name])) for name, rows in tables.items()}
-        for name in concurrently(self.spark, stage):
-            self.store.commit(name)
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Swap in new versions of several tables, all or none, and return their sizes."""
+        return self.store.write_all({name: conform(rows, TABLES[name]) for name, rows in tables.items()})
+
+    def is_stored(self, table: str) -> bool:
+        """Whether the output holds the table, or rows added to it."""
+        return self.store.exists(table) or self.store.exists(f"{table}_added")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows whose id wasn't added before, so that an interrupted append can be repeated."""

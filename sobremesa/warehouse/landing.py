@@ -46,6 +46,5 @@ def source_extract(spark: SparkSession, source: str | Source, output: str | None
     for table, schema in found.items():
         check_schema(table, schema)
     copies = concurrently(spark, {table: partial(_stage, tables, store, table) for table in OPERATIONAL_TABLES})
-    for table in copies:
-        store.commit(table)
+    store.commit(*copies)
     return union_all(_profile(table, copy) for table, copy in copies.items())

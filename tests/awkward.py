@@ -9,6 +9,8 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
+from sobremesa.sources.schemas import SERVICE_CALLS
+
 NAMES = ["Ana", "ana", " Ana ", "Ñandú", "Zoë", "李", "😀", "￮", "", "n" * 255, "😀" * 255, "n" * 256]
 EMAILS = ["a@x.invalid", "A@x.invalid", "", "e" * 256, *(f"{n}@x.invalid" for n in range(60))]
 NOTES = [None, None, "", 'say "hi"\\\n😀\u2028', "ñ" * 500, "ñ" * 501]
@@ -166,11 +168,12 @@ class _Maker(Random):
         bodies = {
             "create_order": order,
             **dict.fromkeys(["list_orders", "list_reservations", "list_restaurants", "list_users"], page),
-            **dict.fromkeys(["create_user", "update_user"], self.user()),
+            **dict.fromkeys(["create_user", "update_user", "find_user"], self.user()),
             **dict.fromkeys(["create_restaurant", "update_restaurant"], self.restaurant()),
             **dict.fromkeys(["create_reservation", "update_reservation"], self.reservation()),
             **dict.fromkeys(["create_menu", "update_menu"], self.dish()),
             **dict.fromkeys(["cancel_reservation", "deactivate_user", "delete_restaurant", "delete_menu"], {}),
+            **dict.fromkeys(["get_menu", "list_menus"], {}),
         }
         kind, body = self.choice(list(bodies.items()))
         usual_caller = 1 if "reservation" in kind or kind == "create_order" else 2
@@ -179,7 +182,7 @@ class _Maker(Random):
             "kind": kind,
             "received_at": self.arrival(),
             "usuario_id": self.mostly(usual_caller, [None, 99, self.key(30), self.key(30)], 0.4),
-            **{name: self.mostly(self.key(highest), [None, 999], 0.1) for name, highest in targets.items()},
+            **{name: self.mostly(self.key(highest), [None, 0, 999], 0.1) for name, highest in targets.items()},
             "sent": self.mostly([name for name in body if self.random() < 0.35], [None, [None, "notas"], ["NOTAS"]]),
             "body": self.mostly({name: self.mostly(value, [None], 0.05) for name, value in body.items()}, [None], 0.05),
         }
@@ -206,7 +209,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for _ in range(300)
     ]
-    return {
+    tables = {
         "users": users,
         "restaurants": [
             make.restaurant() | {"admin_id": make.mostly(2, [1, 99], 0.3), "rating": make.choice([None, 4.4, 4.5, 5.0])}
@@ -220,6 +223,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "referrals": [{"referrer_id": referrer, "referred_id": referred} for referrer, referred in invitations],
         "order_changes": make.log("change_id", [make.change() for _ in range(300)]),
         "store_documents": [{"object_id": f"{make.getrandbits(64):016x}", **make.document()} for _ in range(600)],
-        "api_requests": make.log("request_id", [make.request() for _ in range(3000)]),
         "search_requests": make.log("request_id", searches),
     }
+    requests = [make.request() for _ in range(3600)]
+    return tables | {
+        "api_requests": make.log("request_id", [call for call in requests if call["kind"] not in SERVICE_CALLS]),
+        "service_calls": make.log("request_id", [call for call in requests if call["kind"] in SERVICE_CALLS]),
+    }

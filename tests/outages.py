@@ -2,6 +2,8 @@
 
 from unittest.mock import patch
 
+from sobremesa.sources.locations import Location
+
 
 class Outage(RuntimeError):
     """Stands in for a lost machine."""
@@ -10,3 +12,15 @@ class Outage(RuntimeError):
 def outage(owner: object, step: str):
     """A context in which the given function or method fails."""
     return patch.object(owner, step, side_effect=Outage)
+
+
+def outage_before_seal():
+    """A context in which a switch of several tables stops at its very last step."""
+    write_text = Location.write_text
+
+    def unless_seal(location: Location, *text: str, **options: bool) -> None:
+        if "/_seals/" in location.path:
+            raise Outage
+        write_text(location, *text, **options)
+
+    return patch.object(Location, "write_text", unless_seal)

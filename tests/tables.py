@@ -63,6 +63,7 @@ DEFAULTS = {
     "food_orders": _ORDER,
     "order_changes": {"op": "insert", "arrived_at": NOON, **_ORDER},
     "api_requests": {"received_at": NOON},
+    "service_calls": {"received_at": NOON},
     "search_requests": {"received_at": NOON},
 }
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from sobremesa.cli import JOBS, main
+from sobremesa.sources import Store
 
 
 def test_help_lists_every_job(capsys):
@@ -28,4 +29,4 @@ def test_a_job_can_read_the_tables_as_the_requests_left_them(spark, source, outp
     signup = {"kind": "create_user", "body": {"email": "new@x.invalid", "nombre": "Nueva"}}
     places = ["--source", source(users=[{}], api_requests=[signup]), "--output", output]
     assert main(["user_signups", *places]) == main(["dim_user_load", *places, "--changes", output]) == 0
-    assert spark.read.parquet(f"{output}/dim_user").count() == 2
+    assert Store(spark, output).count("dim_user") == 2

@@ -49,6 +49,13 @@ def test_a_scope_removes_only_its_own_working_tables(spark):
     assert not any(Location(spark, file).exists() for file in inside)
 
 
+def test_only_a_working_table_itself_can_be_released(spark):
+    kept, released = scratch.materialize(spark.range(3)), scratch.materialize(spark.range(3))
+    scratch.release(kept.where("id > 0"), released)
+    assert kept.count() == 3
+    assert not any(Location(spark, file).exists() for file in released.inputFiles())
+
+
 def test_json_arrays_replace_an_export_and_may_be_missing(spark, output):
     folder = Location(spark, output)
     assert read_json_arrays(folder, "id bigint").collect() == []
