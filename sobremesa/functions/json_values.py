@@ -22,14 +22,27 @@ _INSTANT = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-
 
 
 def _framed(text: Column | str) -> Column:
-    """The text as a nested value. Spark's parsers overlook junk after a top-level one."""
-    return F.concat(F.lit('[{"value":'), as_column(text), F.lit("}]"))
+    """The text as the first element of an array, followed by a list of one item that holds the text's hash.
+
+    Spark's parsers overlook junk after a top-level value. Inside the array, junk is a syntax error, or it
+    adds an element, or it closes the array before the hash.
+    """
+    return F.concat(F.lit("["), as_column(text), F.lit(',[{"menu_id":'), F.xxhash64(text).cast("string"), F.lit("}]]"))
+
+
+def _unframed(frame: Column, text: Column | str) -> Column:
+    """The first element of a parsed frame, or null unless the text's hash, and nothing else, follows it."""
+
+    def is_intact(elements: Column) -> Column:
+        seal = F.get(F.get(elements, 1).try_cast(ITEMS), 0)["menu_id"]
+        return (F.size(elements) == 2) & (seal == F.xxhash64(text))
+
+    return F.get(F.get(F.filter(F.array(frame), is_intact), 0), 0)
 
 
 def parse(text: Column | str) -> Column:
     """The JSON value as a variant; null if the text is cut off or malformed."""
-    frames = F.try_parse_json(_framed(text)).try_cast("array<map<string, variant>>")
-    return F.get(F.filter(frames, lambda frame: F.size(frame) == 1), 0)["value"]
+    return _unframed(F.try_parse_json(_framed(text)).try_cast("array<variant>"), text)
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -81,5 +94,5 @@ def parse_items(text: Column | str = "items") -> Column:
     A lone object is a list of one, and any other text is null. Nearly every order is an array of
     objects and is read directly with the declared schema; the rest take the slower, lenient way.
     """
-    regular = F.get(F.from_json(_framed(text), f"array<struct<value: {ITEMS}>>", _STANDARD_JSON), 0)["value"]
+    regular = _unframed(F.from_json(_framed(text), f"array<{ITEMS}>", _STANDARD_JSON), text)
     return F.coalesce(regular, F.transform(_elements(parse(text)), _item))

@@ -19,6 +19,11 @@ def export(collection: str, *docs: dict | str) -> list[dict]:
     return [{"object_id": str(n), "collection_name": collection, "doc": text} for n, text in enumerate(texts, start=1)]
 
 
+def test_junk_after_a_document_makes_it_unreadable(spark, source):
+    orders = export("orders", '{"id":1}}] junk', '{"id":2}] junk', '{"id":3},{"id":4}', ' {"id":5} ')
+    assert rows(documents.document_orders_load(spark, source(store_documents=orders)), "id") == [(5,)]
+
+
 def test_unused_documents_are_quarantined_with_their_text(spark, source, output):
     orders = export("orders", {"id": 1, "total": 1}, {"id": 1, "total": 2}, '{"id": 2', {"id": "3"})
     folder = source(store_documents=orders)

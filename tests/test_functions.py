@@ -28,6 +28,11 @@ def test_items_keep_their_places_and_only_true_integers(spark):
         '"[{\\"menu_id\\": 7}]"': None,
         '[{"menu_id": 7}, {"menu_id"': None,
         '[{"menu_id": 7}]}': None,
+        '[{"menu_id":1}],"a":1': None,
+        '[{"menu_id":1}],[{"menu_id":2}]': None,
+        '[{"menu_id":1}],[{"menu_id":2}]] junk': None,
+        '{"menu_id":1}}] junk': None,
+        '{"menu_id":1}] junk': None,
         "[{'menu_id': 7}]": None,
     }
     assert_maps(spark, "string", parse_items("x"), expected)
