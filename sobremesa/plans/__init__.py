@@ -1,5 +1,6 @@
 """Runs of several jobs in a fixed order. When to start them is left to cron or a workflow tool."""
 
+from sobremesa.plans.backlog import request_backlog_apply
 from sobremesa.plans.daily import daily_refresh
 
-__all__ = ["daily_refresh"]
+__all__ = ["daily_refresh", "request_backlog_apply"]

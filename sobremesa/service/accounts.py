@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions.rules import any_of, field_rules, first_that_applies, is_invalid
 from sobremesa.functions.states import ROLES
+from sobremesa.operators.merging import supplies
 from sobremesa.service.ledger import handle_once, patch_once
 from sobremesa.service.requests import (
     ACCEPTED,
@@ -23,6 +24,7 @@ from sobremesa.sources.schemas import NO_PASSWORD
 from sobremesa.sources.working import WorkingTables
 
 _FIELDS = ("email", "nombre")
+_PATCHABLE = (*_FIELDS, "activo")
 
 
 def _judge_signups(tables: WorkingTables, requests: DataFrame) -> DataFrame:
@@ -67,13 +69,23 @@ def _judge_for_account(
 
 
 def _judge_patches(tables: WorkingTables, requests: DataFrame) -> DataFrame:
-    faults = patch_faults(field_rules("users"), _FIELDS, required=_FIELDS)
-    return with_email_changes_checked(_judge_for_account(tables, requests, faults, "sent", *_FIELDS), tables["users"])
+    faults = patch_faults(field_rules("users"), _PATCHABLE, required=_PATCHABLE)
+    judged = _judge_for_account(tables, requests, faults, "sent", *_PATCHABLE, "caller_role", "was_active")
+    switches = (F.col("verdict") == ACCEPTED) & supplies("activo") & (F.col("activo") != F.col("was_active"))
+    restricted = {
+        "verdict": F.when(caller_is_not("admin") & switches, "not_admin").otherwise(F.col("verdict")),
+        # Sending the flag as it was must not undo what an admin has done to it since.
+        "sent": F.when(caller_is_not("admin"), F.array_remove("sent", "activo")).otherwise(F.col("sent")),
+    }
+    return with_email_changes_checked(judged.withColumns(restricted).drop("caller_role", "was_active"), tables["users"])
 
 
 def user_patches(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
-    """Apply changes of name and e-mail, and return all users. E-mails stay unique."""
-    return patch_once(WorkingTables(spark, source, output), "update_user", _judge_patches, "users", _FIELDS)
+    """Apply changes of name, e-mail and active flag, and return all users.
+
+    E-mails stay unique, and only an admin can deactivate or reactivate an account this way.
+    """
+    return patch_once(WorkingTables(spark, source, output), "update_user", _judge_patches, "users", _PATCHABLE)
 
 
 def _judge_deactivations(tables: WorkingTables, requests: DataFrame) -> DataFrame:

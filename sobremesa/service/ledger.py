@@ -20,6 +20,11 @@ Judge = Callable[[WorkingTables, DataFrame], DataFrame]
 Apply = Callable[[WorkingTables, DataFrame], None]
 
 
+def ledger_of(kind: str) -> str:
+    """The table with the verdicts on all requests of a kind."""
+    return f"verdicts/{kind}"
+
+
 def handle_once(tables: WorkingTables, kind: str, judge: Judge, apply: Apply, success: str = ACCEPTED) -> DataFrame:
     """Judge and apply the requests of a kind that no earlier run has seen; returns the verdicts of all runs.
 
@@ -27,7 +32,7 @@ def handle_once(tables: WorkingTables, kind: str, judge: Judge, apply: Apply, su
     applied afterwards. If it stops in between, the next run first applies that batch again with the
     same verdicts and ids, so ``apply`` must be safe to repeat.
     """
-    store, ledger = tables.store, f"verdicts/{kind}"
+    store, ledger = tables.store, ledger_of(kind)
     applied = Journal(store.root / ledger / "_applied")
 
     def finish(batch: int) -> None:
@@ -43,7 +48,7 @@ def handle_once(tables: WorkingTables, kind: str, judge: Judge, apply: Apply, su
     if store.exists(f"{ledger}/batch={batch}"):
         finish(batch)
         batch += 1
-    requests = requests_of(tables.source["api_requests"], kind)
+    requests = requests_of(tables.source, kind)
     if batch > 1:
         seen = store.read(ledger, "request_id bigint, batch int").where(F.col("batch") < batch)
         requests = requests.join(seen, "request_id", "left_anti")

@@ -16,7 +16,7 @@ LARGEST_PAGE_SIZE = 100
 
 def _page_requests(tables: Source, kind: str) -> DataFrame:
     return (
-        with_caller(requests_of(tables["api_requests"], kind), tables["users"])
+        with_caller(requests_of(tables, kind), tables["users"])
         .selectExpr("*", "coalesce(page_skip, 0) AS skip", f"coalesce(page_limit, {DEFAULT_PAGE_SIZE}) AS size")
         .where(f"skip >= 0 AND size BETWEEN 1 AND {LARGEST_PAGE_SIZE}")
     )

@@ -11,14 +11,17 @@ from sobremesa.functions.rules import any_of
 from sobremesa.functions.times import stamped
 from sobremesa.operators.merging import last_id, supplies
 from sobremesa.operators.ranking import top_per_group, with_position
+from sobremesa.sources import Source
+from sobremesa.sources.schemas import log_of
 from sobremesa.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 ARRIVAL = ("received_at", "request_id")
 
 
-def requests_of(log: DataFrame, kind: str) -> DataFrame:
+def requests_of(tables: Source, kind: str) -> DataFrame:
     """The distinct requests of one kind, with the fields of the body as columns."""
+    log = tables[log_of(kind)]
     return log.where(F.col("kind") == kind).select("*", "body.*").drop("body").dropDuplicates(["request_id"])
 
 

@@ -29,7 +29,7 @@ from sobremesa.sources.working import WorkingTables
 
 _FIELDS = ("usuario_id", "restaurante_id", "fecha", "hora", "cantidad_personas", "notas")
 _PATCHABLE = ("estado", "numero_mesa", "notas")
-_CANCELLED = "cancelled"
+CANCELLED = "cancelled"
 
 
 def _judge_bookings(tables: WorkingTables, requests: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def _judge_cancellations(tables: WorkingTables, requests: DataFrame) -> DataFram
         "not_owner": caller_is_not_owner(),
         "not_active": ~F.col("is_active"),
     }
-    verdict = first_that_applies(refusals, _CANCELLED).alias("verdict")
+    verdict = first_that_applies(refusals, CANCELLED).alias("verdict")
     judged = _with_reservation(tables, requests).select(*ARRIVAL, verdict, "usuario_id", "reserva_id", "held_table")
-    return only_first_per(judged, "reserva_id", otherwise="not_active", success=_CANCELLED)
+    return only_first_per(judged, "reserva_id", otherwise="not_active", success=CANCELLED)
 
 
 def _cancel(tables: WorkingTables, accepted: DataFrame) -> None:
@@ -87,8 +87,8 @@ def _cancel(tables: WorkingTables, accepted: DataFrame) -> None:
 def reservation_cancellations(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
     """Apply the cancellation requests. Only its owner may cancel a reservation, and only once; the row stays."""
     tables = WorkingTables(spark, source, output)
-    verdicts = handle_once(tables, "cancel_reservation", _judge_cancellations, _cancel, success=_CANCELLED)
-    freed_table = F.when(F.col("verdict") == _CANCELLED, F.col("held_table")).alias("freed_table")
+    verdicts = handle_once(tables, "cancel_reservation", _judge_cancellations, _cancel, success=CANCELLED)
+    freed_table = F.when(F.col("verdict") == CANCELLED, F.col("held_table")).alias("freed_table")
     return verdicts.select("request_id", "reserva_id", "verdict", freed_table)
 
 

@@ -29,8 +29,7 @@ DEFAULT_TABLES = 10
 
 _REQUIRED = ("nombre", "direccion", "telefono", "email", "hora_apertura", "hora_cierre")
 _FIELDS = (*_REQUIRED, "descripcion", "total_mesas")
-# Each table's column that names the restaurant. The restaurants come last, so that a stop while the
-# tables are being switched never leaves the children of a deleted restaurant.
+# Each table's column that names the restaurant.
 _CASCADE = {
     "food_orders": "restaurante_id",
     "reservations": "restaurante_id",

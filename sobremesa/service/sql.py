@@ -1,11 +1,12 @@
 """What the request jobs return on their first run, as DuckDB statements over the source tables."""
 
 from sobremesa.operators.sql import NEWEST_CHANGES, VISIT, decimal, valid_time
+from sobremesa.sources.schemas import log_of
 
 
 def requests_of(kind: str) -> str:
     """The distinct requests of one kind, with the fields of the body as columns."""
-    return f"(SELECT * EXCLUDE (body), body.* FROM (SELECT DISTINCT * FROM api_requests WHERE kind = '{kind}'))"
+    return f"(SELECT * EXCLUDE (body), body.* FROM (SELECT DISTINCT * FROM {log_of(kind)} WHERE kind = '{kind}'))"
 
 
 def _caller_is_not(role: str) -> str:
@@ -122,6 +123,24 @@ _DIRECTORIES = f"""
 
 DIRECTORY_PAGES = f"SELECT request_id, kind, position, id, nombre FROM {_paged(_DIRECTORIES)}"
 
+MENU_LOOKUPS = """
+WITH lookups AS (
+    SELECT kind, if(kind = 'get_menu', menu_id, nullif(restaurante_id, 0)) AS lookup_id,
+        count(DISTINCT request_id) AS requests
+    FROM service_calls WHERE kind IN ('get_menu', 'list_menus') GROUP BY ALL
+)
+SELECT kind, lookup_id, (count(id) OVER (PARTITION BY kind, lookup_id ORDER BY id))::INT AS position,
+    if(id IS NOT NULL, 'found', if(kind = 'get_menu', 'not_found', 'empty')) AS status, requests, id AS menu_id,
+    restaurante_id, nombre, descripcion, precio, disponible, tiempo_preparacion, categoria
+FROM lookups LEFT JOIN menus ON if(kind = 'get_menu', id = lookup_id, lookup_id IS NULL OR restaurante_id = lookup_id)
+"""
+
+USER_LOOKUPS = f"""
+SELECT request_id, q.email, if(id IS NULL, 'not_found', 'found') AS status, id AS usuario_id, u.nombre, u.rol, u.activo
+FROM {requests_of("find_user")} q LEFT JOIN users u USING (email)
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY id) = 1
+"""
+
 ORDERS_UPSERT = f"""
 WITH applied AS (
     SELECT c.* REPLACE (coalesce(o.fecha_creacion, c.fecha_creacion) AS fecha_creacion),
@@ -259,12 +278,13 @@ WITH allowed AS (
     SELECT q.* FROM {requests_of("update_user")} q
         JOIN users target ON target.id = target_user_id JOIN users caller ON caller.id = usuario_id
     WHERE (lower(caller.email) = lower(target.email) OR lower(caller.rol) = 'admin')
-        AND list_has_any(sent, ['email', 'nombre'])
+        AND list_has_any(sent, ['email', 'nombre', 'activo'])
+        AND if('activo' IN sent, q.activo = target.activo OR (q.activo NOTNULL AND lower(caller.rol) = 'admin'), true)
         AND if('email' IN sent, length(q.email) <= 255, true)
         AND if('nombre' IN sent, length(q.nombre) BETWEEN 1 AND 255, true)
 ),
 accepted AS {_with_free_emails("users", "target_user_id")}
-{_patched("users", "target_user_id", "email", "nombre")}
+{_patched("users", "target_user_id", "email", "nombre", "activo")}
 """
 
 USER_DEACTIVATIONS = f"""

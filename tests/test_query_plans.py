@@ -10,6 +10,8 @@ from sobremesa import analyses, delivery, graph, search
 from sobremesa.operators import spread
 from sobremesa.operators.order_lines import order_dishes
 from sobremesa.operators.ranking import latest, with_position
+from sobremesa.service.requests import with_owner
+from sobremesa.session import BYTES_PER_PARTITION, configure, shuffle_partitions, size_shuffles_for
 from sobremesa.sources import open_source
 
 
@@ -46,6 +48,31 @@ def test_a_dominant_group_is_numbered_by_many_tasks(spark, many_slices):
     assert len(numbered.inputFiles()) > 3
 
 
+def test_the_busiest_restaurant_is_joined_by_many_tasks(spark):
+    # Spark's thresholds are scaled down to the size of the test.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    session = configure(spark.newSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    requests = session.range(300_000, numPartitions=8).selectExpr("uuid()", "if(id % 3 = 0, 0, id) AS restaurante_id")
+    restaurants = session.range(300_000).selectExpr("id", "id AS admin_id", "4 AS total_mesas")
+    tasks = with_owner(requests, restaurants).selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < 30_000
+
+
+def test_shuffles_start_with_more_partitions_for_a_larger_input(spark):
+    session, found = configure(spark.newSession()), []
+    for partitions in (2, 5000, 100):
+        size_shuffles_for(session, partitions * BYTES_PER_PARTITION)
+        found.append(shuffle_partitions(session))
+    assert found == [8, 5000, 5000]
+
+
 def test_a_table_with_enough_splits_is_not_shuffled_for_parsing(spark, plan):
     assert "Exchange" not in plan(spread(spark.range(100), "id"))
 

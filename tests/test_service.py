@@ -3,15 +3,15 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 from random import Random
-from unittest.mock import patch
 
 import pytest
 
-from sobremesa import service
+from sobremesa import plans, service
 from sobremesa.sources import Store
 from sobremesa.sources.locations import Journal
+from sobremesa.sources.schemas import OPERATIONAL_TABLES
 from sobremesa.sources.working import WorkingTables
-from tests.outages import Outage, outage
+from tests.outages import Outage, outage, outage_before_seal
 from tests.tables import NOON, at, rows
 
 TWO_SOUPS = {"items": [{"menu_id": 1, "cantidad": 2}]}
@@ -101,18 +101,11 @@ def test_a_stopped_cascade_leaves_no_orphans_and_is_completed(spark, source, out
         **dict.fromkeys(["menus", "reservations", "food_orders"], children),
         api_requests=[{"kind": "delete_restaurant", "usuario_id": 1, "restaurante_id": 1}],
     )
-    commit, tables = Store.commit, WorkingTables(spark, folder, output)
-
-    def commit_until_menus(store, name):
-        if name == "menus":
-            raise Outage
-        commit(store, name)
-
-    with patch.object(Store, "commit", commit_until_menus), pytest.raises(Outage):
+    tables, names = WorkingTables(spark, folder, output), ["food_orders", "menus", "reservations", "restaurants"]
+    with outage_before_seal(), pytest.raises(Outage):
         service.restaurant_cascade_delete(spark, folder, output)
-    assert tables["restaurants"].count() == 2
+    assert [tables[name].count() for name in names] == [2] * 4
 
-    names = ["food_orders", "menus", "reservations", "restaurants"]
     for _ in range(2):
         assert rows(service.restaurant_cascade_delete(spark, folder, output)) == [(name, 1, 1) for name in names]
     assert [rows(tables[name], "id") for name in names] == [[(2,)]] * 4
@@ -141,6 +134,93 @@ def test_a_free_email_goes_to_the_account_that_asks_first(spark, source):
         return own | {"kind": "update_user", "sent": ["email"], "body": {"email": email}}
 
     requests = [change(1, "free"), change(2, "free"), change(1, "free"), change(3, "a"), change(3, "c")]
-    folder = source(users=[{"email": email} for email in "abc"], api_requests=requests)
+    folder = source(users=[{"email": email} for email in "abc"], service_calls=requests)
     users = service.user_patches(spark, folder)
     assert rows(users, "id", "email", "patches") == [(1, "free", 2), (2, "b", 0), (3, "c", 1)]
+
+
+def test_only_an_admin_can_switch_an_account_on_or_off(spark, source, output):
+    def switch(caller, target, active):
+        call = {"kind": "update_user", "usuario_id": caller, "target_user_id": target}
+        return call | {"sent": ["activo"], "body": {"activo": active}}
+
+    users = [{"email": "a", "rol": "ADMIN"}, {"email": "b", "activo": False}, {"email": "c"}]
+    calls = [switch(2, 2, True), switch(3, 2, True), switch(1, 2, True), switch(1, 3, False), switch(3, 3, True)]
+    patched = service.user_patches(spark, source(users=users, service_calls=calls), output)
+    assert rows(patched, "id", "activo") == [(1, True), (2, True), (3, False)]
+    refused = Store(spark, output).read("rejected_requests/update_user")
+    assert rows(refused, "request_id", "verdict") == [(1, "not_admin"), (2, "not_allowed")]
+
+
+@pytest.mark.parametrize(("table", "refusal"), [("user", "not_allowed"), ("restaurant", "not_owner")])
+def test_logged_patches_meet_the_rules_on_rights_and_emails(spark, sample, output, table, refusal):
+    getattr(service, f"{table}_patches")(spark, sample, output)
+    verdicts = rows(Store(spark, output).read(f"verdicts/update_{table}"), "verdict")
+    assert {("accepted",), ("email_taken",), (refusal,)} <= set(verdicts)
+
+
+def test_lookups_say_what_they_found_and_what_not(spark, source):
+    calls = [{"kind": "get_menu", "menu_id": dish} for dish in (2, 2, 9, None)]
+    calls += [{"kind": "list_menus", "restaurante_id": restaurant} for restaurant in (7, 8, 0, None)]
+    calls += [{"kind": "find_user", "body": body} for body in ({"email": "b"}, {"email": "B"}, None)]
+    users = [{"email": email} for email in "abb"]
+    folder = source(users=users, menus=[{}, {"restaurante_id": 7}], service_calls=calls)
+    dishes = service.menu_lookups(spark, folder)
+    assert rows(dishes, "kind", "lookup_id", "position", "status", "requests", "menu_id") == [
+        ("get_menu", None, 0, "not_found", 1, None),
+        ("get_menu", 2, 1, "found", 2, 2),
+        ("get_menu", 9, 0, "not_found", 1, None),
+        ("list_menus", None, 1, "found", 2, 1),
+        ("list_menus", None, 2, "found", 2, 2),
+        ("list_menus", 7, 1, "found", 1, 2),
+        ("list_menus", 8, 0, "empty", 1, None),
+    ]
+    accounts = rows(service.user_lookups(spark, folder), "request_id", "status", "usuario_id")
+    assert accounts == [(9, "found", 2), (10, "not_found", None), (11, "not_found", None)]
+
+
+def test_the_working_tables_are_emptied_together_and_ids_start_again(spark, source, output):
+    signup = {"kind": "create_user", "body": {"email": "a@x.invalid", "nombre": "Nueva"}}
+    folder = source(**dict.fromkeys(OPERATIONAL_TABLES, [{"id": 5}]), api_requests=[signup])
+    assert rows(service.working_tables_empty(spark, folder, output)) == []
+    service.working_tables_load(spark, folder, output)
+    with outage_before_seal(), pytest.raises(Outage):
+        service.working_tables_empty(spark, folder, output)
+    assert list(map(Store(spark, output).count, OPERATIONAL_TABLES)) == [1] * 5
+    for _ in range(2):
+        assert dict(rows(service.working_tables_empty(spark, folder, output))) == dict.fromkeys(OPERATIONAL_TABLES, 0)
+    assert rows(service.user_signups(spark, folder, output)) == [(1, "accepted", 1, "CLIENTE")]
+
+
+def test_each_step_of_a_stopped_backlog_sees_the_earlier_ones_and_applies_once(spark, source, output):
+    booking = {"fecha": date(2025, 3, 10), "hora": "20:00:00", "cantidad_personas": 2}
+    requests = [
+        ORDER | {"usuario_id": 3},
+        ORDER | {"usuario_id": 4},
+        {"kind": "create_reservation", "usuario_id": 3, "restaurante_id": 1, "body": booking},
+        {"kind": "cancel_reservation", "usuario_id": 2, "reserva_id": 1},
+        {"kind": "update_menu", "usuario_id": 1, "menu_id": 1, "sent": ["precio"], "body": {"precio": 5.0}},
+        {"kind": "create_user", "body": {"email": "new@x.invalid", "nombre": "Nueva"}, "received_at": at(days=1)},
+    ]
+    folder = source(
+        users=[{"rol": "ADMIN"}, {}],
+        restaurants=[{"total_mesas": 1}],
+        menus=[{}],
+        reservations=[{"usuario_id": 2, "numero_mesa": 1}],
+        api_requests=requests,
+    )
+    with outage(service.orders, "_add_orders"), pytest.raises(Outage):
+        plans.request_backlog_apply(spark, folder, output, retries=0)
+    with outage(service.accounts, "_judge_signups"):
+        outcomes = plans.request_backlog_apply(spark, folder, output, retries=0)
+    assert rows(outcomes) == [
+        (1, "user_signups", 6, True, 3, None, None),
+        (7, "menu_patches", 5, True, None, None, None),
+        (8, "reservation_cancellations", 4, True, None, None, None),
+        (10, "reservation_intake", 3, True, 2, None, 1),
+        (11, "order_intake", 1, True, 1, 10.8, None),
+        (11, "order_intake", 2, False, None, None, None),
+    ]
+    store = Store(spark, output)
+    assert list(map(store.count, OPERATIONAL_TABLES)) == [3, 1, 1, 2, 1]
+    assert rows(store.read("rejected_backlog")) == [(11, "order_intake", 2, "not_customer")]
