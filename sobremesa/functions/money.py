@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from sobremesa.functions import as_column
 
 TAX_RATE = Decimal("0.08")
+EXACT_TYPE = "decimal(24,6)"
 
 
 def exact(amount: Column | str) -> Column:
     """A stored amount as a decimal; six places keep fractions of a cent until the final rounding."""
-    return as_column(amount).cast("decimal(24,6)")
+    return as_column(amount).cast(EXACT_TYPE)
 
 
 def cents(amount: Column | str) -> Column:

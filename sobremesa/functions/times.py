@@ -46,11 +46,6 @@ def year_month(moment: Column | str = "fecha_creacion") -> tuple[Column, Column]
     return F.year(moment).alias("year"), F.month(moment).alias("month")
 
 
-def month_name() -> Column:
-    """The English name of the month in the column ``month``."""
-    return F.date_format(F.make_date(F.lit(2000), "month", F.lit(1)), "MMMM").alias("month_name")
-
-
 def is_weekend(moment: Column | str) -> Column:
     """1 on Saturdays and Sundays, else 0."""
     return flag(F.weekday(moment) >= 5)

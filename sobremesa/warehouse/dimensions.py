@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.functions import flag
-from sobremesa.functions.times import is_weekend, time_id, valid_time, visit_moment, year_month
+from sobremesa.functions.times import MONTH, date_text_of, is_weekend, time_id, valid_time, visit_moment, year_month
+from sobremesa.operators import union_all
 
 
 def dim_time(orders: DataFrame, reservations: DataFrame) -> DataFrame:
     """One row per calendar hour in which an order was placed or guests were due."""
     moments = orders.select("fecha_creacion").union(reservations.select(visit_moment()))
-    hours = moments.select(F.date_trunc("hour", "fecha_creacion").alias("start")).distinct()
+    return _calendar(moments.select(F.date_trunc("hour", "fecha_creacion").alias("start")).distinct())
+
+
+def _calendar(hours: DataFrame) -> DataFrame:
     return hours.select(
         time_id("start").alias("time_id"),
         F.date_format("start", "yyyy-MM-dd").alias("date_text"),
@@ -29,6 +35,14 @@ def dim_time(orders: DataFrame, reservations: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_hours(hours: DataFrame, stored: DataFrame, facts: Sequence[DataFrame]) -> DataFrame:
+    """Add to a load's ``hours`` those of all stored facts, and the ``stored`` ones of months that the load lacks."""
+    other_months = stored.join(hours.select(*MONTH).distinct(), list(MONTH), "left_anti")
+    keys = union_all(rows.select("time_id") for rows in (hours, other_months, *facts)).distinct()
+    start = F.timestamp_add("hour", F.col("time_id") % 100, date_text_of("time_id").cast("timestamp"))
+    return _calendar(keys.select(start.alias("start")))
+
+
 def dim_user(users: DataFrame) -> DataFrame:
     """Every user, without the password hash."""
     return users.select(

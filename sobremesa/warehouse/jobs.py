@@ -32,13 +32,14 @@ def warehouse_load(
 ) -> DataFrame:
     """Load the whole star schema, define its views, and count the stored rows per table and month.
 
-    With ``catalog_schema``, the tables are also entered in that schema of Spark's catalog.
+    With ``catalog_schema``, the tables and views are also entered in that schema of Spark's catalog,
+    and every later load into the same ``output`` keeps them current there.
     """
     warehouse = Warehouse(Store(spark, output))
     warehouse.load(open_source(spark, source))
     warehouse.define_views()
     if catalog_schema:
-        warehouse.register(catalog_schema)
+        warehouse.publish(catalog_schema)
     counts = union_all(
         warehouse.table(name).groupBy(*table.partition_by).count().withColumn("table_name", F.lit(name))
         for name, table in TABLES.items()

@@ -11,7 +11,7 @@ from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.locations import Journal
 from sobremesa.sources.schemas import conform
 from sobremesa.warehouse.facts import fact_order_lines
-from sobremesa.warehouse.star import TABLES
+from sobremesa.warehouse.star import DIMENSIONS, TABLES, Warehouse
 
 _TABLE = "fact_order_lines"
 _NUMBERED_LINE = f"{TABLES[_TABLE].schema}, load_no int"
@@ -43,9 +43,13 @@ def stored_months(store: Store) -> DataFrame:
 def recent_months_reload(
     spark: SparkSession, source: str | Source, output: str | None = None, *, since: str
 ) -> DataFrame:
-    """Reload the order-line facts from the month of the date ``since`` on, and describe all stored months."""
+    """Reload the order-line facts from the month of the date ``since`` on, and describe all stored months.
+
+    The dimensions are loaded too, so that the new facts find their hours, users, dishes and restaurants.
+    """
     tables, store = open_source(spark, source), Store(spark, output)
     loads = Journal(store.root / "runs/recent_months_reload")
     recent = tables["food_orders"].where(F.col("fecha_creacion") >= F.date_trunc("month", instant(since)))
     loads.append({"since": since, "lines": reload_months(store, recent, tables["menus"], loads.last_number() + 1)})
+    Warehouse(store).load(tables, DIMENSIONS)
     return stored_months(store)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from sobremesa.functions.times import MONTH
 from sobremesa.session import concurrently
 from sobremesa.sources import Source, Store
+from sobremesa.sources.locations import Journal
 from sobremesa.sources.schemas import conform
-from sobremesa.warehouse import dimensions, facts, views
+from sobremesa.warehouse import dimensions, facts
+from sobremesa.warehouse.views import VIEWS
 
 
 @dataclass(frozen=True)
@@ -25,14 +27,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class View:
-    """A reporting view, which ``build`` makes from the warehouse tables named in ``reads``."""
-
-    build: Callable[..., DataFrame]
-    reads: tuple[str, ...]
-
-
 TABLES = {
     "dim_time": Table(
         dimensions.dim_time,
@@ -82,15 +76,13 @@ TABLES = {
     ),
 }
 
-VIEWS = {
-    "revenue_by_month_category": View(views.revenue_by_month_category, ("fact_order_lines", "dim_product")),
-    "activity_by_location": View(views.activity_by_location, ("fact_order_lines", "dim_location")),
-    "completed_vs_cancelled": View(views.completed_vs_cancelled, ("fact_order_lines", "dim_restaurant")),
-    "warehouse_peak_hours": View(views.warehouse_peak_hours, ("fact_order_lines", "fact_reservations", "dim_time")),
-    "customer_frequency": View(views.customer_frequency, ("fact_order_lines", "fact_reservations", "dim_user")),
-    "trends_by_restaurant": View(views.trends_by_restaurant, ("fact_order_lines", "dim_product")),
-    "monthly_totals": View(views.monthly_totals, ("fact_order_lines",)),
-}
+FACTS = tuple(name for name, table in TABLES.items() if table.partition_by)
+DIMENSIONS = tuple(name for name in TABLES if name not in FACTS)
+
+
+def _tables_under(views: Iterable[str]) -> list[str]:
+    statements = " ".join(VIEWS[name] for name in views)
+    return [table for table in TABLES if f"{{{table}}}" in statements]
 
 
 class Warehouse:
@@ -98,46 +90,68 @@ class Warehouse:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-
-    def load(self, source: Source, names: Iterable[str] = TABLES) -> None:
-        """Load tables side by side: dimensions are replaced, and so are the months that a fact brings."""
-        concurrently(self.store.spark, {name: partial(self._load, source, name) for name in names})
+        self._published_as = Journal(store.root / "catalog_schema")
+
+    def load(self, source: Source, names: Collection[str] = TABLES) -> None:
+        """Load tables side by side: dimensions are replaced, and so are the months that a fact brings.
+
+        Facts of earlier loads keep their hours in ``dim_time``. A published warehouse is published again.
+        """
+        has_history = "dim_time" in names and any(map(self.store.exists, FACTS))
+        at_once = [name for name in names if name != "dim_time" or not has_history]
+        concurrently(self.store.spark, {name: partial(self._load, source, name) for name in at_once})
+        if has_history:
+            stored, *kept = (self.store.read_or_empty(name, TABLES[name].schema) for name in ("dim_time", *FACTS))
+            self._write("dim_time", dimensions.with_earlier_hours(self._build(source, "dim_time"), stored, kept))
+        if names and (published := self._published_as.last()):
+            self.publish(published["schema"])
 
     def load_missing(self, source: Source, view_names: Iterable[str]) -> None:
         """Load the tables that the given views need and the store doesn't have yet."""
-        needed = {table for name in view_names for table in VIEWS[name].reads}
-        self.load(source, [table for table in sorted(needed) if not self.store.exists(table)])
+        self.load(source, [table for table in _tables_under(view_names) if not self.store.exists(table)])
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, TABLES[name].schema)
 
     def view(self, name: str) -> DataFrame:
-        return VIEWS[name].build(*map(self.table, VIEWS[name].reads))
+        return self.store.spark.sql(VIEWS[name], **{table: self.table(table) for table in _tables_under([name])})
 
-    def define_views(self, names: Iterable[str] = VIEWS) -> None:
+    def define_views(self, names: Collection[str] = VIEWS) -> None:
         """Make the views, and the tables under them, available by name to the session's SQL."""
-        chosen = {name: VIEWS[name] for name in names}
-        tables = {table: self.table(table) for table in {table for view in chosen.values() for table in view.reads}}
-        built = {name: view.build(*(tables[table] for table in view.reads)) for name, view in chosen.items()}
-        for name, rows in (tables | built).items():
-            rows.createOrReplaceTempView(name)
-
-    def register(self, schema: str) -> None:
-        """Enter the stored tables in a schema of Spark's catalog, where other applications can find them."""
-        spark = self.store.spark
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
+        tables = {table: table for table in _tables_under(names)}
+        for table in tables:
+            self.table(table).createOrReplaceTempView(table)
+        for name in names:
+            self.store.spark.sql(VIEWS[name].format_map(tables)).createOrReplaceTempView(name)
+
+    def publish(self, schema: str) -> None:
+        """Enter the tables and views in a schema of Spark's catalog, where other sessions find them by name."""
+        if not schema.isidentifier():
+            raise ValueError(f"{schema!r} is no plain name for a schema")
+        spark, tables = self.store.spark, {name: f"`{schema}`.{name}" for name in TABLES}
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {(self.store.root / 'catalog').qualified()!r}")
         for name, table in TABLES.items():
             layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            definition = f"({table.schema}) USING parquet {layout} LOCATION {self.store.location(name).qualified()!r}"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": f"{schema}.{name}"})
+            location = f"LOCATION {self.store.location(name).qualified()!r}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {tables[name]} ({table.schema}) USING parquet {layout} {location}")
+            spark.sql(f"ALTER TABLE {tables[name]} SET {location}")
             if table.partition_by:
-                spark.catalog.recoverPartitions(f"{schema}.{name}")
-            spark.catalog.refreshTable(f"{schema}.{name}")
+                spark.catalog.recoverPartitions(tables[name])
+            spark.catalog.refreshTable(tables[name])
+        for name, statement in VIEWS.items():
+            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {statement.format_map(tables)}")
+        if self._published_as.last() != {"schema": schema}:
+            self._published_as.append({"schema": schema})
+
+    def _build(self, source: Source, name: str) -> DataFrame:
+        return TABLES[name].build(*(source[read] for read in TABLES[name].reads))
 
     def _load(self, source: Source, name: str) -> None:
+        self._write(name, self._build(source, name))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
         table = TABLES[name]
-        rows = conform(table.build(*(source[read] for read in table.reads)), table.schema)
         if table.partition_by:
-            self.store.write_partitions(name, rows, table.partition_by)
+            self.store.write_partitions(name, conform(rows, table.schema), table.partition_by)
         else:
-            self.store.write(name, rows)
+            self.store.swap(name, conform(rows, table.schema))

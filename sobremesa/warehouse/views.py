@@ -1,144 +1,124 @@
-"""The seven reporting views over the star schema.
+"""The seven reporting views over the star schema, as Spark SQL, so that a catalog can keep them.
 
-They group by the facts' own ``year`` and ``month``, so a filter on a view prunes partitions, and
-they join a dimension after aggregating wherever the grouping allows.
+Tables stand in braces. The views group by the facts' own ``year`` and ``month``, so a filter on a view
+prunes partitions, and they join a dimension after aggregating wherever the grouping allows. Money follows
+the rules of :mod:`sobremesa.functions.money`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from sobremesa.functions.money import EXACT_TYPE
 
-from sobremesa.analyses.sales import activity_totals, category_sales
-from sobremesa.functions.money import exact, line_value, money, quotient
-from sobremesa.functions.times import MONTH, date_text_of, month_name
-from sobremesa.operators import union_all
 
+def _exact(amount: str) -> str:
+    return f"CAST({amount} AS {EXACT_TYPE})"
 
-def _sold(lines: DataFrame) -> DataFrame:
-    return lines.where("is_cancelled = 0")
 
+def _money(amount: str) -> str:
+    return f"double(round({amount}, 2))"
 
-def _one_per_order(lines: DataFrame) -> DataFrame:
-    return lines.where("is_first_line = 1")
 
+def _quotient(dividend: str, divisor: str) -> str:
+    return _money(f"({dividend} * 1000L DIV CASE WHEN {divisor} <> 0 THEN {divisor} END) * 0.001")
 
-def _order_totals() -> Column:
-    return F.sum(F.when(F.col("is_first_line") == 1, exact("total")))
 
+def _date_text(time_id: str) -> str:
+    return f"string(make_date({time_id} DIV 1000000, {time_id} DIV 10000 % 100, {time_id} DIV 100 % 100))"
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    return rows.select(*MONTH, month_name(), *(name for name in rows.columns if name not in MONTH))
 
+_SOLD = "(SELECT * FROM {fact_order_lines} WHERE is_cancelled = 0)"
+_ORDERS = "(SELECT * FROM {fact_order_lines} WHERE is_first_line = 1)"
+_MONTH = "year, month, date_format(make_date(2000, month, 1), 'MMMM') AS month_name"
+_LINE_VALUES = f"sum(cantidad * {_exact('precio')})"
+_ORDER_TOTALS = f"sum(if(is_first_line = 1, {_exact('total')}, NULL))"
 
-def revenue_by_month_category(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return _by_month(category_sales(_sold(lines).join(products.select("menu_id", "categoria"), "menu_id")))
+REVENUE_BY_MONTH_CATEGORY = f"""
+SELECT {_MONTH}, categoria, count(DISTINCT pedido_id) AS orders, sum(cantidad) AS units,
+    {_money(_LINE_VALUES)} AS revenue, {_quotient(f"sum({_exact('precio')})", "count(*)")} AS avg_price
+FROM {_SOLD} JOIN (SELECT menu_id, categoria FROM {{dim_product}}) USING (menu_id)
+GROUP BY year, month, categoria
+"""
 
+ACTIVITY_BY_LOCATION = f"""
+SELECT location_id, restaurant_name, direccion, latitude, longitude, customers, orders, avg_ticket, revenue
+FROM {{dim_location}} JOIN (
+    SELECT location_id, count(DISTINCT usuario_id) AS customers, sum(is_first_line) AS orders,
+        {_quotient(_ORDER_TOTALS, "sum(is_first_line)")} AS avg_ticket, {_money(_LINE_VALUES)} AS revenue
+    FROM {_SOLD}
+    GROUP BY location_id
+) USING (location_id)
+"""
 
-def activity_by_location(lines: DataFrame, locations: DataFrame) -> DataFrame:
-    activity = (
-        _sold(lines)
-        .groupBy("location_id")
-        .agg(
-            F.count_distinct("usuario_id").alias("customers"),
-            F.sum("is_first_line").alias("orders"),
-            quotient(_order_totals(), F.sum("is_first_line")).alias("avg_ticket"),
-            money(F.sum(line_value())).alias("revenue"),
-        )
-    )
-    return locations.drop("restaurante_id").join(activity, "location_id")
-
-
-def completed_vs_cancelled(lines: DataFrame, restaurants: DataFrame) -> DataFrame:
-    per_branch = (
-        _one_per_order(lines)
-        .groupBy(*MONTH, "restaurante_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("is_delivered").alias("completed"),
-            F.sum("is_cancelled").alias("cancelled"),
-        )
-    )
-    per_name = (
-        per_branch.join(restaurants.selectExpr("restaurante_id", "nombre AS restaurant_name"), "restaurante_id")
-        .groupBy(*MONTH, "restaurant_name")
-        .agg(*(F.sum(name).alias(name) for name in ("orders", "completed", "cancelled")))
-    )
-    return _by_month(per_name.withColumn("cancel_pct", quotient(F.col("cancelled") * 100, F.col("orders"))))
-
-
-def warehouse_peak_hours(lines: DataFrame, reservations: DataFrame, times: DataFrame) -> DataFrame:
-    # The facts are stacked, not joined, so that neither multiplies the other.
-    hourly = union_all(
-        [
-            reservations.groupBy("time_id").agg(
-                F.count("*").alias("reservations"), F.sum("cantidad_personas").alias("guests")
-            ),
-            _one_per_order(_sold(lines))
-            .groupBy("time_id")
-            .agg(F.count("*").alias("orders"), F.sum(exact("total")).alias("revenue")),
-        ]
-    )
-    return hourly.join(times, "time_id").groupBy("hour", "weekday_name", "is_weekend").agg(*activity_totals())
+COMPLETED_VS_CANCELLED = f"""
+SELECT {_MONTH}, nombre AS restaurant_name, sum(placed) AS orders, sum(delivered) AS completed,
+    sum(withdrawn) AS cancelled, {_quotient("sum(withdrawn) * 100", "sum(placed)")} AS cancel_pct
+FROM (
+    SELECT year, month, restaurante_id, count(*) AS placed, sum(is_delivered) AS delivered,
+        sum(is_cancelled) AS withdrawn
+    FROM {_ORDERS}
+    GROUP BY year, month, restaurante_id
+) JOIN {{dim_restaurant}} USING (restaurante_id)
+GROUP BY year, month, nombre
+"""
 
+# The facts are stacked, not joined, so that neither multiplies the other.
+WAREHOUSE_PEAK_HOURS = f"""
+SELECT hour, weekday_name, is_weekend, sum(booked) AS reservations, coalesce(sum(seated), 0) AS guests,
+    sum(placed) AS orders, coalesce({_money("sum(charged)")}, 0D) AS revenue
+FROM (
+    SELECT time_id, count(*) AS booked, sum(cantidad_personas) AS seated, 0L AS placed, NULL AS charged
+    FROM {{fact_reservations}}
+    GROUP BY time_id
+    UNION ALL
+    SELECT time_id, 0L, NULL, count(*), sum({_exact("total")}) FROM {_ORDERS} WHERE is_cancelled = 0 GROUP BY time_id
+) JOIN {{dim_time}} USING (time_id)
+GROUP BY hour, weekday_name, is_weekend
+"""
 
-def customer_frequency(lines: DataFrame, reservations: DataFrame, users: DataFrame) -> DataFrame:
-    events = union_all(
-        [
-            _one_per_order(lines).select("usuario_id", "time_id", "total"),
-            reservations.select("usuario_id", F.lit(True).alias("is_booking")),
-        ]
-    )
-    activity = events.groupBy("usuario_id").agg(
-        F.count("time_id").alias("orders"),
-        F.count("is_booking").alias("reservations"),
-        F.count("*").alias("interactions"),
-        money(F.sum(exact("total"))).alias("spend"),
-        quotient(F.sum(exact("total")), F.count("time_id")).alias("avg_spend"),
-        F.min("time_id").alias("first_order"),
-        F.max("time_id").alias("last_order"),
+CUSTOMER_FREQUENCY = f"""
+SELECT usuario_id, nombre, email, coalesce(placed, 0) AS orders, coalesce(events - placed, 0) AS reservations,
+    coalesce(events, 0) AS interactions, coalesce({_money("charged")}, 0D) AS spend,
+    {_quotient("charged", "placed")} AS avg_spend, {_date_text("earliest")} AS first_order,
+    {_date_text("latest")} AS last_order
+FROM {{dim_user}} LEFT JOIN (
+    SELECT usuario_id, count(*) AS events, count(time_id) AS placed, sum({_exact("total")}) AS charged,
+        min(time_id) AS earliest, max(time_id) AS latest
+    FROM (
+        SELECT usuario_id, time_id, total FROM {_ORDERS}
+        UNION ALL SELECT usuario_id, NULL, NULL FROM {{fact_reservations}}
     )
-    return (
-        users.where("rol = 'cliente'")
-        .select("usuario_id", "nombre", "email")
-        .join(activity, "usuario_id", "left")
-        .fillna(0, ["orders", "reservations", "interactions", "spend"])
-        .withColumns({name: date_text_of(name) for name in ("first_order", "last_order")})
-    )
-
+    GROUP BY usuario_id
+) USING (usuario_id)
+WHERE rol = 'cliente'
+"""
 
-def trends_by_restaurant(lines: DataFrame, products: DataFrame) -> DataFrame:
-    group = (*MONTH, "categoria", "restaurant_name")
-    # An order has one customer, so counting per customer first replaces the second distinct count,
-    # for which Spark would copy every line.
-    per_customer = (
-        _sold(lines)
-        .join(products.select("menu_id", "categoria", "restaurant_name"), "menu_id")
-        .groupBy(*group, "usuario_id")
-        .agg(
-            F.sum("cantidad").alias("units"),
-            F.sum(line_value()).alias("revenue"),
-            F.count_distinct("pedido_id").alias("orders"),
-        )
-    )
-    return _by_month(
-        per_customer.groupBy(*group).agg(
-            F.sum("units").alias("units"),
-            money(F.sum("revenue")).alias("revenue"),
-            F.sum("orders").alias("orders"),
-            F.count("*").alias("customers"),
-        )
-    )
+# An order has one customer, so counting per customer first replaces the second distinct count,
+# for which Spark would copy every line.
+TRENDS_BY_RESTAURANT = f"""
+SELECT {_MONTH}, categoria, restaurant_name, sum(bought) AS units, {_money("sum(worth)")} AS revenue,
+    sum(placed) AS orders, count(*) AS customers
+FROM (
+    SELECT year, month, categoria, restaurant_name, sum(cantidad) AS bought, {_LINE_VALUES} AS worth,
+        count(DISTINCT pedido_id) AS placed
+    FROM {_SOLD} JOIN (SELECT menu_id, categoria, restaurant_name FROM {{dim_product}}) USING (menu_id)
+    GROUP BY year, month, categoria, restaurant_name, usuario_id
+)
+GROUP BY year, month, categoria, restaurant_name
+"""
 
+MONTHLY_TOTALS = f"""
+SELECT {_MONTH}, {_money(_ORDER_TOTALS)} AS revenue, sum(is_first_line) AS orders,
+    count(DISTINCT usuario_id) AS customers, sum(cantidad) AS units
+FROM {_SOLD}
+GROUP BY year, month
+"""
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
-    return _by_month(
-        _sold(lines)
-        .groupBy(*MONTH)
-        .agg(
-            money(_order_totals()).alias("revenue"),
-            F.sum("is_first_line").alias("orders"),
-            F.count_distinct("usuario_id").alias("customers"),
-            F.sum("cantidad").alias("units"),
-        )
-    )
+VIEWS = {
+    "revenue_by_month_category": REVENUE_BY_MONTH_CATEGORY,
+    "activity_by_location": ACTIVITY_BY_LOCATION,
+    "completed_vs_cancelled": COMPLETED_VS_CANCELLED,
+    "warehouse_peak_hours": WAREHOUSE_PEAK_HOURS,
+    "customer_frequency": CUSTOMER_FREQUENCY,
+    "trends_by_restaurant": TRENDS_BY_RESTAURANT,
+    "monthly_totals": MONTHLY_TOTALS,
+}

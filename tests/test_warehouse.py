@@ -2,8 +2,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from sobremesa import warehouse
-from sobremesa.warehouse.star import VIEWS
+from sobremesa.sources import Store
+from sobremesa.warehouse.views import VIEWS
 from tests.tables import at, items, rows
 
 
@@ -13,7 +16,7 @@ def test_loading_twice_changes_nothing_and_defines_the_views(spark, source, outp
     first = rows(warehouse.warehouse_load(spark, folder, output))
     assert rows(warehouse.warehouse_load(spark, folder, output)) == first
     assert all(spark.catalog.tableExists(view) for view in VIEWS)
-    assert "password_hash" not in spark.read.parquet(f"{output}/dim_user").columns
+    assert "password_hash" not in Store(spark, output).read("dim_user").columns
     assert rows(spark.sql("SELECT line_no, is_first_line FROM fact_order_lines WHERE pedido_id = 1")) == [
         (1, 0),
         (2, 1),
@@ -42,8 +45,35 @@ def test_reports_answer_from_the_stored_warehouse(spark, source, empty, output):
     assert rows(warehouse.monthly_totals(spark, empty, output)) == [(2025, 3, "March", 10.8, 1, 1, 1)]
 
 
-def test_registered_tables_show_each_load_to_other_sessions(spark, source, output):
-    for orders in ([{}], [{}, {"fecha_creacion": at(days=31)}]):
-        warehouse.warehouse_load(spark, source(menus=[{}], food_orders=orders), output, catalog_schema="dw")
-    months = spark.newSession().sql("SELECT month_name FROM dw.fact_order_lines JOIN dw.dim_time USING (time_id)")
-    assert rows(months) == [("April",), ("March",)]
+def test_other_sessions_see_every_load_and_no_fact_loses_its_hour(spark, source, output):
+    def month(number):
+        dish, order = {"id": number}, {"id": number, "items": items(number), "fecha_creacion": at(days=31 * number)}
+        return source(menus=[dish], food_orders=[order])
+
+    warehouse.warehouse_load(spark, month(0), output, catalog_schema="dw")
+    warehouse.warehouse_load(spark, month(1), output)
+    assert rows(spark.newSession().sql("SELECT sum(orders) FROM dw.warehouse_peak_hours")) == [(2,)]
+    warehouse.recent_months_reload(spark, month(2), output, since="2025-05-01")
+
+    other = spark.newSession()
+    months = other.sql("SELECT month_name FROM dw.fact_order_lines JOIN dw.dim_time USING (time_id)")
+    assert rows(months) == [("April",), ("March",), ("May",)]
+    assert rows(other.sql("SELECT month_name FROM dw.revenue_by_month_category")) == [("May",)]
+    assert [other.table(f"dw.{view}").count() for view in VIEWS] == [1, 0, 0, 3, 0, 1, 3]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "damaged"),
+    [
+        (warehouse.dim_product_load, "dim_product", "{folder}/menus.parquet"),
+        (warehouse.dashboard_tables_publish, "revenue_by_month_category", "{output}/fact_order_lines"),
+    ],
+)
+def test_a_failed_write_leaves_the_old_table(spark, source, output, job, table, damaged):
+    folder = source(menus=[{}], food_orders=[{}])
+    job(spark, folder, output)
+    for file in Path(damaged.format(folder=folder, output=output)).rglob("*.parquet"):
+        file.write_text("damaged on purpose")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job(spark, folder, output)
+    assert Store(spark, output).count(table) == 1
