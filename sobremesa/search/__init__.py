@@ -1,9 +1,8 @@
 """Searching the catalog: its documents, its term index, and answers to logged searches."""
 
-from sobremesa.search.index import search_index_update, search_reindex, search_reindex_if_changed
+from sobremesa.search.index import search_index_update, search_reindex, search_reindex_if_changed, search_term_index
 from sobremesa.search.lookups import menu_category_search, restaurant_finder
 from sobremesa.search.relevance import menu_search
-from sobremesa.search.terms import search_term_index
 
 __all__ = [
     "menu_category_search",

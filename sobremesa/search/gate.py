@@ -34,7 +34,7 @@ class ChangeGate:
         return saved and saved["micros"]
 
     def refreshes(self) -> int:
-        """How often the mark has moved."""
+        """How many refreshes have been completed."""
         return self._marks.last_number()
 
     def check(self, menus: DataFrame) -> GateCheck:
@@ -46,6 +46,10 @@ class ChangeGate:
         if _is_after(latest_update, self.mark()):
             self._marks.append({"micros": latest_update})
 
+    def hold(self) -> None:
+        """Note a refresh that leaves the mark where it is."""
+        self._marks.append({"micros": self.mark()})
+
     def guard(
         self, menus: DataFrame, refresh: Callable[[DataFrame], object], check: GateCheck | None = None
     ) -> GateCheck:

@@ -1,4 +1,7 @@
-"""The search documents, one per dish: rebuilt as a whole, or kept current by the changed dishes."""
+"""The search index, one document per dish: rebuilt as a whole, or kept current by the changed dishes.
+
+A document carries its own terms, so one write changes both and they can never be out of step.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.functions.text import or_default
+from sobremesa.operators import spread
 from sobremesa.operators.ranking import latest
 from sobremesa.search.gate import ChangeGate
+from sobremesa.search.terms import field_tokens, term_index
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import conform, small_table
 
@@ -17,13 +22,15 @@ NO_DESCRIPTION = "Producto sin descripción"
 _TABLE = "search_documents"
 _DOCUMENT = """
     id string, nombre string, categoria string, descripcion string, precio double, disponible boolean,
-    tiempo_preparacion int, restaurante_id string, run_no int"""
+    tiempo_preparacion int, restaurante_id string, terms array<struct<field: string, tokens: array<string>>>,
+    run_no int"""
 
 
-def search_documents(menus: DataFrame, run_no: int) -> DataFrame:
-    """The dishes as search documents: ids are text, and missing values have defaults."""
-    described = menus.withColumns({"descripcion": or_default("descripcion", NO_DESCRIPTION), "run_no": F.lit(run_no)})
-    return conform(described.fillna({"tiempo_preparacion": 0}), _DOCUMENT)
+def search_documents(menus: DataFrame, run_no: int = 0) -> DataFrame:
+    """The dishes as search documents with their ``terms``: ids are text, and missing values have defaults."""
+    described = spread(menus, "id").withColumn("descripcion", or_default("descripcion", NO_DESCRIPTION))
+    indexed = {"terms": field_tokens("nombre", "descripcion", "categoria"), "run_no": F.lit(run_no)}
+    return conform(described.withColumns(indexed).fillna({"tiempo_preparacion": 0}), _DOCUMENT)
 
 
 class SearchIndex:
@@ -36,12 +43,15 @@ class SearchIndex:
         self.store = store
         self.gate = ChangeGate(store)
 
+    def exists(self) -> bool:
+        return self.store.exists(_TABLE)
+
     def documents(self) -> DataFrame:
-        if not self.store.exists(_TABLE):
-            return small_table(self.store.spark, [], _DOCUMENT)
-        stored = self.store.read(_TABLE, _DOCUMENT)
-        runs = sum(name.startswith("run_no=") for name in self.store.location(_TABLE).names())
-        return latest(stored, "id", ["run_no"]) if runs > 1 else stored
+        return self._current().drop("terms")
+
+    def terms(self) -> DataFrame:
+        """The term index of the current documents. Replaced and removed ones leave no trace in it."""
+        return term_index(self._current())
 
     def rebuild(self, menus: DataFrame) -> int:
         """Index all dishes and return their number. The old index stays until the new one is whole."""
@@ -53,14 +63,38 @@ class SearchIndex:
         """Write only the dishes changed since the mark, then move the mark."""
         self.gate.guard(menus, self._write_changes)
 
+    def upsert(self, dishes: DataFrame) -> int:
+        """Index the given dishes, whatever their times, and return their number. The mark stays."""
+        indexed = self._write_run(dishes)
+        self.gate.hold()
+        self.store.report("search_index_update", {"documents_indexed": indexed})
+        return indexed
+
+    def _current(self) -> DataFrame:
+        if not self.exists():
+            return small_table(self.store.spark, [], _DOCUMENT)
+        stored = self.store.read(_TABLE, _DOCUMENT)
+        runs = sum(name.startswith("run_no=") for name in self.store.location(_TABLE).names())
+        return latest(stored, "id", ["run_no"]) if runs > 1 else stored
+
     def _write_changes(self, menus: DataFrame) -> None:
-        # The number comes from the mark, so a run that stopped before saving it is overwritten.
-        mark, run_no = self.gate.mark(), self.gate.refreshes() + 1
-        if mark is None or not self.store.exists(_TABLE):
-            self.store.swap(_TABLE, search_documents(menus, run_no), ["run_no"])
-        else:
-            changed = menus.where(F.col("fecha_actualizacion") > F.timestamp_micros(F.lit(mark)))
-            self.store.write_partitions(_TABLE, search_documents(changed, run_no), ["run_no"])
+        if self.exists() and (mark := self.gate.mark()) is not None:
+            menus = menus.where(F.col("fecha_actualizacion") > F.timestamp_micros(F.lit(mark)))
+        self._write_run(menus)
+
+    def _write_run(self, dishes: DataFrame) -> int:
+        # The number comes from the saved marks, so a run that stopped before saving its own is overwritten.
+        documents = search_documents(dishes, self.gate.refreshes() + 1)
+        if not self.exists():
+            return self.store.swap(_TABLE, documents, ["run_no"]).count()
+        return self.store.write_partitions(_TABLE, documents, ["run_no"])
+
+
+def search_term_index(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
+    """Rebuild the index, and return its terms over the name, description and category of all dishes."""
+    menus, index = open_source(spark, source)["menus"], SearchIndex(Store(spark, output))
+    index.rebuild(menus)
+    return index.terms()
 
 
 def search_reindex(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ the catalog. Three steps avoid that, and none of them can change the result:
 * Searches with the same tokens are answered once, as one *probe* per field.
 * Of dishes that must get equal scores, only the ``k`` with the lowest ids can be shown.
 * A dish is scored only if it could reach the probe's ``k``-th best score (MaxScore; Turtle and
-  Flood, 1995). Common words then add to scores, but bring in no dishes of their own.
+  Flood, 1995). Common words then add to scores, but bring in no dishes of their own, and of a
+  rarer word's dishes only the bands of weight that are high enough are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sobremesa.operators.ranking import top_per_group
-from sobremesa.search.terms import TERM_INDEX, field_tokens, term_counts, term_index
+from sobremesa.search.index import SearchIndex, search_documents
+from sobremesa.search.terms import field_tokens, term_counts, term_index
 from sobremesa.session import concurrently
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
@@ -24,6 +26,8 @@ from sobremesa.sources.scratch import materialize
 K1, B = 1.2, 0.75
 # Scores that agree to this many places are tied.
 SCORE_PLACES = 6
+# A term's dishes are looked up in this many bands of weight, up to its greatest.
+BANDS = 32
 
 _TERM = ["field", "term"]
 _PROBE = ["field", "probe"]
@@ -60,48 +64,56 @@ def _profiles(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     return top_per_group(profiles, ["signature", "field"], ["menu_id"], k).select("field", "menu_id", "profile")
 
 
-def _essential_terms(probes: DataFrame, champions: DataFrame, k: int) -> DataFrame:
-    """The terms of each probe through which a dish can get into its top ``k``.
+def _scored(pairs: DataFrame, probes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The full score of each distinct pair of probe and dish."""
+    wanted = probes.groupBy(*_PROBE).agg(F.expr("map_from_entries(collect_list(struct(term, repeats))) AS wanted"))
+    score = "aggregate(profile, 0D, (sum, own) -> sum + own.weight * coalesce(wanted[own.term], 0))"
+    pairs = pairs.select(*_PROBE, "menu_id").distinct().join(profiles, ["field", "menu_id"]).join(wanted, _PROBE)
+    return pairs.selectExpr(*_PROBE, "menu_id", f"{score} AS score")
+
 
-    ``k`` dishes are known to reach ``bar``, and ``rest`` is the most that the weaker terms can add.
+def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """The pairs of probe and dish that could displace one of the probe's ``leaders``.
+
+    ``k`` dishes are known to reach ``bar``. A dish is sought through the strongest of the probe's terms that it
+    has, and ``rest`` is the most that the weaker ones can add. Through the weakest term, only dishes without
+    another are sought, and of those the first ``k`` of each weight are all that can be needed.
     """
-    limits = (
-        top_per_group(champions, _TERM, [F.desc("weight")], k)
-        .groupBy(*_TERM)
-        .agg(F.max("weight").alias("best"), F.expr(f"if(count(*) = {k}, min(weight), 0) AS kth"))
-    )
-    probe = Window.partitionBy(*_PROBE)
-    weaker = probe.orderBy("ceiling", "term").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        probes.join(limits, _TERM)
+
+    def band(weight: str) -> str:
+        return f"int(least(greatest({weight}, 0) / best, 1) * {BANDS})"
+
+    bars = leaders.where(F.col("rank") == k).selectExpr(*_PROBE, f"score - {2 * 10**-SCORE_PLACES} AS bar")
+    weaker = Window.partitionBy(*_PROBE).orderBy("ceiling", "term").rowsBetween(Window.unboundedPreceding, -1)
+    sought = (
+        terms.join(bars, _PROBE)
         .withColumn("ceiling", F.expr("repeats * best"))
-        .withColumns(
-            {
-                "bar": F.max(F.expr("repeats * kth")).over(probe) - 2 * 10**-SCORE_PLACES,
-                "rest": F.coalesce(F.sum("ceiling").over(weaker), F.lit(0.0)),
-                "wanted": F.map_from_entries(F.collect_list(F.struct("term", "repeats")).over(probe)),
-            }
-        )
-        .where("ceiling + rest >= bar")
+        .withColumn("rest", F.coalesce(F.sum("ceiling").over(weaker), F.lit(0.0)))
+        .selectExpr(*_PROBE, "term", "best", "rest = 0 AS is_weakest", "(bar - rest) / repeats AS least")
+        .where("least <= best")
+        .withColumn("band", F.expr(f"explode(sequence({band('least')}, {BANDS}))"))
+    )
+    banded = postings.join(terms.select(*_TERM, "best").distinct(), _TERM).selectExpr(
+        *_TERM, "menu_id", "weight", f"{band('weight')} AS band", "false AS is_weakest"
     )
+    firsts = top_per_group(banded, [*_TERM, "weight"], ["menu_id"], k).drop("rank")
+    offered = banded.unionByName(firsts.withColumn("is_weakest", F.lit(True)))
+    return sought.join(offered, [*_TERM, "band", "is_weakest"]).where("weight >= least").select(*_PROBE, "menu_id")
 
 
 def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best dishes of each probe ``(field, probe, term, repeats)``; a dish may come repeatedly."""
-    postings = materialize(_profiles(index, probes, k)).select("*", F.inline("profile"))
-    champions = materialize(top_per_group(postings, [*_TERM, "weight"], ["menu_id"], k).drop("rank"))
-    terms = materialize(_essential_terms(probes, champions, k))
-    # A dish is found through its strongest term. If that is the probe's weakest, it has no other,
-    # and the first k dishes of each weight are all that can be needed.
-    found = terms.where("rest > 0").join(postings, _TERM).unionByName(terms.where("rest = 0").join(champions, _TERM))
-    score = "aggregate(profile, 0D, (sum, own) -> sum + own.weight * coalesce(wanted[own.term], 0))"
-    return (
-        found.where("repeats * weight + rest >= bar")
-        .selectExpr(*_PROBE, "menu_id", "bar", f"{score} AS score")
-        .where("score >= bar")
-        .withColumn("place", F.dense_rank().over(Window.partitionBy(*_PROBE).orderBy(*_best_first())))
-        .where(F.col("place") <= k)
-    )
+    """The ``k`` best dishes of each probe ``(field, probe, term, repeats)``.
+
+    The champions of its terms are scored first. If they are fewer than ``k``, there are no other matches.
+    """
+    profiles = materialize(_profiles(index, probes, k))
+    postings = profiles.select("field", "menu_id", F.inline("profile"))
+    champions = materialize(top_per_group(postings, _TERM, [F.desc("weight"), "menu_id"], k))
+    first_scores = _scored(probes.join(champions, _TERM), probes, profiles)
+    leaders = materialize(top_per_group(first_scores, _PROBE, _best_first(), k))
+    terms = probes.join(champions.where("rank = 1").selectExpr(*_TERM, "weight AS best"), _TERM)
+    others = _challengers(terms, leaders, postings, k).join(leaders, [*_PROBE, "menu_id"], "left_anti")
+    return top_per_group(leaders.drop("rank").unionByName(_scored(others, probes, profiles)), _PROBE, _best_first(), k)
 
 
 def best_matches(index: DataFrame, searches: DataFrame, k: int) -> DataFrame:
@@ -121,20 +133,27 @@ def parse_searches(requests: DataFrame) -> DataFrame:
     return materialize(
         requests.select("q")
         .distinct()
-        .select("q", field_tokens("q", "q", "q"))
+        .select("q", F.inline(field_tokens("q", "q", "q")))
         .selectExpr("*", "unhex(sha2(array_join(tokens, ' '), 256)) AS probe")
     )
 
 
+def search_hits(index: SearchIndex, searches: DataFrame, limit: int = 10) -> DataFrame:
+    """The best matches with each dish's name, price and availability, all from the stored index."""
+    shown = index.documents().selectExpr("bigint(id) AS menu_id", "nombre", "precio", "disponible")
+    matches = best_matches(index.terms(), searches, limit)
+    return matches.join(shown, "menu_id").select(*matches.columns, *shown.columns[1:])
+
+
 def menu_search(spark: SparkSession, source: str | Source, output: str | None = None, *, limit: int = 10) -> DataFrame:
     """Answer every logged text search with the most relevant dishes; a dish scores by its best field.
 
-    A term index that was stored in ``output`` is used instead of indexing the catalog again.
+    The index in ``output`` answers as its last rebuild or update left it. Without one, the catalog does.
     """
-    tables, store = open_source(spark, source), Store(spark, output)
+    tables, stored = open_source(spark, source), SearchIndex(Store(spark, output))
 
     def index() -> DataFrame:
-        return store.read(TERM_INDEX) if store.exists(TERM_INDEX) else term_index(tables["menus"])
+        return stored.terms() if stored.exists() else term_index(search_documents(tables["menus"]))
 
     parts = concurrently(spark, {"index": index, "searches": lambda: parse_searches(tables["search_requests"])})
     return best_matches(parts["index"], parts["searches"], limit)

@@ -1,26 +1,21 @@
-"""The term index: which dishes have which token in which field."""
+"""Terms: which dishes have which token in which field."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.functions import as_column
-from sobremesa.functions.text import or_default, tokens
-from sobremesa.operators import spread
-from sobremesa.search.index import NO_DESCRIPTION
-from sobremesa.sources import Source, Store, open_source
+from sobremesa.functions.text import tokens
 from sobremesa.sources.scratch import materialize
 
-TERM_INDEX = "search_term_index"
-
 
 def field_tokens(nombre: Column | str, descripcion: Column | str, categoria: Column | str) -> Column:
-    """A generator of one row ``(field, tokens)`` per field, with sorted tokens. A category is one whole token."""
+    """An array of ``(field, tokens)``, with sorted tokens. A category is one whole token."""
     whole = F.when(as_column(categoria) != "", F.array(categoria))
     fields = {"nombre": tokens(nombre), "descripcion": tokens(descripcion), "categoria": whole}
     rows = (F.struct(F.lit(name).alias("field"), F.sort_array(found).alias("tokens")) for name, found in fields.items())
-    return F.inline(F.array(*rows))
+    return F.array(*rows)
 
 
 def term_counts(fields: DataFrame, key: str) -> DataFrame:
@@ -37,15 +32,9 @@ def term_counts(fields: DataFrame, key: str) -> DataFrame:
     )
 
 
-def term_index(menus: DataFrame) -> DataFrame:
-    """``(field, term, menu_id, tf, field_length, df)`` for every token of every dish."""
-    fields = field_tokens("nombre", or_default("descripcion", NO_DESCRIPTION), "categoria")
-    postings = materialize(term_counts(spread(menus, "id").select(F.col("id").alias("menu_id"), fields), "menu_id"))
+def term_index(documents: DataFrame) -> DataFrame:
+    """``(field, term, menu_id, tf, field_length, df)`` for every token in the ``terms`` of search documents."""
+    fields = documents.selectExpr("bigint(id) AS menu_id", "inline(terms)")
+    postings = materialize(term_counts(fields, "menu_id"))
     frequencies = materialize(postings.groupBy("field", "term").agg(F.count("*").alias("df")))
     return postings.join(frequencies, ["field", "term"])
-
-
-def search_term_index(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
-    """Replace the stored term index over the name, description and category of all dishes."""
-    index = term_index(open_source(spark, source)["menus"])
-    return Store(spark, output).publish(TERM_INDEX, index)

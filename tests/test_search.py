@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from sobremesa import search
+from sobremesa import plans, search
 from sobremesa.search.gate import ChangeGate
 from sobremesa.search.index import SearchIndex
 from sobremesa.search.sql import MENU_SEARCH, SEARCH_REINDEX
@@ -62,7 +62,19 @@ def test_pruning_never_changes_a_ranking(spark, source):
     assert_same(search.menu_search(spark, folder), query(folder, MENU_SEARCH))
 
 
-def test_search_reads_a_stored_term_index(spark, source, output):
-    search.search_term_index(spark, source(menus=[{"descripcion": "agua " * 5000 + "ajo"}, {}]), output)
-    found = search.menu_search(spark, source(search_requests=[{"q": "¡AJO!"}]), output)
-    assert rows(found, "q", "rank", "menu_id") == [("¡AJO!", 1, 1)]
+@pytest.mark.parametrize(
+    "refresh", [plans.daily_refresh, search.search_reindex, search.search_term_index, search.search_index_update]
+)
+def test_search_follows_every_kind_of_refresh(spark, source, output, refresh):
+    def hits():
+        return rows(search.menu_search(spark, changed, output), "q", "menu_id")
+
+    refresh(spark, source(menus=[{"nombre": "pizza"}, {"descripcion": "agua " * 5000 + "ajo"}]), output)
+    dishes = [{"id": n, "nombre": name, "fecha_actualizacion": at(days=1)} for n, name in ((2, "flan"), (3, "sushi"))]
+    changed = source(menus=dishes, search_requests=[{"q": q} for q in ("pizza", "¡AJO!", "flan", "sushi")])
+    if refresh is search.search_reindex:
+        assert hits() == [("pizza", 1), ("¡AJO!", 2)]
+    refresh(spark, changed, output)
+    # Only a rebuild can tell that a dish is gone.
+    deleted = [("pizza", 1)] if refresh is search.search_index_update else []
+    assert hits() == [("flan", 2), *deleted, ("sushi", 3)]
