@@ -13,9 +13,7 @@ from sobremesa.operators.ranking import top_per_group, with_position
 from sobremesa.service.requests import ARRIVAL
 from sobremesa.service.seating import DAY
 from sobremesa.sources import Source, Store, open_source
-from sobremesa.sources.schemas import conform
 from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
-from sobremesa.streaming.state import once_each
 
 TRENDING_PHRASES = 10
 
@@ -31,7 +29,8 @@ def booking_pressure(counts: DataFrame, arrivals: DataFrame, tables: Source) ->
     That one is among the day's ``earliest`` arrivals, one more than the restaurant has tables.
     """
     capacities = tables["restaurants"].selectExpr("id AS restaurante_id", "greatest(total_mesas, 0) AS capacity")
-    active = tables["reservations"].where(is_active_reservation()).join(counts, DAY, "left_semi")
+    on_these_days = F.col("fecha").isin(counts.agg(F.collect_set("fecha")).first()[0])
+    active = tables["reservations"].where(on_these_days & is_active_reservation()).join(counts, DAY, "left_semi")
     booked = active.groupBy(*DAY).agg(F.count("*").alias("booked"))
     return (
         with_position(arrivals.distinct(), ARRIVAL, DAY)
@@ -63,7 +62,7 @@ def stream_booking_pressure(
 
     bookings = tables.stream("api_requests").where("kind = 'create_reservation'")
     requests = bookings.select(*ARRIVAL, "restaurante_id", "body.fecha").dropna()
-    totals = once_each(requests, "request_id").groupBy(*DAY).agg(F.count("*").alias("requests"))
+    totals = requests.dropDuplicates(["request_id"]).groupBy(*DAY).agg(F.count("*").alias("requests"))
     # A batch has two kinds of row: the requests that arrived, and the new totals of their days.
     run_streams(store, {"live_booking_pressure": each_update(union_all([requests, totals]), absorb)}, every)
     return pressure.read().drop("earliest", *MONTH)
@@ -76,24 +75,29 @@ def stream_trending_searches(
 
     Counts only grow, so a window's new leaders are among its old ones and the phrases just counted.
     """
-    tables, store, name = open_source(spark, source), Store(spark, output), "live_trending_searches"
+    tables, store = open_source(spark, source), Store(spark, output)
+    trends = MonthlyTable(store, "live_trending_searches", _TREND, ["window_start"])
 
     def absorb(counts: DataFrame) -> None:
+        counts = counts.select("*", *year_month("window_start"))
+        old_leaders = trends.read_months_of(counts).join(counts.select("window_start").distinct(), "window_start")
         contenders = (
-            counts.unionByName(store.read_or_empty(name, _TREND).drop("rank"))
-            .groupBy("window_start", "phrase")
+            counts.unionByName(old_leaders.drop("rank"))
+            .groupBy(*MONTH, "window_start", "phrase")
             .agg(F.max("searches").alias("searches"))
         )
-        leaders = top_per_group(contenders, ["window_start"], [F.desc("searches"), "phrase"], TRENDING_PHRASES)
-        store.swap(name, conform(leaders, _TREND))
+        trends.upsert(top_per_group(contenders, ["window_start"], [F.desc("searches"), "phrase"], TRENDING_PHRASES))
 
     counts = (
-        once_each(tables.stream("search_requests").select(*ARRIVAL, "q").dropna(), "request_id")
+        tables.stream("search_requests")
+        .select(*ARRIVAL, "q")
+        .dropna()
+        .dropDuplicates(["request_id"])
         .withColumn("phrase", F.array_join(tokens("q"), " "))
         .where("phrase <> ''")
         .groupBy(F.window("received_at", "24 hours", "6 hours"), "phrase")
         .agg(F.count("*").alias("searches"))
         .selectExpr("window.start AS window_start", "phrase", "searches")
     )
-    run_streams(store, {name: each_update(counts, absorb)}, every)
-    return store.read_or_empty(name, _TREND)
+    run_streams(store, {"live_trending_searches": each_update(counts, absorb)}, every)
+    return trends.read().drop(*MONTH)

@@ -11,8 +11,9 @@ from sobremesa.functions.times import MONTH, year_month
 from sobremesa.operators.ranking import with_position
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import CHANGE_ORDER, conform
+from sobremesa.sources.scratch import materialize
 from sobremesa.streaming.sinks import MonthlyTable, each_update, run_streams
-from sobremesa.streaming.state import former_places, living_orders, once_each, order_versions
+from sobremesa.streaming.state import former_places, living_orders, order_versions
 
 LATE_AFTER_HOURS = 24
 SLOW_AFTER_SECONDS = 3600
@@ -40,7 +41,7 @@ def stream_hourly_orders(
     is_late = F.expr(f"arrived_at > fecha_creacion + INTERVAL {LATE_AFTER_HOURS} HOURS")
     counted = inserts.select("change_id", "restaurante_id", "fecha_creacion", "arrived_at", "tipo_entrega", "total")
     counts = (
-        once_each(counted, "change_id")
+        counted.dropDuplicates(["change_id"])
         .groupBy("restaurante_id", F.date_trunc("hour", "fecha_creacion").alias("hour_start"))
         .agg(
             F.count_if(~is_late).alias("orders"),
@@ -50,7 +51,7 @@ def stream_hourly_orders(
         )
         .select("*", *year_month("hour_start"))
     )
-    late = once_each(inserts.where(is_late), "change_id")
+    late = inserts.where(is_late).dropDuplicates(["change_id"])
     writers = {
         "live_hourly_orders": each_update(counts, hours.upsert),
         "late_orders": late.writeStream.format("parquet").option("path", store.location("late_orders").path),
@@ -62,23 +63,33 @@ def stream_hourly_orders(
 def stream_open_deliveries(
     spark: SparkSession, source: str | Source, output: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep ``live_open_deliveries`` current: each restaurant's unfinished home deliveries, oldest first."""
-    tables, store, name = open_source(spark, source), Store(spark, output), "live_open_deliveries"
+    """Keep ``live_open_deliveries`` current: each restaurant's unfinished home deliveries, oldest first.
+
+    Only the queues that a batch touches are numbered again, and only the entries that differ are written.
+    """
+    tables, store = open_source(spark, source), Store(spark, output)
+    queues = MonthlyTable(store, "live_open_deliveries", _QUEUE_ENTRY, ["pedido_id"])
 
     def absorb(versions: DataFrame) -> None:
-        unchanged = store.read_or_empty(name, _QUEUE_ENTRY).drop("position").join(versions, "pedido_id", "left_anti")
-        changed = (
+        stored = queues.read().drop(*MONTH)
+        arrived = (
             living_orders(versions)
             .where(is_open_delivery())
-            .withColumn("estado", F.lower("estado"))
+            .withColumns({"estado": F.lower("estado"), "position": F.lit(0)})
             .withColumnsRenamed({"id": "pedido_id", "fecha_creacion": "placed_at", "fecha_actualizacion": "changed_at"})
+            .select(*stored.columns)
         )
-        waiting = unchanged.unionByName(changed.select(*unchanged.columns))
-        store.swap(name, conform(with_position(waiting, ["placed_at", "pedido_id"], ["restaurante_id"]), _QUEUE_ENTRY))
+        touched = stored.join(versions, "pedido_id", "left_semi").unionByName(arrived).select("restaurante_id")
+        before = materialize(conform(stored.join(touched.distinct(), "restaurante_id"), _QUEUE_ENTRY))
+        waiting = before.join(versions, "pedido_id", "left_anti").unionByName(arrived).drop("position")
+        after = conform(with_position(waiting, ["placed_at", "pedido_id"], ["restaurante_id"]), _QUEUE_ENTRY)
+        fresh, stale = after.subtract(before), before.subtract(after)
+        queues.upsert(fresh.select("*", *year_month("placed_at")), stale.select("*", *year_month("placed_at")))
 
     columns = ("restaurante_id", "estado", "tipo_entrega", "direccion_entrega", "total")
-    run_streams(store, {name: each_update(order_versions(tables.stream("order_changes"), *columns), absorb)}, every)
-    return store.read_or_empty(name, _QUEUE_ENTRY)
+    versions = order_versions(tables.stream("order_changes"), *columns)
+    run_streams(store, {"live_open_deliveries": each_update(versions, absorb)}, every)
+    return queues.read().drop(*MONTH)
 
 
 def stream_fulfilment_times(

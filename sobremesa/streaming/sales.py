@@ -57,14 +57,15 @@ def stream_category_revenue(
             .agg(F.sum("cantidad").alias("units"), F.sum(line_value()).alias("revenue"))
         )
         shares.upsert(per_order, places)
+        days = places.drop("pedido_id").distinct()
         per_day = (
-            shares.read_months_of(places)
+            shares.read_months_of(days)
+            .where(F.col("day").isin(days.agg(F.collect_set("day")).first()[0]))
             .groupBy(*MONTH, "day", "categoria")
             .agg(F.count("*").alias("orders"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
             .fillna({"units": 0})
         )
-        days = places.drop("pedido_id").distinct()
-        revenue.upsert(per_day.join(days, "day", "left_semi"), days)
+        revenue.upsert(per_day, days)
 
     versions = order_versions(tables.stream("order_changes"), "items", "estado")
     run_streams(store, {"live_category_revenue": each_update(versions, absorb)}, every)

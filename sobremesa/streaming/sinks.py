@@ -10,10 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sobremesa.functions.times import MONTH
 from sobremesa.sources import Store
-from sobremesa.sources.schemas import conform
+from sobremesa.sources.locations import Journal
+from sobremesa.sources.schemas import conform, small_table
 from sobremesa.sources.scratch import materialize, scratch_scope
 
-_REWRITING = "rewriting"
+# Readers merge the changes of at most this many batches.
+FOLD_AFTER_BATCHES = 100
 
 
 def each_update(updates: DataFrame, absorb: Callable[[DataFrame], object]) -> DataStreamWriter:
@@ -49,54 +51,90 @@ def run_streams(store: Store, writers: Mapping[str, DataStreamWriter], every: st
 class MonthlyTable:
     """A Parquet table, partitioned by year and month, whose rows are replaced by ``key``.
 
-    Only the months that a batch touches are rewritten. Their new content is first written aside, so
-    a rewrite that stopped halfway is completed when the table is next opened.
+    A batch writes only its own rows and the keys that it outdates, to ``<name>_changes``, and :meth:`read`
+    lays them over the table. Now and then they are folded into the months that they touch. A journal says
+    how many batches count, so a batch is seen whole or not at all, and one that comes again does no harm.
     """
 
     def __init__(self, store: Store, name: str, ddl: str, key: Sequence[str]) -> None:
-        self._store, self._name, self._key = store, name, list(key)
+        self._store, self._name, self._key, self._columns = store, name, list(key), ddl
         self._ddl = f"{ddl}, year int, month int"
-        self._aside = f"checkpoints/{name}_rewrite/rows"
-        self._phase = store.root / f"checkpoints/{name}_rewrite/phase"
-        if self._phase.exists() and self._phase.read_text() == _REWRITING:
-            self._write(store.read(self._aside, self._ddl))
-            self._phase.write_text()
+        self._changes, self._aside = f"{name}_changes", f"checkpoints/{name}_folded"
+        self._journal = _journal_of(store, name)
+
+    @classmethod
+    def open(cls, store: Store, name: str) -> MonthlyTable:
+        """A table that a stream has written."""
+        state = _journal_of(store, name).last()
+        if state is None:
+            raise FileNotFoundError(f"there is no table {name} in {store.root}")
+        return cls(store, name, state["columns"], state["key"])
 
     def read(self) -> DataFrame:
-        return self._store.read_or_empty(self._name, self._ddl)
+        """The current rows."""
+        state = self._journal.last()
+        if state is None:
+            return small_table(self._store.spark, [], self._ddl)
+        table = self._store.read(self._name, self._ddl)
+        if state["folding"]:
+            return table.where(~_month_no().isin(state["folding"])).union(self._store.read(self._aside, self._ddl))
+        if not state["pending"]:
+            return table
+        changes = self._pending(state["pending"])
+        newest = changes.groupBy(*self._key).agg(F.max("batch").alias("newest"))
+        versions = table.withColumn("batch", F.lit(0)).unionByName(changes.where("is_row").drop("is_row"))
+        return versions.join(newest, self._key, "left").where("batch = coalesce(newest, 0)").select(*table.columns)
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions for the ``year`` and ``month`` values of the given rows."""
-        return self._read_months(self._stored_months_of(rows))
+        return self.read().where(_month_no().isin(_months_of(rows)))
 
     def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of all rows that have a key of ``outdated``.
+        """Store ``rows`` in place of all rows that have one of their keys, or a key of ``outdated``.
 
-        ``outdated`` lists each key with every month in which it may have rows, old or new. It can be
-        left out if keys never move to another month and never lose all their rows.
+        ``outdated`` lists each key with every month in which it may have old rows. It can be left out if
+        keys never move to another month and never lose all their rows.
         """
-        rows = conform(rows, self._ddl)
-        outdated = rows if outdated is None else outdated
-        occupied = self._stored_months_of(outdated)
-        if not occupied:
+        rows, state = conform(rows, self._ddl), self._settled()
+        if state is None:
             self._write(rows)
+            self._note(pending=0)
             return
-        kept = self._read_months(occupied).join(outdated, self._key, "left_anti")
-        self._store.write(self._aside, rows.unionByName(kept))
-        self._phase.write_text(_REWRITING)
-        for emptied in occupied - self._write(self._store.read(self._aside)):
-            self._store.write(self._folder(emptied), rows.drop(*MONTH).limit(0))
-        self._phase.write_text()
-
-    def _stored_months_of(self, rows: DataFrame) -> set[int]:
-        """Those of the rows' months, as ``yyyyMM``, that have a partition. The calendar keeps them few."""
-        if not self._store.location(self._name).exists():
-            return set()
-        months = rows.agg(F.collect_set(_month_no())).first()[0]
-        return {month for month in months if self._store.location(self._folder(month)).exists()}
-
-    def _read_months(self, months: set[int]) -> DataFrame:
-        return self.read().where(_month_no().isin(sorted(months)))
+        changes, batch = rows.withColumn("is_row", F.lit(True)), state["pending"] + 1
+        if outdated is not None:
+            gone = outdated.selectExpr(*self._key, *MONTH, "false AS is_row")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        written = state["changes"] + self._store.write(f"{self._changes}/batch={batch}", changes.hint("rebalance"))
+        self._note(pending=batch, changes=written)
+        if batch >= FOLD_AFTER_BATCHES or written > self._store.count(self._name):
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the months that the pending changes touch. Their new content is first written aside."""
+        state = self._settled()
+        if state and state["pending"]:
+            months = _months_of(self._pending(state["pending"]))
+            self._store.write(self._aside, self.read().where(_month_no().isin(months)))
+            self._note(pending=0, folding=months)
+            self._settled()
+
+    def _settled(self) -> dict | None:
+        """The table's state, after completing a fold that has begun."""
+        state = self._journal.last()
+        if state and state["folding"]:
+            folded = self._store.read(self._aside, self._ddl)
+            for emptied in set(state["folding"]) - self._write(folded):
+                partition = f"{self._name}/year={emptied // 100}/month={emptied % 100}"
+                self._store.write(partition, folded.drop(*MONTH).limit(0))
+            self._note(pending=0)
+        return self._journal.last()
+
+    def _pending(self, batches: int) -> DataFrame:
+        return self._store.read(self._changes, f"{self._ddl}, is_row boolean, batch int").where(f"batch <= {batches}")
+
+    def _note(self, pending: int, changes: int = 0, folding: Sequence[int] = ()) -> None:
+        progress = {"pending": pending, "changes": changes, "folding": list(folding)}
+        self._journal.append({"columns": self._columns, "key": self._key, **progress})
 
     def _write(self, rows: DataFrame) -> set[int]:
         """Replace the months that the rows fall into, and return those months."""
@@ -104,8 +142,14 @@ class MonthlyTable:
         rows = rows.hint("rebalance", *MONTH).observe(seen, F.collect_set(_month_no()).alias("months"))
         return set(seen.get["months"]) if self._store.write_partitions(self._name, rows, MONTH) else set()
 
-    def _folder(self, month_no: int) -> str:
-        return f"{self._name}/year={month_no // 100}/month={month_no % 100}"
+
+def _journal_of(store: Store, name: str) -> Journal:
+    return Journal(store.root / f"checkpoints/{name}_journal")
+
+
+def _months_of(rows: DataFrame) -> list[int]:
+    """The rows' months, as ``yyyyMM``. The calendar keeps them few."""
+    return sorted(rows.agg(F.collect_set(_month_no())).first()[0])
 
 
 def _month_no() -> Column:

@@ -1,8 +1,7 @@
-"""What the streams remember: which rows they have seen, and the current version of each order."""
+"""What the streams remember of the change feed: the current version of each order."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +9,6 @@ from sobremesa.functions.times import year_month
 from sobremesa.sources.schemas import CHANGE_ORDER
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key has come before.
-
-    Spark's streams shuffle every copy before dropping it, so copies that arrive together are thinned
-    out first. Otherwise a flood of retries of one call would all go to one task.
-    """
-
-    def thinned(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
-
-
 def order_versions(changes: DataFrame, *columns: str) -> DataFrame:
     """Per order, its ``newest`` change and all the ``days`` on which a change has dated it.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,9 +52,14 @@ def test_late_orders_go_to_a_side_table_once(spark, source, output):
 
 
 def test_a_running_stream_picks_up_new_files(spark, source, output):
+    def leaders():
+        with suppress(FileNotFoundError):
+            trends = sinks.MonthlyTable.open(Store(spark, output), "live_trending_searches")
+            return rows(trends.read().select("phrase", "searches").distinct())
+
     def await_leaders(expected):
-        deadline, store, table = time.monotonic() + 120, Store(spark, output), "live_trending_searches"
-        while not (store.exists(table) and rows(store.read(table).select("phrase", "searches").distinct()) == expected):
+        deadline = time.monotonic() + 120
+        while leaders() != expected:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
@@ -88,17 +94,40 @@ def entries(spark, *values):
 
 
 def test_a_key_can_move_and_leave_its_month_empty(spark, monthly, output):
-    march = list(Path(output, "t/year=2025/month=3").iterdir())
-    monthly.upsert(entries(spark, (3, "new", 1)), entries(spark, (3, None, 1), (3, None, 2)))
-    assert rows(monthly.read(), "k", "v", "month") == [(1, "old", 1), (2, "old", 1), (3, "new", 1), (4, "old", 3)]
+    march, expected = list(Path(output, "t/year=2025/month=3").iterdir()), [(2, "old", 1), (3, "new", 1), (4, "old", 3)]
+    monthly.upsert(entries(spark, (3, "new", 1)), entries(spark, (3, None, 2)))
+    monthly.upsert(entries(spark), entries(spark, (1, None, 1)))
+    assert rows(sinks.MonthlyTable.open(Store(spark, output), "t").read(), "k", "v", "month") == expected
+    monthly.fold()
+    assert rows(Store(spark, output).read("t"), "k", "v", "month") == expected
     assert list(Path(output, "t/year=2025/month=3").iterdir()) == march
+    monthly.upsert(entries(spark, (1, "back", 1)))
+    assert rows(monthly.read(), "k", "v", "month") == [(1, "back", 1), *expected]
 
 
-def test_a_month_lost_in_a_rewrite_is_restored(spark, monthly, output):
+def test_a_month_lost_in_a_fold_is_restored(spark, monthly, output, monkeypatch):
     def lose_january(store, name, *_):
         store.write(f"{name}/year=2025/month=1", small_table(spark, [], "k int, v string"))
         raise Outage
 
+    monkeypatch.setattr(sinks, "FOLD_AFTER_BATCHES", 1)
     with patch.object(Store, "write_partitions", lose_january), pytest.raises(Outage):
         monthly.upsert(entries(spark, (1, "new", 1)))
-    assert rows(open_monthly(spark, output).read(), "k", "v") == [(1, "new"), (2, "old"), (3, "old"), (4, "old")]
+    reopened = open_monthly(spark, output)
+    assert rows(reopened.read(), "k", "v") == [(1, "new"), (2, "old"), (3, "old"), (4, "old")]
+    reopened.upsert(entries(spark, (4, "new", 3)))
+    assert rows(Store(spark, output).read("t"), "k", "v") == [(1, "new"), (2, "old"), (3, "old"), (4, "new")]
+
+
+@pytest.mark.parametrize("name", [name for name in streaming.__all__ if name not in FEEDS])
+def test_one_change_to_a_large_month_writes_a_few_rows(spark, source, output, name):
+    def order(number):
+        delivery = {"estado": "LISTO", "tipo_entrega": "DOMICILIO", "fecha_creacion": at(minutes=10 * number)}
+        return {"change_id": number, "pedido_id": number, **delivery}
+
+    job, folder = getattr(streaming, name), source(menus=[{}], order_changes=[order(n) for n in range(3000)])
+    job(spark, folder, output)
+    before = set(Path(output).rglob("*.parquet"))
+    write_rows(Path(folder, "order_changes.parquet/1.parquet"), "order_changes", [order(3000)])
+    assert_same(job(spark, folder, output), query(folder, getattr(sql, name.upper())))
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(Path(output).rglob("*.parquet")) - before) <= 4
