@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from sobremesa.analyses.sales import monthly_sales
 from sobremesa.operators import union_all
-from sobremesa.operators.cooccurrence import cooccurrences
+from sobremesa.operators.cooccurrence import pair_occurrences
 from sobremesa.operators.heavy_hitters import heavy_pairs
 from sobremesa.operators.order_lines import order_dishes, uncancelled
 from sobremesa.sources import Source, Store, open_source
-from sobremesa.sources.scratch import materialize_measured
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -79,11 +78,8 @@ def approx_frequent_dish_pairs(spark: SparkSession, source: str | Source, *, sha
     """
     tables = open_source(spark, source)
     dishes = order_dishes(uncancelled(tables["food_orders"]), tables["menus"])
-    baskets, seen = materialize_measured(
-        dishes.groupBy("pedido_id").agg(F.sort_array(F.collect_list("menu_id")).alias("basket")).select("basket"),
-        pairs=F.expr("coalesce(sum(bigint(size(basket)) * (size(basket) - 1) div 2), 0)"),
-    )
-    estimates = heavy_pairs(cooccurrences(baskets.withColumn("weight", F.lit(1))), error=share / 2)
-    return estimates.where(F.col("weight") >= seen["pairs"] * share / 2).selectExpr(
-        "low AS menu_id_1", "high AS menu_id_2", "weight AS times", f"bigint({seen['pairs']}) AS all_pairs"
+    baskets = dishes.groupBy("pedido_id").agg(F.sort_array(F.collect_list("menu_id")).alias("basket"))
+    estimates, total = heavy_pairs(pair_occurrences(baskets.withColumn("weight", F.lit(1))), error=share / 2)
+    return estimates.where(F.col("weight") >= total * share / 2).selectExpr(
+        "low AS menu_id_1", "high AS menu_id_2", "weight AS times", f"bigint({total}) AS all_pairs"
     )

@@ -10,34 +10,47 @@ from pyspark.sql import functions as F
 TILE_SIDE = 32
 
 
-def cooccurrences(baskets: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Rows ``(*group_by, low, high, weight)`` whose weights add up to each pair's number of baskets.
-
-    ``baskets`` has an ascending array ``basket`` of distinct items and a ``weight``, the number of
-    baskets that the row stands for. Baskets are cut into tiles of at most 32 by 32 items, and equal
-    tiles are merged, before any pair is formed. So a popular combination is expanded only once, and
-    a banquet with thousands of dishes is spread over many tasks and still counts in full.
-    """
+def _tiles(baskets: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Each basket's pairs as tiles ``(lows, highs)`` of at most 32 by 32 items. One on the diagonal has no highs."""
     last_block = f"(size(basket) - 1) div {TILE_SIDE}"
-    tiles = (
+    return (
         # A generator drops the one-item baskets; a filter would make Spark build each basket twice.
         baskets.selectExpr(*group_by, "weight", "explode(filter(array(basket), b -> size(b) > 1)) AS basket")
         .selectExpr("*", f"explode(sequence(0, {last_block})) AS i")
         .selectExpr("*", f"explode(sequence(i, {last_block})) AS j")
-        .groupBy(
+        .selectExpr(
             *group_by,
-            F.expr(f"slice(basket, int(i * {TILE_SIDE} + 1), {TILE_SIDE})").alias("lows"),
-            F.expr(f"if(i < j, slice(basket, int(j * {TILE_SIDE} + 1), {TILE_SIDE}), NULL)").alias("highs"),
+            f"slice(basket, int(i * {TILE_SIDE} + 1), {TILE_SIDE}) AS lows",
+            f"if(i < j, slice(basket, int(j * {TILE_SIDE} + 1), {TILE_SIDE}), NULL) AS highs",
+            "bigint(weight) AS weight",
         )
-        .agg(F.sum("weight").alias("weight"))
     )
-    # A tile on the diagonal has no second side: each item meets the ones after it.
+
+
+def _pairs(tiles: DataFrame, group_by: Sequence[str]) -> DataFrame:
     partners = f"coalesce(highs, slice(lows, place + 2, {TILE_SIDE}))"
     return tiles.selectExpr("*", "posexplode(lows) AS (place, low)").selectExpr(
         *group_by, "low", f"explode({partners}) AS high", "weight"
     )
 
 
+def pair_occurrences(baskets: DataFrame) -> DataFrame:
+    """A row ``(low, high, weight)`` for every two items of every basket, without a shuffle."""
+    return _pairs(_tiles(baskets, ()), ())
+
+
+def cooccurrences(baskets: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(*group_by, low, high, weight)`` whose weights add up to each pair's number of baskets.
+
+    ``baskets`` has an ascending array ``basket`` of distinct items and a ``weight``, the number of
+    baskets that the row stands for. Equal tiles are merged before any pair is formed. So a popular
+    combination is expanded only once, and a banquet with thousands of dishes is spread over many tasks
+    and still counts in full.
+    """
+    merged = _tiles(baskets, group_by).groupBy(*group_by, "lows", "highs").agg(F.sum("weight").alias("weight"))
+    return _pairs(merged, group_by)
+
+
 def pair_counts(baskets: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group and pair ``low < high``, with the baskets that hold them ``together``."""
     pairs = cooccurrences(baskets, group_by)

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sobremesa.sources.scratch import materialize_measured
 
-def heavy_pairs(pairs: DataFrame, error: float) -> DataFrame:
-    """Sum ``weight`` per pair ``(low, high)``, falling short by less than ``error`` of the total weight.
+
+def heavy_pairs(pairs: DataFrame, error: float) -> tuple[DataFrame, int]:
+    """Sum ``weight`` per pair ``(low, high)``, short by less than ``error`` of the total, and give that total.
 
     Each task keeps about ``1 / error`` counters. When it has more, it lowers all of them by the
     largest one that doesn't fit. Only these counters are shuffled, and light pairs may be missing.
@@ -19,15 +21,23 @@ def heavy_pairs(pairs: DataFrame, error: float) -> DataFrame:
     counters = math.ceil(1 / error)
 
     def summarize(batches):
-        kept = []
+        schema = pa.schema(dict.fromkeys(["low", "high", "weight"], pa.int64()))
+        kept, total = [], 0
         for batch in batches:
-            sums = pa.Table.from_batches([*kept, batch]).group_by(["low", "high"], use_threads=False)
+            total += batch["weight"].to_numpy().sum()
+            sums = pa.Table.from_batches([*kept, batch.cast(schema)]).group_by(["low", "high"], use_threads=False)
             sums = sums.aggregate([("weight", "sum")])
             low, high, weight = (sums[name].to_numpy() for name in ("low", "high", "weight_sum"))
             if len(weight) > counters:
                 weight = weight - np.partition(weight, -counters - 1)[-counters - 1]
-            kept = [pa.record_batch([low, high, weight], schema=batch.schema).filter(weight > 0)]
+            kept = [pa.record_batch([low, high, weight], schema=schema).filter(weight > 0)]
         yield from kept
+        # The task's total travels as the weight of no pair.
+        yield pa.RecordBatch.from_pylist([{"weight": total}], schema)
 
     summaries = pairs.select("low", "high", "weight").mapInArrow(summarize, "low bigint, high bigint, weight bigint")
-    return summaries.groupBy("low", "high").agg(F.sum("weight").alias("weight"))
+    merged, seen = materialize_measured(
+        summaries.groupBy("low", "high").agg(F.sum("weight").alias("weight")),
+        total=F.expr("coalesce(sum(if(low IS NULL, weight, 0)), 0)"),
+    )
+    return merged.where("low IS NOT NULL"), seen["total"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sobremesa.operators import union_all
 from sobremesa.sources.schemas import parse_schema
-from sobremesa.sources.scratch import materialize, materialize_measured
+from sobremesa.sources.scratch import materialize, materialize_measured, release
 
 # Tasks get the search along with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,26 +29,28 @@ def relax(seeds: DataFrame, edges: DataFrame, step: Column, group_by: Sequence[s
     """Spread labels along the edges until each node of each group has the least one it can get.
 
     ``seeds`` has ``(*group_by, node, label)``, and ``step`` computes the label at an edge's ``dst`` from
-    ``label`` and the edge's columns; it must never lower a label. Each pass extends only the labels
-    that improved in the pass before, and there is no limit on the number of passes.
+    ``label`` and the edge's columns; it must never lower a label. There is no limit on the number of passes.
+    Each extends, and writes, only the labels that have just improved. These frontiers are merged like the
+    digits of a binary counter, so few tables are kept and a label is rewritten only logarithmically often.
     """
     place = [*group_by, "node"]
-    best = seeds.select(*place, "label", F.lit(True).alias("improved"))
-    while True:
-        offers = (
-            best.where("improved")
-            .join(edges, F.col("node") == F.col("src"))
-            .select(*group_by, F.col("dst").alias("node"), step.alias("label"), F.lit(True).alias("improved"))
-        )
-        winners = (
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy(*place)
-            .agg(F.min(F.struct("label", "improved")).alias("winner"))
-        )
-        best, seen = materialize_measured(winners.select(*place, "winner.*"), improved=F.count_if("improved"))
+
+    def least(tables: Iterable[DataFrame]) -> DataFrame:
+        return union_all(tables).groupBy(*place).agg(F.min("label").alias("label"))
+
+    known = [materialize(seeds.select(*place, "label"))]
+    for passes in count(1):
+        onward = known[-1].join(edges, F.col("node") == F.col("src"))
+        offers = least([onward.select(*group_by, F.col("dst").alias("node"), step.alias("label"))])
+        rivals = least([union_all(known).join(offers, place, "left_semi")]).withColumnRenamed("label", "rival")
+        better = offers.join(rivals, place, "left").where("rival IS NULL OR label < rival").drop("rival")
+        frontier, seen = materialize_measured(better, improved=F.count("*"))
         if not seen["improved"]:
-            return best.drop("improved")
+            return least(known)
+        if (merging := (passes & -passes).bit_length()) > 1:
+            old, known[-merging:] = known[-merging:], [materialize(least(known[-merging:]))]
+            release(*old)
+        known.append(frontier)
 
 
 class Network:
@@ -69,16 +73,21 @@ class Network:
             exits[src].append(tuple(edge))
         self._edges, self._exits = named, nodes.sparkSession.sparkContext.broadcast(dict(exits))
 
-    def best_paths(self, *, km_first: bool = False, with_route: bool = False) -> DataFrame:
-        """``(origin, destination, hops, km)`` for every connected pair of different nodes.
+    def best_paths(
+        self, *, km_first: bool = False, with_route: bool = False, among: DataFrame | None = None
+    ) -> DataFrame:
+        """``(origin, destination, hops, km)`` for every connected pair of different nodes, or of the ids ``among``.
 
         The best path has the fewest hops and then the least km, or the reverse with ``km_first``.
         ``with_route`` adds the names along it; of equal paths, the one with the smaller ids is taken.
         """
         search = self._search_by_joins if self._exits is None else self._search_in_tasks
-        return search(km_first, with_route).where("origin <> destination")
+        if among is None:
+            return search(self.nodes, km_first, with_route).where("origin <> destination")
+        paths = search(self.nodes.join(among, "id", "left_semi"), km_first, with_route)
+        return paths.where("origin <> destination").join(among, F.col("destination") == F.col("id"), "left_semi")
 
-    def _search_in_tasks(self, km_first: bool, with_route: bool) -> DataFrame:
+    def _search_in_tasks(self, origins: DataFrame, km_first: bool, with_route: bool) -> DataFrame:
         schema = parse_schema(f"{_PATH}, route array<string>" if with_route else _PATH)
         arrow_schema, exits = to_arrow_schema(schema), self._exits
 
@@ -89,9 +98,9 @@ class Network:
                     yield pa.record_batch(columns[: len(arrow_schema)], schema=arrow_schema)
 
         tasks = self.nodes.sparkSession.sparkContext.defaultParallelism
-        return self.nodes.repartition(tasks, "id").mapInArrow(search, schema)
+        return origins.repartition(tasks, "id").mapInArrow(search, schema)
 
-    def _search_by_joins(self, km_first: bool, with_route: bool) -> DataFrame:
+    def _search_by_joins(self, origins: DataFrame, km_first: bool, with_route: bool) -> DataFrame:
         # Each part of a label, in the order of comparison: its start, and its value one edge later.
         parts = {"hops": ("0", "label.hops + 1"), "km": ("0L", "label.km + km")}
         if km_first:
@@ -101,7 +110,7 @@ class Network:
             parts["route"] = ("array(nombre)", "array_append(label.route, dst_name)")
         start = F.struct(*(F.expr(first).alias(name) for name, (first, _) in parts.items()))
         step = F.struct(*(F.expr(later).alias(name) for name, (_, later) in parts.items()))
-        seeds = self.nodes.select(F.col("id").alias("origin"), F.col("id").alias("node"), start.alias("label"))
+        seeds = origins.select(F.col("id").alias("origin"), F.col("id").alias("node"), start.alias("label"))
         paths = relax(seeds, self._edges, step, ["origin"])
         route = ["label.route"] if with_route else []
         return paths.selectExpr("origin", "node AS destination", "label.hops", "label.km", *route)

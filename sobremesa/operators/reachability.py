@@ -7,6 +7,7 @@ edges one at a time takes as many passes as the chain is long. Instead the graph
 * Every other node has one parent and hangs in the tree below exactly one head. Pointer jumping
   finds that head in a number of passes that is logarithmic in the depth.
 * A tree can be entered only through its head, so what remains is the small graph between heads.
+  Up to ``BROADCAST_EDGES`` links it is searched in memory, at any depth, and beyond that by joins.
 
 Edges are distinct rows ``(src, dst)``.
 """
@@ -19,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.operators import union_all
-from sobremesa.operators.paths import relax
+from sobremesa.operators.head_graph import HeadGraph
+from sobremesa.operators.paths import BROADCAST_EDGES
 from sobremesa.operators.ranking import top
-from sobremesa.sources.scratch import materialize, materialize_measured
+from sobremesa.sources.scratch import materialize, materialize_measured, release
 
 # Pointers followed per pass. Three make each pointer four times as long, which halves the passes.
 _JUMPS = 3
@@ -64,6 +66,7 @@ def _ascend(parents: DataFrame, trail_length: int) -> _Ascent:
         "parent AS low",
         "parent IS NULL AS arrived",
     )
+    stored = pointers
     while True:
         climbing = pointers.where("NOT arrived").withColumn("changed", F.lit(False))
         for _ in range(_JUMPS):
@@ -76,12 +79,13 @@ def _ascend(parents: DataFrame, trail_length: int) -> _Ascent:
                 "above.arrived",
                 "changed OR above.arrived OR above.low < low AS changed",
             )
-        pointers, seen = materialize_measured(
+        longer, seen = materialize_measured(
             union_all([pointers.where("arrived"), climbing]),
             left=F.count_if(~F.col("arrived")),
             changed=F.count_if("changed"),
         )
-        pointers = pointers.drop("changed")
+        release(stored)
+        stored, pointers = longer, longer.drop("changed")
         if not (seen["left"] and seen["changed"]):
             placed = pointers.where("arrived").selectExpr("node", "up AS head", "depth", "trail")
             circling = pointers.where("NOT arrived").selectExpr("node", "low = node AS is_lowest")
@@ -107,6 +111,10 @@ def _crossings(edges: DataFrame, placed: DataFrame) -> DataFrame:
     return edges.join(heads, "dst", "left_semi").withColumnRenamed("src", "node").join(placed, "node")
 
 
+def _links(crossings: DataFrame) -> DataFrame:
+    return crossings.selectExpr("head AS src", "dst", "depth + 1 AS length")
+
+
 def _with_ancestors(nodes: DataFrame, parents: DataFrame, depth: int) -> DataFrame:
     """The nodes together with all their ancestors up to ``depth`` parents away."""
     pointers = parents.where("parent IS NOT NULL").toDF("node", "up")
@@ -117,7 +125,7 @@ def _with_ancestors(nodes: DataFrame, parents: DataFrame, depth: int) -> DataFra
     return nodes
 
 
-def nearest_roots(edges: DataFrame) -> DataFrame:
+def nearest_roots(edges: DataFrame, broadcast_limit: int = BROADCAST_EDGES) -> DataFrame:
     """``(node, root, depth)`` for every root and every node that a root reaches.
 
     A root has no incoming edge. A node belongs to the root that is fewest edges away, and of those
@@ -125,19 +133,14 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     placed = _ascend(materialize(_parents(edges)), trail_length=0).placed
-    links = materialize(_crossings(edges, placed).selectExpr("head AS src", "dst", "depth + 1 AS length"))
-    roots = placed.where("node = head").join(edges.selectExpr("dst AS node"), "node", "left_anti")
-    heads = relax(
-        roots.selectExpr("node", "struct(0L AS depth, node AS root) AS label"),
-        links,
-        F.expr("struct(label.depth + length AS depth, label.root AS root)"),
-    )
-    return placed.join(heads.withColumnRenamed("node", "head"), "head").selectExpr(
-        "node", "label.root", "depth + label.depth AS depth"
+    roots = placed.where("node = head").join(edges.selectExpr("dst AS node"), "node", "left_anti").select("node")
+    heads = HeadGraph(_links(_crossings(edges, placed)), broadcast_limit).nearest(roots)
+    return placed.join(heads.toDF("head", "distance", "root"), "head").selectExpr(
+        "node", "root", "depth + distance AS depth"
     )
 
 
-def _trees_ahead(crossings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _trees_ahead(crossings: DataFrame, graph: HeadGraph) -> tuple[DataFrame, DataFrame]:
     """Each crossing with every ``tree`` that it leads to, directly or not; and the trees behind the hub.
 
     The hub is the head with the most incoming edges. Paths stop there, marked ``is_hub``, so that all
@@ -148,9 +151,7 @@ def _trees_ahead(crossings: DataFrame) -> tuple[DataFrame, DataFrame]:
     def is_hub(column: str) -> Column:
         return F.col(column).eqNullSafe(busiest)
 
-    links = crossings.selectExpr("head AS src", "dst")
-    starts = links.select("dst", "dst").union(links.where(is_hub("src"))).toDF("entry", "node").distinct()
-    onward = relax(starts.withColumn("label", F.lit(0)), links.where(~is_hub("src")), F.col("label"), ["entry"])
+    onward = materialize(graph.reachable(crossings.selectExpr("dst AS entry").distinct(), barrier=busiest))
     onward = onward.select(F.col("entry").alias("dst"), F.col("node").alias("tree"), is_hub("node").alias("is_hub"))
     behind_hub = onward.where(is_hub("dst")).selectExpr("tree AS head", "true AS behind_hub")
     return crossings.join(onward.where(~is_hub("dst") | F.col("is_hub")), "dst"), behind_hub
@@ -175,16 +176,19 @@ def _reach_of_trails(placed: DataFrame, ahead: DataFrame, behind_hub: DataFrame)
     return union_all([subtrees, entered]).groupBy("node").agg(F.expr(reach).alias("reach"))
 
 
-def widest_reach(edges: DataFrame, k: int) -> DataFrame:
+def widest_reach(edges: DataFrame, k: int, broadcast_limit: int = BROADCAST_EDGES) -> DataFrame:
     """``(rank, node, reach)`` for the ``k`` nodes that reach the most nodes; ties go to the lowest.
 
     A node on a cycle reaches itself. Off the cycles, a node with one parent reaches fewer nodes than
     that parent, so only the top ``k`` levels of each tree and the nodes on cycles can be among the best.
+    Likewise a tree that ``k`` heads outrank is not followed at all.
     """
     edges = materialize(edges)
     placed, parents = _place_all(materialize(_parents(edges)), trail_length=k)
     crossings, seen = materialize_measured(_crossings(edges, placed), deepest=F.max("depth"))
-    ahead, behind_hub = _trees_ahead(crossings)
+    graph = HeadGraph(_links(crossings), broadcast_limit)
+    # The nodes of an outranked tree then get too low a reach, which cannot bring them among the best.
+    ahead, behind_hub = _trees_ahead(crossings.join(graph.outranked(k), "head", "left_anti"), graph)
     candidates = _reach_of_trails(placed, ahead, behind_hub).where("reach > 0")
 
     deep_returns = (

@@ -17,7 +17,7 @@ from sobremesa.operators.paging import pages
 from sobremesa.operators.paths import Network
 from sobremesa.operators.ranking import with_count_rank, with_position, with_running_total
 from sobremesa.operators.reachability import nearest_roots, widest_reach
-from sobremesa.sources import open_source
+from sobremesa.sources import open_source, scratch
 from sobremesa.sources.schemas import small_table
 from tests.awkward import ADDRESSES, ZONES
 from tests.tables import rows
@@ -72,8 +72,9 @@ def test_heavy_pairs_stay_within_their_error(spark):
     for low, _, weight in pairs:
         exact[low] += weight
     table = small_table(spark, pairs, "low bigint, high bigint, weight bigint").repartition(2)
-    found = Counter(dict(rows(heavy_pairs(table, error=0.02), "low", "weight")))
-    assert len(found) <= 100 < len(exact)
+    estimates, total = heavy_pairs(table, error=0.02)
+    found = Counter(dict(rows(estimates, "low", "weight")))
+    assert len(found) <= 100 < len(exact) and total == exact.total()
     assert all(0 <= weight - found[low] < 0.02 * exact.total() for low, weight in exact.items())
 
 
@@ -112,7 +113,12 @@ GRAPHS = {
     "closed cycle with a tail": [*pairwise([99, *Random(4).sample(range(10, 40), 30), 99, 5, 4]), (1, 2)],
     "cycle entered from a root": [(100, 60), *pairwise(range(60, 30, -1)), (31, 60), (45, 200), (101, 200)],
     "deep return through a hub": [*pairwise([90, *range(30, 0, -1), 90]), (70, 30), (91, 90), (92, 90), (93, 90)],
+    "many roots tie with the cycle they enter": [*((n, 2) for n in range(10, 30)), (1, 2), (2, 1), (9, 1)],
 }
+# Everyone invites the next two, so no user hangs in another's tree.
+LADDER = [(n, n + step) for n in range(4998) for step in (1, 2)]
+BY_JOINS = ["tangle around a hub", "deep return through a hub"]
+SEARCHES = [*((shape, 1000) for shape in GRAPHS), *((shape, 0) for shape in BY_JOINS)]
 
 
 def _distances(edges, start) -> dict[int, int]:
@@ -129,19 +135,31 @@ def _distances(edges, start) -> dict[int, int]:
     return found
 
 
-@pytest.mark.parametrize("shape", GRAPHS)
-def test_widest_reach(spark, shape):
+@pytest.mark.parametrize(("shape", "broadcast_limit"), SEARCHES)
+def test_widest_reach(spark, shape, broadcast_limit):
     edges = set(GRAPHS[shape])
     best = sorted((-len(_distances(edges, node)), node) for node in {src for src, _ in edges})[:10]
-    found = widest_reach(small_table(spark, edges, "src bigint, dst bigint"), 10)
+    found = widest_reach(small_table(spark, edges, "src bigint, dst bigint"), 10, broadcast_limit)
     assert rows(found, "rank", "node", "reach") == [(rank, node, -n) for rank, (n, node) in enumerate(best, start=1)]
 
 
-@pytest.mark.parametrize("shape", GRAPHS)
-def test_nearest_roots(spark, shape):
+@pytest.mark.parametrize(("shape", "broadcast_limit"), SEARCHES)
+def test_nearest_roots(spark, shape, broadcast_limit):
     edges, offers = set(GRAPHS[shape]), defaultdict(list)
     for root in {src for src, _ in edges} - {dst for _, dst in edges}:
         for node, depth in ({root: 0} | _distances(edges, root)).items():
             offers[node].append((depth, root))
-    found = nearest_roots(small_table(spark, edges, "src bigint, dst bigint"))
+    found = nearest_roots(small_table(spark, edges, "src bigint, dst bigint"), broadcast_limit)
     assert rows(found, "node", "depth", "root") == sorted((node, *min(best)) for node, best in offers.items())
+
+
+def test_a_ladder_takes_few_passes_and_rows_in_proportion_to_its_users(spark, monkeypatch):
+    class Tally(dict):
+        def __setitem__(self, table, _):
+            written.append(table.count())
+
+    written, edges = [], small_table(spark, LADDER, "src bigint, dst bigint")
+    monkeypatch.setattr(scratch, "_folders", Tally())
+    assert rows(widest_reach(edges, 10), "node", "reach") == [(n, len(_distances(LADDER, n))) for n in range(10)]
+    assert dict(rows(nearest_roots(edges), "node", "depth")) == {0: 0} | _distances(LADDER, 0)
+    assert len(written) <= 15 and sum(written) <= 30 * 5000
