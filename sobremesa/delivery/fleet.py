@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sobremesa.delivery.chaining import CHAIN_ORDER, chained
+from sobremesa.delivery.roads import UNREACHABLE_KM
 from sobremesa.delivery.routes import LARGEST_FLEET, Routing, courier_in_turn
 from sobremesa.delivery.tours import Distances
-from sobremesa.operators.ranking import with_running_total
+from sobremesa.operators.ranking import with_position, with_running_total
 from sobremesa.sources import Source, open_source
-from sobremesa.sources.scratch import materialize, materialize_measured
+from sobremesa.sources.scratch import materialize
 
-# About this many routes are linked in one task: enough to find a nearby next one, and quick to solve.
-ROUTES_PER_CHAIN = 2000
+# The order of all stops, and of each courier's.
+_STRING = ("comes_last", *CHAIN_ORDER, "stop_rank")
 
 
 def courier_workload(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
@@ -30,25 +35,56 @@ def courier_workload(spark: SparkSession, source: str | Source, output: str | No
     return couriers.selectExpr("fleet_size", "courier", *totals)
 
 
-def _chained(stops: DataFrame, routes: int, distances: Distances) -> DataFrame:
-    """Link the routes so that each begins as near as possible to where the one before it ended.
+def _strung(stops: DataFrame, distances: Distances) -> DataFrame:
+    """Add the columns that order all stops, and the km ``to_origin`` from the zone with the most restaurants.
 
-    Gives each restaurant its ``chain``, its ``link`` in it, and the ``approach_km`` to get there.
+    A stop ``is_remote`` if no road leads from that zone to it or to its restaurant. A restaurant's remote stops
+    count as a route of their own.
     """
-    chain = F.pmod(F.xxhash64("restaurante_id"), F.lit(routes // ROUTES_PER_CHAIN + 1)).alias("chain")
-    chains = (
-        stops.groupBy("restaurante_id", "origin")
-        .agg(F.max_by("place", "stop_rank").alias("finish"))
-        .groupBy(chain)
-        .agg(F.sort_array(F.collect_list(F.struct("restaurante_id", "origin", "finish"))).alias("routes"))
-        .withColumn("zones", F.expr("array_prepend(routes.origin, routes[0].origin)"))
-        .withColumn("exits", F.expr("array_prepend(routes.finish, routes[0].origin)"))
+    ends = stops.selectExpr("stack(2, origin, restaurante_id, place, NULL) AS (zone, restaurant)")
+    in_use = ends.groupBy("zone").agg(F.count_distinct("restaurant").alias("restaurants"))
+    way = in_use.groupBy(F.lit(0).alias("way")).agg(
+        F.expr("sort_array(collect_list(struct(-restaurants, zone))).zone AS zones")
+    )
+    turns = distances.with_tour(way, "way", improve=True).selectExpr(
+        "zones[0] AS centre",
+        "posexplode(transform(array_prepend(tour.visit_order, -1), n -> zones[n + 1])) AS (turn, zone)",
+    )
+    zones = materialize(distances.with_km(turns, "centre", "zone", "km").select("zone", "turn", "km"))
+    stops = materialize(
+        stops.join(zones.toDF("origin", "start", "to_origin"), "origin")
+        .join(zones.toDF("place", "turn", "to_place"), "place")
+        .withColumn("is_remote", F.greatest("to_origin", "to_place") >= UNREACHABLE_KM)
+        .withColumn("comes_last", F.col("is_remote"))
     )
-    return (
-        distances.with_tour(chains, "chain", exits="exits")
-        .selectExpr("*", "posexplode(tour.visit_order) AS (link, route)")
-        .selectExpr("routes[route].restaurante_id AS restaurante_id", "chain", "link", "tour.legs[link] AS approach_km")
+    routes = stops.groupBy("is_remote", "restaurante_id", "start").agg(F.max_by("turn", "stop_rank").alias("finish"))
+    return stops.join(chained(routes, "restaurante_id", "is_remote"), ["is_remote", "restaurante_id"])
+
+
+def _driven(stops: DataFrame, driver: str, distances: Distances) -> DataFrame:
+    """Add ``position``, ``is_pickup``, ``transfer_km`` and ``km`` for one courier per value of ``driver``."""
+    numbered = with_position(stops, _STRING, [driver])
+    before = numbered.selectExpr(driver, "position + 1 AS position", "place AS last_place", "restaurante_id AS last")
+    legs = numbered.join(before, [driver, "position"], "left").selectExpr(
+        "*",
+        "last IS DISTINCT FROM restaurante_id AS is_pickup",
+        "coalesce(last_place, origin) AS here",
+        "if(last = restaurante_id, last_place, origin) AS via",
     )
+    legs = distances.with_km(distances.with_km(legs, "here", "via", "transfer_km"), "via", "place", "km")
+    return legs.select(*numbered.columns, "is_pickup", "transfer_km", "km")
+
+
+def _cut(stops: DataFrame, start: int, shares: Sequence[float]) -> DataFrame:
+    """Give consecutive stretches of the stops to the couriers in turn, each its share of the work after ``start``."""
+    ends = F.lit([float(start + end) for end in accumulate(shares[:-1])]).cast("array<double>")
+    return stops.withColumn("courier", F.size(F.filter(ends, lambda end: end < F.col("work_done"))) + 1)
+
+
+def _levelling_shares(loads: Sequence[int], work: int) -> list[float]:
+    """Share out ``work`` so that the couriers who have the least end up with the same."""
+    level = min((work + lightest) / couriers for couriers, lightest in enumerate(accumulate(sorted(loads)), start=1))
+    return [max(0, level - load) for load in loads]
 
 
 def fleet_route_optimization(
@@ -61,10 +97,10 @@ def fleet_route_optimization(
 ) -> DataFrame:
     """Share all open deliveries among the couriers so that total km is low and workloads are even.
 
-    Route first, split second: the improved routes of all restaurants are strung together with little
-    empty travel between them, and the string is cut into pieces of equal work. Work is the km driven
-    plus ``km_per_stop`` for each handover. A cut may fall inside a route, so a very busy restaurant
-    is served by several couriers.
+    Route first, split second: the improved routes are strung together end to start, and the string is cut
+    by work, which is the km driven plus ``km_per_stop`` for each handover. Stops that no road leads to weigh
+    far more than any other, so they are shared out first, and the rest level the loads around them. A cut
+    may fall inside a route, so a very busy restaurant is served by several couriers.
 
     One row per stop, in the courier's order (``stop_rank``). ``is_pickup`` marks a stop before which
     the courier calls at the restaurant: ``transfer_km`` is the way there from the previous stop, and
@@ -73,32 +109,22 @@ def fleet_route_optimization(
     if couriers < 1 or km_per_stop < 1:
         raise ValueError("couriers and km_per_stop must be at least 1")
     routing = Routing(open_source(spark, source), output)
-    stops, seen = materialize_measured(
-        routing.routes(improve=True).fillna({"origin": 0}).withColumn("place", F.coalesce("zone_id", "origin")),
-        routes=F.count_if(F.col("stop_rank") == 1),
-    )
-    work = F.expr(f"km + {km_per_stop} + if(stop_rank = 1, approach_km, 0)")
-    linked = stops.join(_chained(stops, seen["routes"], routing.distances), "restaurante_id").withColumn("work", work)
-    strung = with_running_total(linked, ["chain", "link", "stop_rank"], "work", "work_done")
-    strung = strung.withColumn("all_work", strung.agg(F.sum("work")).scalar())
-    courier_at_midpoint = F.expr(f"int((2 * work_done - work) * {couriers} div (2 * all_work)) + 1")
-    shared = materialize(strung.withColumn("courier", courier_at_midpoint))
-    previous = shared.selectExpr("courier", "position + 1 AS position", "place AS previous_place")
-    starts = shared.groupBy("courier").agg(F.min("position").alias("start"))
-    plan = (
-        shared.join(previous, ["courier", "position"], "left")
-        .join(F.broadcast(starts), "courier")  # one row per courier
-        .withColumn("is_pickup", F.expr("stop_rank = 1 OR position = start"))
-        .withColumn("previous_place", F.coalesce("previous_place", "origin"))
-    )
-    plan = routing.distances.with_km(plan, "previous_place", "origin", "to_restaurant")
-    return routing.distances.with_km(plan, "origin", "place", "from_restaurant").selectExpr(
-        "pedido_id",
-        "courier",
-        "position - start + 1 AS stop_rank",
-        "restaurante_id",
-        "zone_id",
-        "is_pickup",
-        "if(is_pickup, to_restaurant, 0) AS transfer_km",
-        "if(is_pickup, from_restaurant, km) AS km",
+    routes = routing.routes(improve=True).select("pedido_id", "restaurante_id", "zone_id", "stop_rank", "origin")
+    routes = materialize(routes.fillna({"origin": 0}).withColumn("place", F.coalesce("zone_id", "origin")))
+    stops, work = materialize(_strung(routes, routing.distances)), F.expr(f"transfer_km + km + {km_per_stop}")
+    weighed = materialize(_driven(stops, "is_remote", routing.distances).select(*stops.columns, work.alias("work")))
+    totals = {False: 0, True: 0} | dict(weighed.groupBy("is_remote").sum("work").collect())
+    weighed = materialize(with_running_total(weighed, _STRING, "work", "work_done").drop("position"))
+
+    remote = _cut(weighed.where("is_remote"), totals[False], [totals[True] / couriers] * couriers)
+    # The remote stops come before or after a courier's others, whichever joins them by the shorter way.
+    errands = _driven(remote, "courier", routing.distances).groupBy("courier")
+    errands = errands.agg(F.sum(work), F.min_by("to_origin", "position"), F.max_by("to_place", "position")).collect()
+    loads = {courier: own + min(there, back) for courier, own, there, back in errands}
+    remote_first = F.col("courier").isin([courier for courier, _, there, back in errands if back < there])
+    shares = _levelling_shares([loads.get(courier + 1, 0) for courier in range(couriers)], totals[False])
+    assigned = _cut(weighed.where("NOT is_remote"), 0, shares).unionByName(remote)
+    assigned = assigned.withColumn("comes_last", F.col("is_remote") != remote_first)
+    return _driven(assigned, "courier", routing.distances).selectExpr(
+        "pedido_id", "courier", "position AS stop_rank", "restaurante_id", "zone_id", "is_pickup", "transfer_km", "km"
     )

@@ -15,6 +15,7 @@ from sobremesa.sources.scratch import materialize
 # What routing charges for a leg between zones that no road connects.
 UNREACHABLE_KM = 999
 DISTANCE_MATRIX = "zone_distance_matrix"
+_ROADS_STAMP = "_roads"
 
 
 def roads(tables: Source) -> DataFrame:
@@ -32,9 +33,24 @@ def road_network(tables: Source) -> Network:
     return Network(tables["zones"], roads(tables))
 
 
-def connected_pairs(network: Network, *, km_first: bool = False) -> DataFrame:
+def connected_pairs(network: Network, *, km_first: bool = False, among: DataFrame | None = None) -> DataFrame:
     """``(zone_a, zone_b, hops, km)`` for the connected pairs with ``zone_a`` below ``zone_b``."""
-    return network.best_paths(km_first=km_first).where("origin < destination").toDF("zone_a", "zone_b", "hops", "km")
+    paths = network.best_paths(km_first=km_first, among=among)
+    return paths.where("origin < destination").toDF("zone_a", "zone_b", "hops", "km")
+
+
+def _checksum(tables: Source) -> str:
+    """Changes with any usable road, and so with any distance."""
+    hashes = roads(tables).select(F.xxhash64("src", "dst", "km").cast("decimal(38,0)").alias("hash"))
+    return str(hashes.agg(F.sum("hash")).first()[0])
+
+
+def current_distances(tables: Source, store: Store | None, zones: DataFrame) -> DataFrame:
+    """The distances among the zones with the given ids, from the stored matrix if no road has changed since."""
+    stamp = store and store.location(DISTANCE_MATRIX) / _ROADS_STAMP
+    if stamp and stamp.exists() and stamp.read_text() == _checksum(tables):
+        return referring_to(store.read(DISTANCE_MATRIX), zone_a=zones, zone_b=zones)
+    return connected_pairs(road_network(tables), among=zones)
 
 
 def zone_distance_matrix(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:
@@ -50,7 +66,10 @@ def zone_distance_matrix(spark: SparkSession, source: str | Source, output: str
         .select("zone_a", "zone_b")
     )
     matrix = cells.join(connected_pairs(road_network(tables)), ["zone_a", "zone_b"], "left")
-    return Store(spark, output).publish(DISTANCE_MATRIX, matrix.fillna({"km": UNREACHABLE_KM}))
+    store = Store(spark, output)
+    stored = store.publish(DISTANCE_MATRIX, matrix.fillna({"km": UNREACHABLE_KM}))
+    (store.location(DISTANCE_MATRIX) / _ROADS_STAMP).write_text(_checksum(tables))
+    return stored
 
 
 def zone_shortest_routes(spark: SparkSession, source: str | Source) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sobremesa.delivery.roads import DISTANCE_MATRIX, connected_pairs, road_network
+from sobremesa.delivery.roads import current_distances
 from sobremesa.delivery.tours import Distances
 from sobremesa.delivery.zones import ZoneList
 from sobremesa.functions.states import is_open_delivery
@@ -40,24 +40,18 @@ class Routing:
     """The open stops and the distances between zones, from which routes are planned.
 
     A *visit* is all stops of one restaurant in one zone. Routes are planned over visits, and a
-    visit's stops then follow in queue order. A zone distance matrix that was stored in ``output``
-    is used instead of searching the roads again.
+    visit's stops then follow in queue order. Only the distances among zones with a stop or an origin
+    are needed. A matrix in ``output`` gives them for as long as the roads stay the same.
     """
 
     def __init__(self, tables: Source, output: str | None = None) -> None:
-        def stops() -> DataFrame:
-            deliveries = open_deliveries(tables, ZoneList(tables["zones"]))
-            return materialize(
-                deliveries.selectExpr(*QUEUE_ORDER, "restaurante_id", "origin", "coalesce(zone_id, origin) AS zone_id")
-            )
-
-        def distances() -> Distances:
-            if output and (store := Store(tables.spark, output)).exists(DISTANCE_MATRIX):
-                return Distances(store.read(DISTANCE_MATRIX))
-            return Distances(connected_pairs(road_network(tables)))
-
+        deliveries = open_deliveries(tables, ZoneList(tables["zones"]))
         self.spark = tables.spark
-        self.stops, self.distances = concurrently(self.spark, {"stops": stops, "distances": distances}).values()
+        self.stops = materialize(
+            deliveries.selectExpr(*QUEUE_ORDER, "restaurante_id", "origin", "coalesce(zone_id, origin) AS zone_id")
+        )
+        in_use = self.stops.selectExpr("explode(array(origin, zone_id)) AS id").distinct()
+        self.distances = Distances(current_distances(tables, Store(self.spark, output) if output else None, in_use))
 
     def tours(self, *, improve: bool = False, ranked: bool = False) -> DataFrame:
         """One row per restaurant, with its ``visits`` in queue order and the ``tour`` through them.
@@ -122,8 +116,13 @@ def route_documents(routes: DataFrame, couriers: int) -> DataFrame:
     """The routes nested as courier, restaurants and stops, with totals on both levels.
 
     A courier's plan can be of any size, so it is cut into documents: ``page`` counts through the
-    restaurants, and ``part`` through the stops of restaurants with very many.
+    restaurants, and ``part`` through the stops of restaurants with very many. Each total stands once, in
+    the first document of its courier or restaurant.
     """
+
+    def totals_only_if(is_first: str) -> dict[str, Column]:
+        return {name: F.when(F.expr(is_first), F.col(name)) for name in ("km", "stop_count")}
+
     per_restaurant = routes.groupBy("courier", "restaurant_rank").agg(
         F.sum("km").alias("km"), F.count("*").alias("stop_count")
     )
@@ -134,13 +133,13 @@ def route_documents(routes: DataFrame, couriers: int) -> DataFrame:
         routes.groupBy("restaurant_rank", "restaurante_id", F.expr(f"(stop_rank - 1) div {STOPS_PER_PART} + 1 AS part"))
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
         .join(per_restaurant, "restaurant_rank")
+        .withColumns(totals_only_if("part = 1"))
         .groupBy("courier", F.expr(f"(restaurant_rank - 1) div {RESTAURANTS_PER_PAGE * couriers} + 1 AS page"), "part")
         .agg(F.sort_array(F.collect_list(restaurant)).alias("restaurants"))
     )
     # There are at most ten couriers.
-    return pages.join(F.broadcast(per_courier), "courier").select(
-        "courier", "km", "stop_count", "page", "part", "restaurants"
-    )
+    documents = pages.join(F.broadcast(per_courier), "courier").withColumns(totals_only_if("page = 1 AND part = 1"))
+    return documents.select("courier", "km", "stop_count", "page", "part", "restaurants")
 
 
 def open_delivery_queue(spark: SparkSession, source: str | Source) -> DataFrame:

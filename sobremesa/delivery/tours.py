@@ -7,15 +7,19 @@ longer than the zone list, however many stops a restaurant has.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sobremesa.delivery.roads import UNREACHABLE_KM
-from sobremesa.sources.scratch import materialize_measured
+from sobremesa.sources.schemas import parse_schema
+from sobremesa.sources.scratch import materialize, materialize_measured
 
 # Tasks get the heuristics along with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,23 +71,20 @@ def _lookup(zone_a: np.ndarray, zone_b: np.ndarray, km: np.ndarray) -> tuple:
     return known, np.append(cells[order], end), np.append(km[order].astype(np.int64), 0)
 
 
-def _km_matrix(starts: np.ndarray, ends: np.ndarray, lookup: tuple) -> np.ndarray:
-    """Cut the km from each of the zones ``starts`` to each of the zones ``ends`` out of a lookup."""
+def _km_matrix(zones: np.ndarray, lookup: tuple) -> np.ndarray:
+    """Cut the km between each two of the zones out of a lookup."""
     known, cells, km = lookup
-    zones = np.union1d(starts, ends)
     place = known.searchsorted(zones)
     place[known[place] != zones] = len(known) - 1
     wanted = np.minimum.outer(place, place) * len(known) + np.maximum.outer(place, place)
     found = cells.searchsorted(wanted)
-    among = np.where(cells[found] == wanted, km[found], UNREACHABLE_KM)
-    np.fill_diagonal(among, 0)
-    return among[np.ix_(zones.searchsorted(starts), zones.searchsorted(ends))]
+    return np.where(cells[found] == wanted, km[found], UNREACHABLE_KM) * np.not_equal.outer(zones, zones)
 
 
 class Distances:
     """The km between zones, from rows ``(zone_a, zone_b, km)`` with ``zone_a`` below ``zone_b``.
 
-    Up to ``broadcast_limit`` pairs are broadcast. Beyond that, a join brings each tour just the
+    Up to ``broadcast_limit`` pairs are broadcast. Beyond that, a join streams to each tour just the
     distances among its own zones.
     """
 
@@ -100,39 +101,37 @@ class Distances:
         km = F.when(F.col(start).eqNullSafe(F.col(end)), 0).otherwise(F.coalesce("_km", F.lit(UNREACHABLE_KM)))
         return rows.join(self._pairs.withColumnRenamed("km", "_km"), pair, "left").select(*rows.columns, km.alias(name))
 
-    def with_tour(self, rows: DataFrame, key: str, *, improve: bool = False, exits: str = "zones") -> DataFrame:
+    def with_tour(self, rows: DataFrame, key: str, *, improve: bool = False) -> DataFrame:
         """Add a ``tour`` through the array ``zones``, which starts at the first zone and doesn't return.
 
         The tour has the ``visit_order`` of the other zones (numbered from 0), the km of its ``legs``,
         and ``greedy_km``, the length of the nearest-neighbour tour that ``improve`` starts from.
-        ``exits`` may name an array of the zones in which the visits end; such a tour cannot be improved.
         """
         lookup = self._lookup
-
-        def as_frame(matrices):
-            return pd.DataFrame([_tour(km, improve) for km in matrices], columns=["visit_order", "legs", "greedy_km"])
-
-        @F.pandas_udf(_TOUR)
-        def from_broadcast(starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-            return as_frame(_km_matrix(*own, lookup.value) for own in zip(starts, ends))
+        if lookup is None:
+            rows = materialize(rows)
+            return rows.join(self._joined_tours(rows, key, improve), key)
 
         @F.pandas_udf(_TOUR)
-        def from_row(starts: pd.Series, ends: pd.Series, a: pd.Series, b: pd.Series, km: pd.Series) -> pd.DataFrame:
-            return as_frame(map(_km_matrix, starts, ends, map(_lookup, a, b, km)))
+        def plan(zones: pd.Series) -> pd.DataFrame:
+            tours = [_tour(_km_matrix(own, lookup.value), improve) for own in zones]
+            return pd.DataFrame(tours, columns=["visit_order", "legs", "greedy_km"])
 
         # Declaring the function nondeterministic keeps Spark from copying it into filters.
-        if lookup is not None:
-            return rows.withColumn("tour", from_broadcast.asNondeterministic()(exits, "zones"))
-        tour = from_row.asNondeterministic()(exits, "zones", "_pairs.zone_a", "_pairs.zone_b", "_pairs.km")
-        return self._with_own_pairs(rows, key, F.array_union("zones", exits)).withColumn("tour", tour).drop("_pairs")
-
-    def _with_own_pairs(self, rows: DataFrame, key: str, zones: Column) -> DataFrame:
-        own = (
-            rows.select(key, zones.alias("zones"), F.explode(zones).alias("zone_a"))
-            .select(key, "zone_a", F.explode("zones").alias("zone_b"))
-            .where("zone_a < zone_b")
-            .join(self._pairs, ["zone_a", "zone_b"])
-            .groupBy(key)
-            .agg(F.collect_list(F.struct("zone_a", "zone_b", "km")).alias("_pairs"))
+        return rows.withColumn("tour", plan.asNondeterministic()("zones"))
+
+    def _joined_tours(self, rows: DataFrame, key: str, improve: bool) -> DataFrame:
+        schema = parse_schema(f"{key} bigint, tour struct<{_TOUR}>")
+        arrow_schema = to_arrow_schema(schema)
+
+        def plan(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            name, size = (value.as_py() for value in group)
+            km = np.zeros((size, size), np.int64)
+            for batch in batches:
+                km[batch["i"].to_numpy(), batch["j"].to_numpy()] = batch["km"].to_numpy()
+            yield pa.record_batch([[name], [_tour(km + km.T, improve)]], schema=arrow_schema)
+
+        cells = rows.selectExpr(key, "zones", "posexplode(zones) AS (i, start)").selectExpr(
+            key, "size(zones) AS size", "i", "start", "posexplode(slice(zones, 1, i + 1)) AS (j, end)"
         )
-        return rows.join(own, key, "left").withColumn("_pairs", F.coalesce("_pairs", F.array()))
+        return self.with_km(cells, "start", "end", "km").groupBy(key, "size").applyInArrow(plan, schema)

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations, groupby, pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sobremesa import delivery
-from sobremesa.delivery import fleet, sql
+from sobremesa.delivery import roads, sql
 from sobremesa.delivery import routes as routes_module
 from sobremesa.delivery.roads import connected_pairs, road_network
 from sobremesa.delivery.tours import Distances
 from sobremesa.sources import open_source
+from tests.outages import outage
 from tests.tables import assert_same, query, rows
 
 
@@ -73,16 +76,28 @@ def test_the_fleet_plan_is_whole_and_beats_dealing_restaurants_in_turn(spark, ci
     planned, dealt = list(workloads(plan, "stop_rank")), list(workloads(city.greedy, "restaurant_rank", "stop_rank"))
     assert sum(km for km, _ in planned) == sum(map(sum, rows(plan, "transfer_km", "km")))
     assert sum(km for km, _ in planned) < sum(km for km, _ in dealt)
-    # A cut can miss the middle by one stop, and can add one call at a restaurant.
-    one, other = (km + 2 * stops for km, stops in planned)
-    assert abs(one - other) <= 3 * (2 + max(map(sum, rows(plan, "transfer_km", "km"))))
+    assert all(ranks == list(range(1, len(ranks) + 1)) for (ranks,) in grouped(plan, "courier", "stop_rank").values())
 
 
-def test_several_chains_still_serve_every_stop_once(spark, awkward, monkeypatch):
-    monkeypatch.setattr(fleet, "ROUTES_PER_CHAIN", 2)
-    plan = delivery.fleet_route_optimization(spark, awkward, couriers=3).toArrow()
-    assert rows(plan, "pedido_id") == rows(query(awkward, sql.OPEN_DELIVERY_QUEUE), "pedido_id")
-    assert all(ranks == list(range(1, len(ranks) + 1)) for (ranks,) in grouped(plan, "courier", "stop_rank").values())
+@pytest.mark.parametrize("extract", ["sf0.01", "sf0.1"])
+def test_the_busiest_of_ten_couriers_has_at_most_a_tenth_more_work_than_the_idlest(spark, sample, extract):
+    plan = delivery.fleet_route_optimization(spark, str(Path(sample).with_name(extract)))
+    work = [row[1] for row in plan.groupBy("courier").agg(F.expr("sum(transfer_km + km + 2)")).collect()]
+    assert len(work) == 10 and max(work) <= 1.1 * min(work)
+
+
+def test_a_stored_matrix_serves_only_until_a_road_changes(spark, source, output):
+    town = {
+        "users": [{}],
+        "zones": [{"nombre": "Norte"}, {"nombre": "Sur"}],
+        "restaurants": [{"direccion": "Sur"}],
+        "food_orders": [{"estado": "LISTO", "tipo_entrega": "DOMICILIO", "direccion_entrega": "Norte"}],
+    }
+    delivery.zone_distance_matrix(spark, source(**town), output)
+    with outage(roads, "road_network"):
+        assert rows(delivery.delivery_routes(spark, source(**town), output), "km") == [(999,)]
+    connected = source(**town, zone_links=[{"zona_a_id": 1, "zona_b_id": 2, "km": 3}])
+    assert rows(delivery.delivery_routes(spark, connected, output), "km") == [(3,)]
 
 
 def test_distances_too_many_to_broadcast_give_the_same_tours(spark, awkward):
@@ -103,7 +118,9 @@ def test_the_exported_plan_holds_every_stop_and_the_totals(spark, awkward, outpu
     for courier, leg in rows(routes, "courier", "km"):
         km[courier] += leg
     pages = spark.read.json(f"{output}/delivery_plan").collect()
-    assert len(pages) > 2 and {(page.courier, page.km) for page in pages} == set(km.items())
+    assert len(pages) > 2
+    assert sorted((page.courier, page.km) for page in pages if page.km is not None) == sorted(km.items())
+    assert sum(restaurant.km or 0 for page in pages for restaurant in page.restaurants) == km.total()
     stops = [(page.courier, r.restaurante_id, s.pedido_id) for page in pages for r in page.restaurants for s in r.stops]
     assert sorted(stops) == rows(routes, "courier", "restaurante_id", "pedido_id")
 
