@@ -6,18 +6,19 @@ not a matrix on one machine. Learning is a count, and scoring is a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sobremesa.functions.text import tokens
 from sobremesa.functions.times import instant
+from sobremesa.operators.ranking import top_per_group
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
 
 # Every word counts as seen this often in every category.
 SMOOTHING = 0.5
 
-_WORDS = ("models/category_suggestions/words", "word string, suggested string, lift double")
+_WORDS = ("models/category_suggestions/words", "word string, lifts array<struct<suggested: string, lift: double>>")
 _CATEGORIES = ("models/category_suggestions/categories", "suggested string, prior double, unseen double")
 
 
@@ -28,11 +29,12 @@ def _words(dishes: DataFrame, *columns: str) -> DataFrame:
     return dishes.select(*columns, F.explode(F.array_union(in_name, in_description)).alias("word"))
 
 
-def fit(dishes: DataFrame, store: Store) -> None:
+def fit(dishes: DataFrame, store: Store, categories_per_word: int) -> None:
     """Learn from dishes with a ``label`` and save the model.
 
     A word's log-probability in a category is the category's ``unseen`` plus the word's ``lift`` there,
-    so only the pairs that were seen need a row.
+    so a word needs only a sparse vector: the lifts of the ``categories_per_word`` categories that use it most.
+    All other categories are taken to have the next lift, which is subtracted since it then favours none.
     """
     dishes = dishes.withColumnRenamed("label", "suggested")
     counts = materialize(_words(dishes, "suggested").groupBy("word", "suggested").count())
@@ -48,7 +50,17 @@ def fit(dishes: DataFrame, store: Store) -> None:
         )
     )
     lifts = counts.select("word", "suggested", F.log1p(F.col("count") / SMOOTHING).alias("lift"))
-    store.write_all({_WORDS[0]: lifts, _CATEGORIES[0]: categories})
+    strongest = top_per_group(lifts, ["word"], [F.desc("lift"), "suggested"], categories_per_word + 1)
+    is_kept = F.col("rank") <= categories_per_word
+    vectors = (
+        strongest.groupBy("word")
+        .agg(
+            F.collect_list(F.when(is_kept, F.struct("suggested", "lift"))).alias("kept"),
+            F.max(F.when(is_kept, 0).otherwise(F.col("lift"))).alias("others"),
+        )
+        .selectExpr("word", "transform(kept, c -> struct(c.suggested AS suggested, c.lift - others AS lift)) AS lifts")
+    )
+    store.write_all({_WORDS[0]: vectors, _CATEGORIES[0]: categories})
 
 
 def suggest(dishes: DataFrame, store: Store) -> DataFrame:
@@ -57,39 +69,50 @@ def suggest(dishes: DataFrame, store: Store) -> DataFrame:
     The choice is among the categories that have one of the dish's words; without any, it is the commonest.
     """
     words, categories = store.read(*_WORDS), store.read(*_CATEGORIES)
-    known = materialize(_words(dishes, "id").join(words, "word", "left_semi"))
-    choices = (
-        known.join(words, "word")
-        .groupBy("id", "suggested")
+    dish = Window.partitionBy("id")
+    # One row per dish and word is shuffled. The vectors are opened and summed where the dish then lies.
+    fits = (
+        _words(dishes, "id")
+        .join(words, "word")
+        .withColumn("known", F.count("*").over(dish))
+        .select("id", "known", F.inline("lifts"))
+        .groupBy("id", "known", "suggested")
         .agg(F.sum("lift").alias("lift"))
         .join(categories, "suggested")
-        .join(known.groupBy("id").count(), "id")
-        .groupBy("id")
-        .agg(F.expr("collect_list(struct(round(ln(prior) + count * unseen + lift, 9) AS fit, suggested)) AS fits"))
-        .selectExpr("id", "fits", "array_max(fits) AS best")
-        .selectExpr(
-            "id",
-            "struct(1 / aggregate(fits, 0D, (sum, f) -> sum + exp(f.fit - best.fit)) AS confidence, "
-            "best.suggested AS suggested) AS choice",
-        )
+        .selectExpr("id", "struct(round(ln(prior) + known * unseen + lift, 9) AS fit, suggested) AS option")
+    )
+    choices = (
+        fits.withColumn("best", F.max("option").over(dish))
+        .groupBy("id", "best")
+        .agg(F.expr("struct(1 / sum(exp(option.fit - best.fit)) AS confidence, best.suggested AS suggested) AS choice"))
     )
     commonest = categories.agg(F.expr("max(struct(prior AS confidence, suggested))")).scalar()
     return (
         dishes.join(choices, "id", "left")
         .withColumn("choice", F.coalesce("choice", commonest))
-        .select(*dishes.columns, "choice.suggested", "choice.confidence")
+        .select(*dishes.columns, "choice.suggested", F.round("choice.confidence", 9).alias("confidence"))
     )
 
 
 def category_suggestions(
-    spark: SparkSession, source: str | Source, output: str | None = None, *, cut: str = "2023-12-20", train: bool = True
+    spark: SparkSession,
+    source: str | Source,
+    output: str | None = None,
+    *,
+    cut: str = "2023-12-20",
+    train: bool = True,
+    categories_per_word: int = 16,
 ) -> DataFrame:
-    """Suggest a category for the dishes that have none or are from ``cut`` on, learning from the others."""
+    """Suggest a category for the dishes that have none or are from ``cut`` on, learning from the others.
+
+    A word speaks for at most ``categories_per_word`` categories, so the work per dish follows its length and
+    not the number of categories.
+    """
     store, label = Store(spark, output), F.nullif(F.lower(F.trim("categoria")), F.lit(""))
     dishes = open_source(spark, source)["menus"].withColumn("label", label)
     is_example = F.isnotnull("label") & (F.col("fecha_creacion") < instant(cut))
     if train:
-        fit(dishes.where(is_example), store)
+        fit(dishes.where(is_example), store, categories_per_word)
     suggested = suggest(dishes.where(~is_example), store)
     store.write("category_suggestions", suggested.selectExpr("id AS menu_id", "label", "suggested", "confidence"))
     stored = store.read("category_suggestions")

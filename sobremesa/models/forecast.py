@@ -14,31 +14,31 @@ from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
 
 WEEK = 168
-TREND_WEEKS = 16
-PROFILE_HALF_LIFE_WEEKS = 26
 
 
-def _trends(history: DataFrame) -> DataFrame:
-    """Per delivery type, the least-squares line through its last ``n`` whole weeks; empty weeks count 0.
+def _trends(history: DataFrame, half_life: float) -> DataFrame:
+    """Per delivery type, the weighted least-squares line through all its whole weeks; empty weeks count 0.
 
-    The weeks are numbered from ``-n`` to -1, and the line passes through ``mean`` at their ``middle``.
+    The last week has the number -1, and the line passes through ``mean`` at the weeks' weighted ``middle``.
     """
-    whole_weeks = F.floor(-F.min("hour_no").over(Window.partitionBy("tipo_entrega")) / WEEK)
+    first_whole = F.least(F.ceil(F.min("hour_no") / WEEK), F.lit(-1)).alias("first")
+    weeks = history.groupBy("tipo_entrega").agg(first_whole).selectExpr("*", "explode(sequence(first, -1)) AS week_no")
+    totals = history.groupBy("tipo_entrega", "week_no").agg(F.sum("orders").alias("orders"))
+    moments = {"middle": "week_no", "mean": "orders", "square": "week_no * week_no", "product": "week_no * orders"}
     return (
-        history.withColumn("n", F.greatest(F.least(whole_weeks, F.lit(TREND_WEEKS)), F.lit(1)))
-        .withColumns({"middle": F.expr("-(n + 1) / 2"), "recent": F.expr("if(week_no >= -n, orders, 0)")})
-        .groupBy("tipo_entrega", "n", "middle")
-        .agg(
-            F.expr("sum(recent) / n AS mean"),
-            F.expr("coalesce(try_divide(sum(recent * (week_no - middle)), n * (n * n - 1) / 12), 0) AS slope"),
-        )
+        weeks.join(totals, ["tipo_entrega", "week_no"], "left")
+        .fillna({"orders": 0})
+        .withColumn("weight", F.pow(2.0, (F.col("week_no") + 1) / half_life))
+        .groupBy("tipo_entrega")
+        .agg(*(F.expr(f"sum(weight * {value}) / sum(weight) AS {name}") for name, value in moments.items()))
+        .withColumn("slope", F.expr("coalesce(try_divide(product - middle * mean, square - middle * middle), 0)"))
     )
 
 
-def _profiles(history: DataFrame) -> DataFrame:
+def _profiles(history: DataFrame, half_life: float) -> DataFrame:
     """Per delivery type and ``slot`` of the week: its ``share`` of the orders, and its count in the last week."""
     slots = history.groupBy("tipo_entrega", "slot").agg(
-        F.expr(f"sum(orders * pow(2, week_no / {PROFILE_HALF_LIFE_WEEKS})) AS weight"),
+        F.expr(f"sum(orders * pow(2, week_no / {half_life}D)) AS weight"),
         F.expr("sum(if(week_no = -1, orders, 0)) AS baseline"),
     )
     return slots.withColumn("share", F.try_divide("weight", F.sum("weight").over(Window.partitionBy("tipo_entrega"))))
@@ -49,19 +49,28 @@ def _in_weeks(hours: DataFrame) -> DataFrame:
 
 
 def demand_forecast(
-    spark: SparkSession, source: str | Source, output: str | None = None, *, cut: str = "2025-12-04", weeks: int = 4
+    spark: SparkSession,
+    source: str | Source,
+    output: str | None = None,
+    *,
+    cut: str = "2025-12-04",
+    weeks: int = 4,
+    trend_half_life: float = 8.0,
+    profile_half_life: float = 26.0,
 ) -> DataFrame:
     """Forecast the uncancelled orders per delivery type and hour from ``cut`` on, beside the actual counts.
 
+    All history counts, and a week half as much as the one that many weeks, a half-life, after it.
     The report compares the squared error with that of simply repeating the last week.
     """
     orders, start = uncancelled(open_source(spark, source)["food_orders"]), F.unix_seconds(instant(cut))
     hour_no = F.floor((F.unix_seconds("fecha_creacion") - start) / 3600).alias("hour_no")
     hourly = materialize(orders.groupBy(F.lower("tipo_entrega").alias("tipo_entrega"), hour_no).count())
     history = _in_weeks(hourly.where("hour_no < 0").withColumnRenamed("count", "orders"))
+    trends = _trends(history, trend_half_life)
     forecast = (
-        _in_weeks(_trends(history).selectExpr("*", f"explode(sequence(0, {weeks * WEEK - 1})) AS hour_no"))
-        .join(_profiles(history), ["tipo_entrega", "slot"], "left")
+        _in_weeks(trends.selectExpr("*", f"explode(sequence(0, {weeks * WEEK - 1})) AS hour_no"))
+        .join(_profiles(history, profile_half_life), ["tipo_entrega", "slot"], "left")
         .join(hourly.withColumnRenamed("count", "actual"), ["tipo_entrega", "hour_no"], "left")
         .fillna(0, ["share", "baseline", "actual"])
         .select(

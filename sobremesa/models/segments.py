@@ -31,9 +31,12 @@ def _standardised(customers: DataFrame) -> DataFrame:
     return customers
 
 
-def _centres(customers: DataFrame, k: int) -> list[list[float]]:
-    """Run k-means on the customers' counts in a fine grid, which doesn't grow with their number."""
-    grid = customers.groupBy(*(F.round(name, 1).alias(name) for name in _FEATURES)).count()
+def _centres(customers: DataFrame, k: int, step: float) -> list[list[float]]:
+    """Run k-means on the customers' counts in a fine grid, which doesn't grow with their number.
+
+    With no more than ``k`` occupied cells there is nothing to fit, and the clusters grow from one centre.
+    """
+    grid = customers.groupBy(*((F.round(F.col(name) / step) * step).alias(name) for name in _FEATURES)).count()
     cells, seen = materialize_measured(grid, cells=F.count("*"))
     if seen["cells"] <= k:
         return [[0.0] * len(_FEATURES)]
@@ -72,11 +75,19 @@ def _clusters(customers: DataFrame, centres: list[list[float]], k: int) -> tuple
 
 
 def customer_segments(
-    spark: SparkSession, source: str | Source, output: str | None = None, *, today: str = "2026-01-01", k: int = 5
+    spark: SparkSession,
+    source: str | Source,
+    output: str | None = None,
+    *,
+    today: str = "2026-01-01",
+    k: int = 5,
+    grid_step: float = 0.1,
 ) -> DataFrame:
     """Group the customers by how recently, how often and for how much they order; segment 1 spends least.
 
-    Stores each segment's size and means as ``segment_profiles``.
+    The centres are fitted to all customers, with their features rounded to ``grid_step`` standard deviations.
+    Customers are then assigned by their exact features. Stores each segment's size and means as
+    ``segment_profiles``.
     """
     tables = open_source(spark, source)
     habits = (
@@ -89,7 +100,7 @@ def customer_segments(
         )
     )
     customers = _standardised(referring_to(habits, usuario_id=tables["users"].where(has_role("cliente"))))
-    assigned, clusters = _clusters(customers, _centres(customers, k), k)
+    assigned, clusters = _clusters(customers, _centres(customers, k, grid_step), k)
 
     numbered = list(enumerate(clusters, start=1))
     profiles = ((segment, cluster.customers, *(cluster[name] for name in _MEANS)) for segment, cluster in numbered)

@@ -70,6 +70,14 @@ def test_a_saved_category_model_ignores_case_and_the_dishs_own_label(spark, sour
     assert found[0][3] == found[1][3]
 
 
+def test_a_word_speaks_for_a_bounded_number_of_categories(spark, source, output):
+    taught = [{"nombre": f"plato de tipo{n}", "categoria": f"c{n}", "fecha_creacion": EARLY} for n in range(300)]
+    folder = source(menus=[*taught * 3, {"nombre": "tipo77"}, {"nombre": "plato de tipo77"}])
+    assert rows(models.category_suggestions(spark, folder, output), "suggested") == [("c77",)] * 2
+    vectors = rows(Store(spark, output).read("models/category_suggestions/words"), "lifts")
+    assert max(len(lifts) for (lifts,) in vectors) <= 16
+
+
 def test_no_suggestion_without_examples(spark, source):
     assert rows(models.category_suggestions(spark, source(menus=[{"categoria": "sopa"}]))) == [(1, "sopa", None, None)]
 
