@@ -37,6 +37,11 @@ def _best_first() -> list[Column]:
     return [F.round("score", SCORE_PLACES).desc(), F.col("menu_id")]
 
 
+def _term_bits() -> Column:
+    """Two of 64 bits for each term. A dish that has the term has both among its own."""
+    return F.expr("shiftleft(1L, hash(term)) | shiftleft(1L, hash(term, 1))")
+
+
 def _weighted(index: DataFrame) -> DataFrame:
     """Add the ``weight`` that a posting contributes to a score."""
     # The tf of a dish's field add up to its length, which counts the dishes without a distinct.
@@ -54,14 +59,15 @@ def _weighted(index: DataFrame) -> DataFrame:
 
 def _profiles(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     """Each dish's ``profile`` per field, the weights of its searched terms; ``k`` dishes per profile."""
+    bits = F.bit_or(_term_bits()).alias("bits")
     profiles = (
         _weighted(index)
         .join(probes, _TERM, "left_semi")
         .groupBy("field", "menu_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("profile"), bits)
         .withColumn("signature", F.col("profile").cast("string"))  # text sorts far faster than arrays
     )
-    return top_per_group(profiles, ["signature", "field"], ["menu_id"], k).select("field", "menu_id", "profile")
+    return top_per_group(profiles, ["signature", "field"], ["menu_id"], k).drop("signature", "rank")
 
 
 def _scored(pairs: DataFrame, probes: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -76,29 +82,34 @@ def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: i
     """The pairs of probe and dish that could displace one of the probe's ``leaders``.
 
     ``k`` dishes are known to reach ``bar``. A dish is sought through the strongest of the probe's terms that it
-    has, and ``rest`` is the most that the weaker ones can add. Through the weakest term, only dishes without
-    another are sought, and of those the first ``k`` of each weight are all that can be needed.
+    has, and ``rest`` is the most that the weaker ones can add; less, if its bits show that it lacks the ``next``
+    one. Through the weakest term only dishes without another are sought, and the first ``k`` of each weight do.
     """
 
     def band(weight: str) -> str:
         return f"int(least(greatest({weight}, 0) / best, 1) * {BANDS})"
 
     bars = leaders.where(F.col("rank") == k).selectExpr(*_PROBE, f"score - {2 * 10**-SCORE_PLACES} AS bar")
-    weaker = Window.partitionBy(*_PROBE).orderBy("ceiling", "term").rowsBetween(Window.unboundedPreceding, -1)
+    weakest_first = Window.partitionBy(*_PROBE).orderBy("ceiling", "term")
+    rest = F.sum("ceiling").over(weakest_first.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lag(F.struct("ceiling", _term_bits().alias("bits"))).over(weakest_first)
     sought = (
         terms.join(bars, _PROBE)
         .withColumn("ceiling", F.expr("repeats * best"))
-        .withColumn("rest", F.coalesce(F.sum("ceiling").over(weaker), F.lit(0.0)))
-        .selectExpr(*_PROBE, "term", "best", "rest = 0 AS is_weakest", "(bar - rest) / repeats AS least")
-        .where("least <= best")
-        .withColumn("band", F.expr(f"explode(sequence({band('least')}, {BANDS}))"))
+        .withColumns({"needed": F.col("bar") - F.zeroifnull(rest), "next": following})
+        .where("needed <= ceiling")
+        .withColumn("is_weakest", F.isnull("next"))
+        .withColumn("band", F.expr(f"explode(sequence({band('needed / repeats')}, {BANDS}))"))
     )
     banded = postings.join(terms.select(*_TERM, "best").distinct(), _TERM).selectExpr(
-        *_TERM, "menu_id", "weight", f"{band('weight')} AS band", "false AS is_weakest"
+        *_TERM, "menu_id", "bits", "weight", f"{band('weight')} AS band", "false AS is_weakest"
     )
     firsts = top_per_group(banded, [*_TERM, "weight"], ["menu_id"], k).drop("rank")
-    offered = banded.unionByName(firsts.withColumn("is_weakest", F.lit(True)))
-    return sought.join(offered, [*_TERM, "band", "is_weakest"]).where("weight >= least").select(*_PROBE, "menu_id")
+    return (
+        sought.join(banded.unionByName(firsts.withColumn("is_weakest", F.lit(True))), [*_TERM, "band", "is_weakest"])
+        .where("repeats * weight >= needed + if(bits & next.bits <> next.bits, next.ceiling, 0)")
+        .select(*_PROBE, "menu_id")
+    )
 
 
 def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
@@ -107,7 +118,7 @@ def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     The champions of its terms are scored first. If they are fewer than ``k``, there are no other matches.
     """
     profiles = materialize(_profiles(index, probes, k))
-    postings = profiles.select("field", "menu_id", F.inline("profile"))
+    postings = profiles.select("field", "menu_id", "bits", F.inline("profile"))
     champions = materialize(top_per_group(postings, _TERM, [F.desc("weight"), "menu_id"], k))
     first_scores = _scored(probes.join(champions, _TERM), probes, profiles)
     leaders = materialize(top_per_group(first_scores, _PROBE, _best_first(), k))

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from sobremesa import plans, search
+from sobremesa.search import relevance
 from sobremesa.search.gate import ChangeGate
 from sobremesa.search.index import SearchIndex
 from sobremesa.search.sql import MENU_SEARCH, SEARCH_REINDEX
@@ -62,6 +65,18 @@ def test_pruning_never_changes_a_ranking(spark, source):
     assert_same(search.menu_search(spark, folder), query(folder, MENU_SEARCH))
 
 
+def test_the_scored_rows_grow_no_faster_than_the_data(spark, sample, monkeypatch):
+    def counting(pairs, *others):
+        scored[extract] += pairs.count()
+        return score(pairs, *others)
+
+    scored, score = Counter(), relevance._scored
+    monkeypatch.setattr(relevance, "_scored", counting)
+    for extract in ("sf0.01", "sf0.1"):
+        search.menu_search(spark, str(Path(sample).with_name(extract)))
+    assert scored["sf0.1"] <= 10 * scored["sf0.01"]
+
+
 @pytest.mark.parametrize(
     "refresh", [plans.daily_refresh, search.search_reindex, search.search_term_index, search.search_index_update]
 )
