@@ -275,7 +275,8 @@ FROM numbered LEFT JOIN holders USING (email)
 
 USER_PATCHES = f"""
 WITH allowed AS (
-    SELECT q.* FROM {requests_of("update_user")} q
+    SELECT q.* REPLACE ([name FOR name IN sent IF name <> 'activo' OR lower(caller.rol) = 'admin'] AS sent)
+    FROM {requests_of("update_user")} q
         JOIN users target ON target.id = target_user_id JOIN users caller ON caller.id = usuario_id
     WHERE (lower(caller.email) = lower(target.email) OR lower(caller.rol) = 'admin')
         AND list_has_any(sent, ['email', 'nombre', 'activo'])
