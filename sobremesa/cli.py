@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +48,16 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, default=default, type=type(default), help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder of the service's tables, or a jdbc: address")
-    shared.add_argument("--format", default="parquet", help="file format of the source (default: %(default)s)")
-    shared.add_argument("--files-per-batch", type=int, help="most files that a stream takes on at once")
-    shared.add_argument("--jdbc-settings", type=Path, help="JSON file with the database's properties and table names")
-    shared.add_argument("--changes", help="output folder of request and merge jobs, to read the tables as changed")
+def job_parser(
+    program: str, about: str, jobs: Mapping[str, Callable], shared: argparse.ArgumentParser
+) -> argparse.ArgumentParser:
+    """A command per job, with the ``shared`` options and those that the job's signature names."""
     shared.add_argument("--result", help="new folder that receives the job's whole result as Parquet")
-    parser = argparse.ArgumentParser(prog="sobremesa", description="Analytics for a restaurant ordering service.")
+    parser = argparse.ArgumentParser(prog=program, description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=about.partition("\n")[0], description=about)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, parents=[shared], help=purpose.partition("\n")[0], description=purpose)
         for option in _options(job):
             _add_option(command, option)
         if "output" in inspect.signature(job).parameters:
@@ -70,6 +67,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def options_for(job: Callable, given: argparse.Namespace) -> dict:
+    return {name: value for name, value in vars(given).items() if name in inspect.signature(job).parameters}
+
+
+def deliver(result: DataFrame, folder: str | None) -> DataFrame:
+    """Store the result if there is a folder for it, and show its start."""
+    if folder:
+        result.write.parquet(folder)
+        result = result.sparkSession.read.parquet(folder)
+    result.show(40, truncate=60)
+    return result
+
+
+def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--source", required=True, help="folder of the service's tables, or a jdbc: address")
+    shared.add_argument("--format", default="parquet", help="file format of the source (default: %(default)s)")
+    shared.add_argument("--files-per-batch", type=int, help="most files that a stream takes on at once")
+    shared.add_argument("--jdbc-settings", type=Path, help="JSON file with the database's properties and table names")
+    shared.add_argument("--changes", help="output folder of request and merge jobs, to read the tables as changed")
+    return job_parser("sobremesa", "Analytics for a restaurant ordering service.", JOBS, shared)
+
+
 def _database(spark: SparkSession, address: str, settings: Path | None) -> Database:
     return Database(spark, address, **(json.loads(settings.read_text()) if settings else {}))
 
@@ -94,13 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sobremesa").setLevel(logging.INFO)
     spark, job = get_session(), JOBS[given.job]
-    options = {name: value for name, value in vars(given).items() if name in inspect.signature(job).parameters}
-    options["source"] = _source(spark, given)
+    options = options_for(job, given) | {"source": _source(spark, given)}
     if options.get("database"):
         options["database"] = _database(spark, given.database, given.jdbc_settings)
-    result = job(spark, **options)
-    if given.result:
-        result.write.parquet(given.result)
-        result = spark.read.parquet(given.result)
-    result.show(40, truncate=60)
-    return int(_has_failed_checks(result))
+    return int(_has_failed_checks(deliver(job(spark, **options), given.result)))
