@@ -22,6 +22,7 @@ from sobremesa.llm.batches import Ragged, chunks
 ENCODE_BYTES = 1 << 16
 DICTIONARY_BYTES = 32 << 20
 
+_MARKER = "\x7f"
 _WORD_PROBE = " It's  a\ttest,\r\nof 12\x0b3 words\x0c . "
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -73,19 +74,31 @@ class Tokenizer:
         return whole == list(chain.from_iterable(words))
 
 
-def _encode_all(encode: Encode, texts: pa.Array) -> Ragged:
-    ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for chunk in chunks([pa.record_batch([texts], ["text"])], ENCODE_BYTES):
-        found = encode(chunk["text"].to_pylist())
-        ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-        lengths.append(np.fromiter(map(len, found), np.int64))
-    return Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+def _one_by_one(encode: Encode, texts: list[str]) -> Ragged:
+    found = encode(texts)
+    return Ragged.of_lengths(np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64))
+
+
+def _in_one_text(encode: Encode, words: list[str]) -> Ragged:
+    """Encode words in a single call, with a marker after each. If the marker's id turns up elsewhere, one by one."""
+    marker, ids = encode([_MARKER, f" {_MARKER} ".join([*words, ""])])
+    ids = np.array(ids, "<u4")
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(words):
+        return _one_by_one(encode, words)
+    return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+def _encode_all(encode: Encode, texts: pa.Array, method: Callable[[Encode, list[str]], Ragged]) -> Ragged:
+    runs = chunks([pa.record_batch({"text": texts})], ENCODE_BYTES)
+    parts = [method(encode, run["text"].to_pylist()) for run in runs]
+    return Ragged.of_lengths(np.hstack([ids.values for ids in parts]), np.hstack([ids.lengths for ids in parts]))
 
 
 def encode_texts(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Runs of rows, each with the ids of its texts."""
     for chunk in chunks(batches):
-        yield chunk, _encode_all(encode, chunk["text"])
+        yield chunk, _encode_all(encode, chunk["text"], _one_by_one)
 
 
 def encode_words(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
@@ -94,8 +107,8 @@ def encode_words(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[
         split = pc.ascii_split_whitespace(batch["text"])
         lengths, coded = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
         del split
-        words, spellings = Ragged.of_lengths(coded.indices.to_numpy(), lengths), _encode_all(encode, coded.dictionary)
-        done = 0
+        words, done = Ragged.of_lengths(coded.indices.to_numpy(), lengths), 0
+        spellings = _encode_all(encode, coded.dictionary, _in_one_text)
         for chunk in chunks([batch]):
             own = words.take(np.arange(done, done + chunk.num_rows))
             ids = spellings.take(own.values)

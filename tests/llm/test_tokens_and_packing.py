@@ -7,6 +7,7 @@ from operator import itemgetter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.llm import jobs, packing
 from sobremesa.llm.token_counts import count_tokens
-from sobremesa.llm.tokenizing import Tokenizer, tokenizer_path
+from sobremesa.llm.tokenizing import Tokenizer, encode_words, tokenizer_path
 from sobremesa.sources import Store
 from sobremesa.sources.schemas import small_table
 from tests.llm.corpora import documents, odd_texts, prose
@@ -65,6 +66,13 @@ def test_every_id_lies_in_exactly_one_piece(spark, odd_corpus):
     assert_gapless(placed, 4096)
 
 
+@pytest.mark.parametrize("texts", [["", " "], ["It's a test.", "a  test"], ["the marker \x7f as a word", "a\x7f"]])
+def test_encoding_word_by_word_changes_no_id(texts):
+    encode = Tokenizer.from_file("word_bpe_49k.json").load()
+    ((_, ids),) = encode_words(encode, [pa.record_batch({"text": texts})])
+    assert ids.to_arrow().to_pylist() == encode(texts)
+
+
 def test_a_realistic_corpus_needs_hardly_any_padding(spark, sample, many_slices):
     filled = assert_gapless(jobs.sequence_packing(spark, sample), 4096)
     assert len(filled) <= -(-sum(filled) // 4096) + 1
