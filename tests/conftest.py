@@ -48,7 +48,7 @@ def spark(tmp_path_factory):
 def sample() -> str:
     """A realistic extract of about ten thousand orders."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extract sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extracts sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
