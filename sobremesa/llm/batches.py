@@ -88,7 +88,9 @@ class Ragged:
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length``, one after another."""
-    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+    values = np.repeat(starts + lengths - np.cumsum(lengths, dtype=lengths.dtype), lengths)
+    values += np.arange(len(values), dtype=values.dtype)
+    return values
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Score texts by how well a context-mixing compressor (Mahoney, 2005) predicts them.
 
-A byte is a few binary decisions along a Huffman code. For each, several predictors look up how often either
-bit followed the same last bytes in all of the training text, and one more recalls the passage itself. The
-online mixer of :mod:`~sobremesa.llm.mixer` combines them. A text is read as its words, with A-Z in lower
-case and a blank after each, and then an end mark.
+A byte is a few binary decisions along the Huffman code that the byte before it selects. For each, several
+predictors look up how often either bit followed the same last bytes in all of the training text, and one more
+recalls the passage itself. The online mixer of :mod:`~sobremesa.llm.mixer` combines them. A text is read as its
+words, with A-Z in lower case and a blank after each, and then an end mark.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import BLANK, Ragged, chunks, eight_bytes_at, ranges, scramble, spaced_bytes
 from sobremesa.llm.corpus import only, sample_ids, texts_of
-from sobremesa.llm.mixer import MEMORY_SLOTS, Decisions, even_weights, mix
+from sobremesa.llm.mixer import decision_table, even_weights, mix
 from sobremesa.llm.reduction import reduce_to_array
 from sobremesa.sources.scratch import materialize_measured
 
@@ -33,19 +34,31 @@ TUNING_CHARACTERS, TUNING_PASSES = 400, 12
 
 @dataclass(frozen=True)
 class Contexts:
-    """How bytes become hashed binary decisions. ``code`` lists each byte's steps, as ``2 * tree node + bit``."""
+    """How bytes become hashed binary decisions.
+
+    ``code`` has a row for each byte and each byte before it, with the steps as ``2 * tree node + bit``.
+    """
 
     orders: tuple[int, ...]
     code: Ragged
 
+    @classmethod
+    def fitted(cls, orders: Sequence[int], sample: pa.Array) -> Contexts:
+        pairs = np.bincount(_last_two(_grams(sample, 1).values), minlength=1 << 16).reshape(256, 256)
+        overall = (pairs.sum(axis=1) + 1) / (pairs.sum() + 256)
+        default = _huffman_code(overall)
+        codes = [_huffman_code(followers + overall) if followers.any() else default for followers in pairs.T]
+        paths = pa.array([code[byte] for byte in range(256) for code in codes], pa.list_(pa.uint16()))
+        return cls(tuple(sorted(orders)), Ragged.from_arrow(paths))
+
     def steps(self, grams: np.ndarray) -> Ragged:
-        return self.code.take((grams >> np.uint64(56)).astype(np.intp))
+        return self.code.take(_last_two(grams))
 
     @staticmethod
     def hashes(grams: np.ndarray, steps: Ragged, order: int) -> np.ndarray:
-        """For each step, a hash of its tree node and of the ``order`` bytes before its byte."""
+        """For each step, a hash of its tree node and of the ``order`` bytes before its byte, followed by its bit."""
         context = scramble((grams << np.uint64(8)) >> np.uint64(64 - 8 * order) << np.uint64(3) | np.uint64(order))
-        return np.repeat(context.view(np.int64), steps.lengths) + (steps.values >> 1)
+        return np.repeat(context.astype(np.uint32) << 1, steps.lengths) + steps.values
 
 
 @dataclass(frozen=True)
@@ -74,39 +87,41 @@ def _grams(texts: pa.Array, order: int) -> Ragged:
     return Ragged(grams, text.offsets)
 
 
-def _huffman_code(frequencies: Sequence[int]) -> Ragged:
-    """Frequent bytes get few steps, which about halves the work of eight bits per byte."""
+def _last_two(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(48)).view(np.int64)
+
+
+def _huffman_code(frequencies: np.ndarray) -> list[list[int]]:
+    """Each byte's steps. Likely bytes get few, so prose takes about three decisions per byte and not eight."""
     paths: list[list[int]] = [[] for _ in frequencies]
-    trees = sorted((int(frequency), [byte]) for byte, frequency in enumerate(frequencies))
+    trees = sorted((frequency, [byte]) for byte, frequency in enumerate(frequencies.tolist()))
     for node in range(len(paths) - 1):
         branches = heapq.heappop(trees), heapq.heappop(trees)
         for bit, (_, members) in enumerate(branches):
             for byte in members:
                 paths[byte].insert(0, 2 * node + bit)
         heapq.heappush(trees, (branches[0][0] + branches[1][0], branches[0][1] + branches[1][1]))
-    return Ragged.from_arrow(pa.array(paths))
+    return paths
 
 
-def _prepare(texts: pa.Array, contexts: Contexts, counts: np.ndarray, leave_out: int = 0) -> tuple[Ragged, Decisions]:
+def _prepare(texts: pa.Array, contexts: Contexts, counts: np.ndarray, leave_out: int = 0) -> tuple[Ragged, np.ndarray]:
     """Texts as sequences of decisions. The predictors are asked once per distinct gram.
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
     """
     grams = _grams(texts, max(contexts.orders))
-    coded = pa.array(grams.values).dictionary_encode()
-    distinct, gram = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 4)
     steps = contexts.steps(distinct)
     bit, votes = steps.values & 1, []
     for order in contexts.orders:
-        cell = (2 * contexts.hashes(distinct, steps, order) + bit) & (len(counts) - 1)
-        agreeing, opposing = np.maximum(counts[cell] - leave_out, 0), counts[cell ^ 1]
+        cell = contexts.hashes(distinct, steps, order) & (len(counts) - 1)
+        agreeing, opposing = np.maximum(counts.take(cell) - leave_out, 0), counts.take(cell ^ 1)
         votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)))
     confidence = sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM)
-    recalled = contexts.hashes(distinct, steps, MEMORY_ORDER)
-    mark = (recalled >> 40 << 1 | bit | 0x80).astype(np.uint8)
-    decisions = Decisions(np.stack(votes), confidence, (recalled % MEMORY_SLOTS).astype(np.uint16), mark)
-    lengths = steps.lengths[gram]
-    return Ragged.of_lengths(ranges(steps.offsets[gram], lengths), grams.sums(lengths)), decisions
+    decisions = decision_table(votes, confidence, contexts.hashes(distinct, steps, MEMORY_ORDER) >> 1, bit)
+    lengths = steps.lengths.astype(np.int32).take(gram)
+    stream = ranges(steps.offsets.astype(np.int32).take(gram), lengths)
+    return Ragged.of_lengths(stream, grams.sums(lengths)), decisions
 
 
 def _tuning_passages(texts: DataFrame, count: int) -> pa.Array:
@@ -129,8 +144,7 @@ def train_context_mixer(
         raise ValueError("orders must lie between 1 and 7, and max_cells must be a power of two")
     texts, longest = texts_of(training), max(orders)
     sample = _tuning_passages(texts, tuning_passages)
-    frequencies = np.bincount(_symbols(sample).values, minlength=256)
-    contexts = Contexts(tuple(sorted(orders)), _huffman_code(frequencies + 1))
+    contexts = Contexts.fitted(orders, sample)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, 8 << 20):
@@ -142,7 +156,7 @@ def train_context_mixer(
         steps = contexts.steps(grams)
         uses = np.repeat(batch["uses"].to_numpy(), steps.lengths)
         for order in contexts.orders:
-            np.add.at(cells, (2 * contexts.hashes(grams, steps, order) + (steps.values & 1)) & (len(cells) - 1), uses)
+            np.add.at(cells, contexts.hashes(grams, steps, order) & (len(cells) - 1), uses)
 
     partial = texts.select("text").mapInArrow(count, "gram long, uses long")
     exact, measured = materialize_measured(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), grams=F.count("*"))

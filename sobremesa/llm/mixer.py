@@ -5,9 +5,11 @@ Learning is sequential within a passage, so thousands of passages advance in ste
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from sobremesa.llm.batches import Ragged, ranges
 
@@ -15,30 +17,44 @@ PASSAGE_BITS = 2048
 MEMORY_SLOTS = 2048
 CONFIDENCE_LEVELS, STREAK_LEVELS, REFINER_STEPS = 4, 3, 8
 MIXER_RATE, REFINER_RATE = np.float32(0.003), np.float32(0.01)
+MAX_ODDS = np.float32(12)
 
+_DETAILS = np.dtype([("slot", np.uint16), ("mark", np.uint8), ("confidence", np.uint8)])
+_RUN = 16
 
-@dataclass(frozen=True)
-class Decisions:
-    """What is known about each kind of binary decision: one bit of one byte after one context.
 
-    ``votes`` has a row per corpus predictor: its log odds for the bit that really came. ``confidence`` grades
-    the evidence of the last of them. ``slot`` and ``mark`` address the passage's own memory, where a mark is a
-    check value of the context followed by the bit.
-    """
+def decision_table(
+    votes: Sequence[np.ndarray], confidence: np.ndarray, context: np.ndarray, bit: np.ndarray
+) -> np.ndarray:
+    """One row for each kind of binary decision: one ``bit`` of one byte after one context.
 
-    votes: np.ndarray
-    confidence: np.ndarray
-    slot: np.ndarray
-    mark: np.ndarray
+    A row has each corpus predictor's vote, its log odds for that bit. Its last four bytes grade the
+    ``confidence`` of the last predictor and address the passage's own memory by the hash ``context``: a slot,
+    and a mark made of a check value and the bit. So a step needs a single lookup per lane.
+    """
+    table = np.stack([*votes, votes[0]], axis=1, dtype=np.float32)
+    details = table[:, -1].view(_DETAILS)
+    details["slot"], details["mark"] = context & (MEMORY_SLOTS - 1), context >> 24 << 1 | bit | 0x80
+    details["confidence"] = confidence
+    return table
 
 
 def even_weights(predictors: int) -> np.ndarray:
-    """Untrained weights: a row per corpus predictor and one for the memory, a column per gate."""
-    return np.full((predictors + 1, CONFIDENCE_LEVELS * STREAK_LEVELS), 1 / predictors, np.float32)
+    """Untrained weights: a row per gate, a column per corpus predictor and one for the memory."""
+    return np.full((CONFIDENCE_LEVELS * STREAK_LEVELS, predictors + 1), 1 / predictors, np.float32)
+
 
+def _in_step(stream: np.ndarray, first: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
+    """The next value of every passage that hasn't ended. Passages come longest first, and are read in runs."""
+    runs = sliding_window_view(np.pad(stream, (0, _RUN)), _RUN)
+    for step, busy in enumerate(np.searchsorted(-length, -np.arange(length.max(initial=0))).tolist()):
+        if not step % _RUN:
+            ahead = runs[first[:busy] + step].T.astype(np.intp, order="C")
+        yield ahead[step % _RUN, :busy]
 
-def mix(texts: Ragged, decisions: Decisions, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cost in nats of each text, given as indices into ``decisions``, and the mean of the adapted weights.
+
+def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cost in nats of each text, given as rows of ``decisions``, and the mean of the adapted weights.
 
     Each passage begins with the weights ``start`` and an empty memory, so a text's cost does not depend on
     the other texts. A gate picks the weights by the corpus's confidence and by how long the memory has been
@@ -49,37 +65,37 @@ def mix(texts: Ragged, decisions: Decisions, start: np.ndarray) -> tuple[np.ndar
     first = texts.offsets[text] + PASSAGE_BITS * ranges(0, passages)
     length = np.minimum(texts.offsets[text + 1] - first, PASSAGE_BITS)
     longest_first = np.argsort(-length, kind="stable")
-    text, first, length = text[longest_first], first[longest_first], length[longest_first]
 
-    lanes, gates = len(text), start.shape[1]
-    weights, memory = np.tile(start, lanes), np.zeros(lanes * MEMORY_SLOTS, np.uint8)
+    lanes, (gates, inputs) = len(text), start.shape
+    weights, memory = np.tile(start, (lanes, 1)), np.zeros(lanes * MEMORY_SLOTS, np.uint8)
+    weight_sets = weights.view(f"V{4 * inputs}").ravel()
     corrections, cost = np.zeros(lanes * REFINER_STEPS, np.float32), np.zeros(lanes)
     own_gates, own_memory, own_corrections = np.outer([gates, MEMORY_SLOTS, REFINER_STEPS], np.arange(lanes))
     streak = np.zeros(lanes, np.uint8)
 
-    for step, busy in enumerate(np.searchsorted(-length, -np.arange(length.max(initial=0)))):
-        decision, streak = texts.values.take(first[:busy] + step), streak[:busy]
-        gate = own_gates[:busy] + (decisions.confidence.take(decision) + CONFIDENCE_LEVELS * (streak >> 3))
+    for decision in _in_step(texts.values, first[longest_first], length[longest_first]):
+        votes, busy = decisions.take(decision, axis=0), len(decision)
+        details, streak = votes[:, -1].copy().view(_DETAILS), streak[:busy]
+        gate = own_gates[:busy] + (details["confidence"] + CONFIDENCE_LEVELS * (streak >> 3))
 
-        slot, mark = own_memory[:busy] + decisions.slot.take(decision), decisions.mark.take(decision)
+        slot, mark = own_memory[:busy] + details["slot"], details["mark"].copy()
         difference = memory.take(slot) ^ mark
-        memory[slot], right = mark, difference == 0
-        streak = np.minimum(streak + 1, 8 * STREAK_LEVELS - 1) * right
-        votes = np.vstack([decisions.votes.take(decision, axis=1), right.astype(np.float32) - (difference == 1)])
-
-        chosen = weights.take(gate, axis=1)
-        odds = (chosen * votes).sum(axis=0).clip(-12, 12)
-        chosen += votes * (MIXER_RATE / (1 + np.exp(odds)))
-        for row, adapted in zip(weights, chosen):
-            row[gate] = adapted
-
-        side = np.sign(odds)
-        strength = own_corrections[:busy] + np.minimum(odds * side, REFINER_STEPS - 1).astype(np.intp)
+        memory[slot], right = mark, (difference == 0).view(np.uint8)
+        streak = (streak + (streak < 8 * STREAK_LEVELS - 1).view(np.uint8)) * right
+        votes[:, -1] = right.view(np.int8) - (difference == 1).view(np.int8)
+
+        chosen = weights.take(gate, axis=0)
+        odds = np.maximum(np.minimum(reduce(np.add, (chosen * votes).T), MAX_ODDS), -MAX_ODDS)
+        votes *= np.repeat(MIXER_RATE / (1 + np.exp(odds)), inputs).reshape(busy, inputs)
+        weight_sets[gate] = (chosen + votes).view(weight_sets.dtype).ravel()
+
+        side = (odds > 0).astype(np.float32) - (odds < 0)
+        strength = own_corrections[:busy] + np.minimum(odds * side, REFINER_STEPS - 1).astype(np.int32)
         correction = corrections.take(strength)
         against = np.exp(-odds - side * correction)
         corrections[strength] = correction + REFINER_RATE * side * against / (1 + against)
-        cost[:busy] += np.log1p(against)
+        cost[:busy] += np.log(1 + against)
 
-    shifts = weights.reshape(len(start), lanes, gates) - start[:, None]
-    adapted = start + shifts.sum(axis=1) / np.maximum(shifts.any(axis=0).sum(axis=0), 1)
-    return np.bincount(text, cost, len(texts)), adapted.astype(np.float32)
+    shifts = weights.reshape(lanes, gates, inputs) - start
+    adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]
+    return np.bincount(text[longest_first], cost, len(texts)), adapted.astype(np.float32)

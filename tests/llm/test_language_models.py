@@ -13,7 +13,7 @@ from sobremesa.llm.batches import Ragged
 from sobremesa.llm.context_mixing import context_mixing_scores, train_context_mixer
 from sobremesa.llm.corpus import read_table
 from sobremesa.llm.kneser_ney import discounts, perplexities, train_kneser_ney
-from sobremesa.llm.mixer import Decisions, even_weights, mix
+from sobremesa.llm.mixer import decision_table, even_weights, mix
 from tests.llm.corpora import documents, odd_texts, prose, words_of
 from tests.tables import rows
 
@@ -100,7 +100,7 @@ def test_the_mixer_gives_all_bit_strings_probabilities_that_add_up_to_one():
 
     odds = np.random.default_rng(0).normal(size=(2, 4)).astype(np.float32)
     contexts, bits = np.arange(8) % 4, np.arange(8) // 4
-    decisions = Decisions(np.hstack([-odds, odds]), contexts, contexts, (128 + bits).astype(np.uint8))
+    decisions = decision_table(np.hstack([-odds, odds]), contexts, contexts, bits)
     strings = np.array([decision(string, step) for string in range(4096) for step in range(12)])
     nats, _ = mix(Ragged.of_lengths(strings, np.full(4096, 12)), decisions, even_weights(2))
     assert np.exp(-nats).sum() == pytest.approx(1, abs=1e-4)
