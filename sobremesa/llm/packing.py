@@ -33,10 +33,10 @@ def cut_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     A null or empty text is one piece that holds ``end_id``. Rows without an id are left out, and a repeated id
-    counts once. ``by_word`` is several times faster, for tokenizers that split at white space and drop it.
+    counts once. ``by_word`` is several times faster, for uncased tokenizers that drop white space.
     """
-    if by_word and not tokenizer.drops_white_space():
-        raise ValueError("this tokenizer encodes white space, so it cannot encode words one by one")
+    if by_word and not tokenizer.works_by_word():
+        raise ValueError("this tokenizer heeds case or white space, so it cannot encode words one by one")
     encode = encode_words if by_word else encode_texts
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

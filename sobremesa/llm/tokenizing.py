@@ -23,7 +23,8 @@ ENCODE_BYTES = 1 << 16
 DICTIONARY_BYTES = 32 << 20
 
 _MARKER = "\x7f"
-_WORD_PROBE = " It's  a\ttest,\r\nof 12\x0b3 words\x0c . "
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]]*)$"
+_WORD_PROBE = " It's  A\ttest,\r\nof 12\x0b3 Words?!\x0c . etc. "
 
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -68,10 +69,11 @@ class Tokenizer:
         model.no_padding()
         return lambda texts: [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def drops_white_space(self) -> bool:
-        """Whether a trial text has the same ids as its words have one by one."""
-        whole, *words = self.load()([_WORD_PROBE, *_WORD_PROBE.split()])
-        return whole == list(chain.from_iterable(words))
+    def works_by_word(self) -> bool:
+        """Whether :func:`encode_words` gives a trial text its right ids."""
+        encode = self.load()
+        ((_, ids),) = encode_words(encode, [pa.record_batch({"text": [_WORD_PROBE]})])
+        return ids.to_arrow().to_pylist() == encode([_WORD_PROBE])
 
 
 def _one_by_one(encode: Encode, texts: list[str]) -> Ragged:
@@ -95,6 +97,14 @@ def _encode_all(encode: Encode, texts: pa.Array, method: Callable[[Encode, list[
     return Ragged.of_lengths(np.hstack([ids.values for ids in parts]), np.hstack([ids.lengths for ids in parts]))
 
 
+def _spellings(encode: Encode, words: pa.Array) -> Ragged:
+    """The ids of distinct words. Those that differ only in capitals or closing punctuation share the work."""
+    stems, tails = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(stems), words), tails.fill_null("")]).dictionary_encode()
+    ids = _encode_all(encode, parts.dictionary, _in_one_text).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+    return Ragged(ids.values, ids.offsets[::2].copy())
+
+
 def encode_texts(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Runs of rows, each with the ids of its texts."""
     for chunk in chunks(batches):
@@ -102,13 +112,16 @@ def encode_texts(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 
 def encode_words(encode: Encode, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Like :func:`encode_texts` for a tokenizer that drops white space: a batch's distinct words are encoded once."""
+    """Like :func:`encode_texts`, but each of a batch's distinct words is encoded only once.
+
+    The tokenizer must ignore case, drop white space, and never join a word to the punctuation after it.
+    """
     for batch in chunks(batches, DICTIONARY_BYTES):
         split = pc.ascii_split_whitespace(batch["text"])
         lengths, coded = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
         del split
         words, done = Ragged.of_lengths(coded.indices.to_numpy(), lengths), 0
-        spellings = _encode_all(encode, coded.dictionary, _in_one_text)
+        spellings = _spellings(encode, coded.dictionary)
         for chunk in chunks([batch]):
             own = words.take(np.arange(done, done + chunk.num_rows))
             ids = spellings.take(own.values)

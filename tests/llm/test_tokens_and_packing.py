@@ -21,6 +21,8 @@ from sobremesa.sources.schemas import small_table
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.tables import rows
 
+TRICKY = [*"   \n\x0b\x1c\x85\xa0.,!'<|>sSJ\u030c\u0338ÉßİΣ7😀", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "endoftext"]
+
 
 def encoder(name: str):
     tokenizer = tokenizers.Tokenizer.from_file(str(tokenizer_path(name)))
@@ -66,9 +68,10 @@ def test_every_id_lies_in_exactly_one_piece(spark, odd_corpus):
     assert_gapless(placed, 4096)
 
 
-@pytest.mark.parametrize("texts", [["", " "], ["It's a test.", "a  test"], ["the marker \x7f as a word", "a\x7f"]])
-def test_encoding_word_by_word_changes_no_id(texts):
-    encode = Tokenizer.from_file("word_bpe_49k.json").load()
+@pytest.mark.parametrize("parts", [[" "], TRICKY, [*TRICKY, "\x7f"]], ids=["blank", "tricky", "with the marker"])
+def test_encoding_word_by_word_changes_no_id(parts):
+    random, encode = Random(7), Tokenizer.from_file("word_bpe_49k.json").load()
+    texts = ["".join(random.choices(parts, k=random.randint(0, 9))) for _ in range(5000)]
     ((_, ids),) = encode_words(encode, [pa.record_batch({"text": texts})])
     assert ids.to_arrow().to_pylist() == encode(texts)
 
