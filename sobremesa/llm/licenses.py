@@ -14,6 +14,8 @@ from sobremesa.llm.license_rules import CUES, KINDS, RULES, SENTENCES
 
 UNKNOWN = "unknown"
 
+# What sets an unknown legal sentence apart from prose that merely holds a cue.
+_LEGAL_WORD = r"\b(?:licens|copyright|warrant|liabil)"
 # Notices wrap over lines, so only a stop or an empty line ends a sentence. The stop of "v. 2.0" is none.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*\n"
 
@@ -32,7 +34,9 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
             for name, pattern in known.items()
         )
     )
-    return F.sort_array(F.filter(places, lambda place: place["at"] > 0))["name"]
+    names = F.sort_array(F.filter(places, lambda place: place["at"] > 0))["name"]
+    otherwise = F.array_compact(F.array(F.when(sentence.rlike(_LEGAL_WORD), UNKNOWN)))
+    return F.coalesce(F.get(F.filter(F.array(names), lambda found: F.size(found) > 0), 0), otherwise)
 
 
 def scan_licenses(
@@ -44,8 +48,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licences that each document states, anywhere in its text. No text is shuffled.
 
-    Sentences that hold a cue are normalised and replaced by their identifiers, or by "unknown". The rules are
-    then matched along that sequence, so a licence's clauses must come in order, with no foreign one between.
+    Sentences that hold a cue are normalised and replaced by their identifiers, or by "unknown" if they only
+    sound legal. The rules are then matched along that sequence, so a licence's clauses must come in order, with
+    no foreign one between.
 
     Returns ``doc_id``, the sorted ``licenses``, the most demanding ``kind`` among them, ``sentence_ids``, and
     ``n_unknown`` for review. A null or empty text has empty lists and the kind "none". A licence stated twice
@@ -65,7 +70,6 @@ def scan_licenses(
     text, any_rule = F.col("text"), "|".join(rule for _, _, rule in rules)
     legal = F.filter(F.split(F.when(has_cue(text), text).otherwise(""), _SENTENCE_END), has_cue)
     named = F.transform(F.transform(legal, _normalized), lambda sentence: _identifiers(sentence, sentences))
-    named = F.transform(named, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))
     sequence = F.concat(F.array_join("sentence_ids", " "), F.lit(" "))
     return (
         texts_of(docs)

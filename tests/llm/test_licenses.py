@@ -34,6 +34,7 @@ CASES = {
     "word " * 100_000 + "All rights reserved.": (["All-Rights-Reserved"], "restricted"),
     "This is not licensed under the MIT License.": ([], "none"),
     "She lost her driving license at MIT.": ([], "none"),
+    "Reliable figures are available.": ([], "none"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -44,6 +45,7 @@ def test_sentences_make_a_licence_only_in_the_right_order(spark):
     assert [row[1:3] for row in found] == list(CASES.values())
     assert found[1][3] == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
     assert found[3][3:] == (["bsd_grant", "bsd_source", "unknown", "bsd_binary"], 1)
+    assert [row[3] for row in found[-4:]] == [["unknown"], [], [], []]
 
 
 def test_odd_rows_get_one_verdict_each(spark, odd_corpus):
