@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sobremesa.session import configure
+from sobremesa.operators.ranking import top_per_group
+from sobremesa.session import configure, size_shuffles_for
+from sobremesa.sources.locations import Location
 from sobremesa.sources.scratch import materialize, materialize_measured
 
 BROADCAST_IDS = 1_000_000
@@ -15,11 +17,16 @@ BROADCAST_IDS = 1_000_000
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    location = Location(spark, folder) / f"{name}.parquet"
+    table = configure(spark).read.parquet(location.path)
+    size_shuffles_for(spark, location.size())
+    return table
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def cluster_tasks(rows: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy, however large the table is."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def _id_table(ids: DataFrame) -> tuple[DataFrame, int]:
@@ -62,27 +69,29 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others))
 
 
-def shuffled_order() -> list[Column]:
-    """An order of the documents that looks random and is the same in every run."""
-    return [F.xxhash64("doc_id"), F.col("doc_id")]
+def sample_ids(docs: DataFrame, size: int, per: str | None = None) -> DataFrame:
+    """At most ``size`` ids, of the table or of each value of the column ``per``, drawn evenly and alike in every run.
 
-
-def sample_ids(docs: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` ids, drawn evenly from the whole table."""
-    return docs.select("doc_id").orderBy(*shuffled_order()).limit(size)
+    A hash first thins each group to about twice that size, so no task sorts a large one.
+    """
+    lot, enough = F.xxhash64("doc_id"), 2 * size + 100
+    if per is None:
+        return docs.select("doc_id").where(F.pmod(lot, F.lit(docs.count() + 1)) < enough).orderBy(lot).limit(size)
+    thinned = docs.join(materialize(docs.groupBy(per).count()), per).where(F.pmod(lot, "count") < enough)
+    return top_per_group(thinned.select("doc_id", per), [per], [lot], size).select("doc_id")
 
 
-def with_leader(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Add ``group_size`` and ``leader``: the first ``doc_id``, by ``order`` and then id, of the rows with equal keys.
+def with_leader(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """Add to rows with equal keys their ``leader``, the first ``doc_id`` by ``order`` and then id, and ``group_size``.
 
-    Every group is salted into as many parts as there are shuffle partitions. Only one row per part meets
-    the other parts, and the rows join their own part, so no task sees a whole large group.
+    The size adds up the expression ``weight``. Every group is salted into a part per task. Only one row per
+    part meets the other parts, and the rows join their own part, so no task sees a whole large group.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(rows))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(cluster_tasks(rows))))
     group = Window.partitionBy(*keys)
     parts = (
         salted.groupBy(*keys, "salt")
-        .agg(F.min(F.struct(*order, "doc_id")).alias("first"), F.count("*").alias("rows"))
+        .agg(F.min(F.struct(*order, "doc_id")).alias("first"), F.sum(F.expr(weight)).alias("rows"))
         .select(
             *keys,
             "salt",

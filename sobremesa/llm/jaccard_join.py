@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import Ragged, chunks, scramble, spaced_bytes, word_hashes
 from sobremesa.llm.components import connected_components
-from sobremesa.llm.corpus import only, shuffle_partitions, texts_of, with_leader
+from sobremesa.llm.corpus import only, texts_of, with_leader
 from sobremesa.llm.pair_filters import least_connected, similar_pairs
+from sobremesa.session import shuffle_partitions
 from sobremesa.sources.scratch import materialize
 
 HASH_BITS = 57
@@ -145,7 +146,7 @@ def _block_pairs(ordered: DataFrame, threshold: Fraction, block_size: int) -> Da
             F.when(apart, F.concat("members", "others")).otherwise(F.col("members")).alias("members"),
             F.when(apart, F.size("members")).otherwise(0).alias("split"),
         )
-        .repartition(shuffle_partitions(ordered), "pair")
+        .repartition(shuffle_partitions(ordered.sparkSession), "pair")
     )
 
 

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import BLANK, Ragged, chunks, letter_bytes
-from sobremesa.llm.corpus import only, shuffled_order, texts_of
+from sobremesa.llm.corpus import only, sample_ids, texts_of
 from sobremesa.llm.reduction import reduce_to_array
-from sobremesa.operators.ranking import top_per_group
-from sobremesa.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -49,9 +47,7 @@ def _trigrams(texts: pa.Array) -> Ragged:
 def train_text_model(labelled: DataFrame, *, examples_per_language: int = 1000) -> TextModel:
     """Learn the languages in the column ``lang``, each from at most ``examples_per_language`` documents."""
     texts = texts_of(labelled, language_code(F.col("lang")).alias("lang")).where("lang IS NOT NULL")
-    labels = texts.select("doc_id", "lang")
-    chosen = materialize(top_per_group(labels, ["lang"], shuffled_order(), examples_per_language))
-    languages = sorted(row.lang for row in chosen.where("rank = 1").limit(MAX_LANGUAGES + 1).collect())
+    languages = sorted(row.lang for row in texts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
 
@@ -60,7 +56,8 @@ def train_text_model(labelled: DataFrame, *, examples_per_language: int = 1000)
             trigrams, language = _trigrams(chunk["text"]), pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
             np.add.at(counts.ravel(), language[trigrams.owners] * BUCKETS + trigrams.values, 1)
 
-    counts = reduce_to_array(only(texts, chosen), add, (len(languages), BUCKETS), np.int64)
+    examples = only(texts, sample_ids(texts, examples_per_language, per="lang"))
+    counts = reduce_to_array(examples, add, (len(languages), BUCKETS), np.int64)
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     blended = OWN_SHARE * own + POOLED_SHARE * own.sum(axis=0) / max(len(own), 1) + EVEN_SHARE / BUCKETS
     table = np.log(np.vstack([blended, np.full(BUCKETS, 1 / BUCKETS)])).astype(np.float32)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sobremesa.llm.corpus import shuffle_partitions
+from sobremesa.llm.corpus import cluster_tasks
 
 STRIPE_CELLS = 1 << 13
 _STRIPES = "start long, cells binary"
@@ -51,8 +51,8 @@ def reduce_to_array(
             merged[start] = merge(merged[start], cells) if start in merged else cells
         return (_stripe(start, cells) for start, cells in merged.items())
 
-    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    stripes = rows.coalesce(tasks).mapInArrow(fill, _STRIPES).repartition("start").mapInArrow(gather, _STRIPES)
+    partial = rows.coalesce(cluster_tasks(rows)).mapInArrow(fill, _STRIPES)
+    stripes = partial.repartition("start").mapInArrow(gather, _STRIPES)
     total = np.zeros(math.prod(shape), dtype)
     for start, cells in stripes_of(stripes.toArrow().to_batches()):
         total[start : start + len(cells)] = cells
