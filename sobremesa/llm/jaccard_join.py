@@ -4,8 +4,10 @@ With all n-grams ordered rare first, two sets can only be similar enough if thei
 
 1. Documents with the same set are merged, however many they are.
 2. A set whose whole prefix occurs in no other document has no partner. Most of a corpus leaves here.
-3. The other sets are ordered by exact frequencies and dealt into blocks of bounded size.
-4. Blocks are joined on their prefix n-grams. A pair of sets lies in exactly one pair of blocks, where it is
+3. The other sets are ordered by exact frequencies. *Twins*, which differ only in shingles that no other set
+   has, such as the fillings of one template, relate alike to every set, so they are merged too.
+4. The rest is dealt into blocks of bounded size.
+5. Blocks are joined on their prefix n-grams. A pair of sets lies in exactly one pair of blocks, where it is
    filtered and verified once. Only link counts and a spanning forest leave that task, never all pairs.
 
 N-grams are compared by 57-bit hashes.
@@ -110,6 +112,21 @@ def _rare_first(texts: DataFrame, sets: DataFrame, words: int, threshold: Fracti
     )
 
 
+def _twins(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``first_twin``, the ``twin_copies`` that all its twins stand for, and whether these ``twins_link``."""
+    top, bottom = threshold.as_integer_ratio()
+    digests = ordered.selectExpr(
+        "doc_id",
+        "size",
+        "copies",
+        "xxhash64(1, shared) AS digest_1",
+        "xxhash64(2, shared) AS digest_2",
+        f"{bottom}L * size(shared) >= {top} * (2 * size - size(shared)) AS twins_link",
+    )
+    led = with_leader(digests, ["size", "digest_1", "digest_2"], weight="copies")
+    return led.selectExpr("doc_id", "leader AS first_twin", "group_size AS twin_copies", "twins_link")
+
+
 def _block_pairs(ordered: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """The ``members`` of every two blocks whose prefixes meet. The second block starts at index ``split``.
 
@@ -173,6 +190,29 @@ def _links(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
     return block_pairs.mapInArrow(verify, "high long, low long, links long")
 
 
+def _per_document(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Hand the links and components of the joined sets on to their twins, and from those to their documents."""
+    components = connected_components(links.where("high > low").select("high", "low"))
+    totals = links.groupBy(F.col("high").alias("doc_id")).agg(F.sum("links").alias("links"))
+    joined = materialize(totals.join(components, "doc_id", "left").withColumnRenamed("doc_id", "first_twin"))
+    per_set = materialize(
+        twins.join(joined, "first_twin", "left")
+        .where("twins_link OR links > 0")
+        .selectExpr(
+            "doc_id AS leader",
+            "coalesce(component_id, first_twin) AS component_id",
+            "if(twins_link, twin_copies, NULL) AS alike",
+            "links",
+        )
+    )
+    return classes.join(per_set, "leader", "left").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "if(size = 0, doc_id, coalesce(component_id, leader)) AS component_id",
+        "if(size = 0, 0, coalesce(alike, group_size) - 1 + coalesce(links, 0)) AS n_links",
+    )
+
+
 def jaccard_self_join(docs: DataFrame, *, words: int = 5, similarity: float = 0.8, block_size: int = 256) -> DataFrame:
     """Link all documents whose sets of ``words``-word shingles have a Jaccard index of ``similarity`` or more.
 
@@ -191,15 +231,7 @@ def jaccard_self_join(docs: DataFrame, *, words: int = 5, similarity: float = 0.
     sets = classes.where("doc_id = leader AND size > 0").select("doc_id", "size", F.col("group_size").alias("copies"))
     sets = materialize(_with_possible_partner(texts, sets, words, threshold))
     ordered = materialize(_rare_first(texts, sets, words, threshold))
-    links = materialize(_links(_block_pairs(ordered, threshold, block_size), threshold))
-
-    components = connected_components(links.where("high > low").select("high", "low"))
-    totals = links.groupBy(F.col("high").alias("doc_id")).agg(F.sum("links").alias("links"))
-    linked = materialize(totals.join(components, "doc_id", "left").withColumnRenamed("doc_id", "leader"))
-    blank = F.col("size") == 0
-    return classes.join(linked, "leader", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(blank, F.col("doc_id")).otherwise(F.coalesce("component_id", "leader")).alias("component_id"),
-        F.when(blank, 0).otherwise(F.col("group_size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    twins = materialize(_twins(ordered, threshold))
+    firsts = twins.where("doc_id = first_twin").selectExpr("doc_id", "twin_copies AS copies")
+    distinct = materialize(ordered.drop("copies").join(firsts, "doc_id"))
+    return _per_document(classes, twins, materialize(_links(_block_pairs(distinct, threshold, block_size), threshold)))

@@ -58,6 +58,7 @@ def test_the_join_finds_exactly_the_links_of_comparing_all_pairs(spark, words, s
     shared = prose(random, 60)
     texts = [prose(random, random.randint(1, 120)) for _ in range(25)] + [shared, ""]
     texts += [f"{shared} {prose(random, length)}" for length in range(1, 40)]
+    texts += [f"{shared} " + " ".join(f"own{n}x{word}" for word in range(n // 3 * 5)) for n in range(24)]
     for _ in range(120):
         texts.append(edited(random, random.choice(texts), random.choice([0, 0.01, 0.03, 0.1])))
     random.shuffle(texts)
@@ -67,16 +68,18 @@ def test_the_join_finds_exactly_the_links_of_comparing_all_pairs(spark, words, s
     assert rows(found) == compare_all_pairs(texts, words, Fraction(similarity))
 
 
-def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("ending", ["own{0}", "a{1} b{2} x b{2}"], ids=["twins", "no twins"])
+def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark, monkeypatch, ending):
     def counting(edges):
         passed_on.append(edges.count())
         return connected_components(edges)
 
-    passed_on, base = [], prose(Random(3), 60)
+    passed_on, base = [], prose(Random(3), 100)
     monkeypatch.setattr(jaccard_join, "connected_components", counting)
-    found = jaccard_join.jaccard_self_join(documents(spark, (f"{base} tail{n}" for n in range(1500))))
+    texts = (f"{base} {ending.format(n, *divmod(n, 40))}" for n in range(1500))
+    found = jaccard_join.jaccard_self_join(documents(spark, texts), words=2)
     assert set(rows(found, "component_id", "n_links")) == {(0, 1499)}
-    assert passed_on[0] < 10 * 1500
+    assert passed_on[0] == 0 if ending.startswith("own") else 1499 <= passed_on[0] < 10 * 1500
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
