@@ -36,7 +36,7 @@ def count_tokens(
     distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
 
     table = f"token_counts/tokenizer={tokenizer.version_digest()}"
-    stored = cache.read_or_empty(table, _COUNTS).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    stored = cache.read_or_empty(table, _COUNTS).join(distinct, "digest", "left_semi").dropDuplicates(["digest"])
     looked_up = materialize(distinct.join(stored, "digest", "left"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
