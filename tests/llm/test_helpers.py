@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from itertools import count
 
 import pyarrow as pa
 import pytest
@@ -9,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sobremesa.llm import corpus, jobs
+from sobremesa.llm.__main__ import main
 from sobremesa.llm.batches import chunks, spaced_bytes, word_hashes
-from tests.llm.corpora import odd_texts, words_of
+from tests.llm.corpora import odd_texts, words_of, write_corpus
 from tests.tables import rows
 
 
@@ -41,13 +44,38 @@ def test_a_dominant_group_finds_its_leader_in_many_tasks(spark, many_slices, not
     assert max(Counter(row[2] for row in found).values()) < 1600
 
 
+def test_samples_are_bounded_and_take_small_groups_whole(spark):
+    docs = spark.range(5003).selectExpr("id AS doc_id", "id div 5000 AS lang")
+    assert corpus.sample_ids(docs, 40).count() == 40
+    assert Counter(doc_id // 5000 for (doc_id,) in rows(corpus.sample_ids(docs, 40, per="lang"))) == {0: 40, 1: 3}
+
+
 @pytest.mark.parametrize("job", jobs.__all__)
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     result = getattr(jobs, job)(spark, empty_corpus)
     assert result.collect() == [] and {"doc_id", "doc_ids"} & set(result.columns)
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (jobs.quality_classifier, "kept", True),
+        (jobs.language_model_scores, "train_tokens", 0),
+        (jobs.benchmark_decontamination, "contaminated", False),
+    ],
+)
+def test_a_document_gets_its_verdict_with_nothing_to_learn_from(spark, tmp_path, job, column, expected):
+    held_out = next(doc_id for doc_id in count() if zlib.crc32(str(doc_id).encode()) % 7 == 2)
+    folder = write_corpus(tmp_path, documents=[(held_out, "all alone", None, None)], benchmark=[(1, "?")])
+    assert rows(job(spark, folder), "doc_id", column) == [(held_out, expected)]
+
+
 @pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.license_scan])
 def test_dedup_and_licence_scans_run_no_python_on_the_executors(spark, odd_corpus, monkeypatch, job):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     assert job(spark, odd_corpus).toArrow().num_rows == len(odd_texts())
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_corpus, output):
+    main(["token_counts", "--source", odd_corpus, "--output", output, "--result", f"{output}/counts", "--limit", "0"])
+    assert spark.read.parquet(f"{output}/counts").where("over_limit").count() == sum(map(bool, odd_texts().values()))
