@@ -61,11 +61,11 @@ def _strung(stops: DataFrame, distances: Distances) -> DataFrame:
     return stops.join(chained(routes, "restaurante_id", "is_remote"), ["is_remote", "restaurante_id"])
 
 
-def _driven(stops: DataFrame, driver: str, distances: Distances) -> DataFrame:
-    """Add ``position``, ``is_pickup``, ``transfer_km`` and ``km`` for one courier per value of ``driver``."""
-    numbered = with_position(stops, _STRING, [driver])
-    before = numbered.selectExpr(driver, "position + 1 AS position", "place AS last_place", "restaurante_id AS last")
-    legs = numbered.join(before, [driver, "position"], "left").selectExpr(
+def _driven(stops: DataFrame, per: str, distances: Distances) -> DataFrame:
+    """Add ``position``, ``is_pickup``, ``transfer_km`` and ``km`` if one courier serves each value of ``per``."""
+    numbered = with_position(stops, _STRING, [per])
+    before = numbered.selectExpr(per, "position + 1 AS position", "place AS last_place", "restaurante_id AS last")
+    legs = numbered.join(before, [per, "position"], "left").selectExpr(
         "*",
         "last IS DISTINCT FROM restaurante_id AS is_pickup",
         "coalesce(last_place, origin) AS here",
