@@ -1,6 +1,6 @@
 """Score texts by how well a context-mixing compressor (Mahoney, 2005) predicts them.
 
-A byte is a few binary decisions along the Huffman code that the byte before it selects. For each, several
+A byte is a few binary decisions along the Huffman code that the two bytes before it select. For each, several
 predictors look up how often either bit followed the same last bytes in all of the training text, and one more
 recalls the passage itself. The online mixer of :mod:`~sobremesa.llm.mixer` combines them. A text is read as its
 words, with A-Z in lower case and a blank after each, and then an end mark.
@@ -26,33 +26,40 @@ from sobremesa.llm.reduction import reduce_to_array
 from sobremesa.sources.scratch import materialize_measured
 
 END_BYTE = 0xFF  # never part of UTF-8
+TREES = 512
 MEMORY_ORDER = 3
 PRIOR_COUNT = np.float32(0.25)
 CONFIDENT_FROM = (1, 4, 32)
 TUNING_CHARACTERS, TUNING_PASSES = 400, 12
+COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Contexts:
     """How bytes become hashed binary decisions.
 
-    ``code`` has a row for each byte and each byte before it, with the steps as ``2 * tree node + bit``.
+    ``tree`` picks a Huffman tree by the two bytes before; rare pairs share tree 0. ``code`` has a row for each
+    tree and byte, with the steps as ``2 * tree node + bit``.
     """
 
     orders: tuple[int, ...]
+    tree: np.ndarray
     code: Ragged
 
     @classmethod
     def fitted(cls, orders: Sequence[int], sample: pa.Array) -> Contexts:
-        pairs = np.bincount(_last_two(_grams(sample, 1).values), minlength=1 << 16).reshape(256, 256)
-        overall = (pairs.sum(axis=1) + 1) / (pairs.sum() + 256)
-        default = _huffman_code(overall)
-        codes = [_huffman_code(followers + overall) if followers.any() else default for followers in pairs.T]
-        paths = pa.array([code[byte] for byte in range(256) for code in codes], pa.list_(pa.uint16()))
-        return cls(tuple(sorted(orders)), Ragged.from_arrow(paths))
+        before, byte = _last_three(_grams(sample, 2).values)
+        pairs, uses = np.unique(before, return_counts=True)
+        common, tree = pairs[np.argsort(-uses, kind="stable")[:TREES]], np.zeros(1 << 16, np.int32)
+        tree[common] = np.arange(len(common)) + 1
+        overall = (np.bincount(byte, minlength=256) + 1) / (len(byte) + 256)
+        followers = np.bincount(256 * tree[before] + byte, minlength=256 * (len(common) + 1)).reshape(-1, 256)
+        paths = [path for counts in followers for path in _huffman_code(counts + overall)]
+        return cls(tuple(sorted(orders)), tree, Ragged.from_arrow(pa.array(paths, pa.list_(pa.uint16()))))
 
     def steps(self, grams: np.ndarray) -> Ragged:
-        return self.code.take(_last_two(grams))
+        before, byte = _last_three(grams)
+        return self.code.take(256 * self.tree[before] + byte)
 
     @staticmethod
     def hashes(grams: np.ndarray, steps: Ragged, order: int) -> np.ndarray:
@@ -87,8 +94,10 @@ def _grams(texts: pa.Array, order: int) -> Ragged:
     return Ragged(grams, text.offsets)
 
 
-def _last_two(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(48)).view(np.int64)
+def _last_three(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bytes before each gram's byte, as one number, and that byte."""
+    last = (grams >> np.uint64(40)).view(np.int64)
+    return last & 0xFFFF, last >> 16
 
 
 def _huffman_code(frequencies: np.ndarray) -> list[list[int]]:
@@ -147,7 +156,7 @@ def train_context_mixer(
     contexts = Contexts.fitted(orders, sample)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, 8 << 20):
+        for batch in chunks(batches, COUNTING_BYTES):
             grams = np.concatenate([_grams(chunk["text"], longest).values for chunk in chunks([batch])])
             yield pa.record_batch(list(np.unique(grams.view(np.int64), return_counts=True)), ["gram", "uses"])
 
