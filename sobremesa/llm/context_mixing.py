@@ -31,7 +31,8 @@ MEMORY_ORDER = 3
 PRIOR_COUNT = np.float32(0.25)
 CONFIDENT_FROM = (1, 4, 32)
 TUNING_CHARACTERS, TUNING_PASSES = 400, 12
-COUNTING_BYTES = 8 << 20
+# More text at once makes fewer rows to shuffle and more lanes to mix, and takes more memory.
+COUNTING_BYTES, SCORING_BYTES = 8_000_000, 1_600_000
 
 
 @dataclass(frozen=True)
@@ -77,16 +78,11 @@ class ContextMixingModel:
     weights: np.ndarray
 
 
-def _symbols(texts: pa.Array) -> Ragged:
-    """The bytes to predict."""
-    text = spaced_bytes(texts)
-    solid = text.values != BLANK
-    return text.where(solid | np.roll(solid, 1)).closed_by(END_BYTE)
-
-
 def _grams(texts: pa.Array, order: int) -> Ragged:
     """Each byte to predict, in the top byte of an integer, above the ``order`` bytes before it in its text."""
-    text = _symbols(texts)
+    text = spaced_bytes(texts)
+    solid = text.values != BLANK
+    text = text.where(solid | np.roll(solid, 1)).closed_by(END_BYTE)
     grams = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), text.values]))[:-7].copy()
     for position in range(order):
         grams[text.offsets[:-1][text.lengths > position] + position] |= np.uint64((1 << 8 * (7 - position)) - 1)
@@ -113,12 +109,11 @@ def _huffman_code(frequencies: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def _prepare(texts: pa.Array, contexts: Contexts, counts: np.ndarray, leave_out: int = 0) -> tuple[Ragged, np.ndarray]:
+def _prepare(grams: Ragged, contexts: Contexts, counts: np.ndarray, leave_out: int = 0) -> tuple[Ragged, np.ndarray]:
     """Texts as sequences of decisions. The predictors are asked once per distinct gram.
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
     """
-    grams = _grams(texts, max(contexts.orders))
     gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 4)
     steps = contexts.steps(distinct)
     bit, votes = steps.values & 1, []
@@ -172,7 +167,7 @@ def train_context_mixer(
     cells = min(max_cells, 32 << measured["grams"].bit_length())
     counts = reduce_to_array(exact, add, (cells,), np.int64).astype(np.float32)
 
-    weights, prepared = even_weights(len(orders)), _prepare(sample, contexts, counts, leave_out=1)
+    weights, prepared = even_weights(len(orders)), _prepare(_grams(sample, longest), contexts, counts, leave_out=1)
     for _ in range(TUNING_PASSES):
         _, weights = mix(*prepared, weights)
     return ContextMixingModel(contexts, counts, weights)
@@ -188,10 +183,10 @@ def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFra
     counts = docs.sparkSession.sparkContext.broadcast(model.counts)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            nats, _ = mix(*_prepare(chunk["text"], contexts, counts.value), weights)
-            n_bytes = _symbols(chunk["text"]).lengths
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": n_bytes, "nats": nats})
+        for chunk in chunks(batches, SCORING_BYTES):
+            grams = _grams(chunk["text"], max(contexts.orders))
+            nats, _ = mix(*_prepare(grams, contexts, counts.value), weights)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": grams.lengths, "nats": nats})
 
     return (
         texts_of(docs)

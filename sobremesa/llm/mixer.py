@@ -15,9 +15,9 @@ from sobremesa.llm.batches import Ragged, ranges
 
 PASSAGE_BITS = 2048
 MEMORY_SLOTS = 2048
-CONFIDENCE_LEVELS, STREAK_LEVELS, REFINER_STEPS = 4, 3, 8
+CONFIDENCE_LEVELS, STREAK_LEVELS = 4, 3
 MIXER_RATE, REFINER_RATE = np.float32(0.003), np.float32(0.01)
-MAX_ODDS = np.float32(12)
+MAX_ODDS = 12
 
 _DETAILS = np.dtype([("slot", np.uint16), ("mark", np.uint8), ("confidence", np.uint8)])
 _RUN = 16
@@ -58,7 +58,7 @@ def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.nda
 
     Each passage begins with the weights ``start`` and an empty memory, so a text's cost does not depend on
     the other texts. A gate picks the weights by the corpus's confidence and by how long the memory has been
-    right. The refiner then corrects the mixed log odds by what it has learned about odds of that strength.
+    right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
     """
     passages = -(-texts.lengths // PASSAGE_BITS)
     text = np.repeat(np.arange(len(texts)), passages)
@@ -69,32 +69,34 @@ def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.nda
     lanes, (gates, inputs) = len(text), start.shape
     weights, memory = np.tile(start, (lanes, 1)), np.zeros(lanes * MEMORY_SLOTS, np.uint8)
     weight_sets = weights.view(f"V{4 * inputs}").ravel()
-    corrections, cost = np.zeros(lanes * REFINER_STEPS, np.float32), np.zeros(lanes)
-    own_gates, own_memory, own_corrections = np.outer([gates, MEMORY_SLOTS, REFINER_STEPS], np.arange(lanes))
-    streak = np.zeros(lanes, np.uint8)
+    gains, cost = np.ones(lanes * (MAX_ODDS + 1), np.float32), np.zeros(lanes, np.float32)
+    own_gates, own_memory, own_gains = np.outer([gates, MEMORY_SLOTS, MAX_ODDS + 1], np.arange(lanes))
+    streak, spent = np.zeros(lanes, np.uint8), cost
 
     for decision in _in_step(texts.values, first[longest_first], length[longest_first]):
-        votes, busy = decisions.take(decision, axis=0), len(decision)
-        details, streak = votes[:, -1].copy().view(_DETAILS), streak[:busy]
-        gate = own_gates[:busy] + (details["confidence"] + CONFIDENCE_LEVELS * (streak >> 3))
-
-        slot, mark = own_memory[:busy] + details["slot"], details["mark"].copy()
+        if len(decision) < len(streak):
+            per_lane = own_gates, own_memory, own_gains, streak, spent
+            own_gates, own_memory, own_gains, streak, spent = (values[: len(decision)] for values in per_lane)
+        votes = decisions.take(decision, axis=0)
+        details = votes[:, -1].view(_DETAILS)
+        gate = own_gates + (details["confidence"] + CONFIDENCE_LEVELS * (streak >> 3))
+
+        slot, mark = own_memory + details["slot"], details["mark"].copy()
         difference = memory.take(slot) ^ mark
         memory[slot], right = mark, (difference == 0).view(np.uint8)
         streak = (streak + (streak < 8 * STREAK_LEVELS - 1).view(np.uint8)) * right
         votes[:, -1] = right.view(np.int8) - (difference == 1).view(np.int8)
 
         chosen = weights.take(gate, axis=0)
-        odds = np.maximum(np.minimum(reduce(np.add, (chosen * votes).T), MAX_ODDS), -MAX_ODDS)
-        votes *= np.repeat(MIXER_RATE / (1 + np.exp(odds)), inputs).reshape(busy, inputs)
-        weight_sets[gate] = (chosen + votes).view(weight_sets.dtype).ravel()
-
-        side = (odds > 0).astype(np.float32) - (odds < 0)
-        strength = own_corrections[:busy] + np.minimum(odds * side, REFINER_STEPS - 1).astype(np.int32)
-        correction = corrections.take(strength)
-        against = np.exp(-odds - side * correction)
-        corrections[strength] = correction + REFINER_RATE * side * against / (1 + against)
-        cost[:busy] += np.log(1 + against)
+        odds = reduce(np.add, (chosen * votes).T).clip(-MAX_ODDS, MAX_ODDS)
+        chosen += votes * (MIXER_RATE / (1 + np.exp(odds)))[:, None]
+        weight_sets[gate] = chosen.view(weight_sets.dtype).ravel()
+
+        strength = own_gains + np.abs(odds).astype(np.int32)
+        gain = gains.take(strength)
+        surprise = 1 + np.exp(-gain * odds)
+        gains[strength] = gain + (REFINER_RATE - REFINER_RATE / surprise) * odds
+        spent += np.log(surprise)
 
     shifts = weights.reshape(lanes, gates, inputs) - start
     adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]
