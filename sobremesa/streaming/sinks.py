@@ -98,15 +98,15 @@ class MonthlyTable:
         rows, state = conform(rows, self._ddl), self._settled()
         if state is None:
             self._write(rows)
-            self._note(pending=0)
+            self._note(pending=0, allowance=self._store.count(self._name))
             return
         changes, batch = rows.withColumn("is_row", F.lit(True)), state["pending"] + 1
         if outdated is not None:
             gone = outdated.selectExpr(*self._key, *MONTH, "false AS is_row")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        written = state["changes"] + self._store.write(f"{self._changes}/batch={batch}", changes.hint("rebalance"))
-        self._note(pending=batch, changes=written)
-        if batch >= FOLD_AFTER_BATCHES or written > self._store.count(self._name):
+        written = self._store.write(f"{self._changes}/batch={batch}", changes.hint("rebalance"))
+        self._note(pending=batch, allowance=state["allowance"] - written)
+        if batch >= FOLD_AFTER_BATCHES or written > state["allowance"]:
             self.fold()
 
     def fold(self) -> None:
@@ -126,14 +126,15 @@ class MonthlyTable:
             for emptied in set(state["folding"]) - self._write(folded):
                 partition = f"{self._name}/year={emptied // 100}/month={emptied % 100}"
                 self._store.write(partition, folded.drop(*MONTH).limit(0))
-            self._note(pending=0)
+            self._note(pending=0, allowance=self._store.count(self._name))
         return self._journal.last()
 
     def _pending(self, batches: int) -> DataFrame:
         return self._store.read(self._changes, f"{self._ddl}, is_row boolean, batch int").where(f"batch <= {batches}")
 
-    def _note(self, pending: int, changes: int = 0, folding: Sequence[int] = ()) -> None:
-        progress = {"pending": pending, "changes": changes, "folding": list(folding)}
+    def _note(self, pending: int, allowance: int = 0, folding: Sequence[int] = ()) -> None:
+        """Record the batches that count, and how many more changes may come before they outnumber the rows."""
+        progress = {"pending": pending, "allowance": allowance, "folding": list(folding)}
         self._journal.append({"columns": self._columns, "key": self._key, **progress})
 
     def _write(self, rows: DataFrame) -> set[int]:
