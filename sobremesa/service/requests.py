@@ -11,6 +11,7 @@ from sobremesa.functions.rules import any_of
 from sobremesa.functions.times import stamped
 from sobremesa.operators.merging import last_id, supplies
 from sobremesa.operators.ranking import top_per_group, with_position
+from sobremesa.service.email_claims import refused_claims
 from sobremesa.sources import Source
 from sobremesa.sources.schemas import log_of
 from sobremesa.sources.scratch import materialize
@@ -100,12 +101,11 @@ def with_unique_emails(judged: DataFrame, stored: DataFrame) -> DataFrame:
 def with_email_changes_checked(patches: DataFrame, stored: DataFrame) -> DataFrame:
     """Of the patches accepted so far, refuse those that would give their row another row's e-mail.
 
-    A free e-mail goes to the row that asks first. One that a row gives up is free from the next run on.
+    A free e-mail goes to the row that asks first. One that a row gives up is free for any later patch.
     """
-    patches, pair = materialize(patches), ["id", "email"]
-    claims = patches.where((F.col("verdict") == ACCEPTED) & supplies("email")).join(stored, pair, "left_anti")
-    granted = top_per_group(claims, ["email"], ARRIVAL, 1).join(stored, "email", "left_anti")
-    denied = claims.join(granted, pair, "left_anti").selectExpr("request_id", "'email_taken' AS denial")
+    patches = materialize(patches)
+    claims = patches.where((F.col("verdict") == ACCEPTED) & supplies("email"))
+    denied = refused_claims(claims, stored, ARRIVAL).withColumn("denial", F.lit("email_taken"))
     judged = patches.join(denied, "request_id", "left")
     return judged.withColumn("verdict", F.coalesce("denial", "verdict")).drop("denial")
 

@@ -45,13 +45,23 @@ def _with_unique_emails(table: str) -> str:
 
 
 def _with_free_emails(table: str, target: str) -> str:
-    first_to_ask = f"first({target}) OVER (PARTITION BY claim ORDER BY received_at, request_id)"
     return f"""(
-    SELECT * FROM (
-        SELECT p.*, if('email' IN sent AND p.email <> t.email, p.email, NULL) AS claim
-        FROM allowed p JOIN {table} t ON t.id = p.{target}
+    WITH RECURSIVE claims AS MATERIALIZED (
+        SELECT request_id, {target} AS id, email, row_number() OVER (ORDER BY received_at, request_id) AS turn
+        FROM allowed WHERE 'email' IN sent
+    ),
+    replay AS (
+        SELECT 0::BIGINT AS turn, list(struct_pack(id, email)) AS holders, NULL::BIGINT AS refused
+        FROM {table} WHERE id IN (SELECT id FROM claims) OR email IN (SELECT email FROM claims)
+        UNION ALL
+        SELECT turn, [if(h.id = id AND NOT taken, struct_pack(id, email), h) FOR h IN holders],
+            if(taken, request_id, NULL)
+        FROM (
+            SELECT c.*, holders, list_bool_and([h.id <> c.id FOR h IN holders IF h.email = c.email]) IS TRUE AS taken
+            FROM replay r JOIN claims c ON c.turn = r.turn + 1
+        )
     )
-    QUALIFY claim IS NULL OR (claim NOT IN (SELECT email FROM {table}) AND {target} = {first_to_ask}))"""
+    SELECT * FROM allowed ANTI JOIN replay ON request_id = refused)"""
 
 
 def _page_requests(kind: str) -> str:

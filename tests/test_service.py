@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from sobremesa import plans, service
+from sobremesa.service.email_claims import refused_claims
 from sobremesa.sources import Store
 from sobremesa.sources.locations import Journal
-from sobremesa.sources.schemas import OPERATIONAL_TABLES
+from sobremesa.sources.schemas import OPERATIONAL_TABLES, small_table
 from sobremesa.sources.working import WorkingTables
 from tests.outages import Outage, outage, outage_before_seal
 from tests.tables import NOON, at, rows
@@ -128,17 +129,45 @@ def test_the_change_feed_can_be_applied_again(spark, source, output):
     assert rows(service.orders_upsert(spark, folder, output).where("outcome = 'kept'"), *columns) == first
 
 
-def test_a_free_email_goes_to_the_account_that_asks_first(spark, source):
-    def change(user, email):
-        own = {"usuario_id": user, "target_user_id": user}
-        return own | {"kind": "update_user", "sent": ["email"], "body": {"email": email}}
+def change(user: int, email: str) -> dict:
+    own = {"usuario_id": user, "target_user_id": user}
+    return own | {"kind": "update_user", "sent": ["email"], "body": {"email": email}}
+
 
-    requests = [change(1, "free"), change(2, "free"), change(1, "free"), change(3, "a"), change(3, "c")]
+def test_a_free_email_goes_to_the_account_that_asks_first(spark, source):
+    requests = [change(1, "free"), change(2, "free"), change(1, "free"), change(3, "b"), change(3, "c")]
     folder = source(users=[{"email": email} for email in "abc"], service_calls=requests)
     users = service.user_patches(spark, folder)
     assert rows(users, "id", "email", "patches") == [(1, "free", 2), (2, "b", 0), (3, "c", 1)]
 
 
+def test_an_email_is_free_from_the_moment_it_is_given_up(spark, source):
+    too_early, too_late, direct_swap = change(3, "a"), change(1, "a"), [change(3, "d"), change(4, "c")]
+    requests = [too_early, change(1, "new"), change(2, "a"), too_late, change(1, "b"), *direct_swap]
+    users = service.user_patches(spark, source(users=[{"email": email} for email in "abcd"], service_calls=requests))
+    assert rows(users, "id", "email", "patches") == [(1, "b", 2), (2, "a", 1), (3, "c", 0), (4, "d", 0)]
+
+
+@pytest.mark.parametrize("slice_size", [1000, 50])
+def test_rival_claims_end_as_if_handled_one_by_one(spark, slice_size):
+    random, emails = Random(11), [f"e{n}" for n in range(40)]
+    held = {row: random.choice(emails) for row in range(30)}
+    claims = [(request, random.randrange(30), random.choice(emails)) for request in range(300)]
+    found = refused_claims(
+        small_table(spark, claims, "request_id long, id long, email string"),
+        small_table(spark, list(held.items()), "id long, email string"),
+        ["request_id"],
+        slice_size=slice_size,
+    )
+    refused = []
+    for request, row, email in claims:
+        if held[row] != email and email in held.values():
+            refused.append((request,))
+        else:
+            held[row] = email
+    assert rows(found) == refused and 50 < len(refused) < 250
+
+
 def test_only_an_admin_can_switch_an_account_on_or_off(spark, source, output):
     def switch(caller, target, active):
         call = {"kind": "update_user", "usuario_id": caller, "target_user_id": target}
