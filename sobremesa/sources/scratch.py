@@ -8,9 +8,9 @@ shuffles both sides for that join, so an aggregate is written down before it is
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -60,6 +60,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return table
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, and remove the working tables that ``compute`` made on the way to its result."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, such as a loop's old states. Any other is left alone."""
     for table in tables:

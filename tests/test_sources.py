@@ -49,6 +49,17 @@ def test_a_scope_removes_only_its_own_working_tables(spark):
     assert not any(Location(spark, file).exists() for file in inside)
 
 
+def test_a_result_outlives_the_working_tables_that_led_to_it(spark):
+    def compute():
+        step = scratch.materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    files = []
+    assert scratch.materialize_result(spark, compute).count() == 2
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_only_a_working_table_itself_can_be_released(spark):
     kept, released = scratch.materialize(spark.range(3)), scratch.materialize(spark.range(3))
     scratch.release(kept.where("id > 0"), released)
