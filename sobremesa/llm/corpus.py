@@ -13,6 +13,8 @@ from sobremesa.sources.locations import Location
 from sobremesa.sources.scratch import materialize, materialize_measured
 
 BROADCAST_IDS = 1_000_000
+# A Bloom filter of ids has at most this many rows of 512 bits. With more ids it would let too much through.
+SCREEN_ROWS, SCREENED_IDS = 1 << 19, 50_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,20 +31,51 @@ def cluster_tasks(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _id_table(ids: DataFrame) -> tuple[DataFrame, int]:
-    """Write ids down and count them. Up to ``BROADCAST_IDS`` are broadcast; more are joined by a shuffle."""
-    table, measured = materialize_measured(ids.select("doc_id"), rows=F.count("*"))
-    return (F.broadcast(table) if measured["rows"] <= BROADCAST_IDS else table), measured["rows"]
+def _screened(docs: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose id may be among the ``count`` ``ids``, and the others, without a shuffle.
+
+    In a split-block Bloom filter, an id picks one row and sets one bit in each of its eight words.
+    """
+
+    def place(table: DataFrame) -> tuple[Column, list[Column]]:
+        key = table["doc_id"].try_cast("long")
+        bits = [F.shiftright(F.xxhash64(key, F.lit(1)), 6 * word).bitwiseAND(63).cast("int") for word in range(8)]
+        return F.pmod(F.xxhash64(key), F.lit(min(SCREEN_ROWS, count // 32 + 1))), bits
+
+    row, bits = place(ids)
+    words = F.array(*(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in bits))
+    screen = F.broadcast(materialize(ids.groupBy(row.alias("row")).agg(words.alias("words"))))
+    row, bits = place(docs)
+    passes = [screen["row"] == row, *(F.bit_get(screen["words"][word], bit) == 1 for word, bit in enumerate(bits))]
+    return docs.join(screen, passes, "left_semi"), docs.join(screen, passes, "left_anti")
+
+
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id``. The number of ids decides how few texts it shuffles, never its result.
+
+    Up to ``BROADCAST_IDS`` it shuffles none, and up to ``SCREENED_IDS`` only those that pass a Bloom filter.
+    """
+
+    def joined(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.join(wanted, "doc_id", how).select(*map(_quoted, docs.columns))
+
+    ids, measured = materialize_measured(ids.select("doc_id"), rows=F.count("*"))
+    if measured["rows"] <= BROADCAST_IDS:
+        return joined(docs, F.broadcast(ids))
+    if measured["rows"] > SCREENED_IDS:
+        return joined(docs, ids)
+    doubtful, cleared = _screened(docs, ids, measured["rows"])
+    return joined(doubtful, ids).union(cleared) if how == "left_anti" else joined(doubtful, ids)
 
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
-    return docs.join(_id_table(ids)[0], "doc_id", "left_semi").select(*map(_quoted, docs.columns))
+    return _by_id(docs, ids, "left_semi")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
-    return docs.join(_id_table(ids)[0], "doc_id", "left_anti").select(*map(_quoted, docs.columns))
+    return _by_id(docs, ids, "left_anti")
 
 
 def _quoted(name: str) -> str:

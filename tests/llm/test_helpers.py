@@ -31,12 +31,31 @@ def test_chunks_keep_every_row_whole_and_in_order():
     assert len(parts) > 2 and sum(parts, []) == texts
 
 
-@pytest.mark.parametrize("broadcast_ids", [1000, 0], ids=["broadcast", "shuffle"])
-def test_odd_rows_become_one_text_per_id(spark, odd_corpus, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(corpus, "BROADCAST_IDS", broadcast_ids)
+@pytest.fixture(params=[(10_000, 10_000), (0, 10_000), (0, 0)], ids=["broadcast", "screen", "shuffle"])
+def each_way_to_pick_ids(request, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_IDS", request.param[0])
+    monkeypatch.setattr(corpus, "SCREENED_IDS", request.param[1])
+
+
+def test_odd_rows_become_one_text_per_id(spark, odd_corpus, each_way_to_pick_ids):
     assert rows(corpus.texts_of(corpus.read_table(spark, odd_corpus, "documents"))) == list(odd_texts().items())
 
 
+def test_rows_are_picked_exactly_even_by_an_overfull_screen(spark, monkeypatch, each_way_to_pick_ids):
+    monkeypatch.setattr(corpus, "SCREEN_ROWS", 2)
+    docs = spark.range(-500, 500).selectExpr("id AS row", "int(nullif(id, 3)) AS doc_id", "'a' AS words")
+    ids = spark.range(-498, 500, 3).selectExpr("nullif(id, 3) AS doc_id")
+    wanted = {row for row in rows(docs) if row[1] is not None and row[1] % 3 == 0}
+    assert rows(corpus.only(docs, ids)) == sorted(wanted)
+    assert rows(corpus.without(docs, ids)) == [row for row in rows(docs) if row not in wanted]
+
+
+def test_the_screen_spares_nearly_all_other_rows_the_join(spark):
+    docs, ids = (spark.range(0, 100_000, step).toDF("doc_id") for step in (1, 20))
+    doubtful, cleared = (part.count() for part in corpus._screened(docs, ids, 5000))
+    assert 5000 <= doubtful < 5500 and doubtful + cleared == 100_000
+
+
 def test_a_dominant_group_finds_its_leader_in_many_tasks(spark, many_slices, nothing_is_small):
     led = corpus.with_leader(spark.range(5, 3005).selectExpr("id AS doc_id", "id div 3000 AS k"), ["k"])
     found = rows(led.withColumn("task", F.spark_partition_id()), "leader", "group_size", "task")
