@@ -10,6 +10,9 @@ With all n-grams ordered rare first, two sets can only be similar enough if thei
 5. Blocks are joined on their prefix n-grams. A pair of sets lies in exactly one pair of blocks, where it is
    filtered and verified once. Only link counts and a spanning forest leave that task, never all pairs.
 
+Counting links means looking at every similar pair. Components alone need less: a first, linear pass connects
+most of a large group into a *clan*, and the join then skips the pairs within a clan, which can connect nothing new.
+
 N-grams are compared by 57-bit hashes.
 """
 
@@ -32,6 +35,8 @@ from sobremesa.sources.scratch import materialize
 
 HASH_BITS = 57
 BLOCK_SHINGLES = 1 << 17
+# In the search for clans, this many blocks are compared with the same one.
+TREE_FAN = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Ragged:
@@ -127,11 +132,10 @@ def _twins(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     return led.selectExpr("doc_id", "leader AS first_twin", "group_size AS twin_copies", "twins_link")
 
 
-def _block_pairs(ordered: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """The ``members`` of every two blocks whose prefixes meet. The second block starts at index ``split``.
+def _postings(ordered: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The prefix shingles that sets share, and each set's ``home``, the most crowded of its own.
 
-    A set goes to a block of its most crowded prefix shingle, so similar sets share blocks and few blocks
-    meet. A block that meets itself has its members once, and ``split`` 0.
+    With the home come the set's ``load``, the part of a block that it fills, and its ``clan``, null for now.
     """
     load = F.greatest(F.size("shared") / BLOCK_SHINGLES, F.lit(1 / block_size)).alias("load")
     postings = ordered.select("doc_id", "size", load, F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle"))
@@ -139,19 +143,45 @@ def _block_pairs(ordered: DataFrame, threshold: Fraction, block_size: int) -> Da
     postings = materialize(postings.join(crowds, "shingle"))
     home = F.min_by("shingle", F.struct(-F.col("count"), "shingle")).alias("home")
     homes = materialize(postings.groupBy("doc_id", "load").agg(home))
+    return postings, homes.withColumn("clan", F.lit(None).cast("long"))
+
+
+def _dealt(homes: DataFrame) -> DataFrame:
+    """Each set's ``block``, which is one ``part`` of the ``parts`` that its home and clan need.
+
+    Similar sets thus share blocks, and few blocks meet.
+    """
+    homes = homes.withColumn("home", F.xxhash64("home", "clan"))
     parts = materialize(homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
-    dealt = materialize(homes.join(parts, "home").select("doc_id", block))
+    dealt = homes.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    return materialize(dealt.withColumn("block", F.xxhash64("home", "part")).drop("load"))
+
 
-    reach = postings.join(dealt, "doc_id").groupBy("shingle", "block")
+def _meetings(postings: DataFrame, dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every ``block`` and ``other`` block whose prefixes meet and whose sizes fit, unless they are of one clan.
+
+    A block first picks the clans to meet at a shingle, so pairs within a clan are never even formed.
+    """
+    # Inside a struct, the null of the sets without a clan joins like any other value.
+    reach = postings.join(dealt, "doc_id").groupBy("shingle", F.struct("clan").alias("side"), "block")
     reach = materialize(reach.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+    sides = materialize(reach.select("shingle", F.col("side").alias("other_side")).distinct())
     top, bottom = threshold.as_integer_ratio()
-    meetings = (
-        reach.join(reach.toDF("shingle", "other", "other_least", "other_most"), "shingle")
+    return (
+        reach.join(sides, "shingle")
+        .where("side.clan IS NULL OR side != other_side")
+        .join(reach.toDF("shingle", "other_side", "other", "other_least", "other_most"), ["shingle", "other_side"])
         .where(f"block <= other AND least * {top} <= other_most * {bottom} AND other_least * {top} <= most * {bottom}")
         .select("block", "other")
         .distinct()
     )
+
+
+def _block_pairs(ordered: DataFrame, dealt: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The ``members`` of every two blocks that meet. The second block starts at index ``split``.
+
+    A block that meets itself has its members once, and ``split`` 0.
+    """
     members = F.collect_list(F.struct(*ordered.columns)).alias("members")
     blocks = materialize(ordered.join(dealt, "doc_id").groupBy("block").agg(members))
     apart = F.col("block") != F.col("other")
@@ -187,12 +217,42 @@ def _links(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
                 found.append(np.stack([ids[own], least_connected(ids[own], one, two), links])[:, links > 0])
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["high", "low", "links"])
 
-    return block_pairs.mapInArrow(verify, "high long, low long, links long")
+    return materialize(block_pairs.mapInArrow(verify, "high long, low long, links long"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("high > low").select("high", "low"))
+
+
+def _with_clans(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Make a ``clan`` of each component of ``links`` that fills more than a block."""
+    grouped = homes.join(_components(links), "doc_id", "left")
+    grouped = materialize(grouped.selectExpr("doc_id", "load", "home", "coalesce(component_id, doc_id) AS least"))
+    clans = materialize(grouped.groupBy(F.col("least").alias("clan")).agg(F.sum("load").alias("blocks")))
+    return grouped.join(clans.where("blocks > 1"), F.col("least") == F.col("clan"), "left").select(*homes.columns)
+
+
+def _join(ordered: DataFrame, threshold: Fraction, block_size: int, count_links: bool) -> DataFrame:
+    """The links between the sets: all of them if they are to be counted, else enough for the same components."""
+    postings, homes = _postings(ordered, block_size)
+
+    def all_links(dealt: DataFrame) -> DataFrame:
+        return _links(_block_pairs(ordered, dealt, _meetings(postings, dealt, threshold)), threshold)
+
+    dealt = _dealt(homes)
+    crowded = dealt.where(F.col("parts") > TREE_FAN)
+    if count_links or crowded.isEmpty():
+        return all_links(dealt)
+    # The blocks of a crowded home are compared along a tree, and the roots of those trees with one another.
+    branches = crowded.where("part > 0").selectExpr("block", f"xxhash64(home, part DIV {TREE_FAN})").distinct()
+    roots = _meetings(postings, crowded.where("part = 0"), threshold)
+    first = _links(_block_pairs(ordered, crowded, roots.union(branches)), threshold)
+    return first.union(all_links(_dealt(_with_clans(homes, first))))
 
 
 def _per_document(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """Hand the links and components of the joined sets on to their twins, and from those to their documents."""
-    components = connected_components(links.where("high > low").select("high", "low"))
+    components = _components(links)
     totals = links.groupBy(F.col("high").alias("doc_id")).agg(F.sum("links").alias("links"))
     joined = materialize(totals.join(components, "doc_id", "left").withColumnRenamed("doc_id", "first_twin"))
     per_set = materialize(
@@ -213,7 +273,9 @@ def _per_document(classes: DataFrame, twins: DataFrame, links: DataFrame) -> Dat
     )
 
 
-def jaccard_self_join(docs: DataFrame, *, words: int = 5, similarity: float = 0.8, block_size: int = 256) -> DataFrame:
+def jaccard_self_join(
+    docs: DataFrame, *, words: int = 5, similarity: float = 0.8, block_size: int = 256, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of ``words``-word shingles have a Jaccard index of ``similarity`` or more.
 
     Words are the runs between ASCII white space, with A-Z in lower case. Returns ``doc_id``, ``n_shingles``,
@@ -221,6 +283,7 @@ def jaccard_self_join(docs: DataFrame, *, words: int = 5, similarity: float = 0.
     A pair exactly at the threshold links. A text with too few words is one shingle, and a null or blank one
     has none and links to nothing. Rows without an id are left out, and a repeated id counts once.
     ``block_size`` is about how many sets a task takes from either side; it has no effect on the result.
+    Without ``count_links`` there is no ``n_links``, and the same components cost far less in large groups.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if words < 1 or not 0 < threshold <= 1:
@@ -234,4 +297,5 @@ def jaccard_self_join(docs: DataFrame, *, words: int = 5, similarity: float = 0.
     twins = materialize(_twins(ordered, threshold))
     firsts = twins.where("doc_id = first_twin").selectExpr("doc_id", "twin_copies AS copies")
     distinct = materialize(ordered.drop("copies").join(firsts, "doc_id"))
-    return _per_document(classes, twins, materialize(_links(_block_pairs(distinct, threshold, block_size), threshold)))
+    linked = _per_document(classes, twins, _join(distinct, threshold, block_size, count_links))
+    return linked if count_links else linked.drop("n_links")

@@ -82,6 +82,38 @@ def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark
     assert passed_on[0] == 0 if ending.startswith("own") else 1499 <= passed_on[0] < 10 * 1500
 
 
+def test_components_stay_exact_when_the_pairs_within_clans_are_skipped(spark, monkeypatch):
+    def noting(homes, links):
+        found = with_clans(homes, links)
+        clans.update(rows(found, "clan"))
+        return found
+
+    random, clans, with_clans = Random(9), set(), jaccard_join._with_clans
+    monkeypatch.setattr(jaccard_join, "_with_clans", noting)
+    texts = [None, ""]
+    # Groups that overlap without being alike, whose members range from close copies to ones that link to nothing.
+    for first in (0, 6, 12, 100):
+        base, pool = {f"w{n}" for n in range(first, first + 30)}, [f"w{n}" for n in range(first, first + 40)]
+        texts += [" ".join(sorted(base ^ set(random.sample(pool, random.randint(1, 8))))) for _ in range(150)]
+    random.shuffle(texts)
+    found = jaccard_join.jaccard_self_join(documents(spark, texts), words=1, block_size=4, count_links=False)
+    assert rows(found) == [row[:3] for row in compare_all_pairs([text or "" for text in texts], 1, Fraction(4, 5))]
+    assert (None,) in clans and len(clans) > 2
+
+
+def test_a_large_group_is_connected_by_about_one_comparison_per_block(spark, monkeypatch):
+    def counting(block_pairs, threshold):
+        compared.append(block_pairs.count())
+        return links(block_pairs, threshold)
+
+    compared, links, base = [], jaccard_join._links, prose(Random(3), 100)
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    texts = (f"{base} a{n // 40} b{n % 40} x b{n % 40}" for n in range(1600))
+    found = jaccard_join.jaccard_self_join(documents(spark, texts), words=2, block_size=16, count_links=False)
+    assert rows(found, "component_id") == [(0,)] * 1600
+    assert sum(compared) < 2 * 1600 / 16
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
 def test_no_filter_loses_a_pair_at_or_above_the_threshold(threshold):
     random = Random(8)
