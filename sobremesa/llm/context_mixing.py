@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import BLANK, Ragged, chunks, eight_bytes_at, ranges, scramble, spaced_bytes
+from sobremesa.llm.context_counts import PARCELS, answer, context_keys, count_contexts, gram_mask, grams_of, unpack
 from sobremesa.llm.corpus import only, sample_ids, texts_of
 from sobremesa.llm.mixer import decision_table, even_weights, mix
-from sobremesa.llm.reduction import reduce_to_array
-from sobremesa.sources.scratch import materialize_measured
+from sobremesa.sources.schemas import small_table
 
 END_BYTE = 0xFF  # never part of UTF-8
 TREES = 512
@@ -34,6 +34,9 @@ TUNING_CHARACTERS, TUNING_PASSES = 400, 12
 # More text at once makes fewer rows to shuffle and more lanes to mix, and takes more memory.
 COUNTING_BYTES, SCORING_BYTES = 8_000_000, 1_600_000
 
+# The hashes of tree nodes in their contexts, and a row for each with the counts of both bits. A row of zeros follows.
+BitCounts = tuple[pd.Index, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Contexts:
@@ -64,17 +67,35 @@ class Contexts:
 
     @staticmethod
     def hashes(grams: np.ndarray, steps: Ragged, order: int) -> np.ndarray:
-        """For each step, a hash of its tree node and of the ``order`` bytes before its byte, followed by its bit."""
-        context = scramble((grams << np.uint64(8)) >> np.uint64(64 - 8 * order) << np.uint64(3) | np.uint64(order))
-        return np.repeat(context.astype(np.uint32) << 1, steps.lengths) + steps.values
+        """For each step, a 64-bit hash of its tree node and of the ``order`` bytes before its byte."""
+        return np.repeat(scramble(context_keys(grams, order)), steps.lengths) + (steps.values >> 1)
+
+    def bit_counts(self, followers: pa.Table) -> BitCounts:
+        """Add up, node by node, the ``uses`` of each follower ``rest`` of the context ``key``."""
+        key, rest, uses = (followers[name].to_numpy() for name in ("key", "rest", "uses"))
+        steps = self.steps(grams_of(key, rest))
+        node, hashes = pd.factorize(np.repeat(scramble(key), steps.lengths) + (steps.values >> 1))
+        counts = np.bincount(2 * node + (steps.values & 1), np.repeat(uses, steps.lengths), 2 * len(hashes) + 2)
+        return pd.Index(hashes), counts.astype(np.float32).reshape(-1, 2)
+
+    def keys_beyond(self, texts: pa.Array, known: pd.Index) -> np.ndarray:
+        """The distinct contexts of ``texts`` that are not ``known``."""
+        grams = pd.unique(_grams(texts, max(self.orders)).values << np.uint64(8)) >> np.uint64(8)
+        keys = pd.unique(np.concatenate([context_keys(grams, order) for order in self.orders]))
+        return keys[known.get_indexer(keys) < 0]
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """``counts`` has two cells per hashed context, one for each bit. ``weights`` start every mixer."""
+    """``hot`` has the counts of the contexts ``hot_keys``, and the table ``cold`` those of all others, if any.
+
+    ``weights`` start every mixer.
+    """
 
     contexts: Contexts
-    counts: np.ndarray
+    hot_keys: pd.Index
+    hot: BitCounts
+    cold: DataFrame | None
     weights: np.ndarray
 
 
@@ -109,20 +130,32 @@ def _huffman_code(frequencies: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def _prepare(grams: Ragged, contexts: Contexts, counts: np.ndarray, leave_out: int = 0) -> tuple[Ragged, np.ndarray]:
-    """Texts as sequences of decisions. The predictors are asked once per distinct gram.
+def _look_up(hashes: np.ndarray, hot: BitCounts, cold: BitCounts) -> np.ndarray:
+    """The counts of both bits at each node. A context is wholly hot or wholly cold."""
+    row = hot[0].get_indexer(hashes)
+    counts, missing = hot[1].take(row, axis=0), np.flatnonzero(row < 0)
+    counts[missing] = cold[1].take(cold[0].get_indexer(hashes[missing]), axis=0)
+    return counts
+
+
+def _prepare(
+    grams: Ragged, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int = 0
+) -> tuple[Ragged, np.ndarray]:
+    """Texts as sequences of decisions. Each predictor is asked once per gram that it can tell from the others.
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
     """
     gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 4)
-    steps = contexts.steps(distinct)
-    bit, votes = steps.values & 1, []
+    steps, votes = contexts.steps(distinct), []
     for order in contexts.orders:
-        cell = contexts.hashes(distinct, steps, order) & (len(counts) - 1)
+        short, asked = pd.factorize(distinct & np.int64(gram_mask(order)).view(np.uint64))
+        own = contexts.steps(asked)
+        counts = _look_up(contexts.hashes(asked, own, order), hot, cold)
+        cell, spread = 2 * np.arange(len(counts)) + (own.values & 1), ranges(own.offsets[short], steps.lengths)
         agreeing, opposing = np.maximum(counts.take(cell) - leave_out, 0), counts.take(cell ^ 1)
-        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)))
-    confidence = sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM)
-    decisions = decision_table(votes, confidence, contexts.hashes(distinct, steps, MEMORY_ORDER) >> 1, bit)
+        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)).take(spread))
+    confidence = sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM).take(spread)
+    decisions = decision_table(votes, confidence, contexts.hashes(distinct, steps, MEMORY_ORDER), steps.values & 1)
     lengths = steps.lengths.astype(np.int32).take(gram)
     stream = ranges(steps.offsets.astype(np.int32).take(gram), lengths)
     return Ragged.of_lengths(stream, grams.sums(lengths)), decisions
@@ -135,17 +168,16 @@ def _tuning_passages(texts: DataFrame, count: int) -> pa.Array:
 
 
 def train_context_mixer(
-    training: DataFrame, *, orders: Sequence[int] = (2, 3, 5), max_cells: int = 1 << 23, tuning_passages: int = 1000
+    training: DataFrame, *, orders: Sequence[int] = (2, 3, 5), tuning_passages: int = 1000
 ) -> ContextMixingModel:
     """Count every byte of ``training`` with its context, and tune the weights that the mixers start from.
 
-    ``orders`` are the predictors' context lengths, 1 to 7 bytes. The exact counts are hashed into a table that
-    grows with their number until it has ``max_cells`` cells, a power of two; from there on more contexts share
-    a cell, and none is dropped. Only the starting weights and the code are fitted on a sample, of at most
-    ``tuning_passages`` short passages. Without training text the model knows only what each passage teaches it.
+    ``orders`` are the predictors' context lengths, 1 to 7 bytes. Every context has counts of its own, however
+    many there are. Only the starting weights and the code are fitted on a sample, of at most ``tuning_passages``
+    short passages. Without training text the model knows only what each passage teaches it.
     """
-    if not orders or not 1 <= min(orders) <= max(orders) <= 7 or max_cells < 2 or max_cells.bit_count() != 1:
-        raise ValueError("orders must lie between 1 and 7, and max_cells must be a power of two")
+    if not orders or not 1 <= min(orders) <= max(orders) <= 7:
+        raise ValueError("orders must lie between 1 and 7")
     texts, longest = texts_of(training), max(orders)
     sample = _tuning_passages(texts, tuning_passages)
     contexts = Contexts.fitted(orders, sample)
@@ -155,22 +187,26 @@ def train_context_mixer(
             grams = np.concatenate([_grams(chunk["text"], longest).values for chunk in chunks([batch])])
             yield pa.record_batch(list(np.unique(grams.view(np.int64), return_counts=True)), ["gram", "uses"])
 
-    def add(cells: np.ndarray, batch: pa.RecordBatch) -> None:
-        grams = batch["gram"].to_numpy().view(np.uint64)
-        steps = contexts.steps(grams)
-        uses = np.repeat(batch["uses"].to_numpy(), steps.lengths)
-        for order in contexts.orders:
-            np.add.at(cells, contexts.hashes(grams, steps, order) & (len(cells) - 1), uses)
-
     partial = texts.select("text").mapInArrow(count, "gram long, uses long")
-    exact, measured = materialize_measured(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), grams=F.count("*"))
-    cells = min(max_cells, 32 << measured["grams"].bit_length())
-    counts = reduce_to_array(exact, add, (cells,), np.int64).astype(np.float32)
-
-    weights, prepared = even_weights(len(orders)), _prepare(_grams(sample, longest), contexts, counts, leave_out=1)
+    hottest, cold = count_contexts(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), orders)
+    followers = hottest.select("key", F.inline("followers")).toArrow()
+    hot_keys, hot = pd.Index(followers["key"].unique().to_numpy()), contexts.bit_counts(followers)
+
+    fetched = followers.slice(0, 0)
+    if cold is not None:
+        asked = texts.sparkSession.createDataFrame(pa.table({"key": contexts.keys_beyond(sample, hot_keys)}))
+        fetched = cold.join(F.broadcast(asked), "key", "left_semi").select("key", F.inline("followers")).toArrow()
+    prepared = _prepare(_grams(sample, longest), contexts, hot, contexts.bit_counts(fetched), leave_out=1)
+    weights = even_weights(len(orders))
     for _ in range(TUNING_PASSES):
         _, weights = mix(*prepared, weights)
-    return ContextMixingModel(contexts, counts, weights)
+    return ContextMixingModel(contexts, hot_keys, hot, cold, weights)
+
+
+def _in_batches(texts: DataFrame) -> DataFrame:
+    """Deal the texts into numbered batches of about ``SCORING_BYTES``, alike in every pass."""
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    return texts.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(size // SCORING_BYTES + 1)))
 
 
 def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
@@ -178,19 +214,29 @@ def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFra
 
     Equal texts get equal scores. A null or blank text is its end mark alone. Rows without an id are left out,
     and a repeated id counts once.
-    """
-    contexts, weights = model.contexts, model.weights
-    counts = docs.sparkSession.sparkContext.broadcast(model.counts)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, SCORING_BYTES):
-            grams = _grams(chunk["text"], max(contexts.orders))
-            nats, _ = mix(*_prepare(grams, contexts, counts.value), weights)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": grams.lengths, "nats": nats})
 
+    Texts are shuffled once, into batches. A batch asks the table once for each context that is not broadcast.
+    """
+    contexts, weights, broadcast = model.contexts, model.weights, docs.sparkSession.sparkContext.broadcast
+    hot_keys, hot = broadcast(model.hot_keys), broadcast(model.hot)
+
+    def ask(batch: pa.Table) -> pa.Table:
+        keys = contexts.keys_beyond(batch["text"].combine_chunks(), hot_keys.value)
+        return pa.table({"asker": pa.repeat(batch["batch"][0], len(keys)), "key": keys})
+
+    def score(batch: pa.Table, parcels: pa.Table) -> pa.Table:
+        grams = _grams(batch["text"].combine_chunks(), max(contexts.orders))
+        nats, _ = mix(*_prepare(grams, contexts, hot.value, contexts.bit_counts(unpack(parcels))), weights)
+        return pa.table({"doc_id": batch["doc_id"], "n_bytes": grams.lengths, "nats": nats})
+
+    batches = _in_batches(texts_of(docs)).groupBy("batch")
+    if model.cold is None:
+        answers = small_table(docs.sparkSession, [], PARCELS)
+    else:
+        answers = answer(batches.applyInArrow(ask, "asker long, key long"), model.cold)
     return (
-        texts_of(docs)
-        .mapInArrow(score, "doc_id long, n_bytes long, nats double")
+        batches.cogroup(answers.groupBy("asker"))
+        .applyInArrow(score, "doc_id long, n_bytes long, nats double")
         .select(
             "doc_id",
             "n_bytes",

@@ -116,3 +116,30 @@ def test_context_mixing_learns_from_the_corpus_and_from_the_text_itself(spark):
     assert plain < 0.75 * 8 * len(zlib.compress(unseen.encode(), 9)) / len(unseen)
     assert 2 * plain < min(scrambled, strange)
     assert repeated < 0.6 * strange
+
+
+def test_contexts_keep_their_own_counts_however_much_other_text_is_learned(spark):
+    # Made-up noise with a great many contexts, none of which occurs in the prose.
+    random = Random(10)
+    texts = [f"a {prose(random, 100)}" for _ in range(40)]
+    noise = ["".join(random.choices("0123456789+-*/=<>()[]", k=100_000)) for _ in range(2)]
+    little, much = (
+        train_context_mixer(documents(spark, [*texts, *(text[:size] for text in noise)]), tuning_passages=0)
+        for size in (10, None)
+    )
+    unseen = documents(spark, [prose(random, 100) for _ in range(5)])
+    assert rows(context_mixing_scores(unseen, much)) == rows(context_mixing_scores(unseen, little))
+
+
+@pytest.mark.parametrize("hot_counts", [0, 2000])
+def test_joined_counts_score_like_broadcast_ones(spark, monkeypatch, hot_counts):
+    random = Random(11)
+    texts = [prose(random, random.randint(0, 80)) for _ in range(60)]
+    training, docs = documents(spark, texts[:50]), documents(spark, [*texts[40:], None, prose(random, 30, "es")])
+    whole = train_context_mixer(training)
+    expected = rows(context_mixing_scores(docs, whole))
+    monkeypatch.setattr("sobremesa.llm.context_counts.HOT_COUNTS", hot_counts)
+    monkeypatch.setattr("sobremesa.llm.context_mixing.SCORING_BYTES", 1000)
+    split = train_context_mixer(training)
+    assert whole.cold is None and len(split.hot_keys) <= hot_counts and split.cold.count()
+    assert rows(context_mixing_scores(docs, split)) == expected
