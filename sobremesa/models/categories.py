@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions.text import tokens
 from sobremesa.functions.times import instant
-from sobremesa.operators.ranking import top_per_group
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
 
 # Every word counts as seen this often in every category.
 SMOOTHING = 0.5
+# A longer vector goes on in further rows, so no row grows with the number of categories.
+LIFTS_PER_ROW = 16
 
 _WORDS = ("models/category_suggestions/words", "word string, lifts array<struct<suggested: string, lift: double>>")
 _CATEGORIES = ("models/category_suggestions/categories", "suggested string, prior double, unseen double")
@@ -29,12 +30,11 @@ def _words(dishes: DataFrame, *columns: str) -> DataFrame:
     return dishes.select(*columns, F.explode(F.array_union(in_name, in_description)).alias("word"))
 
 
-def fit(dishes: DataFrame, store: Store, categories_per_word: int) -> None:
+def fit(dishes: DataFrame, store: Store) -> None:
     """Learn from dishes with a ``label`` and save the model.
 
     A word's log-probability in a category is the category's ``unseen`` plus the word's ``lift`` there,
-    so a word needs only a sparse vector: the lifts of the ``categories_per_word`` categories that use it most.
-    All other categories are taken to have the next lift, which is subtracted since it then favours none.
+    so a word needs only a sparse vector: the lifts of all categories that use it.
     """
     dishes = dishes.withColumnRenamed("label", "suggested")
     counts = materialize(_words(dishes, "suggested").groupBy("word", "suggested").count())
@@ -50,15 +50,12 @@ def fit(dishes: DataFrame, store: Store, categories_per_word: int) -> None:
         )
     )
     lifts = counts.select("word", "suggested", F.log1p(F.col("count") / SMOOTHING).alias("lift"))
-    strongest = top_per_group(lifts, ["word"], [F.desc("lift"), "suggested"], categories_per_word + 1)
-    is_kept = F.col("rank") <= categories_per_word
+    place = F.row_number().over(Window.partitionBy("word").orderBy("suggested")) - 1
     vectors = (
-        strongest.groupBy("word")
-        .agg(
-            F.collect_list(F.when(is_kept, F.struct("suggested", "lift"))).alias("kept"),
-            F.max(F.when(is_kept, 0).otherwise(F.col("lift"))).alias("others"),
-        )
-        .selectExpr("word", "transform(kept, c -> struct(c.suggested AS suggested, c.lift - others AS lift)) AS lifts")
+        lifts.withColumn("part", F.floor(place / LIFTS_PER_ROW))
+        .groupBy("word", "part")
+        .agg(F.collect_list(F.struct("suggested", "lift")).alias("lifts"))
+        .drop("part")
     )
     store.write_all({_WORDS[0]: vectors, _CATEGORIES[0]: categories})
 
@@ -70,11 +67,12 @@ def suggest(dishes: DataFrame, store: Store) -> DataFrame:
     """
     words, categories = store.read(*_WORDS), store.read(*_CATEGORIES)
     dish = Window.partitionBy("id")
-    # One row per dish and word is shuffled. The vectors are opened and summed where the dish then lies.
+    # The vectors are shuffled packed. They are opened and summed where the dish then lies.
     fits = (
         _words(dishes, "id")
         .join(words, "word")
-        .withColumn("known", F.count("*").over(dish))
+        .withColumn("nth_word", F.dense_rank().over(dish.orderBy("word")))
+        .withColumn("known", F.max("nth_word").over(dish))
         .select("id", "known", F.inline("lifts"))
         .groupBy("id", "known", "suggested")
         .agg(F.sum("lift").alias("lift"))
@@ -101,18 +99,13 @@ def category_suggestions(
     *,
     cut: str = "2023-12-20",
     train: bool = True,
-    categories_per_word: int = 16,
 ) -> DataFrame:
-    """Suggest a category for the dishes that have none or are from ``cut`` on, learning from the others.
-
-    A word speaks for at most ``categories_per_word`` categories, so the work per dish follows its length and
-    not the number of categories.
-    """
+    """Suggest a category for the dishes that have none or are from ``cut`` on, learning from the others."""
     store, label = Store(spark, output), F.nullif(F.lower(F.trim("categoria")), F.lit(""))
     dishes = open_source(spark, source)["menus"].withColumn("label", label)
     is_example = F.isnotnull("label") & (F.col("fecha_creacion") < instant(cut))
     if train:
-        fit(dishes.where(is_example), store, categories_per_word)
+        fit(dishes.where(is_example), store)
     suggested = suggest(dishes.where(~is_example), store)
     store.write("category_suggestions", suggested.selectExpr("id AS menu_id", "label", "suggested", "confidence"))
     stored = store.read("category_suggestions")

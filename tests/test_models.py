@@ -78,6 +78,27 @@ def test_a_word_speaks_for_a_bounded_number_of_categories(spark, source, output)
     assert max(len(lifts) for (lifts,) in vectors) <= 16
 
 
+def test_suggestions_are_exact_naive_bayes_with_many_uneven_categories(spark, source, output):
+    taught = [(f"plato casero tipo{n} " + " ".join(f"extra{m}" for m in range(30)), f"c{n}") for n in range(40)]
+    taught = [dish for n, dish in enumerate(taught) for _ in range(4 + n % 3)] + [("plato casero", "small")] * 3
+    asked = ["plato casero", "plato tipo7", "casero extra3 tipo20"]
+    menus = [{"nombre": name, "descripcion": None, "categoria": to, "fecha_creacion": EARLY} for name, to in taught]
+    folder = source(menus=[*menus, *({"nombre": name, "descripcion": None} for name in asked)])
+    found = rows(models.category_suggestions(spark, folder, output))
+
+    sizes, vocabulary = Counter(to for _, to in taught), {word for name, _ in taught for word in name.split()}
+
+    def likelihood(name: str, label: str) -> float:
+        seen = Counter(word for text, to in taught if to == label for word in text.split())
+        return sizes[label] * np.prod([(seen[w] + 0.5) / (seen.total() + 0.5 * len(vocabulary)) for w in name.split()])
+
+    assert found[0][2] == "small"
+    for name, (*_, suggested, confidence) in zip(asked, found, strict=True):
+        odds = {label: likelihood(name, label) for label in sizes}
+        assert suggested == max(odds, key=odds.get)
+        assert confidence == pytest.approx(odds[suggested] / sum(odds.values()))
+
+
 def test_no_suggestion_without_examples(spark, source):
     assert rows(models.category_suggestions(spark, source(menus=[{"categoria": "sopa"}]))) == [(1, "sopa", None, None)]
 
