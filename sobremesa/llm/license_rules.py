@@ -7,6 +7,7 @@ the points inside numbers.
 from __future__ import annotations
 
 # Only sentences with one of these are taken for legal text, so a text without any needs no closer look.
+# Every wording that SENTENCES accepts must hold one.
 CUES = (
     "licen",
     "copyright",
@@ -22,6 +23,9 @@ CUES = (
     "distributed",
     "available",
     "published",
+    "terms",
+    "provided",
+    "gpl",
 )
 
 _UNDER = r"(?<!not )(?:licensed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"

@@ -1,6 +1,11 @@
 from __future__ import annotations
 
+import re
+from itertools import product
+from re import _parser
+
 from sobremesa.llm import jobs
+from sobremesa.llm.license_rules import CUES, SENTENCES
 from sobremesa.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, odd_texts
 from tests.tables import rows
@@ -25,6 +30,8 @@ CASES = {
     MIT: (["MIT"], "permissive"),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
     "Distributed under the GPL. Or so.": (["GPL"], "copyleft"),
+    "You can redistribute it and/or modify it under the terms of the GNU GPL v3": (["GPL-3.0"], "copyleft"),
+    "This file is subject to the terms of the MPL 2.0": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0": (["Apache-2.0"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0. Yes.": (["MPL-2.0"], "copyleft"),
     "no stop\nLicensed under CC BY-NC 4.0. Licensed under CC BY 4.0.": (["CC-BY", "CC-BY-NC"], "restricted"),
@@ -48,6 +55,41 @@ def test_sentences_make_a_licence_only_in_the_right_order(spark):
     assert [row[3] for row in found[-4:]] == [["unknown"], [], [], []]
 
 
+def wordings(parsed) -> set[str]:
+    """A parsed pattern with each of its alternatives, and with and without each optional part."""
+
+    def choices(kind, value) -> set[str]:
+        match str(kind):
+            case "LITERAL":
+                return {chr(value)}
+            case "CATEGORY":
+                return {"1"}
+            case "IN":
+                return set().union(*(choices(*member) for member in value))
+            case "BRANCH":
+                return set().union(*map(wordings, value[1]))
+            case "MAX_REPEAT":
+                return {text * times for text in wordings(value[2]) for times in (value[0], max(value[0], 1))}
+            case "AT" | "ASSERT_NOT":
+                return {""}
+        raise ValueError(kind)
+
+    return set(map("".join, product(*(choices(*part) for part in parsed))))
+
+
+def test_the_cues_let_every_known_wording_through(spark):
+    texts = []
+    for pattern in SENTENCES.values():
+        known = sorted(text for text in wordings(_parser.parse(pattern)) if re.search(pattern, text))
+        assert known
+        # Wordings with the same cues pass or fail together.
+        texts += {tuple(cue in text for cue in CUES): text for text in known}.values()
+    docs = documents(spark, texts)
+    unfiltered = rows(scan_licenses(docs, cues=[""]))
+    assert {name for row in unfiltered for name in row[3]} >= SENTENCES.keys()
+    assert rows(scan_licenses(docs)) == unfiltered
+
+
 def test_odd_rows_get_one_verdict_each(spark, odd_corpus):
     expected = [(doc_id, ["MIT"] * ("MIT License" in text)) for doc_id, text in odd_texts().items()]
     assert rows(jobs.license_scan(spark, odd_corpus), "doc_id", "licenses") == expected
