@@ -2,7 +2,7 @@
 
 A byte is a few binary decisions along the Huffman code that the two bytes before it select. For each, several
 predictors look up how often either bit followed the same last bytes in all of the training text, and one more
-recalls the passage itself. The online mixer of :mod:`~sobremesa.llm.mixer` combines them. A text is read as its
+recalls the text itself. The online mixer of :mod:`~sobremesa.llm.mixer` combines them. A text is read as its
 words, with A-Z in lower case and a blank after each, and then an end mark.
 """
 
@@ -174,7 +174,7 @@ def train_context_mixer(
 
     ``orders`` are the predictors' context lengths, 1 to 7 bytes. Every context has counts of its own, however
     many there are. Only the starting weights and the code are fitted on a sample, of at most ``tuning_passages``
-    short passages. Without training text the model knows only what each passage teaches it.
+    short passages. Without training text the model knows only what each text teaches it.
     """
     if not orders or not 1 <= min(orders) <= max(orders) <= 7:
         raise ValueError("orders must lie between 1 and 7")
@@ -204,9 +204,15 @@ def train_context_mixer(
 
 
 def _in_batches(texts: DataFrame) -> DataFrame:
-    """Deal the texts into numbered batches of about ``SCORING_BYTES``, alike in every pass."""
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return texts.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(size // SCORING_BYTES + 1)))
+    """Deal the texts into numbered batches of about ``SCORING_BYTES``, alike in every pass.
+
+    A batch takes as many steps as its longest text, so its texts are within a factor of two in length.
+    """
+    size = F.octet_length("text").cast("long") + 1
+    scale, counts = F.floor(F.log2(size)).cast("int"), [1] * 32
+    for own, total in texts.groupBy(scale).agg(F.sum(size)).collect():
+        counts[own] = -(-total // SCORING_BYTES)
+    return texts.withColumn("batch", len(counts) * F.pmod(F.xxhash64("doc_id"), F.lit(counts)[scale]) + scale)
 
 
 def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:

@@ -1,26 +1,23 @@
 """The online part of context mixing: gated logistic mixers that adapt after every bit.
 
-Learning is sequential within a passage, so thousands of passages advance in step, each in a lane of its own.
+Learning is sequential within a text, so many texts advance in step, each in a lane of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pandas as pd
 
-from sobremesa.llm.batches import Ragged, ranges
+from sobremesa.llm.batches import Ragged
 
-PASSAGE_BITS = 2048
-MEMORY_SLOTS = 2048
 CONFIDENCE_LEVELS, STREAK_LEVELS = 4, 3
 MIXER_RATE, REFINER_RATE = np.float32(0.003), np.float32(0.01)
 MAX_ODDS = 12
 
-_DETAILS = np.dtype([("slot", np.uint16), ("mark", np.uint8), ("confidence", np.uint8)])
-_RUN = 16
+_DECISIONS_AT_ONCE = 1 << 15
 
 
 def decision_table(
@@ -28,14 +25,11 @@ def decision_table(
 ) -> np.ndarray:
     """One row for each kind of binary decision: one ``bit`` of one byte after one context.
 
-    A row has each corpus predictor's vote, its log odds for that bit. Its last four bytes grade the
-    ``confidence`` of the last predictor and address the passage's own memory by the hash ``context``: a slot,
-    and a mark made of a check value and the bit. So a step needs a single lookup per lane.
+    A row has each corpus predictor's vote, its log odds for that bit. Its last four bytes hold the number of the
+    ``context`` by which the text's own memory goes, the ``confidence`` of the last predictor, and the bit.
     """
     table = np.stack([*votes, votes[0]], axis=1, dtype=np.float32)
-    details = table[:, -1].view(_DETAILS)
-    details["slot"], details["mark"] = context & (MEMORY_SLOTS - 1), context >> 24 << 1 | bit | 0x80
-    details["confidence"] = confidence
+    table[:, -1].view(np.uint32)[:] = pd.factorize(context)[0] << 3 | confidence << 1 | bit
     return table
 
 
@@ -44,60 +38,84 @@ def even_weights(predictors: int) -> np.ndarray:
     return np.full((CONFIDENCE_LEVELS * STREAK_LEVELS, predictors + 1), 1 / predictors, np.float32)
 
 
-def _in_step(stream: np.ndarray, first: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
-    """The next value of every passage that hasn't ended. Passages come longest first, and are read in runs."""
-    runs = sliding_window_view(np.pad(stream, (0, _RUN)), _RUN)
-    for step, busy in enumerate(np.searchsorted(-length, -np.arange(length.max(initial=0))).tolist()):
-        if not step % _RUN:
-            ahead = runs[first[:busy] + step].T.astype(np.intp, order="C")
-        yield ahead[step % _RUN, :busy]
+def _recall(texts: Ragged, decisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The memory's vote and the gate at every step. Neither depends on the weights.
+
+    The memory predicts the bit that last followed the same context in the text, however long ago.
+    """
+    details = decisions[:, -1].view(np.uint32).copy()
+    votes, gates = np.zeros(len(texts.values), np.int8), np.zeros(len(texts.values), np.uint8)
+    cuts = np.flatnonzero(np.diff(texts.offsets[:-1] // _DECISIONS_AT_ONCE, prepend=-1)).tolist()
+    for first, last in pairwise([*cuts, len(texts)]):
+        part = slice(texts.offsets[first], texts.offsets[last])
+        own, borders = details.take(texts.values[part]), np.unique(texts.offsets[first : last + 1] - part.start)
+        step = np.arange(len(own))
+        visits = (own >> 3).astype(np.int64) << 34 | step << 1 | own & 1
+        for low, high in pairwise(borders.tolist()):
+            visits[low:high].sort()
+        change = visits ^ np.roll(visits, 1)
+        vote = (change < 1 << 34).view(np.int8) * (1 - 2 * (change.astype(np.int8) & 1))
+        vote[borders[:-1]] = 0
+        votes[part][(visits & (1 << 34) - 1) >> 1] = vote
+        streak = np.roll(step - np.maximum.accumulate(step * (votes[part] != 1)), 1)
+        streak[borders[:-1]] = 0
+        gates[part] = (own >> 1 & 3) + CONFIDENCE_LEVELS * np.minimum(streak >> 3, STREAK_LEVELS - 1).astype(np.uint8)
+    return votes, gates
+
+
+def _mixed_odds(votes: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log odds of some steps in all lanes. ``weights`` adapt after each step."""
+    odds, weight_sets = np.empty(gates.shape, np.float32), weights.view(f"V{weights.strides[0]}").ravel()
+    chosen, terms = np.empty_like(votes[0]), np.empty_like(votes[0])
+    chosen_sets, (first, second, *others) = chosen.view(weight_sets.dtype).ravel(), terms.T
+    low, high, one, rate, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [MIXER_RATE], [0]]).repeat(len(chosen), 1)
+    errors = error[:, None]
+    for vote, gate, mixed in zip(votes, gates, odds):
+        weights.take(gate, 0, chosen, "clip")
+        np.multiply(chosen, vote, terms)
+        np.add(first, second, mixed)
+        for term in others:
+            mixed += term
+        np.minimum(np.maximum(mixed, low), high, out=mixed)
+        np.divide(rate, one + np.exp(mixed), error)
+        chosen += vote * errors
+        weight_sets[gate] = chosen_sets
+    return odds
+
+
+def _refined_costs(odds: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The nats that some steps cost in all lanes. ``gains`` adapt after each step."""
+    strengths = (MAX_ODDS + 1) * np.arange(odds.shape[1]) + np.abs(odds).astype(np.int32)
+    surprises, one = np.empty_like(odds), np.ones_like(odds[0])
+    for strength, against, pull, surprise in zip(strengths, -odds, REFINER_RATE * odds, surprises):
+        gain = gains[strength]
+        np.add(one, np.exp(gain * against), surprise)
+        gains[strength] = gain + (pull - pull / surprise)
+    return np.log(surprises)
 
 
 def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cost in nats of each text, given as rows of ``decisions``, and the mean of the adapted weights.
 
-    Each passage begins with the weights ``start`` and an empty memory, so a text's cost does not depend on
-    the other texts. A gate picks the weights by the corpus's confidence and by how long the memory has been
-    right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
+    Each text begins with the weights ``start`` and an empty memory, so its cost does not depend on the other
+    texts, and learns up to its end. A gate picks the weights by the corpus's confidence and by how long the memory
+    has been right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
     """
-    passages = -(-texts.lengths // PASSAGE_BITS)
-    text = np.repeat(np.arange(len(texts)), passages)
-    first = texts.offsets[text] + PASSAGE_BITS * ranges(0, passages)
-    length = np.minimum(texts.offsets[text + 1] - first, PASSAGE_BITS)
-    longest_first = np.argsort(-length, kind="stable")
-
-    lanes, (gates, inputs) = len(text), start.shape
-    weights, memory = np.tile(start, (lanes, 1)), np.zeros(lanes * MEMORY_SLOTS, np.uint8)
-    weight_sets = weights.view(f"V{4 * inputs}").ravel()
-    gains, cost = np.ones(lanes * (MAX_ODDS + 1), np.float32), np.zeros(lanes, np.float32)
-    own_gates, own_memory, own_gains = np.outer([gates, MEMORY_SLOTS, MAX_ODDS + 1], np.arange(lanes))
-    streak, spent = np.zeros(lanes, np.uint8), cost
-
-    for decision in _in_step(texts.values, first[longest_first], length[longest_first]):
-        if len(decision) < len(streak):
-            per_lane = own_gates, own_memory, own_gains, streak, spent
-            own_gates, own_memory, own_gains, streak, spent = (values[: len(decision)] for values in per_lane)
-        votes = decisions.take(decision, axis=0)
-        details = votes[:, -1].view(_DETAILS)
-        gate = own_gates + (details["confidence"] + CONFIDENCE_LEVELS * (streak >> 3))
-
-        slot, mark = own_memory + details["slot"], details["mark"].copy()
-        difference = memory.take(slot) ^ mark
-        memory[slot], right = mark, (difference == 0).view(np.uint8)
-        streak = (streak + (streak < 8 * STREAK_LEVELS - 1).view(np.uint8)) * right
-        votes[:, -1] = right.view(np.int8) - (difference == 1).view(np.int8)
-
-        chosen = weights.take(gate, axis=0)
-        odds = reduce(np.add, (chosen * votes).T).clip(-MAX_ODDS, MAX_ODDS)
-        chosen += votes * (MIXER_RATE / (1 + np.exp(odds)))[:, None]
-        weight_sets[gate] = chosen.view(weight_sets.dtype).ravel()
-
-        strength = own_gains + np.abs(odds).astype(np.int32)
-        gain = gains.take(strength)
-        surprise = 1 + np.exp(-gain * odds)
-        gains[strength] = gain + (REFINER_RATE - REFINER_RATE / surprise) * odds
-        spent += np.log(surprise)
+    recalled, gate = _recall(texts, decisions)
+    longest_first = np.argsort(-texts.lengths, kind="stable")
+    first, length = texts.offsets[longest_first], texts.lengths[longest_first]
+
+    lanes, (gates, inputs), done = len(texts), start.shape, 0
+    weights, gains, cost = np.tile(start, (lanes, 1)), np.ones(lanes * (MAX_ODDS + 1), np.float32), np.zeros(lanes)
+    while busy := np.count_nonzero(length > done):
+        steps = np.arange(done, min(length[busy - 1], done + _DECISIONS_AT_ONCE // busy + 1))
+        at, done = first[:busy] + steps[:, None], done + len(steps)
+        votes = decisions.take(texts.values.take(at), axis=0)
+        votes[..., -1] = recalled.take(at)
+        odds = _mixed_odds(votes, gates * np.arange(busy) + gate.take(at), weights)
+        # Added strictly step by step, so that rounding does not depend on the other lanes.
+        cost[:busy] = np.vstack([cost[:busy], _refined_costs(odds, gains)]).cumsum(axis=0)[-1]
 
     shifts = weights.reshape(lanes, gates, inputs) - start
     adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]
-    return np.bincount(text[longest_first], cost, len(texts)), adapted.astype(np.float32)
+    return np.bincount(longest_first, cost, lanes), adapted.astype(np.float32)

@@ -106,6 +106,15 @@ def test_the_mixer_gives_all_bit_strings_probabilities_that_add_up_to_one():
     assert np.exp(-nats).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_mixer_remembers_a_whole_text_and_nothing_of_the_others():
+    once, nothing = np.arange(5000), np.zeros(5000, np.uint8)
+    decisions = decision_table([nothing], nothing, once, np.random.default_rng(1).integers(2, size=5000))
+    nats, _ = mix(Ragged.of_lengths(np.tile(once, 4), np.array([5000, 10_000, 0, 5000])), decisions, even_weights(1))
+    assert nats[0] == nats[3] == pytest.approx(5000 * math.log(2), rel=1e-4) and nats[2] == 0
+    assert nats[1] < 1.1 * nats[0]
+    assert mix(Ragged.of_lengths(np.tile(once, 2), np.array([10_000])), decisions, even_weights(1))[0] == nats[1]
+
+
 def test_context_mixing_learns_from_the_corpus_and_from_the_text_itself(spark):
     random = Random(9)
     model = train_context_mixer(documents(spark, (prose(random, 200) for _ in range(150))))
