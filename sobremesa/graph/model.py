@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sobremesa.delivery.roads import roads
 from sobremesa.delivery.zones import ZoneList
 from sobremesa.functions.text import or_default
-from sobremesa.operators import union_all
+from sobremesa.operators import dealt_by, union_all
 from sobremesa.operators.order_lines import order_lines, referring_to
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.scratch import materialize
@@ -67,7 +67,7 @@ def edge_tables(tables: Source, zones: ZoneList) -> dict[str, DataFrame]:
 
     orders, restaurants = materialize(linked_orders(tables)), tables["restaurants"]
     quantities = (
-        order_lines(tables["food_orders"], tables["menus"])
+        dealt_by(order_lines(tables["food_orders"], tables["menus"]), "pedido_id")
         .groupBy("pedido_id", "menu_id")
         .agg(F.sum("cantidad").alias("units"))
     )

@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from sobremesa.session import shuffle_partitions
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
@@ -20,3 +22,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(min(cores, 8 * splits), key) if 0 < 4 * splits <= cores else scan
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by fine-grained keys into tasks whose number grows with the input, and which stay apart.
+
+    Spark merges other shuffles by their compressed size. That leaves a few tasks with millions of rows each, too
+    many for a step that expands its rows, works long on each, or keeps nearly all of them in a hash table.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -122,6 +122,12 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted((tuple(map(_plain, row.values())) for row in chosen.to_pylist()), key=_sort_key)
 
 
+def largest_share(table: DataFrame) -> float:
+    """The share of the rows that the busiest task yields."""
+    tasks = table.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 def assert_same(found: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, in the same order and of the same types, and the same rows in any order."""
     found = found if isinstance(found, pa.Table) else found.toArrow()

@@ -7,12 +7,15 @@ import re
 import pytest
 
 from sobremesa import analyses, delivery, graph, search
+from sobremesa.delivery.zones import ZoneList
+from sobremesa.graph.model import edge_tables
 from sobremesa.operators import spread
 from sobremesa.operators.order_lines import order_dishes
 from sobremesa.operators.ranking import latest, with_position
 from sobremesa.service.requests import with_owner
 from sobremesa.session import BYTES_PER_PARTITION, configure, shuffle_partitions, size_shuffles_for
 from sobremesa.sources import open_source
+from tests.tables import items, largest_share
 
 
 @pytest.fixture
@@ -65,6 +68,11 @@ def test_the_busiest_restaurant_is_joined_by_many_tasks(spark):
     assert max(tasks.value_counts().field("counts").to_pylist()) < 30_000
 
 
+def test_order_lines_are_summed_by_many_tasks_however_well_they_compress(spark, source, nothing_is_small):
+    tables = open_source(spark, source(menus=[{}, {}], food_orders=[{"items": items(1, 2, 1)}] * 400))
+    assert largest_share(edge_tables(tables, ZoneList(tables["zones"]))["CONTIENE"]) < 0.25
+
+
 def test_shuffles_start_with_more_partitions_for_a_larger_input(spark):
     session, found = configure(spark.newSession()), []
     for partitions in (2, 5000, 100):
