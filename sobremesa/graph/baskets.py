@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sobremesa.operators import union_all
+from sobremesa.operators import dealt_by, union_all
 from sobremesa.operators.cooccurrence import cooccurrences, pair_counts
 from sobremesa.operators.order_lines import order_dishes, referring_to, uncancelled, with_basket
 from sobremesa.operators.ranking import top, top_per_group
@@ -57,7 +57,7 @@ def co_purchase_neighbors(
 def _frequent_dishes(dishes: DataFrame, min_orders: int, min_share: float) -> DataFrame:
     """The dishes that reach their restaurant's ``needed`` support, with its ``all_orders``."""
     needed = F.greatest(F.lit(min_orders), F.ceil(F.col("all_orders") * Decimal(str(min_share))).cast("bigint"))
-    totals = dishes.groupBy("restaurante_id").agg(F.count_distinct("pedido_id").alias("all_orders"))
+    totals = dealt_by(dishes, "pedido_id").groupBy("restaurante_id").agg(F.count_distinct("pedido_id").alias("all_orders"))
     thresholds = materialize(totals.withColumn("needed", needed))
     counts = dishes.groupBy("restaurante_id", "menu_id").agg(F.count("*").alias("support"))
     return counts.join(thresholds, "restaurante_id").where("support >= needed")
@@ -70,7 +70,7 @@ def _frequent_sets(dishes: DataFrame, singles: DataFrame) -> tuple[DataFrame, Da
     """
     scope = ["restaurante_id", "needed"]
     baskets = materialize(
-        dishes.join(singles, ["restaurante_id", "menu_id"])
+        dealt_by(dishes.join(singles, ["restaurante_id", "menu_id"]), "pedido_id")
         .groupBy(*scope, "pedido_id")
         .agg(_basket_of("menu_id"))
         .where("size(basket) > 1")
@@ -82,6 +82,7 @@ def _frequent_sets(dishes: DataFrame, singles: DataFrame) -> tuple[DataFrame, Da
     continuations = (
         cooccurrences(baskets.where("size(basket) > 2"), [*scope, "basket_id"])
         .join(pairs, ["restaurante_id", "low", "high"], "left_semi")
+        .transform(dealt_by, "basket_id", "low")
         .groupBy(*scope, "basket_id", "weight", F.col("low").alias("first"))
         .agg(_basket_of("high"))
     )

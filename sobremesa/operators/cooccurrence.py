@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sobremesa.operators import dealt_by
+
 TILE_SIDE = 32
 
 
@@ -48,7 +50,8 @@ def cooccurrences(baskets: DataFrame, group_by: Sequence[str] = ()) -> DataFrame
     and still counts in full.
     """
     merged = _tiles(baskets, group_by).groupBy(*group_by, "lows", "highs").agg(F.sum("weight").alias("weight"))
-    return _pairs(merged, group_by)
+    # The keys differ in order from those of the merge, or Spark would drop this shuffle as a repeat of that one.
+    return _pairs(dealt_by(merged, "highs", "lows", *group_by), group_by)
 
 
 def pair_counts(baskets: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:

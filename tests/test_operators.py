@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sobremesa.delivery.roads import roads
-from sobremesa.operators.cooccurrence import pair_counts
+from sobremesa.operators.cooccurrence import cooccurrences, pair_counts
 from sobremesa.operators.gazetteer import Gazetteer
 from sobremesa.operators.heavy_hitters import heavy_pairs
 from sobremesa.operators.paging import pages
@@ -20,7 +20,7 @@ from sobremesa.operators.reachability import nearest_roots, widest_reach
 from sobremesa.sources import open_source, scratch
 from sobremesa.sources.schemas import small_table
 from tests.awkward import ADDRESSES, ZONES
-from tests.tables import rows
+from tests.tables import largest_share, rows
 
 
 @pytest.fixture
@@ -163,3 +163,9 @@ def test_a_ladder_takes_few_passes_and_rows_in_proportion_to_its_users(spark, mo
     assert rows(widest_reach(edges, 10), "node", "reach") == [(n, len(_distances(LADDER, n))) for n in range(10)]
     assert dict(rows(nearest_roots(edges), "node", "depth")) == {0: 0} | _distances(LADDER, 0)
     assert len(written) <= 15 and sum(written) <= 30 * 5000
+
+
+def test_small_tiles_are_expanded_into_pairs_by_many_tasks(spark):
+    baskets = spark.range(400).selectExpr("id % 3 AS shop", "sequence(id, id + 9) AS basket", "1 AS weight")
+    assert largest_share(cooccurrences(baskets)) < 0.25
+    assert largest_share(cooccurrences(baskets, ["shop"])) < 0.25
