@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.functions.times import instant
-from sobremesa.operators import union_all
+from sobremesa.operators import dealt_by, union_all
 from sobremesa.operators.order_lines import order_dishes, uncancelled
 from sobremesa.operators.ranking import top_per_group, with_position
 from sobremesa.sources import Source, Store, open_source
@@ -37,7 +37,7 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 
 def fit(orders: DataFrame, menus: DataFrame, store: Store) -> None:
     """Save who has tried what in the given orders, and the shelves that follow from it."""
-    purchases = order_dishes(orders.drop("restaurante_id"), menus, "restaurante_id")
+    purchases = dealt_by(order_dishes(orders.drop("restaurante_id"), menus, "restaurante_id"), "usuario_id", "menu_id")
     tried = purchases.groupBy("usuario_id", "menu_id", "restaurante_id").agg(F.count("*").alias("times"))
     store.write(_TRIED[0], tried)
     dishes = (
@@ -64,11 +64,13 @@ def recommend(store: Store, k: int, *, personal: bool = True) -> DataFrame:
     scores = (
         # Places are listed in blocks, so a customer who has tried most of the catalog takes many tasks.
         tastes.selectExpr("*", f"explode(sequence(1, tried + {k}, {_BLOCK})) AS start")
-        .hint("rebalance", "usuario_id", "start")
+        .transform(dealt_by, "usuario_id", "shelf", "start")
         .selectExpr("*", f"explode(sequence(start, least(tried + {k}, start + {_BLOCK - 1}))) AS place")
         .join(store.read(*_SHELVES), [*_SHELF, "place"])
+        .selectExpr("usuario_id", "menu_id", "affinity * share AS score")
+        .transform(dealt_by, "usuario_id", "menu_id")
         .groupBy("usuario_id", "menu_id")
-        .agg(F.expr("max(affinity * share) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(tried, ["usuario_id", "menu_id"], "left_anti")
     )
     best = top_per_group(scores, ["usuario_id"], [F.desc("score"), "menu_id"], k)

@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sobremesa import models
+from sobremesa.models.recommendations import fit, recommend
 from sobremesa.operators.sql import SALES, SOLD_DISHES, money_sum
-from sobremesa.sources import Store
+from sobremesa.session import shuffle_partitions
+from sobremesa.sources import Store, open_source
 from tests.awkward import awkward_tables
 from tests.tables import at, items, query, rows
 
@@ -174,6 +176,17 @@ def test_recommendations_are_new_and_beat_the_most_bought(spark, sample, output)
     assert (report["hits"], report["baseline_hits"]) == (hits, baseline_hits)
 
 
+def test_purchases_and_candidates_are_not_merged_into_few_tasks(spark, source, output, capsys):
+    folder = source(menus=[{}] * 3, food_orders=[{"usuario_id": n} for n in range(400)])
+    tables, store = open_source(spark, folder), Store(spark, output)
+    fit(tables["food_orders"], tables["menus"], store)
+    assert len(store.read("models/dish_recommendations/tried").inputFiles()) == shuffle_partitions(spark)
+    recommended = recommend(store, 1)
+    recommended.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
+    assert rows(recommended, "usuario_id", "menu_id") == [(n, 2) for n in range(400)]
+
+
 def test_a_customer_who_tried_nearly_everything_gets_the_rest(spark, source, empty, output):
     menus = [{}] * 30 + [{"restaurante_id": 2}, {"disponible": False}]
     folder = source(menus=menus, food_orders=[{"items": items(*range(2, 31))}, {"fecha_creacion": at(days=300)}])
