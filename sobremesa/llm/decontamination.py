@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sobremesa.llm.batches import Ragged, chunks, ranges
-from sobremesa.llm.corpus import only, sample_ids, texts_of
+from sobremesa.llm.corpus import texts_of
 from sobremesa.llm.latent import HALF, IDF_BUCKETS, Halves, corpus_idf, passage_idf, term_vectors, words_of
 from sobremesa.llm.quotations import common_runs, index_windows
 from sobremesa.llm.subsequences import best_stretch, holds_phrase
@@ -168,9 +168,7 @@ def _quotations(words: Ragged, block: _Block, windows: dict, weights: np.ndarray
         yield row, item, {"cosine": round(float(part / whole), 2), **leak}
 
 
-def _search(
-    texts: DataFrame, items: DataFrame, sample: DataFrame, idf: np.ndarray, rank: int, rule: LeakRule
-) -> DataFrame:
+def _search(texts: DataFrame, items: DataFrame, idf: np.ndarray, rank: int, rule: LeakRule) -> DataFrame:
     """The leaks of one block of items."""
     block = _Block.of(items.toArrow())
     vocabulary, term = np.unique(block.passages.values, return_inverse=True)
@@ -179,7 +177,7 @@ def _search(
     # An item that has leaked into many documents must not make its own words look ordinary.
     idf = np.maximum(idf, passage_idf(block.passages))
     weights = np.append(np.float32(0), idf[vocabulary & (IDF_BUCKETS - 1)])
-    vectors = term_vectors([items, sample], vocabulary, idf, rank, damping=1 / len(block.passages))
+    vectors = term_vectors([items, texts], vocabulary, idf, rank, damping=1 / len(block.passages))
     coordinates = np.ascontiguousarray(vectors * weights[:, None])
     targets = _Targets.of(Ragged(term + 1, block.passages.offsets), coordinates, weights)
     space = texts.sparkSession.sparkContext.broadcast((vocabulary, idf, coordinates))
@@ -211,7 +209,6 @@ def find_leaks(
     answer_column: str | None = None,
     rule: LeakRule = LeakRule(),
     rank: int = 128,
-    fit_documents: int = 1000,
     block_characters: int = 1 << 18,
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
@@ -219,9 +216,9 @@ def find_leaks(
     The row has the best stretch's ``first_word`` and ``end_word``, its ``cosine``, the ``overlap`` (the share of
     the item passage's words that it holds in order) and ``answer_found``; of equal stretches, the first.
 
-    IDF covers all documents. The ``rank`` latent directions are fitted on the items and on at most
-    ``fit_documents`` documents, and all documents are then searched. The benchmark is taken in blocks of
-    ``block_characters`` plus one item, each with a pass of its own, which bounds what is broadcast.
+    IDF covers all documents. The ``rank`` latent directions are fitted on the items and on every passage of
+    every document, and all documents are then searched. The benchmark is taken in blocks of
+    ``block_characters`` plus one item, each with passes of its own, which bounds what is broadcast.
 
     Null or empty texts neither leak nor are leaked. An item without an id is still searched for, and items that
     share an id are reported as one. Documents without an id are left out, and a repeated id counts once.
@@ -237,9 +234,9 @@ def find_leaks(
     items = with_running_total(items, ["item_id", "text", "answer"], "size", "filled")
     items = materialize(items.withColumn("block", F.expr(f"(filled - size) DIV {block_characters}")))
 
-    idf, sample = corpus_idf(texts), materialize(only(texts, sample_ids(texts, fit_documents)))
+    idf = corpus_idf(texts)
     found = [
-        _search(texts, items.where(F.col("block") == row.block), sample, idf, rank, rule)
+        _search(texts, items.where(F.col("block") == row.block), idf, rank, rule)
         for row in items.select("block").distinct().collect()
     ]
     details = F.struct("first_word", "end_word", "cosine", "overlap", "answer_found")

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import Ragged, chunks, letter_bytes, ranges, word_hashes
 from sobremesa.llm.reduction import reduce_to_array
-from sobremesa.operators import union_all
-from sobremesa.sources.scratch import materialize_measured
 
 IDF_BUCKETS = 1 << 19
 # A passage is two halves of this many words, and the next passage starts at its second half.
 HALF = 16
 OVERSAMPLING, POWER_STEPS = 8, 2
-_PASSAGES_AT_ONCE = 128
+_LINES_AT_ONCE = 32
 
 
 def words_of(texts: pa.Array) -> Ragged:
@@ -78,57 +75,71 @@ class Halves:
         return cls(np.repeat(np.arange(len(words)), rows), HALF * ranges(0, rows), terms, weights)
 
 
-def _passage_matrix(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) -> DataFrame:
-    """The sparse TF-IDF rows of all passages, of equal length and scaled so that their squares add up to 1."""
+def _row_sums(table: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each of ``lines``, the sum of the rows of ``table`` that it lists."""
+    sums = np.empty((len(lines), table.shape[1]), table.dtype)
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        part = slice(start, start + _LINES_AT_ONCE)
+        table.take(lines[part].T, axis=0).sum(axis=0, out=sums[part])
+    return sums
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            halves = Halves.of(words_of(chunk["text"]), vocabulary, idf)
-            filled = np.flatnonzero(halves.weights.any(axis=1))
-            terms, weights = (np.hstack([part[filled], part[filled + 1]]) for part in (halves.terms, halves.weights))
-            weights /= np.linalg.norm(weights, axis=1, keepdims=True)
-            lengths = np.count_nonzero(terms, axis=1)
-            columns = [Ragged.of_lengths(part[terms > 0], lengths).to_arrow() for part in (terms, weights)]
-            yield pa.record_batch(columns, ["terms", "weights"])
 
-    rows = texts.select("text").mapInArrow(cut, "terms array<int>, weights array<float>")
-    rows, measured = materialize_measured(rows, passages=F.count("*"))
-    return rows.withColumn("scale", F.lit(max(measured["passages"], 1) ** -0.5))
+def _add_to_terms(totals: np.ndarray, terms: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each half's row of ``amounts`` to the ``totals`` of its known ``terms``. The last row must be zero.
+
+    A term's halves are listed in lines padded with that row, which add up far faster than runs of any length.
+    """
+    places = np.flatnonzero(terms)
+    known = terms.ravel()[places].astype(np.int64)
+    counts = np.bincount(known)
+    used = np.flatnonzero(counts)
+    heights = -(-counts[used] // HALF)
+    firsts, lines = np.cumsum(heights) - heights, np.full((heights.sum(), HALF), len(amounts) - 1)
+    lines.ravel()[ranges(HALF * firsts, counts[used])] = np.sort(known << 32 | places // HALF) & 0xFFFFFFFF
+    totals[used] += np.add.reduceat(_row_sums(amounts, lines), firsts)
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for the sparse rows ``A``, as a sum over tasks."""
-    shared = matrix.sparkSession.sparkContext.broadcast(basis)
+def _gram_times(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis`` in one pass over the texts, as a sum over tasks. ``A`` is never stored.
+
+    Its rows are the TF-IDF vectors of all passages, of equal length and scaled so that their squares add up to 1.
+    """
+    weights = np.append(np.float32(0), idf[vocabulary & (IDF_BUCKETS - 1)])[:, None]
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, idf, np.ascontiguousarray(basis * weights)))
 
     def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-        for start in range(0, batch.num_rows, _PASSAGES_AT_ONCE):
-            rows = batch.slice(start, _PASSAGES_AT_ONCE)
-            terms = Ragged.from_arrow(rows["terms"])
-            used, column = np.unique(terms.values, return_inverse=True)
-            dense = np.zeros((len(terms), len(used)), np.float32)
-            np.add.at(dense, (terms.owners, column), rows["weights"].flatten().to_numpy())
-            dense *= rows["scale"].to_numpy()[:, None]
-            product[used] += dense.T @ (dense @ shared.value[used])
-
-    product = reduce_to_array(matrix, add, basis.shape, np.float32)
+        *lexicon, weighted = shared.value
+        for chunk in chunks([batch]):
+            halves = Halves.of(words_of(chunk["text"]), *lexicon)
+            squares, latent = np.square(halves.weights).sum(axis=1), _row_sums(weighted, halves.terms)
+            passages = latent[:-1] + latent[1:]
+            passages /= np.where(squares[:-1] > 0, squares[:-1] + squares[1:], np.inf)[:, None]
+            # A half lies in the passage that it starts and in the one before.
+            latent[:-1], latent[-1] = passages, 0
+            latent[1:-1] += passages[:-1]
+            _add_to_terms(product, halves.terms, latent)
+            # The row of the unknown words has no weight, so it is free to count the passages.
+            product[0, 0] += np.count_nonzero(squares)
+
+    product = reduce_to_array(texts.select("text"), add, basis.shape, np.float32)
     shared.unpersist()
-    return product
+    return product * weights / max(product[0, 0], 1)
 
 
 def term_vectors(
-    collections: Iterable[DataFrame], vocabulary: np.ndarray, idf: np.ndarray, rank: int, damping: float = 0.0
+    collections: Sequence[DataFrame], vocabulary: np.ndarray, idf: np.ndarray, rank: int, damping: float = 0.0
 ) -> np.ndarray:
-    """Each term's latent coordinates, from the passages of ``collections``, each of which weighs the same.
+    """Each term's latent coordinates, from all passages of ``collections``, each of which weighs the same.
 
     These are the first ``rank`` right singular vectors over their singular values, so that what all passages
     have in common counts little. ``damping`` is added to the squared values, lest faint directions count most.
     Random directions are multiplied with the passages on the executors; only the product, of vocabulary times
     rank cells, is orthogonalised here. Row 0, for unknown words, is zero.
     """
-    matrix = union_all(_passage_matrix(texts, vocabulary, idf) for texts in collections)
     product = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING), np.float32)
     for _ in range(POWER_STEPS):
-        product = _gram_times(matrix, np.linalg.qr(product).Q)
+        basis = np.linalg.qr(product).Q
+        product = sum(_gram_times(texts, vocabulary, idf, basis) for texts in collections)
     directions, squares, _ = np.linalg.svd(product, full_matrices=False)
     rank = min(rank, np.count_nonzero(squares > 1e-5 * squares[0]))
     directions[0] = 0

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from sobremesa.llm import decontamination
 from tests.llm.corpora import odd_tables, write_corpus
 
 
@@ -14,3 +15,16 @@ def odd_corpus(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
+
+
+@pytest.fixture
+def fitted_texts(monkeypatch) -> list[int]:
+    """Records the number of texts in each collection on which a latent space is fitted."""
+    sizes, fit = [], decontamination.term_vectors
+
+    def recording(collections, *others, **options):
+        sizes.extend(texts.count() for texts in collections)
+        return fit(collections, *others, **options)
+
+    monkeypatch.setattr(decontamination, "term_vectors", recording)
+    return sizes

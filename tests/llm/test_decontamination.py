@@ -44,6 +44,29 @@ def test_the_randomised_svd_of_a_low_rank_matrix_is_the_exact_one(spark):
     assert found @ found.T == pytest.approx(np.linalg.pinv(matrix.T @ matrix, 1e-9), abs=1e-3)
 
 
+def test_every_overlapping_passage_shapes_the_latent_space(spark):
+    random = Random(7)
+    texts = [" ".join(f"w{n}" for n in random.choices(range(40), k=size)) for size in range(0, 150, 3)]
+    words, idf = latent.words_of(pa.array(texts)), np.linspace(1, 3, latent.IDF_BUCKETS, dtype=np.float32)
+    vocabulary, passages = np.unique(words.values)[:25], []
+    for row, size in enumerate(words.lengths):
+        for start in range(0, size, latent.HALF):
+            own = np.concatenate([np.unique(words[row][at : at + latent.HALF]) for at in (start, start + latent.HALF)])
+            weights = idf[own & (latent.IDF_BUCKETS - 1)]
+            passages.append((vocabulary[:, None] == own) @ weights / np.linalg.norm(weights))
+    matrix = np.array(passages, np.float64) / len(passages) ** 0.5
+    found = latent.term_vectors([documents(spark, texts)], vocabulary, idf, 25)[1:]
+    assert found @ found.T @ matrix.T @ matrix == pytest.approx(np.eye(25), abs=1e-3)
+
+
+def test_the_latent_space_is_fitted_on_all_documents(spark, fitted_texts):
+    random = Random(8)
+    texts = [prose(random, 30) for _ in range(1500)]
+    leaks = find_leaks(documents(spark, texts), small_table(spark, [(0, texts[7])], "item_id long, text string"))
+    assert rows(leaks, "doc_id", "item_id") == [(7, 0)]
+    assert fitted_texts == [1, 1500]
+
+
 def test_retrieval_finds_what_checking_every_pair_finds(spark):
     random = Random(3)
     items, texts = [prose(random, random.randint(12, 60)) for _ in range(150)], []
