@@ -31,6 +31,15 @@ def test_each_stage_drops_its_own_kind_of_document_and_no_other(spark, tmp_path)
         assert kept.schema == original.schema and [text for _, text in rows(kept, "doc_id", "text")] == texts
 
 
+def test_the_leak_stage_learns_from_every_document_that_reaches_it(spark, tmp_path, fitted_texts):
+    random = Random(2)
+    docs = [(doc_id, prose(random, 30), "en", "web") for doc_id in range(1200)]
+    folder = write_corpus(tmp_path, documents=docs, benchmark=[(1, docs[0][1])])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, read_table(spark, folder, "documents"), folder)
+    assert rows(kept, "doc_id") == [(doc_id,) for doc_id in range(1, 1200)]
+    assert fitted_texts == [1, 1200]
+
+
 @pytest.mark.parametrize(
     ("name", "blank_texts_kept"),
     [("language_id", 0), ("exact_dedup", 1), ("ngram_jaccard_join", 4), ("benchmark_decontamination", 4)],
