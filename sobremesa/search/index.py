@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.functions.text import or_default
-from sobremesa.operators import spread
+from sobremesa.operators import dealt_by, spread
 from sobremesa.operators.ranking import latest
 from sobremesa.search.gate import ChangeGate
 from sobremesa.search.terms import field_tokens, term_index
@@ -75,7 +75,7 @@ class SearchIndex:
             return small_table(self.store.spark, [], _DOCUMENT)
         stored = self.store.read(_TABLE, _DOCUMENT)
         runs = sum(name.startswith("run_no=") for name in self.store.location(_TABLE).names())
-        return latest(stored, "id", ["run_no"]) if runs > 1 else stored
+        return latest(dealt_by(stored, "id"), "id", ["run_no"]) if runs > 1 else stored
 
     def _write_changes(self, menus: DataFrame) -> None:
         if self.exists() and (mark := self.gate.mark()) is not None:

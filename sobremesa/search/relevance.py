@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sobremesa.operators import dealt_by
 from sobremesa.operators.ranking import top_per_group
 from sobremesa.search.index import SearchIndex, search_documents
 from sobremesa.search.terms import field_tokens, term_counts, term_index
@@ -43,7 +44,7 @@ def _term_bits() -> Column:
 
 
 def _weighted(index: DataFrame) -> DataFrame:
-    """Add the ``weight`` that a posting contributes to a score."""
+    """Add the ``weight`` that a posting contributes to a score, and its ``saturation``, the dish's part in that."""
     # The tf of a dish's field add up to its length, which counts the dishes without a distinct.
     fields = (
         index.groupBy("field", "field_length")
@@ -54,27 +55,31 @@ def _weighted(index: DataFrame) -> DataFrame:
     rarity = F.log1p((F.col("dishes") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = K1 * (1 - B + B * F.col("field_length") / (F.col("tokens") / F.col("dishes")))
     weight = rarity * (K1 + 1) * F.col("tf") / (F.col("tf") + damping)
-    return index.join(F.broadcast(fields), "field").withColumn("weight", weight)  # one row per field
+    added = {"weight": weight, "saturation": F.col("tf") / (F.col("tf") + damping)}
+    return index.join(F.broadcast(fields), "field").withColumns(added)  # one row per field
 
 
 def _profiles(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     """Each dish's ``profile`` per field, the weights of its searched terms; ``k`` dishes per profile."""
-    bits = F.bit_or(_term_bits()).alias("bits")
+    bits, peak = F.bit_or(_term_bits()).alias("bits"), F.max("saturation").alias("peak")
     profiles = (
         _weighted(index)
         .join(probes, _TERM, "left_semi")
+        .transform(dealt_by, "menu_id")
         .groupBy("field", "menu_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("profile"), bits)
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("profile"), bits, peak)
         .withColumn("signature", F.col("profile").cast("string"))  # text sorts far faster than arrays
     )
-    return top_per_group(profiles, ["signature", "field"], ["menu_id"], k).drop("signature", "rank")
+    kept = top_per_group(profiles, ["signature", "field"], ["menu_id"], k).drop("signature", "rank")
+    return dealt_by(kept, "menu_id")
 
 
 def _scored(pairs: DataFrame, probes: DataFrame, profiles: DataFrame) -> DataFrame:
     """The full score of each distinct pair of probe and dish."""
     wanted = probes.groupBy(*_PROBE).agg(F.expr("map_from_entries(collect_list(struct(term, repeats))) AS wanted"))
     score = "aggregate(profile, 0D, (sum, own) -> sum + own.weight * coalesce(wanted[own.term], 0))"
-    pairs = pairs.select(*_PROBE, "menu_id").distinct().join(profiles, ["field", "menu_id"]).join(wanted, _PROBE)
+    pairs = dealt_by(pairs.select(*_PROBE, "menu_id"), "field", "menu_id").distinct()
+    pairs = pairs.join(profiles, ["field", "menu_id"]).join(wanted, _PROBE)
     return pairs.selectExpr(*_PROBE, "menu_id", f"{score} AS score")
 
 
@@ -84,6 +89,8 @@ def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: i
     ``k`` dishes are known to reach ``bar``. A dish is sought through the strongest of the probe's terms that it
     has, and ``rest`` is the most that the weaker ones can add; less, if its bits show that it lacks the ``next``
     one. Through the weakest term only dishes without another are sought, and the first ``k`` of each weight do.
+
+    Nor can a term add more than its ``reach`` times the dish's ``peak`` saturation, which rules out long texts.
     """
 
     def band(weight: str) -> str:
@@ -91,23 +98,25 @@ def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: i
 
     bars = leaders.where(F.col("rank") == k).selectExpr(*_PROBE, f"score - {2 * 10**-SCORE_PLACES} AS bar")
     weakest_first = Window.partitionBy(*_PROBE).orderBy("ceiling", "term")
-    rest = F.sum("ceiling").over(weakest_first.rowsBetween(Window.unboundedPreceding, -1))
+    weaker = weakest_first.rowsBetween(Window.unboundedPreceding, -1)
+    rest, rest_reach = (F.zeroifnull(F.sum(F.expr(most)).over(weaker)) for most in ("ceiling", "repeats * reach"))
     following = F.lag(F.struct("ceiling", _term_bits().alias("bits"))).over(weakest_first)
-    sought = (
+    sought = materialize(
         terms.join(bars, _PROBE)
         .withColumn("ceiling", F.expr("repeats * best"))
-        .withColumns({"needed": F.col("bar") - F.zeroifnull(rest), "next": following})
+        .withColumns({"needed": F.col("bar") - rest, "rest_reach": rest_reach, "next": following})
         .where("needed <= ceiling")
         .withColumn("is_weakest", F.isnull("next"))
         .withColumn("band", F.expr(f"explode(sequence({band('needed / repeats')}, {BANDS}))"))
     )
     banded = postings.join(terms.select(*_TERM, "best").distinct(), _TERM).selectExpr(
-        *_TERM, "menu_id", "bits", "weight", f"{band('weight')} AS band", "false AS is_weakest"
+        *_TERM, "menu_id", "bits", "peak", "copies", "weight", f"{band('weight')} AS band", "false AS is_weakest"
     )
     firsts = top_per_group(banded, [*_TERM, "weight"], ["menu_id"], k).drop("rank")
     return (
         sought.join(banded.unionByName(firsts.withColumn("is_weakest", F.lit(True))), [*_TERM, "band", "is_weakest"])
         .where("repeats * weight >= needed + if(bits & next.bits <> next.bits, next.ceiling, 0)")
+        .where("copies * (repeats * weight + rest_reach * peak) >= bar")
         .select(*_PROBE, "menu_id")
     )
 
@@ -118,11 +127,15 @@ def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     The champions of its terms are scored first. If they are fewer than ``k``, there are no other matches.
     """
     profiles = materialize(_profiles(index, probes, k))
-    postings = profiles.select("field", "menu_id", "bits", F.inline("profile"))
+    # Where the catalog repeats an id, a term can count this often for one dish.
+    copies = (F.size("profile") - F.size(F.array_distinct("profile.term")) + 1).alias("copies")
+    postings = profiles.select("*", copies).select("*", F.inline("profile")).drop("profile")
     champions = materialize(top_per_group(postings, _TERM, [F.desc("weight"), "menu_id"], k))
     first_scores = _scored(probes.join(champions, _TERM), probes, profiles)
     leaders = materialize(top_per_group(first_scores, _PROBE, _best_first(), k))
-    terms = probes.join(champions.where("rank = 1").selectExpr(*_TERM, "weight AS best"), _TERM)
+    bounds = postings.groupBy(*_TERM).agg(F.max("weight").alias("best"), F.expr("max(weight / peak) AS reach"))
+    # Written down, the searched terms have a known size, so the postings need no shuffle to meet few of them.
+    terms = materialize(probes.join(bounds, _TERM))
     others = _challengers(terms, leaders, postings, k).join(leaders, [*_PROBE, "menu_id"], "left_anti")
     return top_per_group(leaders.drop("rank").unionByName(_scored(others, probes, profiles)), _PROBE, _best_first(), k)
 

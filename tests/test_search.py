@@ -11,9 +11,9 @@ from sobremesa.search import relevance
 from sobremesa.search.gate import ChangeGate
 from sobremesa.search.index import SearchIndex
 from sobremesa.search.sql import MENU_SEARCH, SEARCH_REINDEX
-from sobremesa.sources import Store
+from sobremesa.sources import Store, open_source
 from tests.outages import Outage, outage
-from tests.tables import NOON, assert_same, at, query, rows
+from tests.tables import NOON, assert_same, at, largest_share, query, rows
 
 
 def test_the_gate_refreshes_once_per_change_and_again_after_a_failure(spark, source, empty, output):
@@ -77,6 +77,36 @@ def test_the_scored_rows_grow_no_faster_than_the_data(spark, sample, monkeypatch
     assert scored["sf0.1"] <= 10 * scored["sf0.01"]
 
 
+def test_dishes_with_all_the_words_in_too_long_a_text_are_not_scored(spark, source, monkeypatch):
+    def counting(pairs, *others):
+        scored.append(pairs.count())
+        return score(pairs, *others)
+
+    scored, score = [], relevance._scored
+    monkeypatch.setattr(relevance, "_scored", counting)
+    names = ["sopa ajo " * 9, *(f"sopa ajo{' y' * (n // 5)}" for n in range(200))]
+    folder = source(menus=[{"nombre": name} for name in names], search_requests=[{"q": "sopa ajo"}])
+    assert_same(search.menu_search(spark, folder), query(folder, MENU_SEARCH))
+    assert scored[-1] <= 2
+
+
+def test_an_updated_index_is_read_and_scored_by_many_tasks(spark, source, output, monkeypatch):
+    def measuring(*tables):
+        shares.append(largest_share(scores := score(*tables)))
+        return scores
+
+    menus = [{"nombre": f"a{n % 20} b{n // 20}"} for n in range(400)]
+    tables = open_source(spark, source(menus=menus, search_requests=[{"q": dish["nombre"]} for dish in menus]))
+    index = SearchIndex(Store(spark, output))
+    index.rebuild(tables["menus"])
+    index.upsert(tables["menus"].where("id = 1"))
+    shares, score = [largest_share(index.documents())], relevance._scored
+    monkeypatch.setattr(relevance, "_scored", measuring)
+    hits = relevance.search_hits(index, relevance.parse_searches(tables["search_requests"]))
+    assert rows(hits.where("rank = 1"), "menu_id", "q") == [(n, dish["nombre"]) for n, dish in enumerate(menus, 1)]
+    assert len(shares) == 3 and max(shares) < 0.25
+
+
 @pytest.mark.parametrize(
     "refresh", [plans.daily_refresh, search.search_reindex, search.search_term_index, search.search_index_update]
 )
