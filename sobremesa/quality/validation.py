@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sobremesa.functions.states import is_home_delivery
 from sobremesa.graph.model import graph_load, table_name
+from sobremesa.operators import dealt_by
 from sobremesa.operators.order_lines import uncancelled
 from sobremesa.plans.daily import ANALYSES, TASKS, daily_log, daily_refresh
 from sobremesa.quality.checks import READ_ERRORS, Check, run_checks, totals
@@ -44,7 +45,8 @@ def _stored_value(table: str, aggregate: str, minimum: int = 1) -> Check:
 
 
 def _co_purchase_orders(_: Source, store: Store) -> int:
-    several = store.read(table_name("CONTIENE")).groupBy(F.col("src").alias("id")).count().where("count > 1")
+    lines = dealt_by(store.read(table_name("CONTIENE")).selectExpr("src AS id"), "id")
+    several = lines.groupBy("id").count().where("count > 1")
     return several.join(uncancelled(store.read(table_name("Pedido"))), "id", "left_semi").count()
 
 

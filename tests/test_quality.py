@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 from sobremesa import analyses, quality
+from sobremesa.graph.model import table_name
+from sobremesa.quality.validation import _co_purchase_orders
+from sobremesa.session import shuffle_partitions
 from sobremesa.sources import Store
 from tests.tables import items, rows
 
@@ -43,3 +46,14 @@ def test_the_summary_of_an_empty_output_fails_without_crashing(spark, sample, ou
 def test_an_unreadable_report_fails_its_whole_suite(spark, sample, output, monkeypatch):
     monkeypatch.setattr(Store, "read_report", lambda *_: {})
     assert ("all", 38, 0, 38, False) in rows(quality.validation_summary(spark, sample, output))
+
+
+def test_the_edges_of_one_file_are_counted_per_order_by_many_tasks(spark, output):
+    store, tracker = Store(spark, output), spark.sparkContext.statusTracker()
+    store.write(table_name("CONTIENE"), spark.range(601, numPartitions=1).selectExpr("id div 2 AS src"))
+    store.write(table_name("Pedido"), spark.range(301, numPartitions=1).selectExpr("id", "'listo' AS estado"))
+    earlier = set(tracker.getJobIdsForGroup())
+    assert _co_purchase_orders(None, store) == 300
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) == shuffle_partitions(spark)
