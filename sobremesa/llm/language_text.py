@@ -44,8 +44,8 @@ def _trigrams(texts: pa.Array) -> Ragged:
     return Ragged(packed * np.uint32(0x9E3779B1) >> 16, text.offsets).where(middle != BLANK).distinct()
 
 
-def train_text_model(labelled: DataFrame, *, examples_per_language: int = 1000) -> TextModel:
-    """Learn the languages in the column ``lang``, each from at most ``examples_per_language`` documents."""
+def train_text_model(labelled: DataFrame, *, examples_per_language: int | None = None) -> TextModel:
+    """Learn the languages in the column ``lang`` from all their documents, or from ``examples_per_language`` each."""
     texts = texts_of(labelled, language_code(F.col("lang")).alias("lang")).where("lang IS NOT NULL")
     languages = sorted(row.lang for row in texts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
@@ -56,8 +56,9 @@ def train_text_model(labelled: DataFrame, *, examples_per_language: int = 1000)
             trigrams, language = _trigrams(chunk["text"]), pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
             np.add.at(counts.ravel(), language[trigrams.owners] * BUCKETS + trigrams.values, 1)
 
-    examples = only(texts, sample_ids(texts, examples_per_language, per="lang"))
-    counts = reduce_to_array(examples, add, (len(languages), BUCKETS), np.int64)
+    if examples_per_language is not None:
+        texts = only(texts, sample_ids(texts, examples_per_language, per="lang"))
+    counts = reduce_to_array(texts, add, (len(languages), BUCKETS), np.int64)
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     blended = OWN_SHARE * own + POOLED_SHARE * own.sum(axis=0) / max(len(own), 1) + EVEN_SHARE / BUCKETS
     table = np.log(np.vstack([blended, np.full(BUCKETS, 1 / BUCKETS)])).astype(np.float32)

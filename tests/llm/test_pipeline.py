@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -31,6 +32,22 @@ def test_each_stage_drops_its_own_kind_of_document_and_no_other(spark, tmp_path)
         assert kept.schema == original.schema and [text for _, text in rows(kept, "doc_id", "text")] == texts
 
 
+def test_the_language_stage_learns_from_every_labelled_document(spark, tmp_path, monkeypatch):
+    models, identify = [], corpus_pipeline.identify_languages
+
+    def recording(evidence, model):
+        models.append(model)
+        return identify(evidence, model)
+
+    monkeypatch.setattr(corpus_pipeline, "identify_languages", recording)
+    # Each letter is a word of one trigram, in 100 documents. Only if all of them count are the letters equally likely.
+    docs = [(doc_id, letter, "en", "web") for doc_id, letter in enumerate(ascii_lowercase * 100)]
+    folder = write_corpus(tmp_path, documents=docs)
+    assert corpus_pipeline.keep_known_languages(spark, read_table(spark, folder, "documents"), folder).count() == 2600
+    english = models[0].log_probabilities[0]
+    assert (english == english.max()).sum() == 26
+
+
 def test_the_leak_stage_learns_from_every_document_that_reaches_it(spark, tmp_path, fitted_texts):
     random = Random(2)
     docs = [(doc_id, prose(random, 30), "en", "web") for doc_id in range(1200)]
