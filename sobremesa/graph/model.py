@@ -42,7 +42,7 @@ def linked_orders(tables: Source) -> DataFrame:
 def referral_edges(tables: Source) -> DataFrame:
     """The distinct invitations ``(src, dst)`` between known users, self-referrals included."""
     invitations = tables["referrals"].selectExpr("referrer_id AS src", "referred_id AS dst")
-    return referring_to(invitations, src=tables["users"], dst=tables["users"]).distinct()
+    return dealt_by(referring_to(invitations, src=tables["users"], dst=tables["users"]), "src", "dst").distinct()
 
 
 def node_tables(tables: Source, zones: ZoneList) -> dict[str, DataFrame]:

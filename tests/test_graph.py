@@ -13,3 +13,11 @@ def test_every_task_writes_a_part_of_the_summed_order_lines(spark, source, outpu
     stored = Store(spark, output).read(table_name("CONTIENE"))
     assert rows(stored) == [(0, 1, 4), *((n, 1, 2) for n in range(1, 400))]
     assert len(stored.inputFiles()) == shuffle_partitions(spark)
+
+
+def test_every_task_writes_a_part_of_one_users_invitations(spark, source, output, nothing_is_small):
+    referrals = [{"referrer_id": 1, "referred_id": n} for n in [*range(402), 1, 2, None]]
+    graph.graph_load(spark, source(users=[{}] * 400, referrals=referrals), output)
+    stored = Store(spark, output).read(table_name("RECOMENDO"))
+    assert rows(stored) == [(1, n, None) for n in range(1, 401)]
+    assert len(stored.inputFiles()) == shuffle_partitions(spark)
