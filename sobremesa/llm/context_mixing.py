@@ -33,6 +33,9 @@ CONFIDENT_FROM = (1, 4, 32)
 TUNING_CHARACTERS, TUNING_PASSES = 400, 12
 # More text at once makes fewer rows to shuffle and more lanes to mix, and takes more memory.
 COUNTING_BYTES, SCORING_BYTES = 8_000_000, 1_600_000
+# However short a text is, its lanes take about as much memory as this many bytes of text.
+_LANE_BYTES = 32
+_GRAMS_AT_ONCE = 1 << 14
 
 # The hashes of tree nodes in their contexts, and a row for each with the counts of both bits. A row of zeros follows.
 BitCounts = tuple[pd.Index, np.ndarray]
@@ -138,6 +141,44 @@ def _look_up(hashes: np.ndarray, hot: BitCounts, cold: BitCounts) -> np.ndarray:
     return counts
 
 
+def _shortened(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a predictor of that order can tell apart of the sorted ``grams``, and the place of each gram in that."""
+    masked, fresh = grams & np.int64(gram_mask(order)).view(np.uint64), np.ones(len(grams), bool)
+    fresh[1:] = masked[1:] != masked[:-1]
+    return masked[fresh], np.cumsum(fresh) - 1
+
+
+def _votes(
+    grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each predictor's vote at every step of the sorted ``grams``, and the confidence of the last."""
+    votes = []
+    for order in contexts.orders:
+        asked, short = _shortened(grams, order)
+        own = contexts.steps(asked)
+        counts = _look_up(contexts.hashes(asked, own, order), hot, cold)
+        cell, spread = 2 * np.arange(len(counts)) + (own.values & 1), ranges(own.offsets[short], own.lengths[short])
+        agreeing, opposing = np.maximum(counts.take(cell) - leave_out, 0), counts.take(cell ^ 1)
+        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)).take(spread))
+    return votes, sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM).take(spread)
+
+
+def _decisions(grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int) -> Ragged:
+    """The rows of a decision table for each of the sorted ``grams``. It is filled in slices, to save memory."""
+    asked, short = _shortened(grams, MEMORY_ORDER)
+    steps = contexts.steps(asked)
+    recalled_by = pd.factorize(contexts.hashes(asked, steps, MEMORY_ORDER), size_hint=len(asked))[0].astype(np.uint32)
+    lengths = steps.lengths[short]
+    table = Ragged.of_lengths(np.empty((lengths.sum(), len(contexts.orders) + 1), np.float32), lengths)
+    for start in range(0, len(grams), _GRAMS_AT_ONCE):
+        part = slice(start, start + _GRAMS_AT_ONCE)
+        votes, confidence = _votes(grams[part], contexts, hot, cold, leave_out)
+        step = ranges(steps.offsets[short[part]], lengths[part])
+        rows = decision_table(votes, confidence, recalled_by.take(step), steps.values.take(step) & 1)
+        table.values[table.offsets[start] :][: len(rows)] = rows
+    return table
+
+
 def _prepare(
     grams: Ragged, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int = 0
 ) -> tuple[Ragged, np.ndarray]:
@@ -145,20 +186,35 @@ def _prepare(
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
     """
-    gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 4)
-    steps, votes = contexts.steps(distinct), []
-    for order in contexts.orders:
-        short, asked = pd.factorize(distinct & np.int64(gram_mask(order)).view(np.uint64))
-        own = contexts.steps(asked)
-        counts = _look_up(contexts.hashes(asked, own, order), hot, cold)
-        cell, spread = 2 * np.arange(len(counts)) + (own.values & 1), ranges(own.offsets[short], steps.lengths)
-        agreeing, opposing = np.maximum(counts.take(cell) - leave_out, 0), counts.take(cell ^ 1)
-        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)).take(spread))
-    confidence = sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM).take(spread)
-    decisions = decision_table(votes, confidence, contexts.hashes(distinct, steps, MEMORY_ORDER), steps.values & 1)
-    lengths = steps.lengths.astype(np.int32).take(gram)
-    stream = ranges(steps.offsets.astype(np.int32).take(gram), lengths)
-    return Ragged.of_lengths(stream, grams.sums(lengths)), decisions
+    gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 8)
+    gram, ascending = gram.astype(np.int32), np.argsort(distinct)
+    decisions = _decisions(distinct[ascending], contexts, hot, cold, leave_out)
+    firsts, lengths = np.empty((2, len(distinct)), np.int32)
+    firsts[ascending], lengths[ascending] = decisions.offsets[:-1], decisions.lengths
+    ends = np.zeros(len(gram) + 1, np.int32)
+    np.cumsum(lengths[gram], dtype=np.int32, out=ends[1:])
+    stream = np.empty(ends[-1], np.int32)
+    for start in range(0, len(gram), _GRAMS_AT_ONCE):
+        own = gram[start : start + _GRAMS_AT_ONCE]
+        stream[ends[start] : ends[start + len(own)]] = ranges(firsts.take(own), lengths.take(own))
+    return Ragged(stream, ends[grams.offsets].astype(np.int64)), decisions.values
+
+
+def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """The ``uses`` of each ``gram`` in runs of texts. A run's grams are held only once, and sorted in place."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        grams, filled = np.empty(batch["text"].nbytes + 2 * len(batch), np.int64), 0
+        for chunk in chunks([batch]):
+            own = _grams(chunk["text"], order).values.view(np.int64)
+            grams[filled : filled + len(own)] = own
+            filled += len(own)
+        grams = grams[:filled]
+        grams.sort()
+        starts = np.append(0, np.flatnonzero(grams[1:] != grams[:-1]) + 1)
+        return pa.record_batch([grams[starts], np.diff(starts, append=filled)], ["gram", "uses"])
+
+    return map(count, chunks(batches, COUNTING_BYTES))
 
 
 def _tuning_passages(texts: DataFrame, count: int) -> pa.Array:
@@ -182,12 +238,7 @@ def train_context_mixer(
     sample = _tuning_passages(texts, tuning_passages)
     contexts = Contexts.fitted(orders, sample)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, COUNTING_BYTES):
-            grams = np.concatenate([_grams(chunk["text"], longest).values for chunk in chunks([batch])])
-            yield pa.record_batch(list(np.unique(grams.view(np.int64), return_counts=True)), ["gram", "uses"])
-
-    partial = texts.select("text").mapInArrow(count, "gram long, uses long")
+    partial = texts.select("text").mapInArrow(lambda batches: _count_grams(batches, longest), "gram long, uses long")
     hottest, cold = count_contexts(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), orders)
     followers = hottest.select("key", F.inline("followers")).toArrow()
     hot_keys, hot = pd.Index(followers["key"].unique().to_numpy()), contexts.bit_counts(followers)
@@ -206,9 +257,9 @@ def train_context_mixer(
 def _in_batches(texts: DataFrame) -> DataFrame:
     """Deal the texts into numbered batches of about ``SCORING_BYTES``, alike in every pass.
 
-    A batch takes as many steps as its longest text, so its texts are within a factor of two in length.
+    A batch takes as many steps as its longest text, so its texts are within a factor of two in size.
     """
-    size = F.octet_length("text").cast("long") + 1
+    size = F.octet_length("text").cast("long") + _LANE_BYTES
     scale, counts = F.floor(F.log2(size)).cast("int"), [1] * 32
     for own, total in texts.groupBy(scale).agg(F.sum(size)).collect():
         counts[own] = -(-total // SCORING_BYTES)

@@ -1,15 +1,15 @@
 """The online part of context mixing: gated logistic mixers that adapt after every bit.
 
-Learning is sequential within a text, so many texts advance in step, each in a lane of its own.
+Learning is sequential only among the steps of a text that use the same weights. Each such series is a lane, and the
+lanes of many texts advance in step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from sobremesa.llm.batches import Ragged
 
@@ -17,7 +17,7 @@ CONFIDENCE_LEVELS, STREAK_LEVELS = 4, 3
 MIXER_RATE, REFINER_RATE = np.float32(0.003), np.float32(0.01)
 MAX_ODDS = 12
 
-_DECISIONS_AT_ONCE = 1 << 15
+_DECISIONS_AT_ONCE, _LEAST_STEPS = 1 << 15, 8
 
 
 def decision_table(
@@ -29,7 +29,7 @@ def decision_table(
     ``context`` by which the text's own memory goes, the ``confidence`` of the last predictor, and the bit.
     """
     table = np.stack([*votes, votes[0]], axis=1, dtype=np.float32)
-    table[:, -1].view(np.uint32)[:] = pd.factorize(context)[0] << 3 | confidence << 1 | bit
+    table[:, -1].view(np.uint32)[:] = context << 3 | confidence << 1 | bit
     return table
 
 
@@ -63,37 +63,82 @@ def _recall(texts: Ragged, decisions: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return votes, gates
 
 
-def _mixed_odds(votes: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log odds of some steps in all lanes. ``weights`` adapt after each step."""
-    odds, weight_sets = np.empty(gates.shape, np.float32), weights.view(f"V{weights.strides[0]}").ravel()
-    chosen, terms = np.empty_like(votes[0]), np.empty_like(votes[0])
-    chosen_sets, (first, second, *others) = chosen.view(weight_sets.dtype).ravel(), terms.T
-    low, high, one, rate, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [MIXER_RATE], [0]]).repeat(len(chosen), 1)
-    errors = error[:, None]
-    for vote, gate, mixed in zip(votes, gates, odds):
-        weights.take(gate, 0, chosen, "clip")
-        np.multiply(chosen, vote, terms)
+def _in_step(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk along lanes that are stored one after another: the busy lanes, and their next places, a row per step.
+
+    A lane that ends meanwhile stays at the spare place -1.
+    """
+    lanes, done = np.argsort(-lengths, kind="stable"), 0
+    first, length = (np.cumsum(lengths) - lengths)[lanes], lengths[lanes]
+    while busy := np.count_nonzero(length > done):
+        steps = np.arange(done, min(length[0], done + max(_DECISIONS_AT_ONCE // busy, _LEAST_STEPS)))[:, None]
+        done += len(steps)
+        yield lanes[:busy], np.where(steps < length[:busy], first[:busy] + steps, -1)
+
+
+def _mixed_odds(votes: np.ndarray, rates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log odds of some steps in all lanes. ``weights``, a column per lane, adapt after each step."""
+    odds, terms = np.empty_like(rates), np.empty_like(weights)
+    first, second, *others = terms
+    low, high, one, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [0]]).repeat(len(first), 1)
+    for vote, rate, mixed in zip(votes, rates, odds):
+        np.multiply(weights, vote, terms)
         np.add(first, second, mixed)
         for term in others:
             mixed += term
-        np.minimum(np.maximum(mixed, low), high, out=mixed)
-        np.divide(rate, one + np.exp(mixed), error)
-        chosen += vote * errors
-        weight_sets[gate] = chosen_sets
+        np.fmin(np.fmax(mixed, low, error), high, mixed)
+        np.divide(rate, np.add(one, np.exp(mixed, error), error), error)
+        weights += np.multiply(vote, error, terms)
     return odds
 
 
 def _refined_costs(odds: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """The nats that some steps cost in all lanes. ``gains`` adapt after each step."""
-    strengths = (MAX_ODDS + 1) * np.arange(odds.shape[1]) + np.abs(odds).astype(np.int32)
-    surprises, one = np.empty_like(odds), np.ones_like(odds[0])
-    for strength, against, pull, surprise in zip(strengths, -odds, REFINER_RATE * odds, surprises):
-        gain = gains[strength]
-        np.add(one, np.exp(gain * against), surprise)
-        gains[strength] = gain + (pull - pull / surprise)
+    """The nats that some steps cost in all lanes. ``gains``, one per lane, adapt after each step."""
+    surprises, spare, one = np.empty_like(odds), np.empty_like(gains), np.ones_like(gains)
+    for against, pull, surprise in zip(-odds, REFINER_RATE * odds, surprises):
+        np.add(one, np.exp(np.multiply(gains, against, spare), spare), surprise)
+        gains += np.subtract(pull, np.divide(pull, surprise, spare), spare)
     return np.log(surprises)
 
 
+def _run_mixers(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The log odds at every step, followed by a spare place, and the weights with which each text ends."""
+    (recalled, gate), (gates, inputs) = _recall(texts, decisions), start.shape
+    rows, lengths = np.empty_like(texts.values), np.empty((len(texts), gates), np.int64)
+    parts = [slice(*borders) for borders in pairwise(texts.offsets.tolist())]
+    for text, part in enumerate(parts):
+        by_gate = gate[part].argsort(kind="stable")
+        rows[part], recalled[part] = texts.values[part].take(by_gate), recalled[part].take(by_gate)
+        lengths[text] = np.bincount(gate[part], minlength=gates)
+
+    odds, weights = np.zeros(len(rows) + 1, np.float32), np.tile(start.T, len(texts))
+    for lanes, at in _in_step(lengths.ravel()):
+        votes, own = decisions.take(rows.take(at), axis=0).swapaxes(1, 2).copy(), weights.take(lanes, axis=1)
+        votes[:, -1] = recalled.take(at)
+        odds[at] = _mixed_odds(votes, MIXER_RATE * (at >= 0), own)
+        weights[:, lanes] = own
+    for part in parts:
+        odds[part][gate[part].argsort(kind="stable")] = odds[part].copy()
+    return Ragged(odds, texts.offsets), weights.T.copy().reshape(len(texts), gates, inputs)
+
+
+def _run_refiners(odds: Ragged) -> np.ndarray:
+    """The nats that each text costs. Its ``odds`` are put in order of their strength on the way."""
+    lengths = np.empty((len(odds), MAX_ODDS + 1), np.int64)
+    for text in range(len(odds)):
+        strength = np.abs(odds[text]).astype(np.uint8)
+        odds[text][:] = odds[text].take(strength.argsort(kind="stable"))
+        lengths[text] = np.bincount(strength, minlength=MAX_ODDS + 1)
+
+    gains, cost = np.ones(lengths.size, np.float32), np.zeros(lengths.size)
+    for lanes, at in _in_step(lengths.ravel()):
+        own = gains[lanes]
+        costs = _refined_costs(odds.values.take(at), own) * (at >= 0)
+        # Added strictly step by step, so that rounding does not depend on the other lanes.
+        gains[lanes], cost[lanes] = own, np.vstack([cost[lanes], costs]).cumsum(axis=0)[-1]
+    return cost.reshape(lengths.shape).sum(axis=1)
+
+
 def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cost in nats of each text, given as rows of ``decisions``, and the mean of the adapted weights.
 
@@ -101,21 +146,7 @@ def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.nda
     texts, and learns up to its end. A gate picks the weights by the corpus's confidence and by how long the memory
     has been right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
     """
-    recalled, gate = _recall(texts, decisions)
-    longest_first = np.argsort(-texts.lengths, kind="stable")
-    first, length = texts.offsets[longest_first], texts.lengths[longest_first]
-
-    lanes, (gates, inputs), done = len(texts), start.shape, 0
-    weights, gains, cost = np.tile(start, (lanes, 1)), np.ones(lanes * (MAX_ODDS + 1), np.float32), np.zeros(lanes)
-    while busy := np.count_nonzero(length > done):
-        steps = np.arange(done, min(length[busy - 1], done + _DECISIONS_AT_ONCE // busy + 1))
-        at, done = first[:busy] + steps[:, None], done + len(steps)
-        votes = decisions.take(texts.values.take(at), axis=0)
-        votes[..., -1] = recalled.take(at)
-        odds = _mixed_odds(votes, gates * np.arange(busy) + gate.take(at), weights)
-        # Added strictly step by step, so that rounding does not depend on the other lanes.
-        cost[:busy] = np.vstack([cost[:busy], _refined_costs(odds, gains)]).cumsum(axis=0)[-1]
-
-    shifts = weights.reshape(lanes, gates, inputs) - start
+    odds, weights = _run_mixers(texts, decisions, start)
+    shifts = weights[np.argsort(-texts.lengths, kind="stable")] - start
     adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]
-    return np.bincount(longest_first, cost, lanes), adapted.astype(np.float32)
+    return _run_refiners(odds), adapted.astype(np.float32)

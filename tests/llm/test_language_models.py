@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sobremesa.llm import jobs, weight_join
+from sobremesa.llm import context_mixing, jobs, weight_join
 from sobremesa.llm.batches import Ragged
 from sobremesa.llm.context_mixing import context_mixing_scores, train_context_mixer
 from sobremesa.llm.corpus import read_table
@@ -115,6 +117,39 @@ def test_the_mixer_remembers_a_whole_text_and_nothing_of_the_others():
     assert mix(Ragged.of_lengths(np.tile(once, 2), np.array([10_000])), decisions, even_weights(1))[0] == nats[1]
 
 
+def test_lanes_give_the_costs_of_mixing_one_step_after_another():
+    random, lengths = np.random.default_rng(2), [700, 0, 3, 1500]
+    votes, confidence = random.normal(1, 6, (2, sum(lengths))), random.integers(4, size=sum(lengths))
+    # No context comes twice, so the memory is silent and the confidence alone picks the weights.
+    texts, expected = Ragged.of_lengths(np.arange(sum(lengths)), np.array(lengths)), np.zeros(len(lengths))
+    for text in range(len(texts)):
+        weights, gains = np.full((4, 2), 0.5), np.ones(13)
+        for step in texts[text]:
+            odds = np.clip(weights[confidence[step]] @ votes[:, step], -12, 12)
+            weights[confidence[step]] += 0.003 * votes[:, step] / (1 + math.exp(odds))
+            surprise = 1 + math.exp(-gains[int(abs(odds))] * odds)
+            gains[int(abs(odds))] += 0.01 * odds * (1 - 1 / surprise)
+            expected[text] += math.log(surprise)
+    nats, _ = mix(texts, decision_table(votes, confidence, texts.values, texts.values & 1), even_weights(2))
+    assert nats == pytest.approx(expected, rel=1e-5, abs=1e-5)
+
+
+def test_scoring_takes_little_memory_beyond_its_table_of_decisions():
+    # Made-up digits, in which hardly any context comes twice.
+    random = Random(12)
+    texts = pa.array(["".join(random.choices("0123456789", k=1000)) for _ in range(400)])
+    contexts = context_mixing.Contexts.fitted((2, 3, 5), texts[:20])
+    nothing = contexts.bit_counts(pa.table([np.zeros(0, np.int64)] * 3, ["key", "rest", "uses"]))
+    tracemalloc.start()
+    try:
+        steps, decisions = context_mixing._prepare(context_mixing._grams(texts, 5), contexts, nothing, nothing)
+        mix(steps, decisions, even_weights(3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * decisions.nbytes
+
+
 def test_context_mixing_learns_from_the_corpus_and_from_the_text_itself(spark):
     random = Random(9)
     model = train_context_mixer(documents(spark, (prose(random, 200) for _ in range(150))))
