@@ -7,13 +7,16 @@ number, so no two contexts share one. A follower's ``rest`` is what the key lack
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sobremesa.llm.batches import Ragged
 from sobremesa.sources.scratch import materialize
 
 # At most this many counts are broadcast. The others are joined, with the same result.
@@ -21,6 +24,58 @@ HOT_COUNTS = 1 << 19
 PARCELS = "asker long, contexts long, numbers long, data binary"
 
 
+@dataclass(frozen=True)
+class BitCounts:
+    """How often either bit came at the tree nodes of some contexts. A step is ``2 * tree node + bit``.
+
+    Each of the ``keys`` has eight words of ``nodes``, with a bit set for every node that it has used. These nodes
+    have their rows of ``counts`` in the same order, after a row of zeros. ``before`` counts the bits before each
+    word. Eight empty words at the end stand for every unknown context.
+    """
+
+    keys: pd.Index
+    nodes: np.ndarray
+    before: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, parts: Iterable[tuple[np.ndarray, Ragged, np.ndarray]]) -> BitCounts:
+        """Each part covers the next ``keys``: per follower its context, counted from 0, its steps and its uses."""
+        nodes, counts = [], [np.zeros(2, np.float32)]
+        for context, steps, uses in parts:
+            used = np.zeros(256 * (context[-1] + 1), bool)
+            used[np.repeat(256 * context, steps.lengths) + (steps.values >> 1)] = True
+            nodes.append(np.packbits(used, bitorder="little").view("<u4"))
+            cells = _cells(nodes[-1], _bits_before(nodes[-1]), context, steps)
+            sums = np.bincount(cells, np.repeat(uses, steps.lengths), 2 * np.count_nonzero(used) + 2)
+            counts.append(sums[2:].astype(np.float32))
+        nodes = np.concatenate([*nodes, np.zeros(8, np.uint32)])
+        return cls(pd.Index(keys), nodes, _bits_before(nodes), np.concatenate(counts).reshape(-1, 2))
+
+    def __or__(self, other: BitCounts) -> BitCounts:
+        """The counts of both, which must share no context."""
+        nodes, counts = np.concatenate([self.nodes[:-8], other.nodes]), np.vstack([self.counts, other.counts[1:]])
+        return BitCounts(self.keys.append(other.keys), nodes, _bits_before(nodes), counts)
+
+    def look_up(self, keys: np.ndarray, steps: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each step's own bit and of the other one. ``steps`` has a row for each of the ``keys``."""
+        cells = _cells(self.nodes, self.before, self.keys.get_indexer(keys), steps)
+        return self.counts.take(cells), self.counts.take(cells ^ 1)
+
+
+def _bits_before(words: np.ndarray) -> np.ndarray:
+    bits = np.bitwise_count(words)
+    return np.cumsum(bits, dtype=np.uint32) - bits
+
+
+def _cells(nodes: np.ndarray, before: np.ndarray, context: np.ndarray, steps: Ragged) -> np.ndarray:
+    """Where the count of each step lies. A node that its context has not used gets the row of zeros."""
+    word = np.repeat(8 * context, steps.lengths) + (steps.values >> 6)
+    up_to_node = nodes.take(word) << (31 - (steps.values >> 1 & 31))
+    row = (before.take(word) + np.bitwise_count(up_to_node)) * (up_to_node >> 31)
+    return (row << 1 | steps.values & 1).astype(np.intp)
+
+
 def context_keys(grams: np.ndarray, order: int) -> np.ndarray:
     """The key of the ``order`` bytes before each gram's byte."""
     return ((grams << np.uint64(8)) >> np.uint64(64 - 8 * order) << np.uint64(3) | np.uint64(order)).view(np.int64)

@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sobremesa.llm.batches import BLANK, Ragged, chunks, eight_bytes_at, ranges, scramble, spaced_bytes
-from sobremesa.llm.context_counts import PARCELS, answer, context_keys, count_contexts, gram_mask, grams_of, unpack
-from sobremesa.llm.corpus import only, sample_ids, texts_of
-from sobremesa.llm.mixer import decision_table, even_weights, mix
+from sobremesa.llm.context_counts import (
+    PARCELS,
+    BitCounts,
+    answer,
+    context_keys,
+    count_contexts,
+    gram_mask,
+    grams_of,
+    unpack,
+)
+from sobremesa.llm.corpus import cluster_tasks, only, sample_ids, texts_of
+from sobremesa.llm.mixer import decision_table, even_weights, mix, stretches
 from sobremesa.sources.schemas import small_table
 
 END_BYTE = 0xFF  # never part of UTF-8
@@ -32,13 +42,13 @@ PRIOR_COUNT = np.float32(0.25)
 CONFIDENT_FROM = (1, 4, 32)
 TUNING_CHARACTERS, TUNING_PASSES = 400, 12
 # More text at once makes fewer rows to shuffle and more lanes to mix, and takes more memory.
-COUNTING_BYTES, SCORING_BYTES = 8_000_000, 1_600_000
+COUNTING_BYTES, SCORING_BYTES = 8_000_000, 6_000_000
+# Texts with more distinct grams than this are scored in parts, since each gram takes memory for its votes.
+SCORING_GRAMS = 1 << 20
 # However short a text is, its lanes take about as much memory as this many bytes of text.
-_LANE_BYTES = 32
+_LANE_BYTES = 48
 _GRAMS_AT_ONCE = 1 << 14
-
-# The hashes of tree nodes in their contexts, and a row for each with the counts of both bits. A row of zeros follows.
-BitCounts = tuple[pd.Index, np.ndarray]
+_SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -74,17 +84,24 @@ class Contexts:
         return np.repeat(scramble(context_keys(grams, order)), steps.lengths) + (steps.values >> 1)
 
     def bit_counts(self, followers: pa.Table) -> BitCounts:
-        """Add up, node by node, the ``uses`` of each follower ``rest`` of the context ``key``."""
+        """Add up, node by node, the ``uses`` of each follower ``rest``. Those of one context ``key`` stand together."""
         key, rest, uses = (followers[name].to_numpy() for name in ("key", "rest", "uses"))
-        steps = self.steps(grams_of(key, rest))
-        node, hashes = pd.factorize(np.repeat(scramble(key), steps.lengths) + (steps.values >> 1))
-        counts = np.bincount(2 * node + (steps.values & 1), np.repeat(uses, steps.lengths), 2 * len(hashes) + 2)
-        return pd.Index(hashes), counts.astype(np.float32).reshape(-1, 2)
+        starts = np.flatnonzero(fresh := _fresh(key))
+        cuts = starts[_fresh(starts // _GRAMS_AT_ONCE)].tolist()
+        parts = (
+            (np.cumsum(fresh[part]) - 1, self.steps(grams_of(key[part], rest[part])), uses[part])
+            for part in starmap(slice, pairwise([*cuts, len(key)]))
+        )
+        return BitCounts.of(key[starts], parts)
 
     def keys_beyond(self, texts: pa.Array, known: pd.Index) -> np.ndarray:
         """The distinct contexts of ``texts`` that are not ``known``."""
-        grams = pd.unique(_grams(texts, max(self.orders)).values << np.uint64(8)) >> np.uint64(8)
-        keys = pd.unique(np.concatenate([context_keys(grams, order) for order in self.orders]))
+        grams = _grams(texts, max(self.orders)).values
+        grams &= np.uint64((1 << 56) - 1)
+        grams.sort()
+        grams = grams[_fresh(grams)]
+        keys = np.concatenate([context_keys(grams, order) for order in set(self.orders)])
+        keys = keys[_fresh(keys)]
         return keys[known.get_indexer(keys) < 0]
 
 
@@ -102,11 +119,18 @@ class ContextMixingModel:
     weights: np.ndarray
 
 
+def _read(texts: pa.Array) -> Ragged:
+    """The bytes to predict: the words of each text with a blank after each, and the end mark."""
+    text = spaced_bytes(texts)
+    blank = text.values == BLANK
+    spare = blank & np.roll(blank, 1)
+    offsets = text.offsets - np.searchsorted(np.flatnonzero(spare), text.offsets)
+    return Ragged(text.values[~spare], offsets).closed_by(END_BYTE)
+
+
 def _grams(texts: pa.Array, order: int) -> Ragged:
     """Each byte to predict, in the top byte of an integer, above the ``order`` bytes before it in its text."""
-    text = spaced_bytes(texts)
-    solid = text.values != BLANK
-    text = text.where(solid | np.roll(solid, 1)).closed_by(END_BYTE)
+    text = _read(texts)
     grams = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), text.values]))[:-7].copy()
     for position in range(order):
         grams[text.offsets[:-1][text.lengths > position] + position] |= np.uint64((1 << 8 * (7 - position)) - 1)
@@ -133,37 +157,64 @@ def _huffman_code(frequencies: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def _look_up(hashes: np.ndarray, hot: BitCounts, cold: BitCounts) -> np.ndarray:
-    """The counts of both bits at each node. A context is wholly hot or wholly cold."""
-    row = hot[0].get_indexer(hashes)
-    counts, missing = hot[1].take(row, axis=0), np.flatnonzero(row < 0)
-    counts[missing] = cold[1].take(cold[0].get_indexer(hashes[missing]), axis=0)
-    return counts
+def _fresh(values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins."""
+    fresh = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], fresh[1:])
+    return fresh
+
+
+def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``grams`` and the uses of each. ``grams`` are sorted in place."""
+    grams.sort()
+    starts = np.flatnonzero(_fresh(grams))
+    return grams[starts], np.diff(starts, append=len(grams))
+
+
+def _places(grams: np.ndarray, distinct: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The place of each gram among the sorted ``distinct`` ones.
+
+    A hash table knows the most used gram of each slot, so that only a few rare ones have to be searched for.
+    """
+    bits = (4 * len(distinct) + 1).bit_length()
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values * _SLOT_FACTOR >> 64 - bits).view(np.int64)
+
+    by_uses = np.minimum(uses, 0xFFFF).astype(np.uint16).argsort(kind="stable")
+    table, places = np.zeros(1 << bits, np.int32), np.empty(len(grams), np.int32)
+    table[slots(distinct[by_uses])] = by_uses
+    for start in range(0, len(grams), _GRAMS_AT_ONCE):
+        own, found = grams[start : start + _GRAMS_AT_ONCE], places[start : start + _GRAMS_AT_ONCE]
+        table.take(slots(own), out=found, mode="clip")
+        missed = np.flatnonzero(distinct.take(found, mode="clip") != own)
+        found[missed] = distinct.searchsorted(own[missed])
+    return places
 
 
 def _shortened(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """What a predictor of that order can tell apart of the sorted ``grams``, and the place of each gram in that."""
-    masked, fresh = grams & np.int64(gram_mask(order)).view(np.uint64), np.ones(len(grams), bool)
-    fresh[1:] = masked[1:] != masked[:-1]
+    masked = grams & np.int64(gram_mask(order)).view(np.uint64)
+    fresh = _fresh(masked)
     return masked[fresh], np.cumsum(fresh) - 1
 
 
 def _votes(
-    grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int
+    grams: np.ndarray, contexts: Contexts, counts: BitCounts, leave_out: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Each predictor's vote at every step of the sorted ``grams``, and the confidence of the last."""
     votes = []
     for order in contexts.orders:
         asked, short = _shortened(grams, order)
         own = contexts.steps(asked)
-        counts = _look_up(contexts.hashes(asked, own, order), hot, cold)
-        cell, spread = 2 * np.arange(len(counts)) + (own.values & 1), ranges(own.offsets[short], own.lengths[short])
-        agreeing, opposing = np.maximum(counts.take(cell) - leave_out, 0), counts.take(cell ^ 1)
-        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)).take(spread))
-    return votes, sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM).take(spread)
+        agreeing, opposing = counts.look_up(context_keys(asked, order), own)
+        agreeing = np.maximum(agreeing - leave_out, 0)
+        spread = ranges(own.offsets[short], own.lengths[short]) if len(asked) < len(grams) else slice(None)
+        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT))[spread])
+    return votes, sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM)[spread]
 
 
-def _decisions(grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int) -> Ragged:
+def _decisions(grams: np.ndarray, contexts: Contexts, counts: BitCounts, leave_out: int) -> Ragged:
     """The rows of a decision table for each of the sorted ``grams``. It is filled in slices, to save memory."""
     asked, short = _shortened(grams, MEMORY_ORDER)
     steps = contexts.steps(asked)
@@ -172,7 +223,7 @@ def _decisions(grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitC
     table = Ragged.of_lengths(np.empty((lengths.sum(), len(contexts.orders) + 1), np.float32), lengths)
     for start in range(0, len(grams), _GRAMS_AT_ONCE):
         part = slice(start, start + _GRAMS_AT_ONCE)
-        votes, confidence = _votes(grams[part], contexts, hot, cold, leave_out)
+        votes, confidence = _votes(grams[part], contexts, counts, leave_out)
         step = ranges(steps.offsets[short[part]], lengths[part])
         rows = decision_table(votes, confidence, recalled_by.take(step), steps.values.take(step) & 1)
         table.values[table.offsets[start] :][: len(rows)] = rows
@@ -180,24 +231,36 @@ def _decisions(grams: np.ndarray, contexts: Contexts, hot: BitCounts, cold: BitC
 
 
 def _prepare(
-    grams: Ragged, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int = 0
-) -> tuple[Ragged, np.ndarray]:
+    grams: Ragged, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int = 0, room: float = math.inf
+) -> tuple[Ragged, np.ndarray] | None:
     """Texts as sequences of decisions. Each predictor is asked once per gram that it can tell from the others.
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
+    Returns None if there are more distinct grams than there is ``room`` for.
     """
-    gram, distinct = pd.factorize(grams.values, size_hint=len(grams.values) // 8)
-    gram, ascending = gram.astype(np.int32), np.argsort(distinct)
-    decisions = _decisions(distinct[ascending], contexts, hot, cold, leave_out)
-    firsts, lengths = np.empty((2, len(distinct)), np.int32)
-    firsts[ascending], lengths[ascending] = decisions.offsets[:-1], decisions.lengths
-    ends = np.zeros(len(gram) + 1, np.int32)
-    np.cumsum(lengths[gram], dtype=np.int32, out=ends[1:])
-    stream = np.empty(ends[-1], np.int32)
-    for start in range(0, len(gram), _GRAMS_AT_ONCE):
-        own = gram[start : start + _GRAMS_AT_ONCE]
-        stream[ends[start] : ends[start + len(own)]] = ranges(firsts.take(own), lengths.take(own))
-    return Ragged(stream, ends[grams.offsets].astype(np.int64)), decisions.values
+    distinct, uses = _tally(grams.values.copy())
+    if len(distinct) > room:
+        return None
+    grams = Ragged(_places(grams.values, distinct, uses), grams.offsets)
+    decisions = _decisions(distinct, contexts, hot | cold, leave_out)
+    firsts, steps = decisions.offsets.astype(np.int32), np.empty(len(grams), np.int64)
+    stream, filled = np.empty(uses @ decisions.lengths, np.int32), 0
+    for texts, part, borders in stretches(grams.offsets, _GRAMS_AT_ONCE):
+        places = grams.values[part].astype(np.intp)
+        first = firsts.take(places, mode="clip")
+        lengths = firsts[1:].take(places, mode="clip") - first
+        rows, steps[texts] = ranges(first, lengths), np.add.reduceat(lengths, borders[:-1])
+        stream[filled : filled + len(rows)] = rows
+        filled += len(rows)
+    return Ragged.of_lengths(stream, steps), decisions.values
+
+
+def _costs(texts: pa.Array, contexts: Contexts, hot: BitCounts, cold: BitCounts, weights: np.ndarray) -> np.ndarray:
+    """The nats that each text costs. Texts that are too varied to be scored at once are taken in halves."""
+    room, half = SCORING_GRAMS if len(texts) > 1 else math.inf, len(texts) // 2
+    if prepared := _prepare(_grams(texts, max(contexts.orders)), contexts, hot, cold, room=room):
+        return mix(*prepared, weights, overwrite=True)[0]
+    return np.concatenate([_costs(part, contexts, hot, cold, weights) for part in (texts[:half], texts[half:])])
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -209,10 +272,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
             own = _grams(chunk["text"], order).values.view(np.int64)
             grams[filled : filled + len(own)] = own
             filled += len(own)
-        grams = grams[:filled]
-        grams.sort()
-        starts = np.append(0, np.flatnonzero(grams[1:] != grams[:-1]) + 1)
-        return pa.record_batch([grams[starts], np.diff(starts, append=filled)], ["gram", "uses"])
+        return pa.record_batch(list(_tally(grams[:filled])), ["gram", "uses"])
 
     return map(count, chunks(batches, COUNTING_BYTES))
 
@@ -257,13 +317,17 @@ def train_context_mixer(
 def _in_batches(texts: DataFrame) -> DataFrame:
     """Deal the texts into numbered batches of about ``SCORING_BYTES``, alike in every pass.
 
-    A batch takes as many steps as its longest text, so its texts are within a factor of two in size.
+    A batch takes as many steps as its longest text. So the texts are lined up by narrow classes of size, within a
+    class by lot, and that line is cut into batches. They shrink down to a quarter if tasks would else stay idle.
     """
     size = F.octet_length("text").cast("long") + _LANE_BYTES
-    scale, counts = F.floor(F.log2(size)).cast("int"), [1] * 32
+    scale, totals = F.floor(8 * F.log2(size)).cast("int"), [0] * (8 * 32)
     for own, total in texts.groupBy(scale).agg(F.sum(size)).collect():
-        counts[own] = -(-total // SCORING_BYTES)
-    return texts.withColumn("batch", len(counts) * F.pmod(F.xxhash64("doc_id"), F.lit(counts)[scale]) + scale)
+        totals[own] = total
+    starts = F.expr(f"array({', '.join(f'{start}L' for start in accumulate(totals, initial=0))})")
+    place = starts[scale] + F.pmod(F.xxhash64("doc_id"), starts[scale + 1] - starts[scale])
+    batch_bytes = min(SCORING_BYTES, max(SCORING_BYTES / 4, sum(totals) / cluster_tasks(texts)))
+    return texts.withColumn("batch", F.floor(place / batch_bytes))
 
 
 def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
@@ -275,16 +339,17 @@ def context_mixing_scores(docs: DataFrame, model: ContextMixingModel) -> DataFra
     Texts are shuffled once, into batches. A batch asks the table once for each context that is not broadcast.
     """
     contexts, weights, broadcast = model.contexts, model.weights, docs.sparkSession.sparkContext.broadcast
-    hot_keys, hot = broadcast(model.hot_keys), broadcast(model.hot)
+    # Workers may lack this library, so a broadcast must not hold any of its classes.
+    hot_keys, hot = broadcast(model.hot_keys), broadcast(vars(model.hot))
 
     def ask(batch: pa.Table) -> pa.Table:
         keys = contexts.keys_beyond(batch["text"].combine_chunks(), hot_keys.value)
         return pa.table({"asker": pa.repeat(batch["batch"][0], len(keys)), "key": keys})
 
     def score(batch: pa.Table, parcels: pa.Table) -> pa.Table:
-        grams = _grams(batch["text"].combine_chunks(), max(contexts.orders))
-        nats, _ = mix(*_prepare(grams, contexts, hot.value, contexts.bit_counts(unpack(parcels))), weights)
-        return pa.table({"doc_id": batch["doc_id"], "n_bytes": grams.lengths, "nats": nats})
+        texts = batch["text"].combine_chunks()
+        nats = _costs(texts, contexts, BitCounts(**hot.value), contexts.bit_counts(unpack(parcels)), weights)
+        return pa.table({"doc_id": batch["doc_id"], "n_bytes": _read(texts).lengths, "nats": nats})
 
     batches = _in_batches(texts_of(docs)).groupBy("batch")
     if model.cold is None:

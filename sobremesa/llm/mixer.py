@@ -7,6 +7,7 @@ lanes of many texts advance in step.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +18,9 @@ CONFIDENCE_LEVELS, STREAK_LEVELS = 4, 3
 MIXER_RATE, REFINER_RATE = np.float32(0.003), np.float32(0.01)
 MAX_ODDS = 12
 
-_DECISIONS_AT_ONCE, _LEAST_STEPS = 1 << 15, 8
+_UNITS_PER_NAT = 1 << 24
+# Working arrays of these sizes stay in the processor's cache.
+_DECISIONS_AT_ONCE, _LANES_AT_ONCE = 1 << 16, 1 << 10
 
 
 def decision_table(
@@ -38,114 +41,177 @@ def even_weights(predictors: int) -> np.ndarray:
     return np.full((CONFIDENCE_LEVELS * STREAK_LEVELS, predictors + 1), 1 / predictors, np.float32)
 
 
-def _recall(texts: Ragged, decisions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The memory's vote and the gate at every step. Neither depends on the weights.
+def stretches(offsets: np.ndarray, size: int = _DECISIONS_AT_ONCE) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Runs of whole texts with about ``size`` values: their numbers, their values, and their borders among these."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1)).tolist()
+    for first, last in pairwise([*cuts, len(offsets) - 1]):
+        if offsets[first] < offsets[last]:
+            yield slice(first, last), slice(offsets[first], offsets[last]), offsets[first : last + 1] - offsets[first]
+
+
+def _recall(details: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The memory's vote and the gate at every step of some texts. Neither depends on the weights.
 
     The memory predicts the bit that last followed the same context in the text, however long ago.
     """
-    details = decisions[:, -1].view(np.uint32).copy()
-    votes, gates = np.zeros(len(texts.values), np.int8), np.zeros(len(texts.values), np.uint8)
-    cuts = np.flatnonzero(np.diff(texts.offsets[:-1] // _DECISIONS_AT_ONCE, prepend=-1)).tolist()
-    for first, last in pairwise([*cuts, len(texts)]):
-        part = slice(texts.offsets[first], texts.offsets[last])
-        own, borders = details.take(texts.values[part]), np.unique(texts.offsets[first : last + 1] - part.start)
-        step = np.arange(len(own))
-        visits = (own >> 3).astype(np.int64) << 34 | step << 1 | own & 1
-        for low, high in pairwise(borders.tolist()):
-            visits[low:high].sort()
-        change = visits ^ np.roll(visits, 1)
-        vote = (change < 1 << 34).view(np.int8) * (1 - 2 * (change.astype(np.int8) & 1))
-        vote[borders[:-1]] = 0
-        votes[part][(visits & (1 << 34) - 1) >> 1] = vote
-        streak = np.roll(step - np.maximum.accumulate(step * (votes[part] != 1)), 1)
-        streak[borders[:-1]] = 0
-        gates[part] = (own >> 1 & 3) + CONFIDENCE_LEVELS * np.minimum(streak >> 3, STREAK_LEVELS - 1).astype(np.uint8)
-    return votes, gates
-
-
-def _in_step(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk along lanes that are stored one after another: the busy lanes, and their next places, a row per step.
-
-    A lane that ends meanwhile stays at the spare place -1.
+    starts = borders[borders < len(details)]
+    visits = np.empty((len(details), 2), "<u4")
+    visits[:, 0], visits[:, 1] = np.arange(0, 2 * len(details), 2, np.uint32) | details & 1, details >> 3
+    by_context = visits.view("<u8").ravel()
+    for low, high in pairwise(borders.tolist()):
+        by_context[low:high].sort()
+    change, vote = by_context[1:] ^ by_context[:-1], np.empty(len(details), np.int8)
+    vote[1:] = (change < 1 << 32).view(np.int8) * (1 - 2 * (change.astype(np.int8) & 1))
+    vote[starts] = 0
+    votes = np.empty_like(vote)
+    votes[(by_context.astype(np.uint32) >> 1).astype(np.intp)] = vote
+
+    right, streak = votes == 1, np.zeros(len(votes), np.uint8)
+    for span in (1, 2, 4):
+        right = right[span:] & right[:-span]
+    for level in range(1, STREAK_LEVELS):
+        streak[8 * level :] += right[:-1].view(np.uint8)
+        right = right[8:] & right[:-8]
+    streak[starts] = 0
+    return votes, (details.astype(np.uint8) >> 1 & 3) + CONFIDENCE_LEVELS * streak
+
+
+def _into_lanes(kind: np.ndarray, kinds: int, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of some texts, ordered by ``kind``, and there the start and stop of each text's lane of each kind."""
+    shift = len(kind).bit_length()
+    unsigned = np.promote_types(np.uint32, np.min_scalar_type(kinds << shift))
+    keys = kind.astype(unsigned) << shift
+    keys |= np.arange(len(kind), dtype=unsigned)
+    keys.sort()
+    edges = keys.searchsorted((borders[:, None] + (np.arange(kinds) << shift)).astype(unsigned))
+    keys &= (1 << shift) - 1
+    return keys.astype(np.intp), np.array([edges[:-1], edges[1:]])
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The next ``steps`` of some ``lanes``, from their ``first`` places on, as a row per step and a column per lane.
+
+    The first ``whole`` lanes have all these steps. ``real`` marks those that the others have, at the places ``tail``.
     """
-    lanes, done = np.argsort(-lengths, kind="stable"), 0
-    first, length = (np.cumsum(lengths) - lengths)[lanes], lengths[lanes]
-    while busy := np.count_nonzero(length > done):
-        steps = np.arange(done, min(length[0], done + max(_DECISIONS_AT_ONCE // busy, _LEAST_STEPS)))[:, None]
-        done += len(steps)
-        yield lanes[:busy], np.where(steps < length[:busy], first[:busy] + steps, -1)
 
-
-def _mixed_odds(votes: np.ndarray, rates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    lanes: np.ndarray
+    first: np.ndarray
+    steps: int
+    whole: int
+    real: np.ndarray
+    tail: np.ndarray
+
+    def _windows(self, values: np.ndarray) -> np.ndarray:
+        return np.ndarray((len(values) - self.steps + 1, self.steps), values.dtype, values, strides=values.strides * 2)
+
+    def read(self, values: np.ndarray) -> np.ndarray:
+        block = np.zeros((self.steps, len(self.lanes)), values.dtype)
+        block[:, : self.whole] = self._windows(values)[self.first[: self.whole]].T
+        block[:, self.whole :][self.real] = values[self.tail]
+        return block
+
+    def write(self, values: np.ndarray, block: np.ndarray) -> None:
+        self._windows(values)[self.first[: self.whole]] = block[:, : self.whole].T
+        values[self.tail] = block[:, self.whole :][self.real]
+
+
+def _in_step(spans: np.ndarray) -> Iterator[_Block]:
+    """Walk along lanes with the given starts and stops. Lanes of about the same length go together."""
+    starts, lengths = spans[0].ravel(), (spans[1] - spans[0]).ravel()
+    longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+    for group in range(0, len(longest_first), _LANES_AT_ONCE):
+        lanes = longest_first[group : group + _LANES_AT_ONCE]
+        first, left = starts[lanes], lengths[lanes]
+        while busy := np.count_nonzero(left > 0):
+            steps = min(left[0], _DECISIONS_AT_ONCE // busy)
+            whole, step = np.count_nonzero(left >= steps), np.arange(steps)[:, None]
+            real = step < left[whole:busy]
+            yield _Block(lanes[:busy], first, steps, whole, real, (first[whole:busy] + step)[real])
+            first, left = first + steps, left - steps
+
+
+def _mixed_odds(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log odds of some steps in all lanes. ``weights``, a column per lane, adapt after each step."""
-    odds, terms = np.empty_like(rates), np.empty_like(weights)
+    odds, terms = np.empty_like(votes[:, 0]), np.empty_like(weights)
     first, second, *others = terms
-    low, high, one, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [0]]).repeat(len(first), 1)
-    for vote, rate, mixed in zip(votes, rates, odds):
-        np.multiply(weights, vote, terms)
-        np.add(first, second, mixed)
+    low, high, one, rate, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [MIXER_RATE], [0]]).repeat(len(first), 1)
+    add, multiply, divide, exp, minimum, maximum = np.add, np.multiply, np.divide, np.exp, np.minimum, np.maximum
+    for vote, mixed in zip(votes, odds):
+        multiply(weights, vote, terms)
+        add(first, second, error)
         for term in others:
-            mixed += term
-        np.fmin(np.fmax(mixed, low, error), high, mixed)
-        np.divide(rate, np.add(one, np.exp(mixed, error), error), error)
-        weights += np.multiply(vote, error, terms)
+            add(error, term, error)
+        minimum(maximum(error, low, error), high, mixed)
+        terms[...] = divide(rate, add(one, exp(mixed, error), error), error)
+        add(weights, multiply(terms, vote, terms), weights)
     return odds
 
 
 def _refined_costs(odds: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """The nats that some steps cost in all lanes. ``gains``, one per lane, adapt after each step."""
     surprises, spare, one = np.empty_like(odds), np.empty_like(gains), np.ones_like(gains)
+    add, subtract, multiply, divide, exp = np.add, np.subtract, np.multiply, np.divide, np.exp
     for against, pull, surprise in zip(-odds, REFINER_RATE * odds, surprises):
-        np.add(one, np.exp(np.multiply(gains, against, spare), spare), surprise)
-        gains += np.subtract(pull, np.divide(pull, surprise, spare), spare)
-    return np.log(surprises)
+        add(one, exp(multiply(gains, against, spare), spare), surprise)
+        add(gains, subtract(pull, divide(pull, surprise, spare), spare), gains)
+    return np.log(surprises, surprises)
 
 
 def _run_mixers(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """The log odds at every step, followed by a spare place, and the weights with which each text ends."""
-    (recalled, gate), (gates, inputs) = _recall(texts, decisions), start.shape
-    rows, lengths = np.empty_like(texts.values), np.empty((len(texts), gates), np.int64)
-    parts = [slice(*borders) for borders in pairwise(texts.offsets.tolist())]
-    for text, part in enumerate(parts):
-        by_gate = gate[part].argsort(kind="stable")
-        rows[part], recalled[part] = texts.values[part].take(by_gate), recalled[part].take(by_gate)
-        lengths[text] = np.bincount(gate[part], minlength=gates)
-
-    odds, weights = np.zeros(len(rows) + 1, np.float32), np.tile(start.T, len(texts))
-    for lanes, at in _in_step(lengths.ravel()):
-        votes, own = decisions.take(rows.take(at), axis=0).swapaxes(1, 2).copy(), weights.take(lanes, axis=1)
-        votes[:, -1] = recalled.take(at)
-        odds[at] = _mixed_odds(votes, MIXER_RATE * (at >= 0), own)
-        weights[:, lanes] = own
-    for part in parts:
-        odds[part][gate[part].argsort(kind="stable")] = odds[part].copy()
-    return Ragged(odds, texts.offsets), weights.T.copy().reshape(len(texts), gates, inputs)
+    """The log odds at every step, which take the place of the 32-bit ``texts``, and each text's last weights."""
+    rows, odds, (gates, inputs) = texts.values, texts.values.view(np.float32), start.shape
+    details = decisions[:, -1].view(np.uint32).copy()
+    gate, spans = np.empty(len(rows), np.uint8), np.zeros((2, len(texts), gates), np.int64)
+    for own, part, borders in stretches(texts.offsets):
+        recalled, gate[part] = _recall(details.take(rows[part], mode="clip"), borders)
+        by_gate, found = _into_lanes(gate[part], gates, borders)
+        # The memory's vote, plus one, travels in the two lowest bits.
+        rows[part], spans[:, own] = (rows[part] << 2 | recalled + 1)[by_gate], found + part.start
+
+    weights = np.tile(start.T, len(texts))
+    for block in _in_step(spans):
+        packed, own = block.read(rows), weights.take(block.lanes, axis=1)
+        votes = decisions.take(packed.view(np.uint32) >> 2, axis=0, mode="clip").swapaxes(1, 2).copy()
+        votes[:, -1] = (packed & 3) - 1
+        votes[:, :, block.whole :] *= block.real[:, None]
+        block.write(odds, _mixed_odds(votes, own))
+        weights[:, block.lanes] = own
+    for _, part, borders in stretches(texts.offsets):
+        odds[part][_into_lanes(gate[part], gates, borders[:1])[0]] = odds[part].copy()
+    return Ragged(odds, texts.offsets), weights.T.reshape(len(texts), gates, inputs)
 
 
 def _run_refiners(odds: Ragged) -> np.ndarray:
-    """The nats that each text costs. Its ``odds`` are put in order of their strength on the way."""
-    lengths = np.empty((len(odds), MAX_ODDS + 1), np.int64)
-    for text in range(len(odds)):
-        strength = np.abs(odds[text]).astype(np.uint8)
-        odds[text][:] = odds[text].take(strength.argsort(kind="stable"))
-        lengths[text] = np.bincount(strength, minlength=MAX_ODDS + 1)
-
-    gains, cost = np.ones(lengths.size, np.float32), np.zeros(lengths.size)
-    for lanes, at in _in_step(lengths.ravel()):
-        own = gains[lanes]
-        costs = _refined_costs(odds.values.take(at), own) * (at >= 0)
-        # Added strictly step by step, so that rounding does not depend on the other lanes.
-        gains[lanes], cost[lanes] = own, np.vstack([cost[lanes], costs]).cumsum(axis=0)[-1]
-    return cost.reshape(lengths.shape).sum(axis=1)
-
-
-def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nats that each text costs. The ``odds`` are put in order of their strength on the way."""
+    spans = np.zeros((2, len(odds), MAX_ODDS + 1), np.int64)
+    for own, part, borders in stretches(odds.offsets):
+        by_strength, found = _into_lanes(np.abs(odds.values[part]).astype(np.int32), MAX_ODDS + 1, borders)
+        odds.values[part], spans[:, own] = odds.values[part][by_strength], found + part.start
+
+    gains, cost = np.ones(spans[0].size, np.float32), np.zeros(spans[0].size)
+    for block in _in_step(spans):
+        own = gains[block.lanes]
+        costs = _refined_costs(block.read(odds.values), own)
+        costs[:, block.whole :] *= block.real
+        gains[block.lanes] = own
+        # Whole numbers add up exactly, so that rounding does not depend on the other lanes.
+        cost[block.lanes] += np.rint(costs * _UNITS_PER_NAT).sum(axis=0, dtype=np.float64)
+    return cost.reshape(spans[0].shape).sum(axis=1) / _UNITS_PER_NAT
+
+
+def mix(
+    texts: Ragged, decisions: np.ndarray, start: np.ndarray, *, overwrite: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """The cost in nats of each text, given as rows of ``decisions``, and the mean of the adapted weights.
 
     Each text begins with the weights ``start`` and an empty memory, so its cost does not depend on the other
     texts, and learns up to its end. A gate picks the weights by the corpus's confidence and by how long the memory
     has been right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
+
+    With ``overwrite``, ``texts`` serve as working space, which saves a copy of them.
     """
+    texts = Ragged(texts.values.astype(np.int32, copy=not overwrite), texts.offsets)
     odds, weights = _run_mixers(texts, decisions, start)
     shifts = weights[np.argsort(-texts.lengths, kind="stable")] - start
     adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]

@@ -12,6 +12,7 @@ import pytest
 
 from sobremesa.llm import context_mixing, jobs, weight_join
 from sobremesa.llm.batches import Ragged
+from sobremesa.llm.context_counts import context_keys
 from sobremesa.llm.context_mixing import context_mixing_scores, train_context_mixer
 from sobremesa.llm.corpus import read_table
 from sobremesa.llm.kneser_ney import discounts, perplexities, train_kneser_ney
@@ -187,3 +188,75 @@ def test_joined_counts_score_like_broadcast_ones(spark, monkeypatch, hot_counts)
     split = train_context_mixer(training)
     assert whole.cold is None and len(split.hot_keys) <= hot_counts and split.cold.count()
     assert rows(context_mixing_scores(docs, split)) == expected
+
+
+def test_memory_and_streaks_give_the_costs_of_a_plain_loop():
+    random, lengths = np.random.default_rng(3), np.array([900, 0, 7, 17, *[40] * 300, 0])
+    votes, confidence, context, bit = random.normal(1, 2, (2, 12)), np.arange(12) % 4, *np.divmod(np.arange(12), 2)
+    steps = 2 * random.integers(6, size=lengths.sum()) + (random.random(lengths.sum()) < 0.04)
+    texts, expected = Ragged.of_lengths(steps.astype(np.int32), lengths), np.zeros(len(lengths))
+    for text in range(len(texts)):
+        weights, gains, last, streak = np.full((3, 4, 3), 0.5), np.ones(13), {}, 0
+        for row in texts[text]:
+            recalled = {None: 0, bit[row]: 1}.get(last.get(context[row]), -1)
+            inputs, own = np.append(votes[:, row], recalled), weights[min(streak // 8, 2), confidence[row]]
+            odds = min(max(own @ inputs, -12), 12)
+            own += 0.003 * inputs / (1 + math.exp(odds))
+            surprise = 1 + math.exp(-gains[int(abs(odds))] * odds)
+            gains[int(abs(odds))] += 0.01 * odds * (1 - 1 / surprise)
+            expected[text] += math.log(surprise)
+            last[context[row]], streak = bit[row], (streak + 1) * (recalled == 1)
+    nats, _ = mix(texts, decision_table(votes, confidence, context, bit), even_weights(2))
+    assert nats == pytest.approx(expected, rel=1e-5, abs=1e-5)
+    assert (texts.values == steps).all()
+
+
+def test_the_counts_of_many_contexts_are_exact_and_take_little_memory():
+    # Made-up digits, in which hardly any context comes twice.
+    texts = pa.array(["".join(Random(13).choices("0123456789", k=300_000))])
+    contexts = context_mixing.Contexts.fitted((5,), texts)
+    grams, uses = np.unique(context_mixing._grams(texts, 5).values, return_counts=True)
+    keys, rests, steps = context_keys(grams, 5), (grams >> 56 << 16).view(np.int64), contexts.steps(grams)
+    followers = pa.table({"key": keys, "rest": rests, "uses": uses}).sort_by("key")
+    tracemalloc.start()
+    try:
+        counts = contexts.bit_counts(followers)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * len(steps.values)
+
+    cells, expected = list(zip(keys[steps.owners].tolist(), steps.values.tolist())), Counter()
+    for cell, times in zip(cells, uses[steps.owners].tolist()):
+        expected[cell] += times
+    agreeing, opposing = counts.look_up(keys, steps)
+    assert agreeing.tolist() == [expected[cell] for cell in cells]
+    assert opposing.tolist() == [expected[key, step ^ 1] for key, step in cells]
+    assert not np.any(counts.look_up(context_keys(grams, 4), steps))
+
+
+def test_a_batch_holds_texts_of_nearly_one_size_and_copies_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "SCORING_BYTES", 40_000)
+    texts = documents(spark, ["a" * size for size in [*range(1000, 2000, 4), *[1500] * 250]]).select("doc_id", "text")
+    sizes = defaultdict(list)
+    for batch, text in rows(context_mixing._in_batches(texts), "batch", "text"):
+        sizes[batch].append(len(text))
+    assert sum(map(len, sizes.values())) == 500
+    assert all(max(own) < 1.35 * min(own) and sum(own) < 80_000 for own in sizes.values())
+
+
+def test_varied_texts_are_scored_in_parts_with_the_same_costs(monkeypatch):
+    random, parts = Random(14), []
+    texts = pa.array([prose(random, words) for words in (5, 0, 400, 8, 3, 9, 60)])
+    contexts = context_mixing.Contexts.fitted((2, 3, 5), texts[:1])
+    nothing = contexts.bit_counts(pa.table([np.zeros(0, np.int64)] * 3, ["key", "rest", "uses"]))
+    whole = context_mixing._costs(texts, contexts, nothing, nothing, even_weights(3))
+
+    def recording(steps, *others, **options):
+        parts.append(len(steps))
+        return mix(steps, *others, **options)
+
+    monkeypatch.setattr(context_mixing, "mix", recording)
+    monkeypatch.setattr(context_mixing, "SCORING_GRAMS", 150)
+    assert context_mixing._costs(texts, contexts, nothing, nothing, even_weights(3)).tolist() == whole.tolist()
+    assert len(parts) > 2 and sum(parts) == len(texts)
