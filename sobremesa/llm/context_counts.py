@@ -21,7 +21,9 @@ from sobremesa.sources.scratch import materialize
 
 # At most this many counts are broadcast. The others are joined, with the same result.
 HOT_COUNTS = 1 << 19
-PARCELS = "asker long, contexts long, numbers long, data binary"
+PARCELS = "asker long, contexts long, followers long, data binary"
+# A context's followers are one binary value of such records, which Spark moves without looking at each of them.
+_FOLLOWER = np.dtype([("rest", ">i4"), ("uses", ">i8")])
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def grams_of(keys: np.ndarray, rests: np.ndarray) -> np.ndarray:
 
 
 def count_contexts(grams: DataFrame, orders: Sequence[int]) -> tuple[DataFrame, DataFrame | None]:
-    """From the ``uses`` of each ``gram``, a row per context with its ``key`` and ``followers`` (``rest``, ``uses``).
+    """From the ``uses`` of each ``gram``, a row per context with its ``key`` and its packed ``followers``.
 
     Returns the most used contexts, with at most ``HOT_COUNTS`` followers in all, and the others if there are any.
     """
@@ -103,23 +105,52 @@ def count_contexts(grams: DataFrame, orders: Sequence[int]) -> tuple[DataFrame,
         rest = F.shiftrightunsigned(F.col("gram").bitwiseAND(outside), 40)
         return F.struct(F.shiftleft(context, 3).bitwiseOR(order).alias("key"), rest.alias("rest"))
 
+    record = F.concat(*(F.lpad(F.hex(name), 2 * _FOLLOWER[name].itemsize, "0") for name in _FOLLOWER.names))
     table = materialize(
         grams.select(F.inline(F.array(*map(seen_by, set(orders)))), "uses")
         .groupBy("key", "rest")
         .agg(F.sum("uses").alias("uses"))
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_list(F.struct("rest", "uses"))).alias("followers"),
+            F.unhex(F.array_join(F.sort_array(F.collect_list(record)), "")).alias("followers"),
             F.floor(4 * F.log2(F.sum("uses"))).alias("heat"),
         )
     )
-    room = HOT_COUNTS
-    for heat, followers in sorted(table.groupBy("heat").agg(F.sum(F.size("followers"))).collect(), reverse=True):
-        if (room := room - followers) < 0:
+    room = HOT_COUNTS * _FOLLOWER.itemsize
+    for heat, size in sorted(table.groupBy("heat").agg(F.sum(F.length("followers"))).collect(), reverse=True):
+        if (room := room - size) < 0:
             return table.where(F.col("heat") > heat), table.where(F.col("heat") <= heat)
     return table, None
 
 
+def _records(followers: pa.Array) -> Ragged:
+    """The records in each context's packed ``followers``."""
+    followers = followers.cast(pa.large_binary())
+    _, offsets, data = followers.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(followers) + 1, 8 * followers.offset)
+    records = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(_FOLLOWER)
+    return Ragged(records, (offsets - offsets[0]) // _FOLLOWER.itemsize)
+
+
+def _as_rows(keys: np.ndarray, lengths: np.ndarray, records: np.ndarray) -> pa.Table:
+    return pa.table({"key": np.repeat(keys, lengths)} | {name: records[name].astype("i8") for name in _FOLLOWER.names})
+
+
+def followers_of(contexts: pa.Table) -> pa.Table:
+    """A row of ``key``, ``rest`` and ``uses`` for each follower in some rows of :func:`count_contexts`."""
+    records = _records(contexts["followers"].combine_chunks())
+    return _as_rows(contexts["key"].to_numpy(), records.lengths, records.values)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Bytes of equal significance go together, so the high ones form long runs of zeros."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    return data.reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+
+
 def answer(requests: DataFrame, table: DataFrame) -> DataFrame:
     """The followers of each ``key`` that an ``asker`` wants, in compressed parcels, which are cheap to shuffle."""
 
@@ -128,24 +159,26 @@ def answer(requests: DataFrame, table: DataFrame) -> DataFrame:
             askers, parcels = batch["asker"].to_numpy(), []
             for start, stop in pairwise([*np.flatnonzero(np.diff(askers, prepend=-1)).tolist(), len(askers)]):
                 own = batch.slice(start, stop - start)
-                gaps, followers = np.diff(own["key"].to_numpy(), prepend=0), own["followers"]
-                numbers = np.concatenate([gaps, followers.value_lengths(), *followers.flatten().flatten()])
-                # Bytes of equal significance go together, so the high ones form long runs of zeros.
-                data = pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-                parcels.append({"asker": askers[start], "contexts": len(own), "numbers": len(numbers), "data": data})
+                own = own.take(own["key"].to_numpy().argsort())
+                gaps, records = np.diff(own["key"].to_numpy(), prepend=0), _records(own["followers"])
+                data = _planes(np.concatenate([gaps, records.lengths])) + _planes(records.values)
+                sizes = {"contexts": len(own), "followers": len(records.values)}
+                parcels.append({"asker": askers[start], **sizes, "data": pa.compress(data, "zstd", asbytes=True)})
             if parcels:
                 yield pa.RecordBatch.from_pylist(parcels)
 
-    found = requests.join(table, "key").select("asker", "key", "followers").sortWithinPartitions("asker", "key")
+    # Spark sorts by a single number without comparing rows, so the keys are put in order only within a parcel.
+    found = requests.join(table, "key").select("asker", "key", "followers").sortWithinPartitions("asker")
     return found.mapInArrow(pack, PARCELS)
 
 
 def unpack(parcels: pa.Table) -> pa.Table:
     """A row of ``key``, ``rest`` and ``uses`` for each follower in the parcels."""
-    parts = [np.zeros((3, 0), np.int64)]
+    parts = [_as_rows(*np.zeros((2, 0), np.int64), np.zeros(0, _FOLLOWER))]
     for parcel in parcels.to_pylist():
-        data = np.frombuffer(pa.decompress(parcel["data"], 8 * parcel["numbers"], "zstd"), np.uint8)
-        contexts, followers = np.split(data.reshape(8, -1).T.ravel().view(np.int64), [2 * parcel["contexts"]])
-        gaps, lengths = contexts.reshape(2, -1)
-        parts.append(np.vstack([np.repeat(np.cumsum(gaps), lengths), followers.reshape(2, -1)]))
-    return pa.table(list(np.hstack(parts)), ["key", "rest", "uses"])
+        head = 16 * parcel["contexts"]
+        data = pa.decompress(parcel["data"], head + _FOLLOWER.itemsize * parcel["followers"], "zstd")
+        contexts, followers = np.split(np.frombuffer(data, np.uint8), [head])
+        gaps, lengths = _from_planes(contexts, np.dtype(np.int64)).reshape(2, -1)
+        parts.append(_as_rows(np.cumsum(gaps), lengths, _from_planes(followers, _FOLLOWER)))
+    return pa.concat_tables(parts)

@@ -20,19 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sobremesa.llm.batches import BLANK, Ragged, chunks, eight_bytes_at, ranges, scramble, spaced_bytes
+from sobremesa.llm.batches import BLANK, Ragged, chunks, eight_bytes_at, scramble, spaced_bytes
 from sobremesa.llm.context_counts import (
     PARCELS,
     BitCounts,
     answer,
     context_keys,
     count_contexts,
-    gram_mask,
+    followers_of,
     grams_of,
     unpack,
 )
 from sobremesa.llm.corpus import cluster_tasks, only, sample_ids, texts_of
-from sobremesa.llm.mixer import decision_table, even_weights, mix, stretches
+from sobremesa.llm.mixer import decision_table, even_weights, mix, set_votes, stretches
 from sobremesa.sources.schemas import small_table
 
 END_BYTE = 0xFF  # never part of UTF-8
@@ -43,6 +43,8 @@ CONFIDENT_FROM = (1, 4, 32)
 TUNING_CHARACTERS, TUNING_PASSES = 400, 12
 # More text at once makes fewer rows to shuffle and more lanes to mix, and takes more memory.
 COUNTING_BYTES, SCORING_BYTES = 8_000_000, 6_000_000
+# A task adds up the counts of its runs of texts until it holds this many distinct grams.
+COUNTING_GRAMS = 1 << 20
 # Texts with more distinct grams than this are scored in parts, since each gram takes memory for its votes.
 SCORING_GRAMS = 1 << 20
 # However short a text is, its lanes take about as much memory as this many bytes of text.
@@ -76,7 +78,10 @@ class Contexts:
 
     def steps(self, grams: np.ndarray) -> Ragged:
         before, byte = _last_three(grams)
-        return self.code.take(256 * self.tree[before] + byte)
+        row = 256 * self.tree.take(before) + byte
+        first = self.code.offsets.take(row)
+        lengths = self.code.offsets[1:].take(row) - first
+        return Ragged.of_lengths(self.code.values.take(_runs(first, lengths)), lengths)
 
     @staticmethod
     def hashes(grams: np.ndarray, steps: Ragged, order: int) -> np.ndarray:
@@ -164,6 +169,14 @@ def _fresh(values: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + length``, none of them empty. For very short ones a running sum is fastest."""
+    ends = np.cumsum(lengths, dtype=np.intp)
+    jumps = np.ones(ends[-1:].sum(), starts.dtype)
+    jumps[:1], jumps[ends[:-1]] = starts[:1], starts[1:] - starts[:-1] - lengths[:-1] + 1
+    return np.cumsum(jumps, dtype=jumps.dtype)
+
+
 def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``grams`` and the uses of each. ``grams`` are sorted in place."""
     grams.sort()
@@ -171,85 +184,97 @@ def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[starts], np.diff(starts, append=len(grams))
 
 
-def _places(grams: np.ndarray, distinct: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    """The place of each gram among the sorted ``distinct`` ones.
+def _slices(count: int) -> Iterator[slice]:
+    return (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, count, _GRAMS_AT_ONCE))
+
 
-    A hash table knows the most used gram of each slot, so that only a few rare ones have to be searched for.
+def _listed(grams: Ragged, room: float) -> tuple[Ragged, np.ndarray] | None:
+    """The place of each gram in a list of them, and that list, unless it needs more ``room``.
+
+    Grams are listed as they first come, so those of one word are neighbours in the processor's cache. A hash table
+    knows the latest gram of each slot. One that has lost its slot is listed again, which takes only a little room.
     """
-    bits = (4 * len(distinct) + 1).bit_length()
-
-    def slots(values: np.ndarray) -> np.ndarray:
-        return (values * _SLOT_FACTOR >> 64 - bits).view(np.int64)
-
-    by_uses = np.minimum(uses, 0xFFFF).astype(np.uint16).argsort(kind="stable")
-    table, places = np.zeros(1 << bits, np.int32), np.empty(len(grams), np.int32)
-    table[slots(distinct[by_uses])] = by_uses
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        own, found = grams[start : start + _GRAMS_AT_ONCE], places[start : start + _GRAMS_AT_ONCE]
-        table.take(slots(own), out=found, mode="clip")
-        missed = np.flatnonzero(distinct.take(found, mode="clip") != own)
-        found[missed] = distinct.searchsorted(own[missed])
-    return places
-
-
-def _shortened(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """What a predictor of that order can tell apart of the sorted ``grams``, and the place of each gram in that."""
-    masked = grams & np.int64(gram_mask(order)).view(np.uint64)
-    fresh = _fresh(masked)
-    return masked[fresh], np.cumsum(fresh) - 1
-
-
-def _votes(
-    grams: np.ndarray, contexts: Contexts, counts: BitCounts, leave_out: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each predictor's vote at every step of the sorted ``grams``, and the confidence of the last."""
-    votes = []
-    for order in contexts.orders:
-        asked, short = _shortened(grams, order)
-        own = contexts.steps(asked)
-        agreeing, opposing = counts.look_up(context_keys(asked, order), own)
+    values, bits = grams.values, (len(grams.values) // 3 | 0xFFFF).bit_length()
+    table, places = np.zeros(1 << bits, np.int32), np.empty(len(values), np.int32)
+    listed, count = np.empty(min(room, len(values)), np.uint64), min(len(values), 1)
+    listed[:count] = values[:count]
+    for part in _slices(len(values)):
+        own, found = values[part], places[part]
+        slots = ((own ^ own >> 29) * _SLOT_FACTOR >> 64 - bits).view(np.int64)
+        table.take(slots, out=found, mode="clip")
+        missed = np.flatnonzero(listed.take(found, mode="clip") != own)
+        numbers, new = pd.factorize(own[missed])
+        if count + len(new) > room:
+            return None
+        table[slots[missed]] = found[missed] = (count + numbers).astype(np.int32)
+        listed[count : count + len(new)] = new
+        count += len(new)
+    return Ragged(places, grams.offsets), listed[:count].copy()
+
+
+def _votes(keys: np.ndarray, steps: Ragged, counts: BitCounts, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """A predictor's vote and its confidence at the ``steps`` of a byte after each of the contexts ``keys``."""
+    agreeing, opposing = counts.look_up(keys, steps)
+    if leave_out:
         agreeing = np.maximum(agreeing - leave_out, 0)
-        spread = ranges(own.offsets[short], own.lengths[short]) if len(asked) < len(grams) else slice(None)
-        votes.append(np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT))[spread])
-    return votes, sum((agreeing + opposing >= level).view(np.uint8) for level in CONFIDENT_FROM)[spread]
+    seen = agreeing + opposing
+    confidence = sum((seen >= level).view(np.uint8) for level in CONFIDENT_FROM)
+    return np.log((agreeing + PRIOR_COUNT) / (opposing + PRIOR_COUNT)), confidence
 
 
 def _decisions(grams: np.ndarray, contexts: Contexts, counts: BitCounts, leave_out: int) -> Ragged:
-    """The rows of a decision table for each of the sorted ``grams``. It is filled in slices, to save memory."""
-    asked, short = _shortened(grams, MEMORY_ORDER)
-    steps = contexts.steps(asked)
-    recalled_by = pd.factorize(contexts.hashes(asked, steps, MEMORY_ORDER), size_hint=len(asked))[0].astype(np.uint32)
-    lengths = steps.lengths[short]
-    table = Ragged.of_lengths(np.empty((lengths.sum(), len(contexts.orders) + 1), np.float32), lengths)
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        part = slice(start, start + _GRAMS_AT_ONCE)
-        votes, confidence = _votes(grams[part], contexts, counts, leave_out)
-        step = ranges(steps.offsets[short[part]], lengths[part])
-        rows = decision_table(votes, confidence, recalled_by.take(step), steps.values.take(step) & 1)
-        table.values[table.offsets[start] :][: len(rows)] = rows
+    """The rows of a decision table for each of the ``grams``. It is filled in slices, to save memory.
+
+    What depends on no more than the memory's context is worked out once, and copied for all grams that end alike.
+    """
+
+    def vote(rows: np.ndarray, own: np.ndarray, steps: Ragged, orders: range) -> None:
+        for predictor, order in enumerate(contexts.orders):
+            if order in orders:
+                set_votes(rows, predictor, *_votes(context_keys(own, order), steps, counts, leave_out))
+
+    shift = 8 * (7 - MEMORY_ORDER)
+    ending, endings = pd.factorize(grams >> shift, sort=True)
+    endings <<= shift
+    steps = contexts.steps(endings)
+    recalled_by = pd.factorize(contexts.hashes(endings, steps, MEMORY_ORDER), size_hint=len(endings))[0]
+    unset = np.zeros(len(recalled_by), np.uint8)
+    shared = decision_table([unset] * len(contexts.orders), unset, recalled_by.astype(np.uint32), steps.values & 1)
+    del recalled_by
+    for part in _slices(len(endings)):
+        borders = steps.offsets[part.start : part.stop + 1]
+        own = slice(borders[0], borders[-1])
+        vote(shared[own], endings[part], Ragged(steps.values[own], borders - borders[0]), range(MEMORY_ORDER + 1))
+
+    firsts, lengths = steps.offsets[ending], steps.lengths[ending]
+    table = Ragged.of_lengths(np.empty((lengths.sum(), shared.shape[1]), np.float32), lengths)
+    for part in _slices(len(grams)):
+        step = _runs(firsts[part], lengths[part])
+        rows = shared.take(step, axis=0, out=table.values[table.offsets[part.start] :][: len(step)], mode="clip")
+        vote(rows, grams[part], Ragged.of_lengths(steps.values.take(step), lengths[part]), range(MEMORY_ORDER + 1, 8))
     return table
 
 
 def _prepare(
     grams: Ragged, contexts: Contexts, hot: BitCounts, cold: BitCounts, leave_out: int = 0, room: float = math.inf
 ) -> tuple[Ragged, np.ndarray] | None:
-    """Texts as sequences of decisions. Each predictor is asked once per gram that it can tell from the others.
+    """Texts as sequences of decisions. The predictors are asked for each kind of gram, not for each of its uses.
 
     ``leave_out`` is taken off the count of the true bit, which makes a training text look like a new one.
-    Returns None if there are more distinct grams than there is ``room`` for.
+    Returns None if there are more kinds of grams than there is ``room`` for.
     """
-    distinct, uses = _tally(grams.values.copy())
-    if len(distinct) > room:
+    if not (listing := _listed(grams, room)):
         return None
-    grams = Ragged(_places(grams.values, distinct, uses), grams.offsets)
-    decisions = _decisions(distinct, contexts, hot | cold, leave_out)
-    firsts, steps = decisions.offsets.astype(np.int32), np.empty(len(grams), np.int64)
-    stream, filled = np.empty(uses @ decisions.lengths, np.int32), 0
+    grams, listed = listing
+    decisions = _decisions(listed, contexts, hot | cold, leave_out)
+    firsts, sizes = decisions.offsets.astype(np.int32), decisions.lengths.astype(np.uint8)
+    lengths, steps = np.empty(len(grams.values), np.uint8), np.empty(len(grams), np.int64)
+    for part in _slices(len(lengths)):
+        sizes.take(grams.values[part], out=lengths[part], mode="clip")
+    stream, filled = np.empty(lengths.sum(), np.int32), 0
     for texts, part, borders in stretches(grams.offsets, _GRAMS_AT_ONCE):
-        places = grams.values[part].astype(np.intp)
-        first = firsts.take(places, mode="clip")
-        lengths = firsts[1:].take(places, mode="clip") - first
-        rows, steps[texts] = ranges(first, lengths), np.add.reduceat(lengths, borders[:-1])
+        first, own = firsts.take(grams.values[part], mode="clip"), lengths[part].astype(np.int32)
+        rows, steps[texts] = _runs(first, own), np.add.reduceat(own, borders[:-1])
         stream[filled : filled + len(rows)] = rows
         filled += len(rows)
     return Ragged.of_lengths(stream, steps), decisions.values
@@ -259,22 +284,39 @@ def _costs(texts: pa.Array, contexts: Contexts, hot: BitCounts, cold: BitCounts,
     """The nats that each text costs. Texts that are too varied to be scored at once are taken in halves."""
     room, half = SCORING_GRAMS if len(texts) > 1 else math.inf, len(texts) // 2
     if prepared := _prepare(_grams(texts, max(contexts.orders)), contexts, hot, cold, room=room):
-        return mix(*prepared, weights, overwrite=True)[0]
+        return mix(*prepared, weights)[0]
     return np.concatenate([_costs(part, contexts, hot, cold, weights) for part in (texts[:half], texts[half:])])
 
 
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of some results of :func:`_tally`. A stable sort only has to merge them."""
+    grams, uses = map(np.concatenate, zip(*tallies))
+    merged = grams.argsort(kind="stable")
+    starts = np.flatnonzero(_fresh(grams := grams[merged]))
+    return grams[starts], np.add.reduceat(uses[merged], starts)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The ``uses`` of each ``gram`` in runs of texts. A run's grams are held only once, and sorted in place."""
+    """Partial ``uses`` of each ``gram``. The grams of a run of texts are held only once, and sorted in place."""
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def count(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         grams, filled = np.empty(batch["text"].nbytes + 2 * len(batch), np.int64), 0
         for chunk in chunks([batch]):
             own = _grams(chunk["text"], order).values.view(np.int64)
             grams[filled : filled + len(own)] = own
             filled += len(own)
-        return pa.record_batch(list(_tally(grams[:filled])), ["gram", "uses"])
+        return _tally(grams[:filled])
 
-    return map(count, chunks(batches, COUNTING_BYTES))
+    held = None
+    for tally in map(count, chunks(batches, COUNTING_BYTES)):
+        if held and len(tally[0]) < COUNTING_GRAMS:
+            held, tally = None, _added(held, tally)
+        if len(tally[0]) < COUNTING_GRAMS:
+            held = tally
+        else:
+            yield pa.record_batch(list(tally), ["gram", "uses"])
+    if held:
+        yield pa.record_batch(list(held), ["gram", "uses"])
 
 
 def _tuning_passages(texts: DataFrame, count: int) -> pa.Array:
@@ -299,14 +341,15 @@ def train_context_mixer(
     contexts = Contexts.fitted(orders, sample)
 
     partial = texts.select("text").mapInArrow(lambda batches: _count_grams(batches, longest), "gram long, uses long")
-    hottest, cold = count_contexts(partial.groupBy("gram").agg(F.sum("uses").alias("uses")), orders)
-    followers = hottest.select("key", F.inline("followers")).toArrow()
+    # The tasks have added up their own grams, so grouping them once more before the shuffle would gain little.
+    hottest, cold = count_contexts(partial.repartition("gram").groupBy("gram").agg(F.sum("uses").alias("uses")), orders)
+    followers = followers_of(hottest.toArrow())
     hot_keys, hot = pd.Index(followers["key"].unique().to_numpy()), contexts.bit_counts(followers)
 
     fetched = followers.slice(0, 0)
     if cold is not None:
         asked = texts.sparkSession.createDataFrame(pa.table({"key": contexts.keys_beyond(sample, hot_keys)}))
-        fetched = cold.join(F.broadcast(asked), "key", "left_semi").select("key", F.inline("followers")).toArrow()
+        fetched = followers_of(cold.join(F.broadcast(asked), "key", "left_semi").toArrow())
     prepared = _prepare(_grams(sample, longest), contexts, hot, contexts.bit_counts(fetched), leave_out=1)
     weights = even_weights(len(orders))
     for _ in range(TUNING_PASSES):

@@ -1,7 +1,6 @@
 """The online part of context mixing: gated logistic mixers that adapt after every bit.
 
-Learning is sequential only among the steps of a text that use the same weights. Each such series is a lane, and the
-lanes of many texts advance in step.
+Learning is sequential only within a text. Each text is a lane, and many lanes advance in step.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ MAX_ODDS = 12
 
 _UNITS_PER_NAT = 1 << 24
 # Working arrays of these sizes stay in the processor's cache.
-_DECISIONS_AT_ONCE, _LANES_AT_ONCE = 1 << 16, 1 << 10
+_DECISIONS_AT_ONCE, _LANES_AT_ONCE, _BLOCK_DECISIONS = 1 << 16, 1 << 11, 1 << 18
 
 
 def decision_table(
@@ -36,6 +35,13 @@ def decision_table(
     return table
 
 
+def set_votes(rows: np.ndarray, predictor: int, votes: np.ndarray, confidence: np.ndarray) -> None:
+    """Enter a predictor into ``rows`` of a decision table that were made with zeros for it."""
+    rows[:, predictor] = votes
+    if predictor == rows.shape[1] - 2:
+        rows[:, -1].view(np.uint32)[:] |= 2 * confidence
+
+
 def even_weights(predictors: int) -> np.ndarray:
     """Untrained weights: a row per gate, a column per corpus predictor and one for the memory."""
     return np.full((CONFIDENCE_LEVELS * STREAK_LEVELS, predictors + 1), 1 / predictors, np.float32)
@@ -54,17 +60,22 @@ def _recall(details: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
 
     The memory predicts the bit that last followed the same context in the text, however long ago.
     """
-    starts = borders[borders < len(details)]
-    visits = np.empty((len(details), 2), "<u4")
-    visits[:, 0], visits[:, 1] = np.arange(0, 2 * len(details), 2, np.uint32) | details & 1, details >> 3
-    by_context = visits.view("<u8").ravel()
+    starts, lengths, context = borders[borders < len(details)], np.diff(borders), details >> 3
+    shift = int(lengths.max()).bit_length()
+    # Narrow keys sort twice as fast, so steps are counted from the start of their own text.
+    unsigned = np.promote_types(np.uint32, np.min_scalar_type(int(context.max()) << shift))
+    first = np.repeat(borders[:-1].astype(unsigned), lengths)
+    visits = np.arange(len(details), dtype=unsigned) - first
+    visits |= context.astype(unsigned, copy=False) << shift
     for low, high in pairwise(borders.tolist()):
-        by_context[low:high].sort()
-    change, vote = by_context[1:] ^ by_context[:-1], np.empty(len(details), np.int8)
-    vote[1:] = (change < 1 << 32).view(np.int8) * (1 - 2 * (change.astype(np.int8) & 1))
+        visits[low:high].sort()
+    by_context = ((visits & (1 << shift) - 1) + first).astype(np.intp)
+    flags, vote = details.astype(np.uint8), np.empty(len(details), np.int8)
+    sign = (flags.view(np.int8).take(by_context, mode="clip") & 1) * 2 - 1
+    vote[1:] = (visits[1:] ^ visits[:-1] < 1 << shift).view(np.int8) * sign[1:] * sign[:-1]
     vote[starts] = 0
     votes = np.empty_like(vote)
-    votes[(by_context.astype(np.uint32) >> 1).astype(np.intp)] = vote
+    votes[by_context] = vote
 
     right, streak = votes == 1, np.zeros(len(votes), np.uint8)
     for span in (1, 2, 4):
@@ -73,19 +84,16 @@ def _recall(details: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
         streak[8 * level :] += right[:-1].view(np.uint8)
         right = right[8:] & right[:-8]
     streak[starts] = 0
-    return votes, (details.astype(np.uint8) >> 1 & 3) + CONFIDENCE_LEVELS * streak
+    return votes, (flags >> 1 & 3) + CONFIDENCE_LEVELS * streak
 
 
-def _into_lanes(kind: np.ndarray, kinds: int, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The steps of some texts, ordered by ``kind``, and there the start and stop of each text's lane of each kind."""
-    shift = len(kind).bit_length()
-    unsigned = np.promote_types(np.uint32, np.min_scalar_type(kinds << shift))
-    keys = kind.astype(unsigned) << shift
-    keys |= np.arange(len(kind), dtype=unsigned)
-    keys.sort()
-    edges = keys.searchsorted((borders[:, None] + (np.arange(kinds) << shift)).astype(unsigned))
-    keys &= (1 << shift) - 1
-    return keys.astype(np.intp), np.array([edges[:-1], edges[1:]])
+def _states(texts: Ragged, decisions: np.ndarray) -> np.ndarray:
+    """A byte for every step: its gate, above two bits for the memory's vote plus one."""
+    details, states = decisions[:, -1].view(np.uint32).copy(), np.empty(len(texts.values), np.uint8)
+    for _, part, borders in stretches(texts.offsets):
+        recalled, gate = _recall(details.take(texts.values[part], mode="clip"), borders)
+        states[part] = 4 * gate + (recalled + 1).view(np.uint8)
+    return states
 
 
 @dataclass(frozen=True)
@@ -102,117 +110,102 @@ class _Block:
     real: np.ndarray
     tail: np.ndarray
 
-    def _windows(self, values: np.ndarray) -> np.ndarray:
-        return np.ndarray((len(values) - self.steps + 1, self.steps), values.dtype, values, strides=values.strides * 2)
-
     def read(self, values: np.ndarray) -> np.ndarray:
+        shape = len(values) - self.steps + 1, self.steps
+        windows = np.ndarray(shape, values.dtype, values, strides=values.strides * 2)
         block = np.zeros((self.steps, len(self.lanes)), values.dtype)
-        block[:, : self.whole] = self._windows(values)[self.first[: self.whole]].T
+        block[:, : self.whole] = windows[self.first[: self.whole]].T
         block[:, self.whole :][self.real] = values[self.tail]
         return block
 
-    def write(self, values: np.ndarray, block: np.ndarray) -> None:
-        self._windows(values)[self.first[: self.whole]] = block[:, : self.whole].T
-        values[self.tail] = block[:, self.whole :][self.real]
-
 
-def _in_step(spans: np.ndarray) -> Iterator[_Block]:
-    """Walk along lanes with the given starts and stops. Lanes of about the same length go together."""
-    starts, lengths = spans[0].ravel(), (spans[1] - spans[0]).ravel()
-    longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-    for group in range(0, len(longest_first), _LANES_AT_ONCE):
-        lanes = longest_first[group : group + _LANES_AT_ONCE]
+def _in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Block]:
+    """Walk along lanes that are given longest first. Lanes of about the same length go together."""
+    filled = np.flatnonzero(lengths)
+    for lanes in np.array_split(filled, len(filled) // _LANES_AT_ONCE + 1):
         first, left = starts[lanes], lengths[lanes]
         while busy := np.count_nonzero(left > 0):
-            steps = min(left[0], _DECISIONS_AT_ONCE // busy)
+            steps = min(left[0], _BLOCK_DECISIONS // busy)
             whole, step = np.count_nonzero(left >= steps), np.arange(steps)[:, None]
             real = step < left[whole:busy]
             yield _Block(lanes[:busy], first, steps, whole, real, (first[whole:busy] + step)[real])
             first, left = first + steps, left - steps
 
 
-def _mixed_odds(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log odds of some steps in all lanes. ``weights``, a column per lane, adapt after each step."""
-    odds, terms = np.empty_like(votes[:, 0]), np.empty_like(weights)
+def _by_input(decisions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ``rows`` of a block, by step, input and lane. They are turned while they are still in the cache."""
+    steps, lanes = rows.shape
+    votes, at_once = np.empty((steps, decisions.shape[1], lanes), np.float32), 4 * _LANES_AT_ONCE // lanes
+    for step in range(0, steps, at_once):
+        votes[step : step + at_once] = decisions.take(rows[step : step + at_once], axis=0, mode="clip").swapaxes(1, 2)
+    return votes
+
+
+def _mixed_odds(votes: np.ndarray, gate: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log odds of some steps in all lanes. ``weights``, by lane, gate and input, adapt after each step.
+
+    The weights in use stand side by side, a column per lane, and are exchanged only where a lane's ``gate`` changes.
+    """
+    lanes, gates, inputs = weights.shape
+    pool = np.concatenate([weights.ravel(), weights[np.arange(lanes), gate[0]].T.ravel()])
+    stored, active = pool[: weights.size].reshape(weights.shape), pool[weights.size :].reshape(inputs, lanes)
+    changes = np.flatnonzero(gate[1:] != gate[:-1])
+    lane, borders = changes % lanes, 2 * inputs * changes.searchsorted(lanes * np.arange(len(gate) + 1))
+    each = np.arange(inputs)[:, None]
+    old, new = (inputs * (gates * lane + own.take(changes)) + each for own in (gate, gate[1:]))
+    in_use = weights.size + lanes * each + lane
+    sources, targets = np.vstack([in_use, new]).T.ravel(), np.vstack([old, in_use]).T.ravel()
+
+    odds, terms = np.empty_like(votes[:, 0]), np.empty_like(active)
     first, second, *others = terms
-    low, high, one, rate, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [MIXER_RATE], [0]]).repeat(len(first), 1)
+    low, high, one, rate, error = np.float32([[-MAX_ODDS], [MAX_ODDS], [1], [MIXER_RATE], [0]]).repeat(lanes, 1)
     add, multiply, divide, exp, minimum, maximum = np.add, np.multiply, np.divide, np.exp, np.minimum, np.maximum
-    for vote, mixed in zip(votes, odds):
-        multiply(weights, vote, terms)
+    for vote, mixed, (start, stop) in zip(votes, odds, pairwise(borders.tolist())):
+        multiply(active, vote, terms)
         add(first, second, error)
         for term in others:
             add(error, term, error)
         minimum(maximum(error, low, error), high, mixed)
         terms[...] = divide(rate, add(one, exp(mixed, error), error), error)
-        add(weights, multiply(terms, vote, terms), weights)
+        add(active, multiply(terms, vote, terms), active)
+        if start < stop:
+            pool[targets[start:stop]] = pool[sources[start:stop]]
+    weights[...] = stored
+    weights[np.arange(lanes), gate[-1]] = active.T
     return odds
 
 
-def _refined_costs(odds: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """The nats that some steps cost in all lanes. ``gains``, one per lane, adapt after each step."""
-    surprises, spare, one = np.empty_like(odds), np.empty_like(gains), np.ones_like(gains)
-    add, subtract, multiply, divide, exp = np.add, np.subtract, np.multiply, np.divide, np.exp
-    for against, pull, surprise in zip(-odds, REFINER_RATE * odds, surprises):
-        add(one, exp(multiply(gains, against, spare), spare), surprise)
-        add(gains, subtract(pull, divide(pull, surprise, spare), spare), gains)
+def _refined_costs(odds: np.ndarray, places: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The nats that some steps cost in all lanes. Each step uses and adapts the one of the ``gains`` at its place."""
+    surprises, (gain, spare, one) = np.empty_like(odds), np.ones((3, odds.shape[1]), np.float32)
+    add, subtract, multiply, divide, exp, take = np.add, np.subtract, np.multiply, np.divide, np.exp, gains.take
+    for against, pull, place, surprise in zip(-odds, REFINER_RATE * odds, places, surprises):
+        take(place, None, gain, "clip")
+        add(one, exp(multiply(gain, against, spare), spare), surprise)
+        gains[place] = add(gain, subtract(pull, divide(pull, surprise, spare), spare), gain)
     return np.log(surprises, surprises)
 
 
-def _run_mixers(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """The log odds at every step, which take the place of the 32-bit ``texts``, and each text's last weights."""
-    rows, odds, (gates, inputs) = texts.values, texts.values.view(np.float32), start.shape
-    details = decisions[:, -1].view(np.uint32).copy()
-    gate, spans = np.empty(len(rows), np.uint8), np.zeros((2, len(texts), gates), np.int64)
-    for own, part, borders in stretches(texts.offsets):
-        recalled, gate[part] = _recall(details.take(rows[part], mode="clip"), borders)
-        by_gate, found = _into_lanes(gate[part], gates, borders)
-        # The memory's vote, plus one, travels in the two lowest bits.
-        rows[part], spans[:, own] = (rows[part] << 2 | recalled + 1)[by_gate], found + part.start
-
-    weights = np.tile(start.T, len(texts))
-    for block in _in_step(spans):
-        packed, own = block.read(rows), weights.take(block.lanes, axis=1)
-        votes = decisions.take(packed.view(np.uint32) >> 2, axis=0, mode="clip").swapaxes(1, 2).copy()
-        votes[:, -1] = (packed & 3) - 1
-        votes[:, :, block.whole :] *= block.real[:, None]
-        block.write(odds, _mixed_odds(votes, own))
-        weights[:, block.lanes] = own
-    for _, part, borders in stretches(texts.offsets):
-        odds[part][_into_lanes(gate[part], gates, borders[:1])[0]] = odds[part].copy()
-    return Ragged(odds, texts.offsets), weights.T.reshape(len(texts), gates, inputs)
-
-
-def _run_refiners(odds: Ragged) -> np.ndarray:
-    """The nats that each text costs. The ``odds`` are put in order of their strength on the way."""
-    spans = np.zeros((2, len(odds), MAX_ODDS + 1), np.int64)
-    for own, part, borders in stretches(odds.offsets):
-        by_strength, found = _into_lanes(np.abs(odds.values[part]).astype(np.int32), MAX_ODDS + 1, borders)
-        odds.values[part], spans[:, own] = odds.values[part][by_strength], found + part.start
-
-    gains, cost = np.ones(spans[0].size, np.float32), np.zeros(spans[0].size)
-    for block in _in_step(spans):
-        own = gains[block.lanes]
-        costs = _refined_costs(block.read(odds.values), own)
-        costs[:, block.whole :] *= block.real
-        gains[block.lanes] = own
-        # Whole numbers add up exactly, so that rounding does not depend on the other lanes.
-        cost[block.lanes] += np.rint(costs * _UNITS_PER_NAT).sum(axis=0, dtype=np.float64)
-    return cost.reshape(spans[0].shape).sum(axis=1) / _UNITS_PER_NAT
-
-
-def mix(
-    texts: Ragged, decisions: np.ndarray, start: np.ndarray, *, overwrite: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
+def mix(texts: Ragged, decisions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cost in nats of each text, given as rows of ``decisions``, and the mean of the adapted weights.
 
     Each text begins with the weights ``start`` and an empty memory, so its cost does not depend on the other
     texts, and learns up to its end. A gate picks the weights by the corpus's confidence and by how long the memory
     has been right. The refiner then rescales the mixed log odds by what it has learned about odds of that strength.
-
-    With ``overwrite``, ``texts`` serve as working space, which saves a copy of them.
     """
-    texts = Ragged(texts.values.astype(np.int32, copy=not overwrite), texts.offsets)
-    odds, weights = _run_mixers(texts, decisions, start)
-    shifts = weights[np.argsort(-texts.lengths, kind="stable")] - start
+    states, longest_first = _states(texts, decisions), np.argsort(-texts.lengths, kind="stable")
+    weights, gains = np.tile(start, (len(texts), 1, 1)), np.ones((MAX_ODDS + 1) * len(texts), np.float32)
+    units = np.zeros(len(texts))
+    for block in _in_step(texts.offsets[longest_first], texts.lengths[longest_first]):
+        state = block.read(states)
+        votes = _by_input(decisions, block.read(texts.values))
+        votes[:, -1] = (state.view(np.int8) & 3) - 1
+        votes[:, :, block.whole :] *= block.real[:, None]
+        odds = _mixed_odds(votes, state >> 2, weights[block.lanes[0] : block.lanes[-1] + 1])
+        costs = _refined_costs(odds, np.abs(odds).astype(np.int32) * len(texts) + block.lanes, gains)
+        costs[:, block.whole :] *= block.real
+        # Whole numbers add up exactly, so that rounding does not depend on the other lanes.
+        units[longest_first[block.lanes]] += np.rint(costs * _UNITS_PER_NAT).sum(axis=0, dtype=np.float64)
+    shifts = weights - start
     adapted = start + shifts.sum(axis=0) / np.maximum(shifts.any(axis=2).sum(axis=0), 1)[:, None]
-    return _run_refiners(odds), adapted.astype(np.float32)
+    return units / _UNITS_PER_NAT, adapted.astype(np.float32)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import sys
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sobremesa.llm import context_mixing, jobs, weight_join
+from sobremesa.llm import context_counts, context_mixing, jobs, weight_join
 from sobremesa.llm.batches import Ragged
 from sobremesa.llm.context_counts import context_keys
 from sobremesa.llm.context_mixing import context_mixing_scores, train_context_mixer
@@ -260,3 +261,69 @@ def test_varied_texts_are_scored_in_parts_with_the_same_costs(monkeypatch):
     monkeypatch.setattr(context_mixing, "SCORING_GRAMS", 150)
     assert context_mixing._costs(texts, contexts, nothing, nothing, even_weights(3)).tolist() == whole.tolist()
     assert len(parts) > 2 and sum(parts) == len(texts)
+
+
+def test_scoring_sorts_no_more_than_one_narrow_key_per_decision():
+    random, sorted_bytes = Random(15), []
+    texts = pa.array([prose(random, 200) for _ in range(50)])
+    contexts = context_mixing.Contexts.fitted((2, 3, 5), texts[:1])
+    nothing = contexts.bit_counts(pa.table([np.zeros(0, np.int64)] * 3, ["key", "rest", "uses"]))
+
+    def watch(_frame, event, function):
+        if event == "c_call" and function.__name__ == "sort":
+            sorted_bytes.append(getattr(function.__self__, "nbytes", 0))
+
+    previous = sys.getprofile()
+    sys.setprofile(watch)
+    try:
+        context_mixing._costs(texts, contexts, nothing, nothing, even_weights(3))
+    finally:
+        sys.setprofile(previous)
+    assert 0 < sum(sorted_bytes) <= 4 * len(contexts.steps(context_mixing._grams(texts, 5).values).values)
+
+
+def test_the_memory_tells_contexts_apart_however_large_their_numbers_are():
+    random, (context, bit) = np.random.default_rng(4), np.divmod(np.arange(64), 2)
+    votes, texts = random.normal(1, 2, (2, 64)), Ragged.of_lengths(random.integers(64, size=900), np.array([600, 300]))
+    small, *large = (
+        mix(texts, decision_table(votes, context % 4, context << shift, bit), even_weights(2))[0].tolist()
+        for shift in (0, 17, 18, 24)
+    )
+    assert large == [small] * 3
+
+
+def test_grams_that_share_a_slot_keep_their_own_places():
+    values = np.random.default_rng(5).integers(60_000, size=150_000, dtype=np.uint64) ** 3
+    grams = Ragged(values, np.array([0, len(values)]))
+    places, listed = context_mixing._listed(grams, math.inf)
+    assert (listed[places.values] == grams.values).all()
+    assert len(set(grams.values.tolist())) < len(listed) < 90_000
+    assert context_mixing._listed(grams, len(listed) - 1) is None
+
+
+def test_a_task_adds_up_its_grams_as_far_as_it_has_room(monkeypatch):
+    random = Random(16)
+    texts = pa.array([prose(random, words) for words in (30, 40, 900, 0, 50, 20, 60, 40, 30)])
+    expected = Counter(context_mixing._grams(texts, 5).values.view(np.int64).tolist())
+
+    def counted() -> pa.Table:
+        return pa.Table.from_batches(context_mixing._count_grams([pa.record_batch({"text": texts})], 5))
+
+    monkeypatch.setattr(context_mixing, "COUNTING_BYTES", 100)
+    assert sorted(zip(*counted().to_pydict().values())) == sorted(expected.items())
+    monkeypatch.setattr(context_mixing, "COUNTING_GRAMS", 300)
+    sums = counted().group_by("gram").aggregate([("uses", "sum")]).to_pydict()
+    assert len(counted()) > len(expected) and dict(zip(sums["gram"], sums["uses_sum"])) == expected
+
+
+def test_parcels_carry_every_follower_with_its_exact_count(spark):
+    grams = np.unique(context_mixing._grams(pa.array(["añil y azul", "", "anís"]), 7).values)
+    uses, expected = [1 + (number << 50) for number in range(len(grams))], Counter()
+    for order, kept in ((1, 0xFF00FF), (7, 0xFF0000)):
+        for key, gram, times in zip(context_keys(grams, order).tolist(), grams.tolist(), uses):
+            expected[key, gram >> 40 & kept] += times
+    counted = spark.createDataFrame(pa.table({"gram": grams.view(np.int64), "uses": uses}))
+    table, _ = context_counts.count_contexts(counted, (1, 7))
+    parcels = context_counts.answer(table.selectExpr("0L AS asker", "key"), table).toArrow()
+    for found in (context_counts.unpack(parcels), context_counts.followers_of(table.toArrow())):
+        assert sorted(zip(*found.to_pydict().values())) == sorted((*cell, times) for cell, times in expected.items())
