@@ -5,7 +5,7 @@ A document carries its own terms, so one write changes both and they can never b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sobremesa.functions.text import or_default
@@ -15,6 +15,7 @@ from sobremesa.search.gate import ChangeGate
 from sobremesa.search.terms import field_tokens, term_index
 from sobremesa.sources import Source, Store, open_source
 from sobremesa.sources.schemas import conform, small_table
+from sobremesa.sources.scratch import materialize
 
 # What the service shows for a dish that has no description.
 NO_DESCRIPTION = "Producto sin descripción"
@@ -51,11 +52,12 @@ class SearchIndex:
 
     def terms(self) -> DataFrame:
         """The term index of the current documents. Replaced and removed ones leave no trace in it."""
-        return term_index(self._current())
+        current = self._current().select("id", "terms")
+        return term_index(materialize(current) if self._has_several_runs() else current)
 
     def rebuild(self, menus: DataFrame) -> int:
         """Index all dishes and return their number. The old index stays until the new one is whole."""
-        indexed = self.store.swap(_TABLE, search_documents(menus, 0), ["run_no"]).count()
+        indexed = self._replace(search_documents(menus, 0))
         self.store.report("search_reindex", {"documents_indexed": indexed})
         return indexed
 
@@ -65,7 +67,8 @@ class SearchIndex:
 
     def upsert(self, dishes: DataFrame) -> int:
         """Index the given dishes, whatever their times, and return their number. The mark stays."""
-        indexed = self._write_run(dishes)
+        # Dishes that a join picks would be picked twice: to count their splits, and to index them.
+        indexed = self._write_run(materialize(dishes))
         self.gate.hold()
         self.store.report("search_index_update", {"documents_indexed": indexed})
         return indexed
@@ -74,8 +77,16 @@ class SearchIndex:
         if not self.exists():
             return small_table(self.store.spark, [], _DOCUMENT)
         stored = self.store.read(_TABLE, _DOCUMENT)
-        runs = sum(name.startswith("run_no=") for name in self.store.location(_TABLE).names())
-        return latest(dealt_by(stored, "id"), "id", ["run_no"]) if runs > 1 else stored
+        return latest(dealt_by(stored, "id"), "id", ["run_no"]) if self._has_several_runs() else stored
+
+    def _has_several_runs(self) -> bool:
+        return sum(name.startswith("run_no=") for name in self.store.location(_TABLE).names()) > 1
+
+    def _replace(self, documents: DataFrame) -> int:
+        """Make ``documents`` the whole index, and count them as they are written."""
+        written = Observation()
+        self.store.swap(_TABLE, documents.observe(written, F.count("*").alias("documents")), ["run_no"])
+        return written.get["documents"]
 
     def _write_changes(self, menus: DataFrame) -> None:
         if self.exists() and (mark := self.gate.mark()) is not None:
@@ -86,7 +97,7 @@ class SearchIndex:
         # The number comes from the saved marks, so a run that stopped before saving its own is overwritten.
         documents = search_documents(dishes, self.gate.refreshes() + 1)
         if not self.exists():
-            return self.store.swap(_TABLE, documents, ["run_no"]).count()
+            return self._replace(documents)
         return self.store.write_partitions(_TABLE, documents, ["run_no"])
 
 
@@ -94,7 +105,7 @@ def search_term_index(spark: SparkSession, source: str | Source, output: str | N
     """Rebuild the index, and return its terms over the name, description and category of all dishes."""
     menus, index = open_source(spark, source)["menus"], SearchIndex(Store(spark, output))
     index.rebuild(menus)
-    return index.terms()
+    return index.terms().drop("dishes", "tokens")
 
 
 def search_reindex(spark: SparkSession, source: str | Source, output: str | None = None) -> DataFrame:

@@ -45,18 +45,10 @@ def _term_bits() -> Column:
 
 def _weighted(index: DataFrame) -> DataFrame:
     """Add the ``weight`` that a posting contributes to a score, and its ``saturation``, the dish's part in that."""
-    # The tf of a dish's field add up to its length, which counts the dishes without a distinct.
-    fields = (
-        index.groupBy("field", "field_length")
-        .agg(F.sum("tf").alias("tokens"))
-        .groupBy("field")
-        .agg(F.expr("sum(tokens div field_length) AS dishes"), F.sum("tokens").alias("tokens"))
-    )
     rarity = F.log1p((F.col("dishes") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     damping = K1 * (1 - B + B * F.col("field_length") / (F.col("tokens") / F.col("dishes")))
     weight = rarity * (K1 + 1) * F.col("tf") / (F.col("tf") + damping)
-    added = {"weight": weight, "saturation": F.col("tf") / (F.col("tf") + damping)}
-    return index.join(F.broadcast(fields), "field").withColumns(added)  # one row per field
+    return index.withColumns({"weight": weight, "saturation": F.col("tf") / (F.col("tf") + damping)})
 
 
 def _profiles(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
@@ -83,12 +75,12 @@ def _scored(pairs: DataFrame, probes: DataFrame, profiles: DataFrame) -> DataFra
     return pairs.selectExpr(*_PROBE, "menu_id", f"{score} AS score")
 
 
-def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
     """The pairs of probe and dish that could displace one of the probe's ``leaders``.
 
     ``k`` dishes are known to reach ``bar``. A dish is sought through the strongest of the probe's terms that it
     has, and ``rest`` is the most that the weaker ones can add; less, if its bits show that it lacks the ``next``
-    one. Through the weakest term only dishes without another are sought, and the first ``k`` of each weight do.
+    one. Through the weakest term only dishes without another are sought, and the ``firsts`` of each weight do.
 
     Nor can a term add more than its ``reach`` times the dish's ``peak`` saturation, which rules out long texts.
     """
@@ -109,12 +101,12 @@ def _challengers(terms: DataFrame, leaders: DataFrame, postings: DataFrame, k: i
         .withColumn("is_weakest", F.isnull("next"))
         .withColumn("band", F.expr(f"explode(sequence({band('needed / repeats')}, {BANDS}))"))
     )
-    banded = postings.join(terms.select(*_TERM, "best").distinct(), _TERM).selectExpr(
-        *_TERM, "menu_id", "bits", "peak", "copies", "weight", f"{band('weight')} AS band", "false AS is_weakest"
+    offered = postings.withColumn("is_weakest", F.lit(False)).unionByName(firsts.withColumn("is_weakest", F.lit(True)))
+    banded = offered.join(terms.select(*_TERM, "best").distinct(), _TERM).selectExpr(
+        *_TERM, "menu_id", "bits", "peak", "copies", "weight", f"{band('weight')} AS band", "is_weakest"
     )
-    firsts = top_per_group(banded, [*_TERM, "weight"], ["menu_id"], k).drop("rank")
     return (
-        sought.join(banded.unionByName(firsts.withColumn("is_weakest", F.lit(True))), [*_TERM, "band", "is_weakest"])
+        sought.join(banded, [*_TERM, "band", "is_weakest"])
         .where("repeats * weight >= needed + if(bits & next.bits <> next.bits, next.ceiling, 0)")
         .where("copies * (repeats * weight + rest_reach * peak) >= bar")
         .select(*_PROBE, "menu_id")
@@ -130,13 +122,15 @@ def _best_per_probe(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     # Where the catalog repeats an id, a term can count this often for one dish.
     copies = (F.size("profile") - F.size(F.array_distinct("profile.term")) + 1).alias("copies")
     postings = profiles.select("*", copies).select("*", F.inline("profile")).drop("profile")
-    champions = materialize(top_per_group(postings, _TERM, [F.desc("weight"), "menu_id"], k))
+    # A term's champions are among the first dishes of each of its weights, so the postings are ranked only once.
+    firsts = materialize(top_per_group(postings, [*_TERM, "weight"], ["menu_id"], k).drop("rank"))
+    champions = materialize(top_per_group(firsts, _TERM, [F.desc("weight"), "menu_id"], k))
     first_scores = _scored(probes.join(champions, _TERM), probes, profiles)
     leaders = materialize(top_per_group(first_scores, _PROBE, _best_first(), k))
     bounds = postings.groupBy(*_TERM).agg(F.max("weight").alias("best"), F.expr("max(weight / peak) AS reach"))
     # Written down, the searched terms have a known size, so the postings need no shuffle to meet few of them.
     terms = materialize(probes.join(bounds, _TERM))
-    others = _challengers(terms, leaders, postings, k).join(leaders, [*_PROBE, "menu_id"], "left_anti")
+    others = _challengers(terms, leaders, postings, firsts, k).join(leaders, [*_PROBE, "menu_id"], "left_anti")
     return top_per_group(leaders.drop("rank").unionByName(_scored(others, probes, profiles)), _PROBE, _best_first(), k)
 
 
@@ -144,7 +138,7 @@ def best_matches(index: DataFrame, searches: DataFrame, k: int) -> DataFrame:
     """``(q, rank, menu_id, score)`` for ``searches`` as :func:`parse_searches` gives them."""
     probes = term_counts(searches.select(*_PROBE, "tokens").distinct(), "probe").withColumnRenamed("tf", "repeats")
     scores = (
-        _best_per_probe(index, probes, k)
+        _best_per_probe(index, materialize(probes), k)
         .join(searches.select("q", *_PROBE), _PROBE)
         .groupBy("q", "menu_id")
         .agg(F.max("score").alias("score"))
@@ -177,7 +171,9 @@ def menu_search(spark: SparkSession, source: str | Source, output: str | None =
     tables, stored = open_source(spark, source), SearchIndex(Store(spark, output))
 
     def index() -> DataFrame:
-        return stored.terms() if stored.exists() else term_index(search_documents(tables["menus"]))
+        if stored.exists():
+            return stored.terms()
+        return term_index(materialize(search_documents(tables["menus"]).select("id", "terms")))
 
     parts = concurrently(spark, {"index": index, "searches": lambda: parse_searches(tables["search_requests"])})
     return best_matches(parts["index"], parts["searches"], limit)

@@ -33,8 +33,20 @@ def term_counts(fields: DataFrame, key: str) -> DataFrame:
 
 
 def term_index(documents: DataFrame) -> DataFrame:
-    """``(field, term, menu_id, tf, field_length, df)`` for every token in the ``terms`` of search documents."""
+    """``(field, term, menu_id, tf, field_length, df)`` for every token in the ``terms`` of search documents.
+
+    Each row also has its field's total of ``dishes`` and ``tokens``. One pass over the documents takes all these
+    counts and a second lists the rows, which are too many to write down. So ``documents`` should be a stored table.
+    """
     fields = documents.selectExpr("bigint(id) AS menu_id", "inline(terms)")
-    postings = materialize(term_counts(fields, "menu_id"))
-    frequencies = materialize(postings.groupBy("field", "term").agg(F.count("*").alias("df")))
-    return postings.join(frequencies, ["field", "term"])
+    # A dish adds to the totals of a field once, under its first term.
+    totals = {"dishes": F.expr("count_if(place = 0)"), "tokens": F.expr("sum(if(place = 0, field_length, 0))")}
+    vocabulary = materialize(
+        fields.selectExpr("field", "size(tokens) AS field_length", "array_distinct(tokens) AS terms")
+        .selectExpr("field", "field_length", "posexplode(terms) AS (place, term)")
+        .groupBy("field", "term")
+        .agg(F.count("*").alias("df"), *(share.alias(name) for name, share in totals.items()))
+    )
+    per_field = vocabulary.groupBy("field").agg(*(F.sum(name).alias(name) for name in totals))
+    postings = term_counts(fields, "menu_id").join(vocabulary.drop(*totals), ["field", "term"])
+    return postings.join(F.broadcast(per_field), "field", "left")  # one row per field

@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sobremesa import plans, search
 from sobremesa.search import relevance
@@ -14,6 +15,7 @@ from sobremesa.search.sql import MENU_SEARCH, SEARCH_REINDEX
 from sobremesa.sources import Store, open_source
 from tests.outages import Outage, outage
 from tests.tables import NOON, assert_same, at, largest_share, query, rows
+from tests.writes import recorded_writes, scans
 
 
 def test_the_gate_refreshes_once_per_change_and_again_after_a_failure(spark, source, empty, output):
@@ -107,6 +109,49 @@ def test_an_updated_index_is_read_and_scored_by_many_tasks(spark, source, output
     assert len(shares) == 3 and max(shares) < 0.25
 
 
+def test_a_search_prepares_its_probes_once_and_does_not_write_down_the_postings(spark, source, output):
+    words = " ".join(f"w{n}" for n in range(20))
+    menus = [{"nombre": f"n{n}", "descripcion": words} for n in range(100)]
+    tables = open_source(spark, source(menus=menus, search_requests=[{"q": "w1 w2"}]))
+    index, searches = SearchIndex(Store(spark, output)), relevance.parse_searches(tables["search_requests"])
+    assert index.rebuild(tables["menus"]) == 100
+    with recorded_writes() as writes:
+        hits = relevance.search_hits(index, searches)
+    assert rows(hits, "rank", "menu_id") == [(n, n) for n in range(1, 11)]
+    # The largest working table has a row per distinct term.
+    assert max(spark.read.parquet(write.folder).count() for write in writes) == 120
+    assert scans(writes, Path(searches.inputFiles()[0]).parent.name) == 1
+
+
+def test_an_upsert_picks_its_dishes_once(spark, source, output):
+    def seen(dish):
+        looked_at.add(1)
+        return dish
+
+    looked_at, menus = spark.sparkContext.accumulator(0), open_source(spark, source(menus=[{}] * 5))["menus"]
+    picked = menus.withColumn("id", F.udf(seen, "long")("id")).repartition("id")
+    assert SearchIndex(Store(spark, output)).upsert(picked) == looked_at.value == 5
+
+
+def test_null_texts_and_null_or_repeated_ids_count_in_the_scores(spark, source, output):
+    def hits():
+        found = relevance.search_hits(index, relevance.parse_searches(tables["search_requests"]))
+        return rows(found.selectExpr("rank", "menu_id", "round(score, 4)"))
+
+    names = [(1, "ajo"), (1, "ajo"), (2, "ajo ajo sopa"), (None, "ajo"), (3, None), (4, "¡!")]
+    menus = [{"id": dish, "nombre": name} for dish, name in names]
+    tables = open_source(spark, source(menus=menus, search_requests=[{"q": q} for q in ("ajo", "", None)]))
+    index = SearchIndex(Store(spark, output))
+    assert index.rebuild(tables["menus"].where("id < 0")) == 0
+    assert index.rebuild(tables["menus"]) == 6
+    # Four names have six tokens. Both rows of dish 1 add to its score, and both are shown.
+    assert hits() == [(1, 1, 0.244), (1, 1, 0.244), (2, 2, 0.1131)]
+    assert index.upsert(tables["menus"].where("id < 0")) == 0
+    assert index.upsert(tables["menus"].where("id = 3")) == 1
+    # An updated index has one document per id, so three names have five tokens.
+    assert hits() == [(1, 1, 0.1597), (2, 2, 0.1499)]
+
+
 @pytest.mark.parametrize(
     "refresh", [plans.daily_refresh, search.search_reindex, search.search_term_index, search.search_index_update]
 )
