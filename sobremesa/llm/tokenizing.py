token_counts: encode byte-level BPE texts with far less CPU

Symptom: Counting tokens took 1,640 Python CPU seconds a GB, over nine tenths of the job's CPU.
Evidence: In a profile, 92% of encoding time is in the tokenizers library, which also builds token strings and alignments that the job never uses.
Fix: Derive ranks from the same vocabulary file and merge them with tiktoken, now part of the llm extra. Vocabularies for which the ids could differ, and texts that tiktoken cannot cut, are encoded as before. Ids, the cache and its keys are unchanged.
Effect: at 0.6 GB of input CPU 555 -> 242 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4364 -> 1545 s, shuffle 6.80 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 12.72 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 234 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
@@ -17,6 +17,7 @@ import sentencepiece
 import tokenizers
 
 from sobremesa.llm.batches import Ragged, chunks
+from sobremesa.llm.byte_ranks import ByteRanks
 
 # The libraries need about a hundred bytes per token, so they get little text at a time.
 ENCODE_BYTES = 1 << 16
@@ -44,6 +45,7 @@ class Tokenizer:
 
     library: str
     content: bytes
+    ranks: ByteRanks | None = field(default=None, compare=False)
 
     @classmethod
     def from_file(cls, name: str) -> Tokenizer:
@@ -52,7 +54,8 @@ class Tokenizer:
         libraries = {".json": "tokenizers", ".model": "sentencepiece"}
         if path.suffix not in libraries:
             raise ValueError(f"{name} is neither a .json nor a .model file")
-        return cls(libraries[path.suffix], path.read_bytes())
+        library, content = libraries[path.suffix], path.read_bytes()
+        return cls(library, content, ByteRanks.of(content) if library == "tokenizers" else None)
 
     def version_digest(self) -> str:
         """Changes whenever the vocabulary or the library's release does."""
@@ -63,6 +66,12 @@ class Tokenizer:
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda texts: processor.encode(texts, num_threads=1)
+        if self.ranks:
+            encode = self.ranks.load(otherwise=lambda text: self._load_json()([text])[0])
+            return lambda texts: [encode(text) for text in texts]
+        return self._load_json()
+
+    def _load_json(self) -> Encode:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = tokenizers.Tokenizer.from_buffer(self.content)
         model.no_truncation()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby, product
@@ -19,6 +20,7 @@ from sobremesa.llm.tokenizing import Tokenizer, encode_words, tokenizer_path
 from sobremesa.sources import Store
 from sobremesa.sources.schemas import small_table
 from tests.llm.corpora import documents, odd_texts, prose
+from tests.outages import outage
 from tests.tables import rows
 
 TRICKY = [*"   \n\x0b\x1c\x85\xa0.,!'<|>sSJ\u030c\u0338ÉßİΣ7😀", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "endoftext"]
@@ -47,6 +49,42 @@ def test_only_distinct_misses_are_encoded_and_tokenizers_do_not_share_counts(spa
     assert run("piece_bpe_32k.model", "1234") == ([(len(pieces.encode("1234")), False)], 1)
 
 
+def test_byte_level_texts_get_the_same_ids_without_the_slower_library():
+    random, parts = Random(3), [*TRICKY, "'ll", "\r\n", "\x00", "\xad", "\u180e", "\u2028", "\u3000", "中文", "½"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(5000)]
+    texts += [f"a{chr(code)}'s {chr(code)}1" for code in range(0, 0x32400, 7) if not 0xD800 <= code < 0xE000]
+    tokenizer, expected = Tokenizer.from_file("byte_bpe_50k.json"), list(map(encoder("byte_bpe_50k.json"), texts))
+    with outage(tokenizers.Tokenizer, "from_buffer"):
+        assert tokenizer.load()(texts) == expected
+
+
+def test_a_text_with_a_million_blanks_in_a_row_is_encoded_whole():
+    text = "a" + " " * 1_100_000 + "b"
+    assert Tokenizer.from_file("byte_bpe_50k.json").load()([text]) == [encoder("byte_bpe_50k.json")(text)]
+
+
+@pytest.mark.parametrize(
+    ("merges", "added", "changes"),
+    [
+        pytest.param(["b c", "a bc"], [], {}, id="no added token"),
+        pytest.param(["b c", "a b", "ab c"], [], {}, id="a token that its own text does not give"),
+        pytest.param(["a b", "b c"], [], {}, id="ids out of order"),
+        pytest.param(["b c"], ["<a", "<ab", "<abc"], {}, id="rival added tokens"),
+        pytest.param(["b c"], [tokenizers.AddedToken("<a", lstrip=True)], {}, id="an added token that strips"),
+        pytest.param(["b c"], [], {"normalizer": {"type": "Lowercase"}}, id="a normalizer"),
+    ],
+)
+def test_unusual_byte_level_vocabularies_keep_their_ids(tmp_path, merges, added, changes):
+    tokens = [*tokenizers.pre_tokenizers.ByteLevel.alphabet(), "bc", "ab", "abc"]
+    model = tokenizers.models.BPE({token: n for n, token in enumerate(tokens)}, [(*pair.split(),) for pair in merges])
+    made, file = tokenizers.Tokenizer(model), tmp_path / "made.json"
+    made.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    made.add_tokens(added)
+    file.write_text(json.dumps(json.loads(made.to_str()) | changes))
+    texts = ["", "abc", "ABC abcd", "é <abc <ab 😀"]
+    assert Tokenizer.from_file(str(file)).load()(texts) == list(map(encoder(str(file)), texts))
+
+
 def assert_gapless(placed, capacity: int) -> list[int]:
     """Returns the number of tokens in each sequence."""
     filled = []
