@@ -37,8 +37,7 @@ def _with_opening_state(claims: DataFrame, stored: DataFrame) -> DataFrame:
     changes = [
         claims.selectExpr("email", "slice", "0 AS change"),
         stored.join(claims, "email", "left_semi").selectExpr("email", "-1L AS slice", "1 AS change"),
-        moved.selectExpr("own AS email", "slice", "-1 AS change"),
-        moved.selectExpr("gained AS email", "slice", "1 AS change"),
+        moved.selectExpr("slice", "stack(2, own, -1, gained, 1) AS (email, change)"),
     ]
     emails = union_all(changes).groupBy("email", "slice").agg(F.sum("change").alias("change"))
     holders = F.zeroifnull(F.sum("change").over(_earlier_slices("email"))).alias("holders")

@@ -19,6 +19,7 @@ from sobremesa.service.requests import (
     with_owner,
 )
 from sobremesa.sources import Source
+from sobremesa.sources.scratch import materialize
 from sobremesa.sources.working import WorkingTables
 
 _FIELDS = ("usuario_id", "restaurante_id", "items", "tipo_entrega", "direccion_entrega", "notas")
@@ -41,6 +42,8 @@ def _priced_items(requests: DataFrame, menus: DataFrame) -> DataFrame:
 
 
 def _judge_orders(tables: WorkingTables, requests: DataFrame) -> DataFrame:
+    # Pricing and judging both need the requests, which are picked from the log only once.
+    requests = materialize(requests.select(*ARRIVAL, *_FIELDS))
     refusals = {
         "invalid": any_of(
             has_bad_items(F.col("items")),

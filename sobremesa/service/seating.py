@@ -32,7 +32,7 @@ def allocate_tables(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     upcoming = reservations.where(F.col("fecha") >= requests.agg(F.min("fecha")).scalar())
     free = "array_except(sequence(1, int(active + seated)), coalesce(occupied_tables, array()))"
     offered = (
-        queued.groupBy(*DAY, "capacity")
+        requests.groupBy(*DAY, "capacity")
         .agg(F.count("*").alias("waiting"))
         .join(booked_days(upcoming), DAY, "left")
         .fillna({"active": 0})

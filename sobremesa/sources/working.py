@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sobremesa.sources.extract import Source, open_source
@@ -53,6 +54,7 @@ class WorkingTables(Source):
         """Add the rows whose id wasn't added before, so that an interrupted append can be repeated."""
         name = table if self.store.exists(table) else f"{table}_added"
         if self.store.location(name).exists():
-            present = self.store.read(name, "id bigint").join(rows, "id", "left_semi")
+            # New ids count on from the stored ones, so Parquet's statistics let the older rows go unread.
+            present = self.store.read(name, "id bigint").where(F.col("id") >= rows.agg(F.min("id")).scalar())
             rows = rows.join(present, "id", "left_anti")
         self.store.append(name, conform(rows, TABLES[table]))

@@ -14,6 +14,7 @@ from sobremesa.sources.schemas import OPERATIONAL_TABLES, small_table
 from sobremesa.sources.working import WorkingTables
 from tests.outages import Outage, outage, outage_before_seal
 from tests.tables import NOON, at, rows
+from tests.writes import recorded_writes, scans
 
 TWO_SOUPS = {"items": [{"menu_id": 1, "cantidad": 2}]}
 ORDER = {"kind": "create_order", "usuario_id": 1, "restaurante_id": 1, "body": TWO_SOUPS}
@@ -52,6 +53,36 @@ def test_jobs_with_one_output_build_on_each_other(spark, source, output):
     assert rows(Store(spark, output).read("rejected_requests/deactivate_user"), "verdict") == [("not_allowed",)]
 
 
+@pytest.mark.parametrize("job", [service.user_signups, service.restaurant_registrations, service.order_intake])
+def test_an_intake_picks_its_requests_from_the_log_once(spark, empty, job):
+    with recorded_writes() as writes:
+        assert rows(job(spark, empty)) == []
+    assert scans(writes, "api_requests") == 1
+
+
+def test_signups_cope_with_nulls_and_repeats_in_requests_and_users(spark, source):
+    signups = [{"kind": "create_user", "body": {"email": email, "nombre": "Nueva"}} for email in [*"aabcc", None]]
+    signups += [signups[3] | {"request_id": 4}, {"kind": "create_user", "body": {"email": "a"}}]
+    users = [{"id": user, "email": email} for user, email in ((5, "a"), (2, "a"), (2, "a"), (None, "b"), (7, None))]
+    verdicts = service.user_signups(spark, source(users=users, api_requests=signups))
+    assert rows(verdicts, "request_id", "verdict", "usuario_id") == [
+        (1, "email_taken", 2),
+        (2, "email_taken", 2),
+        (3, "accepted", None),
+        (4, "accepted", 8),
+        (5, "email_taken", 8),
+        (6, "invalid", None),
+        (8, "invalid", None),
+    ]
+
+
+def test_an_append_skips_only_the_ids_that_were_added_before(spark, source, empty, output):
+    tables = WorkingTables(spark, empty, output)
+    for ids in ([3, 5], [], [None], [3, 4, 4, 5], [1, 5]):
+        tables.append("menus", WorkingTables(spark, source(menus=[{"id": dish} for dish in ids]))["menus"])
+    assert rows(tables["menus"], "id") == [(None,), (1,), (3,), (4,), (4,), (5,)]
+
+
 def test_tables_are_allocated_as_if_one_request_came_after_another(spark, source):
     random, sizes = Random(11), [120, 5, 1]
 
